@@ -1,0 +1,212 @@
+"""The command line: `python -m lakemill <command>`, or `spark-submit lakemill/__main__.py <command>`."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakemill.bom import analysis
+from lakemill.loading import bookings, columns, partial_updates, staging
+from lakemill.models import demand, late_delivery, operation_hours, unusual_bookings
+from lakemill.plans.catalog import BATCHES, declared_jobs, standard_jobs
+from lakemill.plans.definitions import Job, Replica
+from lakemill.quality import increments, keys, profiles
+from lakemill.reports import capacity, finance, sales, shop_floor, supply
+from lakemill.session import build_session
+from lakemill.sinks.database import DatabaseWarehouse
+from lakemill.sinks.parquet import ParquetWarehouse
+from lakemill.sinks.table import Warehouse
+from lakemill.sources.database import Database, DatabaseSources
+from lakemill.sources.fetched import SUCCESS
+from lakemill.sources.lake import Lake, StreamingLake
+from lakemill.sources.schemas import Sources
+from lakemill.streaming.bookings import BookingArchive, DailyWorkCentreHours
+from lakemill.streaming.production import ProductionStatusChanges
+from lakemill.streaming.replicas import ReplicaStream
+from lakemill.streaming.routing import FetchRouter
+from lakemill.streaming.sales import LinesWithHeaders
+from lakemill.sync.log import SyncLog
+from lakemill.sync.runner import Synchronizer
+
+# Reports that only return rows, and those that also write tables of their own, such as a quarantine or metrics.
+_PLAIN_REPORTS = (
+    analysis.bom_cycles,
+    analysis.bom_explosion,
+    analysis.bom_low_level_codes,
+    analysis.bom_weight_rollup,
+    analysis.bom_where_used,
+    analysis.multilevel_net_requirements,
+    bookings.shift_text_times,
+    capacity.finite_capacity_schedule,
+    columns.fetched_schema_drift,
+    finance.purchase_invoice_match,
+    finance.receivables_ageing,
+    finance.supplier_spend_rollup,
+    increments.high_water_marks,
+    increments.late_rows_missed,
+    increments.merge_change_set,
+    keys.orphan_references,
+    keys.source_key_audit,
+    profiles.approx_hot_keys,
+    profiles.approx_landing_delay_quantiles,
+    profiles.approx_source_profile,
+    sales.address_city_lookup,
+    sales.allocate_stock_to_backlog,
+    sales.order_delivery_terms,
+    sales.sales_price_at_order_time,
+    shop_floor.overlapping_bookings,
+    shop_floor.planned_versus_booked_hours,
+    shop_floor.work_centre_weekly_load,
+    staging.stage_rows_as_text,
+    supply.material_shortages,
+    supply.projected_stock,
+    unusual_bookings.flag_unusual_bookings,
+)
+_WRITING_REPORTS = (
+    bookings.load_fetched_bookings,
+    columns.drop_duplicate_columns,
+    demand.forecast_monthly_demand,
+    late_delivery.predict_late_delivery,
+    operation_hours.predict_operation_hours,
+    partial_updates.upsert_fetched_items,
+    sales.sales_order_history,
+)
+REPORTS: dict[str, Callable[..., DataFrame]] = {report.__name__: report for report in _PLAIN_REPORTS + _WRITING_REPORTS}
+
+STREAMS = {
+    "booking_archive": BookingArchive,
+    "daily_work_centre_hours": DailyWorkCentreHours,
+    "fetch_totals": FetchRouter,
+    "production_status_changes": ProductionStatusChanges,
+    "sales_lines_with_headers": LinesWithHeaders,
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code, which is 1 if any job failed."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("lakemill").setLevel(logging.INFO)
+    return options.run(build_session(options.master), options)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="lakemill", description="Replicate ERP data and derive planning tables.")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    sync = commands.add_parser("sync", help="run sync jobs and print one JSON line for each")
+    sync.add_argument("jobs", nargs="+", metavar="job", help=f"a job key, or a batch: {', '.join(BATCHES)}")
+    _add_location(sync, "--lake", "--source-database")
+    sync.set_defaults(run=_sync)
+
+    freshness = commands.add_parser("freshness", help="print each job's last successful sync")
+    freshness.set_defaults(run=_freshness)
+
+    report = commands.add_parser("report", help="compute a report and store it as a table of the same name")
+    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help=", ".join(sorted(REPORTS)))
+    report.add_argument("--lake", required=True, metavar="FOLDER")
+    report.set_defaults(run=_report)
+
+    stream = commands.add_parser("stream", help="keep a table current as files land in the lake")
+    stream.add_argument("name", help=f"the key of an incremental job, or one of {', '.join(STREAMS)}")
+    stream.add_argument("--lake", required=True, metavar="FOLDER")
+    stream.add_argument("--interval", help="keep polling, for example every '5 minutes'; by default stop when caught up")
+    stream.add_argument("--files-per-batch", type=int, default=StreamingLake.files_per_batch)
+    stream.set_defaults(run=_stream)
+
+    compact = commands.add_parser("compact", help="rewrite Parquet tables as one folder each and list unused folders")
+    compact.add_argument("tables", nargs="+", metavar="table")
+    compact.set_defaults(run=_compact)
+
+    for command in (sync, freshness):
+        _add_location(command, "--warehouse", "--target-database")
+    for command in (report, stream, compact):
+        command.add_argument("--warehouse", required=True, metavar="FOLDER")
+    for command in (sync, freshness, stream):
+        command.add_argument("--declared", type=Path, metavar="FILE", help="a JSON file that declares further jobs")
+    return parser
+
+
+def _add_location(command: argparse.ArgumentParser, folder_option: str, database_option: str) -> None:
+    either = command.add_mutually_exclusive_group(required=True)
+    either.add_argument(folder_option, metavar="FOLDER")
+    either.add_argument(database_option, type=Path, metavar="FILE", help="a JSON file with connection settings")
+
+
+def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
+    if options.lake:
+        return Lake(spark, options.lake)
+    settings = json.loads(options.source_database.read_text(encoding="utf-8"))
+    layout = {name: settings.pop(name) for name in ("table_prefix", "split_by") if name in settings}
+    return DatabaseSources(Database(spark, **settings), **layout)
+
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    if options.warehouse:
+        return ParquetWarehouse(spark, options.warehouse)
+    return DatabaseWarehouse(Database(spark, **json.loads(options.target_database.read_text(encoding="utf-8"))))
+
+
+def _jobs(options: argparse.Namespace) -> tuple[Job, ...]:
+    declared = declared_jobs(options.declared.read_text(encoding="utf-8")) if options.declared else ()
+    return (*standard_jobs(), *declared)
+
+
+def _print(record: dict) -> None:
+    print(json.dumps(record, default=str))
+
+
+def _sync(spark: SparkSession, options: argparse.Namespace) -> int:
+    requested = [key for name in options.jobs for key in BATCHES.get(name, [name])]
+    results = Synchronizer(_sources(spark, options), _warehouse(spark, options), _jobs(options)).refresh(requested)
+    for result in results:
+        _print(asdict(result))
+    return 0 if all(result.status == SUCCESS for result in results) else 1
+
+
+def _freshness(spark: SparkSession, options: argparse.Namespace) -> int:
+    for job in SyncLog(_warehouse(spark, options)).freshness(_jobs(options)).collect():
+        _print(job.asDict())
+    return 0
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> int:
+    report = REPORTS[options.name]
+    folders = (options.lake, options.warehouse) if report in _WRITING_REPORTS else (options.lake,)
+    table = ParquetWarehouse(spark, options.warehouse).table(options.name)
+    _print({"table": options.name, "rows": table.replace(report(spark, *folders)), "folders": table.current_folders()})
+    return 0
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse = ParquetWarehouse(spark, options.warehouse)
+    replicas = {job.key: job for job in _jobs(options) if isinstance(job, Replica)}
+    if options.name in STREAMS:
+        job = STREAMS[options.name](warehouse)
+    elif options.name in replicas:
+        job = ReplicaStream(warehouse, replicas[options.name])
+    else:
+        raise SystemExit(f"There is no stream named {options.name!r}.")
+    lake = StreamingLake(spark, options.lake, files_per_batch=options.files_per_batch)
+    if options.interval:
+        job.start(lake, options.interval)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up(lake)
+    _print({"table": job.name, "rows": job.table.count()})
+    return 0
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    for name in options.tables:
+        table = ParquetWarehouse(spark, options.warehouse).table(name)
+        table.compact()
+        _print({"table": name, "folders": table.current_folders(), "unused_folders": table.unused_folders()})
+    return 0

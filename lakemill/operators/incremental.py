@@ -1,0 +1,33 @@
+"""Deciding where an incremental extract starts."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakemill.functions.times import EPOCH
+
+
+def high_water_mark(replica: DataFrame | None, version: str) -> datetime:
+    """The greatest version in a replica; the epoch if there is no replica or it holds no version.
+
+    The mark is never stored apart from the rows, so it cannot run ahead of them after a failure.
+    """
+    if replica is None:
+        return EPOCH
+    return replica.agg(F.max(version)).first()[0] or EPOCH
+
+
+def extract_start(replica: DataFrame | None, version: str, lookback: timedelta | None = None) -> datetime:
+    """The version above which the next run must fetch.
+
+    A `lookback` re-reads that period below the mark to recover rows that landed late, and on its
+    first run reads every version.
+    """
+    if lookback is None:
+        return high_water_mark(replica, version)
+    if replica is None:
+        return datetime.min
+    return max(high_water_mark(replica, version), datetime.min + lookback) - lookback

@@ -1,0 +1,25 @@
+"""Merging versions that may arrive late, twice or out of order."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from lakemill.operators.latest import latest_per_key
+from lakemill.operators.merge import beats_stored
+from lakemill.sinks.table import Table
+from lakemill.workspace import materialize, scratch_scope
+
+
+def merge_newer(table: Table, versions: DataFrame, keys: Sequence[str], version: str = "timestamp") -> int:
+    """Store each key's newest row unless the table has a newer one, and return how many rows changed.
+
+    Ties between versions are broken by the other columns and null keys match each other. The table
+    therefore ends up the same however the versions are divided into batches, ordered or repeated.
+    """
+    with scratch_scope():
+        winners = latest_per_key(versions, keys, [version])
+        if not table.is_empty():
+            winners = beats_stored(materialize(winners), table.read(), keys, [version])
+        return table.merge(winners, keys, nulls_match=True)
