@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,6 +22,8 @@ FILE_DIALECTS = {
     "json": {"lineSep": "\n"},
 }
 
+_UNUSED_NULL_MARKER = "\0null\0"
+
 
 def read_text_files(spark: SparkSession, path: str, file_format: str, schema: StructType, **options: str) -> DataFrame:
     """Read a folder of `csv` or `json` files against a declared schema, never failing on a bad record.
@@ -35,6 +35,5 @@ def read_text_files(spark: SparkSession, path: str, file_format: str, schema: St
     settings = {**FILE_DIALECTS[file_format], **options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_RECORD}
     if file_format == "csv":
         # Spark's default null marker is '', which would turn a quoted empty field into null as well.
-        # An unpaired surrogate can never be decoded from a file, so it marks nothing.
-        settings.setdefault("nullValue", "﷐null﷐")
+        settings.setdefault("nullValue", _UNUSED_NULL_MARKER)
     return spark.read.format(file_format).schema(with_raw).options(**settings).load(path)
