@@ -24,6 +24,16 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name among the entries that match a glob pattern, if any does."""
+        matches = self._files.globStatus(self._hadoop_path(self._root, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
+    def holds_file(self, name: str) -> bool:
+        """Whether the entry exists and is a file rather than a folder."""
+        entry = self._hadoop_path(self._root, name)
+        return self._files.exists(entry) and self._files.getFileStatus(entry).isFile()
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         with closing(self._files.open(self._hadoop_path(self._root, name))) as stream:

@@ -1,4 +1,4 @@
-"""Small constructors for DataFrames."""
+"""Small helpers for building DataFrames."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -17,6 +17,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def project(rows: DataFrame, /, **columns: Column | str) -> DataFrame:
+    """Select columns and expressions under the given names, in that order."""
+    return rows.select(*columns.values()).toDF(*columns)
+
+
 def from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A handful of records, such as job results, as a DataFrame; fields outside `schema` are ignored.
 

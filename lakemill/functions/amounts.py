@@ -14,9 +14,9 @@ WIDE_AMOUNT = "decimal(38,6)"
 TOLERANCE = Decimal("0.01")
 
 
-def widen(amount: Column) -> Column:
+def widen(amount: Column | str) -> Column:
     """An amount in the type of computed amounts."""
-    return amount.cast(WIDE_AMOUNT)
+    return (F.col(amount) if isinstance(amount, str) else amount).cast(WIDE_AMOUNT)
 
 
 def or_zero(amount: Column | str) -> Column:

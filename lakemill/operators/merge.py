@@ -48,23 +48,30 @@ def apply_change_sets(
     return survivors.unionByName(layers[-1]).drop("_layer")
 
 
-def beats_stored(batch: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def beats_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows of a batch, one per key, that are new or take precedence over their stored row.
 
     Merging only these makes late, repeated and reordered batches harmless. Null keys match each other,
     as a repeated batch would otherwise insert them again.
     """
     rank = precedence(batch.columns, keys, order)
-    rivals = rows_with_keys(target, batch, keys).select(*keys, rank.alias("_stored"))
+    rivals = stored.select(*keys, rank.alias("_stored"))
     return lookup(batch, rivals, keys, "left_anti", nulls_match=True, where=F.col("_stored") >= rank)
 
 
-def rows_with_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in a batch with one row per key, null matching null.
+def differs_from_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch that a merge would insert or change. Both sides have one row per complete key."""
+    values = precedence(batch.columns, keys)
+    compared = batch.join(stored.select(*keys, values.alias("_stored")), list(keys), "left")
+    return compared.where(~values.eqNullSafe(F.col("_stored"))).select(*batch.columns)
 
-    A small batch is broadcast, so the target is narrowed down without being shuffled.
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with one of the distinct rows of `keys` in all its columns, null matching null.
+
+    Few keys are broadcast, so a large table is narrowed down without being shuffled.
     """
-    return lookup(target, batch.select(*keys), keys, "left_semi", nulls_match=True)
+    return lookup(rows, keys, keys.columns, "left_semi", nulls_match=True)
 
 
 def preview_merge(target: DataFrame, batch: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemill.functions.times import time_literal
+from lakemill.functions.times import EPOCH, time_literal
 from lakemill.operators.cleaning import fill_defaults, repair_blank_codes, shift_to_plant_time
 from lakemill.sources.schemas import Sources
 
@@ -68,6 +68,15 @@ class Replica:
         """The name of the table that the job writes."""
         return f"original_{self.key}"
 
+    def resume_after(self, mark: datetime | None) -> datetime:
+        """The version above which an incremental run fetches, given its replica's high-water mark if there is one.
+
+        A first run starts from the epoch, or with a look-back reads every version.
+        """
+        if self.lookback is None:
+            return mark or EPOCH
+        return mark - min(self.lookback, mark - datetime.min) if mark else datetime.min
+
     def fetch(self, sources: Sources, newer_than: datetime | None = None) -> DataFrame:
         """The job's rows before cleaning, with as many per key as the source has.
 

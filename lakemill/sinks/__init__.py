@@ -1 +1 @@
-"""Target tables, in Parquet folders or a relational database, that change all at once or not at all."""
+"""Target tables, in Parquet folders, a catalog or a relational database, that change all at once or not at all."""

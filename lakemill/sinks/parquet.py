@@ -1,11 +1,11 @@
-"""Target tables as Parquet folders on a shared file system.
+"""Target tables as Parquet folders on a shared file system, for clusters without a transactional table format.
 
 Spark cannot safely overwrite a folder that it, or anyone else, is reading. So every write goes to a new
 subfolder, and only then does a small numbered file in `_versions` name the subfolders that make up the
 table. Readers follow the highest number and never see an unfinished write.
 
-A merge stores just its batch, as a change set that `read` lays over the earlier rows. Its cost thus
-follows the size of the batch, not of the table. Change sets are folded in once they have grown.
+A merge stores just its batch, which `read` lays over the earlier rows with an anti join. What it writes
+thus follows the size of the batch, not of the table.
 """
 
 from __future__ import annotations
@@ -13,23 +13,21 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemill.files import Folder
-from lakemill.operators.merge import apply_change_sets, with_stored_columns
+from lakemill.operators.merge import apply_change_sets, differs_from_stored, rows_with_keys, with_stored_columns
 from lakemill.sinks.table import Table
 from lakemill.workspace import new_work_folder
 
 _VERSIONS = "_versions"
 
-# More change sets than this are folded into one.
-MAX_CHANGE_SETS = 8
-# The table is rewritten once its change sets hold both this share of its rows and this many rows.
-REWRITE_SHARE = 0.5
-REWRITE_MIN_ROWS = 5_000_000
+# Once a table has this many subfolders, the next write first combines the smaller ones.
+COMBINE_FROM_PARTS = 8
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -37,10 +35,10 @@ class ConcurrentWriteError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class _Version:
+class _Contents:
     """One state of a table. `parts` maps its subfolders, oldest first, to their row counts.
 
-    With `keys`, all parts but the first are change sets; without, the parts simply add up.
+    With `keys`, a part's rows replace those of their key in earlier parts; without, the parts add up.
     """
 
     number: int = 0
@@ -50,6 +48,11 @@ class _Version:
     nulls_match: bool = False
     written_as: str | None = None
 
+    @property
+    def overlaid(self) -> bool:
+        """Whether some stored rows may have been replaced."""
+        return bool(self.keys) and len(self.parts) > 1
+
 
 class ParquetTable(Table):
     """A table in its own folder. Superseded subfolders stay, since running queries may still read them."""
@@ -64,47 +67,53 @@ class ParquetTable(Table):
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned DataFrame."""
-        version = self._current()
-        if not version.parts:
+        contents = self._current()
+        if not contents.parts:
             raise FileNotFoundError(f"No table is stored in {self._folder.path}.")
-        return self._rows(version)
+        return self._rows(contents)
+
+    def read_matching(self, keys: DataFrame, schema: StructType | str) -> DataFrame:
+        """See `Table.read_matching`. Each part is narrowed first, so only the wanted rows are ever shuffled."""
+        contents = self._current()
+        return self._rows(contents, keys) if contents.overlaid else super().read_matching(keys, schema)
+
+    def high_water_mark(self, version: str) -> datetime | None:
+        """See `Table.high_water_mark`. Syncs replace rows only by newer ones, so replaced rows need no removing."""
+        contents = self._current()
+        return self._scan(contents, *contents.parts).agg(F.max(version)).first()[0]
 
     def count(self) -> int:
-        version = self._current()
-        return self._rows(version).count() if version.keys else sum(version.parts.values())
+        contents = self._current()
+        return self._rows(contents).count() if contents.overlaid else sum(contents.parts.values())
 
     def replace(self, rows: DataFrame, once: str | None = None) -> int:
         """See `Table.replace`. A write named by `once` is skipped if the last write had that name."""
-        version = self._current()
-        if once is not None and once == version.written_as:
+        contents = self._current()
+        if once is not None and once == contents.written_as:
             return 0
-        return self._start_over(rows, replace(version, written_as=once))
+        return self._add_part(rows, replace(contents, parts={}, written_as=once))
 
     def append(self, rows: DataFrame, once: str | None = None) -> int:
         """Add `rows` to the table, and return how many they were. `once` is as for `replace`."""
-        version = self._ready_for(keys=[], nulls_match=False)
-        if once is not None and once == version.written_as:
+        contents = self._ready_for(keys=[], nulls_match=False)
+        if once is not None and once == contents.written_as:
             return 0
-        version = replace(version, written_as=once)
-        if not version.parts:
-            return self._start_over(rows, version)
-        return self._add_part(rows.to(StructType.fromJson(version.schema)), version)
+        return self._add_part(rows, replace(contents, written_as=once))
 
     def merge(self, rows: DataFrame, keys: Sequence[str], *, nulls_match: bool = False) -> int:
         """See `Table.merge`. Here a key may also bring several rows, which together replace its stored ones."""
-        version = self._ready_for(list(keys), nulls_match)
-        if not version.parts:
-            return self._start_over(rows, version)
-        schema = StructType.fromJson(version.schema)
-        if set(rows.columns) != set(schema.names):
-            rows = with_stored_columns(rows, self._rows(version), keys, nulls_match=nulls_match)
-        return self._add_part(rows.to(schema), replace(version, keys=list(keys), nulls_match=nulls_match))
+        contents = self._ready_for(list(keys), nulls_match)
+        if contents.parts and set(rows.columns) != set(StructType.fromJson(contents.schema).names):
+            rows = with_stored_columns(rows, self._rows(contents), keys, nulls_match=nulls_match)
+        return self._add_part(rows, contents)
+
+    def merge_full_extract(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """See `Table.merge_full_extract`. Only the rows that change something are written."""
+        self.merge(rows if self.is_empty() else differs_from_stored(rows, self.read(), keys), keys)
 
     def compact(self) -> None:
         """Rewrite the table as one subfolder, which any Parquet reader can then use directly."""
-        version = self._current()
-        if len(version.parts) > 1:
-            self._start_over(self._rows(version), version)
+        self._combine(self._current(), first=0)
 
     def current_folders(self) -> list[str]:
         """The subfolders that make up the table now, oldest first."""
@@ -115,48 +124,55 @@ class ParquetTable(Table):
         in_use = {_VERSIONS, *self._current().parts}
         return [f"{self._folder.path}/{name}" for name in self._folder.names() if name not in in_use]
 
-    def _current(self) -> _Version:
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        return _Version(**json.loads(self._versions.read_text(published[-1]))) if published else _Version()
+    def _current(self) -> _Contents:
+        newest = self._versions.last_name("*.json")
+        return _Contents(**json.loads(self._versions.read_text(newest))) if newest else _Contents()
+
+    def _scan(self, contents: _Contents, *parts: str) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(contents.schema))
+        return reader.parquet(*(f"{self._folder.path}/{name}" for name in parts))
 
-    def _rows(self, version: _Version) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        paths = [f"{self._folder.path}/{name}" for name in version.parts]
-        if not version.keys:
-            return reader.parquet(*paths)
-        base, *change_sets = map(reader.parquet, paths)
-        return apply_change_sets(base, change_sets, version.keys, nulls_match=version.nulls_match)
+    def _rows(self, contents: _Contents, keys: DataFrame | None = None) -> DataFrame:
+        if not contents.overlaid:
+            return self._scan(contents, *contents.parts)
+        parts = [self._scan(contents, name) for name in contents.parts]
+        base, *change_sets = parts if keys is None else (rows_with_keys(part, keys) for part in parts)
+        return apply_change_sets(base, change_sets, contents.keys, nulls_match=contents.nulls_match)
 
-    def _ready_for(self, keys: list[str], nulls_match: bool) -> _Version:
-        """Fold in change sets that have grown, or that follow other rules than the coming write.
+    def _ready_for(self, keys: list[str], nulls_match: bool) -> _Contents:
+        """Combine parts that have piled up, or that follow other rules than the coming write.
 
-        This happens before a write rather than after it, so a failure here never follows a change
-        that has already taken effect.
+        A part is rewritten only once the later ones together have reached its size, so a row is rewritten
+        a logarithmic number of times. Doing this before a write means that a failure here never follows
+        a change that has already taken effect.
         """
-        version = self._current()
-        if not version.keys:
-            return version
-        (base, base_rows), *change_sets = version.parts.items()
-        outgrown = sum(rows for _, rows in change_sets) > max(base_rows * REWRITE_SHARE, REWRITE_MIN_ROWS)
-        if outgrown or (version.keys, version.nulls_match) != (keys, nulls_match):
-            self.compact()
-        elif len(change_sets) >= MAX_CHANGE_SETS:
-            folded = self._rows(replace(version, parts=dict(change_sets)))
-            self._add_part(folded.hint("rebalance"), replace(version, parts={base: base_rows}))
-        else:
-            return version
+        contents = self._current()
+        sizes = list(contents.parts.values())
+        outweighed = [position for position, size in enumerate(sizes) if size <= sum(sizes[position + 1 :])]
+        if (contents.keys, contents.nulls_match) != (keys, nulls_match):
+            contents = self._combine(contents, first=0)
+        elif outweighed and len(sizes) >= COMBINE_FROM_PARTS:
+            contents = self._combine(contents, first=outweighed[0])
+        return replace(contents, keys=keys, nulls_match=nulls_match)
+
+    def _combine(self, contents: _Contents, first: int) -> _Contents:
+        """Rewrite the parts from position `first` on as one."""
+        parts = list(contents.parts.items())
+        if len(parts[first:]) < 2:
+            return contents
+        combined = self._rows(replace(contents, parts=dict(parts[first:])))
+        self._add_part(combined.hint("rebalance"), replace(contents, parts=dict(parts[:first])))
         return self._current()
 
-    def _start_over(self, rows: DataFrame, previous: _Version) -> int:
-        return self._add_part(rows, replace(previous, schema=rows.schema.toNullable().jsonValue(), parts={}, keys=[]))
-
-    def _add_part(self, rows: DataFrame, previous: _Version) -> int:
+    def _add_part(self, rows: DataFrame, previous: _Contents) -> int:
         """Write `rows` to a new subfolder and, unless there are none, publish `previous` extended by it."""
+        if previous.parts:
+            rows = rows.to(StructType.fromJson(previous.schema))
         number = previous.number + 1
         part = self._folder.new_child(f"v{number:08d}")
         written = Observation()
         try:
-            rows.observe(written, F.count("*").alias("rows")).write.parquet(part.path)
+            rows.observe(written, F.expr("count(*) AS rows")).write.parquet(part.path)
         except Exception:
             part.remove()
             raise
@@ -164,9 +180,10 @@ class ParquetTable(Table):
         if not count:
             part.remove()
             return 0
-        version = replace(previous, number=number, parts={**previous.parts, part.name: count})
+        schema = rows.schema.toNullable().jsonValue()
+        contents = replace(previous, number=number, schema=schema, parts={**previous.parts, part.name: count})
         try:
-            self._versions.create_text(f"{number:08d}.json", json.dumps(asdict(version)))
+            self._versions.create_text(f"{number:08d}.json", json.dumps(asdict(contents)))
         except FileExistsError as error:
             part.remove()
             raise ConcurrentWriteError(f"{self._folder.path} was changed by another run.") from error

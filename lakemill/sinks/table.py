@@ -1,15 +1,20 @@
-"""What the sync needs from a target, wherever it is stored."""
+"""What the jobs need from a target, wherever it is stored."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemill.frames import no_rows
+from lakemill.functions.times import time_literal
+from lakemill.operators.merge import beats_stored, rows_with_keys
+from lakemill.workspace import materialize_and_measure, scratch_scope
 
 
 class Table(ABC):
@@ -38,10 +43,42 @@ class Table(ABC):
         `nulls_match` is set.
         """
 
+    def merge_full_extract(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Like `merge`, for a batch that is likely to repeat most of the table unchanged."""
+        self.merge(rows, keys)
+
+    def merge_newer(self, rows: DataFrame, keys: Sequence[str], version: str) -> int:
+        """Like `merge`, but an older row never replaces a newer one. Returns how many rows changed.
+
+        Every row must have a `version`. Ties are broken by the other columns and null keys match each
+        other, so the table ends up the same however its batches are divided, ordered or repeated.
+        """
+        if self.is_empty():
+            return self.merge(rows, keys, nulls_match=True)
+        with scratch_scope():
+            batch, versions = materialize_and_measure(rows, oldest=F.min(version))
+            if versions["oldest"] is None:
+                return 0
+            # Rows older than the whole batch cannot win, and this lets the scan skip their files.
+            recent = F.col(version) >= time_literal(versions["oldest"])
+            rivals = self.read_matching(batch.select(*keys), rows.schema).where(recent)
+            return self.merge(beats_stored(batch, rivals, keys, [version]), keys, nulls_match=True)
+
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table's rows, or none with the given schema if nothing was ever stored."""
         return no_rows(self.spark, schema) if self.is_empty() else self.read()
 
+    def read_matching(self, keys: DataFrame, schema: StructType | str) -> DataFrame:
+        """Like `read_or_empty`, narrowed to `keys`: distinct values of some or all of the table's key columns."""
+        return rows_with_keys(self.read_or_empty(schema), keys)
+
+    def high_water_mark(self, version: str) -> datetime | None:
+        """The greatest `version` in a table that is not empty; None if its rows have none.
+
+        The mark is never stored apart from the rows, so it cannot run ahead of them after a failure.
+        """
+        return self.read().agg(F.max(version)).first()[0]
+
     def count(self) -> int:
         """The number of stored rows, 0 for a missing table."""
         return 0 if self.is_empty() else self.read().count()
@@ -52,4 +89,5 @@ class Warehouse(Protocol):
 
     spark: SparkSession
 
-    def table(self, name: str) -> Table: ...
+    def table(self, name: str) -> Table:
+        """The table of that name, whether or not it exists yet."""

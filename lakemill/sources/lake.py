@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakemill.files import Folder
 from lakemill.functions.times import time_literal
 from lakemill.sources.schemas import FETCH_BATCHES_SCHEMA, FETCH_BATCHES_TABLE, SOURCES
 
@@ -54,4 +55,7 @@ class StreamingLake(Lake):
 
     def _load(self, table: str, schema: StructType | str) -> DataFrame:
         reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(f"{self.path}/{table}.parquet")
+        name = f"{table}.parquet"
+        # A file stream takes a folder or a glob, so a table that is a single file is named by a glob.
+        pattern = f"{{{name}}}" if Folder(self.spark, self.path).holds_file(name) else name
+        return reader.parquet(f"{self.path}/{pattern}")

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from lakemill.concurrency import run_concurrently
 from lakemill.frames import stack
 from lakemill.functions.amounts import total
-from lakemill.functions.times import to_plant_time
+from lakemill.functions.times import time_literal, to_plant_time
 from lakemill.operators.joins import lookup
 from lakemill.operators.latest import latest_per_key, precedence
-from lakemill.operators.merge import rows_with_keys
 from lakemill.sinks.parquet import ParquetWarehouse
 from lakemill.sources.lake import Lake
 from lakemill.streaming.job import StreamJob
-from lakemill.workspace import materialize
+from lakemill.workspace import materialize, materialize_and_measure
 
 _BOOKING_KEY = ["sequencenumber"]
 _DELIVERY_SCHEMA = (
@@ -37,7 +36,7 @@ class BookingArchive(StreamJob):
         self.quarantine = warehouse.table("booking_archive_quarantine")
 
     def changes(self, lake: Lake) -> DataFrame:
-        return lake["bptmm120"].select("sequencenumber", "timestamp", "orno", "opno", "emno", "cwoc", "hrea", "landed_at")
+        return lake["bptmm120"].select(*_BOOKING_KEY, "timestamp", "orno", "opno", "emno", "cwoc", "hrea", "landed_at")
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
         unusable = F.isnull("sequencenumber") | F.isnull("timestamp")
@@ -48,11 +47,15 @@ class BookingArchive(StreamJob):
         )
 
     def _append_unseen(self, deliveries: DataFrame) -> int:
-        if not self.table.is_empty():
-            deliveries = materialize(deliveries)
-            seen = rows_with_keys(self.table.read(), deliveries, deliveries.columns)
-            deliveries = lookup(deliveries, seen, deliveries.columns, "left_anti", nulls_match=True)
-        return self.table.append(deliveries)
+        if self.table.is_empty():
+            return self.table.append(deliveries)
+        deliveries, span = materialize_and_measure(deliveries, oldest=F.min("timestamp"), newest=F.max("timestamp"))
+        if span["oldest"] is None:
+            return 0
+        # A repeat has the same timestamp, so the scan can skip all files outside the batch's span.
+        in_span = F.col("timestamp").between(time_literal(span["oldest"]), time_literal(span["newest"]))
+        seen = self.table.read_matching(deliveries, self.schema).where(in_span)
+        return self.table.append(lookup(deliveries, seen, deliveries.columns, "left_anti", nulls_match=True))
 
 
 class DailyWorkCentreHours(StreamJob):
@@ -78,7 +81,7 @@ class DailyWorkCentreHours(StreamJob):
         """
         version = precedence(batch.columns, _BOOKING_KEY)
         incoming = materialize(latest_per_key(batch, _BOOKING_KEY))
-        stored = rows_with_keys(self.bookings.read_or_empty(batch.schema), incoming, _BOOKING_KEY)
+        stored = self.bookings.read_matching(incoming.select(*_BOOKING_KEY), batch.schema)
         revisions = materialize(
             incoming.select(*_BOOKING_KEY, version.alias("new"))
             .join(stored.select(*_BOOKING_KEY, version.alias("old")), _BOOKING_KEY, "left")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lakemill.concurrency import run_concurrently
 from lakemill.operators.history import changes
-from lakemill.operators.merge import rows_with_keys
 from lakemill.sinks.parquet import ParquetWarehouse
 from lakemill.sources.lake import Lake
 from lakemill.streaming.job import StreamJob
@@ -36,9 +35,8 @@ class ProductionStatusChanges(StreamJob):
             lambda: materialize(batch.select("pdno").distinct()),
             lambda: self.versions.append(batch, once=batch_name),
         )
-        versions = rows_with_keys(self.versions.read_or_empty(batch.schema), orders, ["pdno"])
-        revised = changes(versions, ["pdno"], "timestamp", ["osta"]).with_previous("previous_change_at", F.col("timestamp"))
-        rows = revised.rows.selectExpr(
+        revised = changes(self.versions.read_matching(orders, batch.schema), ["pdno"], "timestamp", ["osta"])
+        rows = revised.with_previous("previous_change_at", F.col("timestamp")).rows.selectExpr(
             "pdno", "timestamp AS changed_at", "before.osta AS from_status", "osta AS to_status", "previous_change_at"
         )
         self.table.merge(rows, ["pdno"])

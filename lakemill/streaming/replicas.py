@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lakemill.frames import no_rows
+from lakemill.operators.latest import latest_per_key
 from lakemill.plans.definitions import DefinitionError, Replica
 from lakemill.sinks.parquet import ParquetWarehouse
-from lakemill.sinks.versioned import merge_newer
 from lakemill.sources.schemas import SOURCES, Sources
 from lakemill.streaming.job import StreamJob
 
@@ -30,4 +30,5 @@ class ReplicaStream(StreamJob):
         return self.job.clean(self.job.fetch(lake)).dropna(subset=[self.job.version])
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        merge_newer(self.table, batch, self.job.row_key, self.job.version)
+        keys, version = self.job.row_key, self.job.version
+        self.table.merge_newer(latest_per_key(batch, keys, [version]), keys, version)

@@ -9,9 +9,7 @@ from lakemill.concurrency import run_concurrently
 from lakemill.frames import stack
 from lakemill.operators.joins import lookup
 from lakemill.operators.latest import latest_per_key
-from lakemill.operators.merge import rows_with_keys
 from lakemill.sinks.parquet import ParquetWarehouse
-from lakemill.sinks.versioned import merge_newer
 from lakemill.sources.lake import Lake
 from lakemill.streaming.job import StreamJob
 from lakemill.workspace import materialize
@@ -44,16 +42,16 @@ class LinesWithHeaders(StreamJob):
     def apply(self, batch: DataFrame, batch_name: str) -> None:
         """Store newer headers, then rebuild the lines of every order that the batch mentions."""
         is_header = F.isnull("pono")
-        new_headers = batch.where(is_header).select(*_HEADER_COLUMNS)
+        new_headers = latest_per_key(batch.where(is_header).select(*_HEADER_COLUMNS), ["orno"])
         orders, _ = run_concurrently(
             self.warehouse.spark,
             lambda: materialize(batch.select("orno").distinct()),
-            lambda: merge_newer(self.headers, new_headers, ["orno"]),
+            lambda: self.headers.merge_newer(new_headers, ["orno"], "timestamp"),
         )
-        headers = rows_with_keys(self.headers.read_or_empty(new_headers.schema), orders, ["orno"]).select(
+        headers = self.headers.read_matching(orders, new_headers.schema).select(
             "orno", F.lit(True).alias("has_header"), "hdst", "ofbp", "ccur"
         )
-        stored = rows_with_keys(self.table.read_or_empty(self.schema), orders, ["orno"])
+        stored = self.table.read_matching(orders, self.schema)
         lines = latest_per_key(stack([stored, batch.where(~is_header)]).select(*_LINE_COLUMNS), _LINE_KEY)
         self.table.merge(lookup(lines, headers, "orno").fillna({"has_header": False}), _LINE_KEY)
 

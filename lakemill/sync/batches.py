@@ -95,4 +95,4 @@ def sync_declared_definition(spark: SparkSession, lake_dir: str, target_dir: str
     for job in jobs:
         synchronizer.sync(job.key)
     tables = stack(synchronizer.read(job.key).select(F.lit(job.key).alias("job"), "*") for job in jobs)
-    return tables.withColumn("qhnd", widen(F.col("qhnd")))
+    return tables.withColumn("qhnd", widen("qhnd"))

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from lakemill.business import REPLAY_CUTOFF
 from lakemill.functions.times import time_literal
+from lakemill.operators.latest import latest_per_key
 from lakemill.plans import replicas
 from lakemill.plans.definitions import Replica
 from lakemill.sinks.parquet import ParquetWarehouse
-from lakemill.sinks.versioned import merge_newer
 from lakemill.sources.lake import Lake
 from lakemill.sync.runner import Synchronizer
 
@@ -179,5 +179,6 @@ def upsert_case_blind_keys(
     table = ParquetWarehouse(spark, target_dir).table("item_prices")
     early = F.col("landed_at") < time_literal(cutoff)
     for batch in (prices.where(early), prices.where(~early.eqNullSafe(True))):
-        merge_newer(table, batch.select(*columns), ["match_key"])
+        winners = latest_per_key(batch.select(*columns), ["match_key"], ["timestamp"])
+        table.merge_newer(winners, ["match_key"], "timestamp")
     return table.read_or_empty(prices.select(*columns).schema)

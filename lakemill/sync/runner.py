@@ -15,16 +15,13 @@ from lakemill.concurrency import CONCURRENT_ACTIONS, started
 from lakemill.frames import from_records
 from lakemill.functions.times import utc_now
 from lakemill.operators.cleaning import count_nulls
-from lakemill.operators.incremental import extract_start
 from lakemill.operators.latest import latest_per_key
-from lakemill.operators.merge import beats_stored
 from lakemill.plans.catalog import standard_jobs
 from lakemill.plans.definitions import DefinitionError, Job, Replica
 from lakemill.sinks.table import Table, Warehouse
 from lakemill.sources.fetched import FAILED, SUCCESS
 from lakemill.sources.schemas import Sources
 from lakemill.sync.log import LOG_SCHEMA, SyncLog
-from lakemill.workspace import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -103,8 +100,7 @@ class Synchronizer:
 
     def _run(self, key: str) -> SyncResult:
         job, table = self._job(key), self.table(key)
-        with scratch_scope():
-            result = self._upsert(job, table) if job.row_key else self._replace(job, table)
+        result = self._upsert(job, table) if job.row_key else self._replace(job, table)
         logger.info("Job %s fetched %d rows, write mode %s.", key, result.rows_fetched, result.write_mode)
         if result.codes_repaired:
             logger.warning("Job %s repaired %d blank codes.", key, result.codes_repaired)
@@ -115,18 +111,22 @@ class Synchronizer:
         return SyncResult(job.key, SUCCESS, "replace" if fetched else "none", fetched)
 
     def _upsert(self, job: Replica, table: Table) -> SyncResult:
-        stored = None if table.is_empty() else table.read()
-        start = extract_start(stored, job.version, job.lookback) if job.version else None
+        bootstrap = table.is_empty()
+        start = None
+        if job.version:
+            start = job.resume_after(None if bootstrap else table.high_water_mark(job.version))
         batch, tally = _one_row_per_key(job, job.fetch(self.sources, start))
-        rereads = job.lookback is not None
-        if rereads and stored is not None:
-            batch = beats_stored(materialize(batch), stored, job.row_key, [job.version])
-        table.merge(batch, job.row_key, nulls_match=rereads)
+        if not job.version:
+            table.merge_full_extract(batch, job.row_key)
+        elif job.lookback is None:
+            table.merge(batch, job.row_key)
+        else:
+            table.merge_newer(batch, job.row_key, job.version)
 
         counts = tally.get
         if not counts["_fetched"]:
             return SyncResult(job.key, SUCCESS, "none", 0)
-        write_mode = "bootstrap" if stored is None else "merge"
+        write_mode = "bootstrap" if bootstrap else "merge"
         return SyncResult(job.key, SUCCESS, write_mode, counts["_fetched"], counts["_repaired"])
 
     def _record(self, results: Iterable[SyncResult]) -> None:

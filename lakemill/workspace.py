@@ -48,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     scoped = _scoped_folders.get()
     if scoped is not None:
         scoped.append(folder)
-    rows.write.parquet(folder.path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)
     if scoped is None:
         folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)
