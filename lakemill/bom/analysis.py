@@ -69,14 +69,14 @@ def bom_cycles(spark: SparkSession, lake_dir: str) -> DataFrame:
     A loop is named after its least item. Items that merely lead into or out of one are not listed.
     """
     links = materialize(bill_links(Lake(spark, lake_dir)).select("parent", "child"))
-    self_listing = links.where("parent = child").selectExpr("parent AS node", "parent AS loop_id", "true AS direct")
+    self_listing = links.where("parent = child").selectExpr("parent AS node", "true AS direct")
     members = (
         stack([graph.find_loops(links), self_listing])
-        .groupBy(F.col("node").alias("item"))
-        .agg(F.min("loop_id").alias("loop_id"), (F.count("direct") > 0).alias("lists_itself"))
+        .groupBy("node")
+        .agg(F.coalesce(F.max("loop"), "node").alias("loop"), (F.count("direct") > 0).alias("lists_itself"))
     )
-    sizes = members.groupBy("loop_id").agg(F.count("*").alias("loop_size"))
-    return lookup(members, sizes, "loop_id").select("item", "loop_id", "loop_size", "lists_itself")
+    loops = members.groupBy("loop").agg(F.min("node").alias("loop_id"), F.count("*").alias("loop_size"))
+    return lookup(members, loops, "loop").selectExpr("node AS item", "loop_id", "loop_size", "lists_itself")
 
 
 def bom_weight_rollup(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def bom_weight_rollup(spark: SparkSession, lake_dir: str) -> DataFrame:
     links = _links_between_items(lake)
     master = lake["tcibd001"].groupBy(F.col("item").alias("node")).agg(F.max("wght").alias("master_weight"))
     assemblies = links.select(F.col("parent").alias("node")).distinct()
-    parts = master.join(assemblies, "node", "left_anti").select("node", F.col("master_weight").cast("double").alias("weight"))
+    parts = master.join(assemblies, "node", "left_anti").selectExpr("node", "double(master_weight) AS weight")
     contribution = F.zeroifnull("weight") * F.col("quantity").cast("double")
     rolled = graph.propagate(graph.reverse(links), parts, {"weight": contribution})
     return (

@@ -28,7 +28,8 @@ _NORMAL_QUARTILE_RANGE = 1.349
 _MIN_SPREAD = 0.15
 # Added to hours before taking logarithms, so that a few minutes on a short booking do not look large.
 _SLACK_HOURS = 0.25
-_QUANTILE_ACCURACY = 500
+# The width of the histogram bins from which quartiles are read.
+_BIN_WIDTH = 0.02
 
 
 def _log_hours(hours: Column) -> Column:
@@ -53,14 +54,23 @@ def _measured_bookings(sources: Sources) -> DataFrame:
 
 
 def _norms(bookings: DataFrame) -> DataFrame:
-    """Per work centre and task, the quartiles of each measure in its narrowest group with enough peers."""
-    quartiles = F.struct(
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY).alias(name) for name in MEASURES)
+    """Per work centre and task, the quartiles of each measure in its narrowest group with enough peers.
+
+    The measures are logarithms, so a few thousand bins hold any group however many bookings it has.
+    """
+    histogram = (
+        bookings.unpivot(["cwoc", "tano"], list(MEASURES), "measure", "value")
+        .groupBy("cwoc", "tano", "measure", (F.rint(F.col("value") / _BIN_WIDTH) * _BIN_WIDTH).alias("value"))
+        .count()
     )
+    values = {name: F.when(F.col("measure") == name, F.col("value")) for name in MEASURES}
+    size = F.col("count")
+    quartiles = F.struct(*(F.percentile(value, [0.25, 0.5, 0.75], size).alias(name) for name, value in values.items()))
+    peers = F.sum(F.when(values["labour_hours"].isNotNull(), size))
     groups = materialize(
-        bookings.rollup("cwoc", "tano").agg(
+        histogram.rollup("cwoc", "tano").agg(
             (F.grouping("cwoc") + F.grouping("tano")).alias("breadth"),
-            F.when(F.count("hrea") >= _MIN_PEERS, quartiles).alias("norm"),
+            F.when(peers >= _MIN_PEERS, quartiles).alias("norm"),
         )
     )
     centres = groups.where("breadth = 1").selectExpr("cwoc", "norm AS centre_norm")

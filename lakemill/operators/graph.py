@@ -7,15 +7,20 @@ count taken during that write decides whether to go on: there is no limit on dep
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lakemill.frames import stack
 from lakemill.operators.joins import lookup
 from lakemill.workspace import materialize, materialize_and_measure
 
+# Trimming goes on while a step leaves no more than this share of the links.
+_WORTHWHILE_SHRINKAGE = 0.75
+
 
 def reverse(links: DataFrame) -> DataFrame:
     """The same links, pointing the other way."""
@@ -30,59 +35,76 @@ def from_roots(links: DataFrame) -> DataFrame:
 def find_loops(links: DataFrame) -> DataFrame:
     """Group the nodes that reach each other: one row per `node` in a group of two or more.
 
-    `loop_id` is the least node of the group. Every node learns the least node above it and the least
-    below it; where both are the same node, it shares a loop with that node. Members of one loop always
-    agree on both, so links between nodes that disagree are dropped and the search repeats on the rest.
-    No step lists the pairs of a group.
+    `loop` is one node of the group. With the nodes in a fixed order, each learns the first node above it
+    and the first below it; where both are the same node, it shares a loop with that node. Members of one
+    loop always agree on both, so links between nodes that disagree are dropped and the search repeats on
+    the rest. No step lists the pairs of a group.
     """
-    found = [links.select(F.col("parent").alias("node"), F.col("parent").alias("loop_id")).limit(0)]
-    core = _trim(links.select("parent", "child").where(F.col("parent") != F.col("child")))
+    followers = [links.selectExpr("parent AS node", "parent AS loop").limit(0)]
+    core = _trim(links.select("parent", "child").where("parent != child"))
     while core is not None:
-        labels = _least_neighbours(core)
-        closed = F.col("above") == F.col("below")
-        found.append(labels.where(closed).select("node", F.col("above").alias("loop_id")))
-        undecided = labels.where(~closed)
+        labels, undecided = _first_above_and_below(core)
+        followers.append(labels.where("above = below AND node != above").selectExpr("node", "above AS loop"))
+        if not undecided:
+            break
+        rest = labels.where("above != below")
         core = _trim(
-            core.join(undecided.withColumnRenamed("node", "parent"), "parent")
-            .join(undecided.withColumnRenamed("node", "child"), ["child", "above", "below"])
+            core.join(rest.withColumnRenamed("node", "parent"), "parent")
+            .join(rest.withColumnRenamed("node", "child"), ["child", "above", "below"])
             .select("parent", "child")
         )
-    return stack(found)
+    # A node that finds only itself is on a loop only if another node found it too.
+    return stack(followers).selectExpr("explode(array(node, loop)) AS node", "loop").distinct()
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Each link as seen from either end: a `node`, its `neighbour`, and whether that one `is_above`."""
+    return links.selectExpr("stack(2, child, parent, true, parent, child, false) AS (node, neighbour, is_above)")
 
 
 def _trim(links: DataFrame) -> DataFrame | None:
-    """Peel off links that nothing leads to or that lead nowhere, until all that remain could lie on a loop."""
-    size = None
+    """Peel off links that nothing leads to or that lead nowhere, for as long as it pays. None if none remain."""
+    size = math.inf
     while True:
-        entered = links.select(F.col("child").alias("parent")).distinct()
-        left = links.select(F.col("parent").alias("child")).distinct()
-        inner = lookup(lookup(links, left, "child", "left_semi"), entered, "parent", "left_semi")
-        links, measured = materialize_and_measure(inner, size=F.count("*"))
-        if measured["size"] in (0, size):
-            return links if measured["size"] else None
+        passable = _both_ways(links).groupBy("node").agg(F.expr("min(is_above) != max(is_above) AS ok")).where("ok")
+        for end in ("parent", "child"):
+            links = lookup(links, passable.selectExpr(f"node AS {end}"), end, "left_semi")
+        links, measured = materialize_and_measure(links, size=F.count("*"))
+        if not measured["size"]:
+            return None
+        if measured["size"] > size * _WORTHWHILE_SHRINKAGE:
+            return links
         size = measured["size"]
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    """For each `node`, the least node that reaches it (`above`) and that it reaches (`below`), itself included."""
-    labels = links.selectExpr("parent AS node", "parent AS above", "parent AS below").distinct()
+def _first_above_and_below(links: DataFrame) -> tuple[DataFrame, int]:
+    """For each `node`, the first node that reaches it (`above`) and that it reaches (`below`), itself included.
+
+    Also returns for how many nodes the two differ. A node listens to its neighbours and to the nodes that
+    it has learnt of. Ordering the nodes by hash makes those shortcuts grow quickly on any long chain.
+    """
+
+    def first(offers: DataFrame, *extras: Column) -> DataFrame:
+        labels = (F.expr(f"min_by({side}, (xxhash64({side}), {side})) AS {side}") for side in ("above", "below"))
+        return offers.groupBy("node").agg(*labels, *extras)
+
+    def offered(heard: DataFrame, above: str, below: str) -> DataFrame:
+        return heard.selectExpr("node", f"if(is_above, {above}, node) AS above", f"if(is_above, node, {below}) AS below")
+
+    neighbours = _both_ways(links)
+    labels = first(offered(neighbours, "neighbour", "neighbour"))
     while True:
-        offers = [labels.withColumn("_before", F.struct("above", "below"))]
-        for label, sender, receiver in (("above", "parent", "child"), ("below", "child", "parent")):
-            # A node also listens to the node that its label names, which shortcuts long loops.
-            channels = stack(
-                [
-                    links.select(F.col(sender).alias("_sender"), F.col(receiver).alias("node")),
-                    labels.select(F.col(label).alias("_sender"), "node"),
-                ]
-            )
-            offers.append(lookup(channels, labels.select(F.col("node").alias("_sender"), label), "_sender", "inner"))
-        least = stack(offers).groupBy("node").agg(*(F.min(name).alias(name) for name in ("above", "below", "_before")))
-        changed = F.count_if(F.struct("above", "below") != F.col("_before"))
-        stored, measured = materialize_and_measure(least, changed=changed)
+        shortcuts = labels.selectExpr("node", "stack(2, above, true, below, false) AS (neighbour, is_above)")
+        heard = lookup(stack([neighbours, shortcuts]), labels.withColumnRenamed("node", "neighbour"), "neighbour")
+        offers = stack([labels.withColumn("_before", F.struct("above", "below")), offered(heard, "above", "below")])
+        stored, nodes = materialize_and_measure(
+            first(offers, F.expr("max(_before) AS _before")),
+            changed=F.expr("count_if((above, below) != _before)"),
+            undecided=F.expr("count_if(above != below)"),
+        )
         labels = stored.drop("_before")
-        if not measured["changed"]:
-            return labels
+        if not nodes["changed"]:
+            return labels, nodes["undecided"]
 
 
 def mark_loop_links(links: DataFrame) -> DataFrame:
@@ -114,28 +136,24 @@ def propagate(
 
     Nodes on a loop, or below one, never settle and are left out.
     """
-    values = [name for name in seeds.columns if name != "node"]
-    waiting = F.col("_waiting")
+    gathered = [combine(name).alias(name) for name in seeds.columns if name != "node"]
+    delivered = [value.alias(name) for name, value in {"node": F.col("child"), "_waiting": F.lit(-1), **send}.items()]
     inbox = [
         seeds.withColumn("_waiting", F.lit(0)),
-        links.selectExpr("parent AS node", "0 AS _waiting"),
-        links.selectExpr("child AS node", "1 AS _waiting"),
+        links.selectExpr("stack(2, parent, 0, child, 1) AS (node, _waiting)"),
     ]
     settled = []
     while True:
-        gathered = stack(inbox).groupBy("node").agg(
-            F.sum(waiting).alias("_waiting"), *(combine(name).alias(name) for name in values)
+        state, nodes = materialize_and_measure(
+            stack(inbox).groupBy("node").agg(F.expr("sum(_waiting) AS _waiting"), *gathered),
+            ready=F.expr("count_if(_waiting = 0)"),
+            blocked=F.expr("count_if(_waiting > 0)"),
         )
-        state, nodes = materialize_and_measure(gathered, ready=F.count_if(waiting == 0), blocked=F.count_if(waiting > 0))
-        settled.append(state.where(waiting == 0).drop("_waiting"))
+        settled.append(state.where("_waiting = 0").drop("_waiting"))
         if not nodes["ready"] or not nodes["blocked"]:
             return stack(settled)
-        deliveries = links.join(settled[-1].withColumnRenamed("node", "parent"), "parent").select(
-            F.col("child").alias("node"),
-            F.lit(-1).alias("_waiting"),
-            *(value.alias(name) for name, value in send.items()),
-        )
-        inbox = [state.where(waiting > 0), deliveries]
+        deliveries = links.join(settled[-1].withColumnRenamed("node", "parent"), "parent").select(*delivered)
+        inbox = [state.where("_waiting > 0"), deliveries]
 
 
 def shortest_distances(links: DataFrame) -> DataFrame:
@@ -144,20 +162,18 @@ def shortest_distances(links: DataFrame) -> DataFrame:
     The horizon doubles with each step: a longer shortest path passes through a node at exactly the
     horizon, so only the pairs at that distance need extending.
     """
-    pairs, horizon = links.select("parent", "child", F.lit(1).alias("distance")), 1
+    known, horizon = links.selectExpr("parent", "child", "1 AS distance"), 1
     while True:
-        at_horizon = F.col("distance") == horizon
-        nearest = pairs.where(F.col("parent") != F.col("child")).groupBy("parent", "child").agg(
-            F.min("distance").alias("distance")
+        at_horizon = known.where(f"distance = {horizon}").selectExpr("parent", "child AS _via")
+        onward = at_horizon.join(known.withColumnRenamed("parent", "_via"), "_via")
+        pairs = stack([known, onward.selectExpr("parent", "child", f"distance + {horizon} AS distance")])
+        horizon *= 2
+        known, measured = materialize_and_measure(
+            pairs.where("parent != child").groupBy("parent", "child").agg(F.expr("min(distance) AS distance")),
+            at_horizon=F.expr(f"count_if(distance = {horizon})"),
         )
-        known, measured = materialize_and_measure(nearest, open=F.count_if(at_horizon))
-        if not measured["open"]:
+        if not measured["at_horizon"]:
             return known
-        onward = known.where(at_horizon).select("parent", F.col("child").alias("_via")).join(
-            known.withColumnRenamed("parent", "_via"), "_via"
-        )
-        pairs = stack([known, onward.select("parent", "child", (F.col("distance") + horizon).alias("distance"))])
-        horizon *= 2
 
 
 def walk_from_roots(links: DataFrame) -> DataFrame:
@@ -169,25 +185,19 @@ def walk_from_roots(links: DataFrame) -> DataFrame:
     passed only while it follows such links.
     """
     marked = materialize(mark_loop_links(links))
-    steps = marked.select(F.col("parent").alias("node"), "child", F.col("quantity").alias("_factor"), "on_loop")
-    no_trail = F.array().cast(f"array<{dict(links.dtypes)['parent']}>")
+    steps = marked.selectExpr("parent AS node", "child", "quantity AS _factor", "on_loop")
+    no_trail = F.array().cast(ArrayType(links.schema["parent"].dataType)).alias("_trail")
     trail = F.when(F.col("on_loop"), F.sort_array(F.array_append("_trail", F.col("node")))).otherwise(no_trail)
-    reached = from_roots(marked).select(
-        F.col("parent").alias("root"),
-        F.col("child").alias("node"),
-        no_trail.alias("_trail"),
-        "quantity",
-        F.lit(1).cast("long").alias("paths"),
-    )
+    meeting_point = ["root", F.col("child").alias("node"), trail.alias("_trail")]
+    merged = [F.sum(F.col("quantity") * F.col("_factor")).alias("quantity"), F.sum("paths").alias("paths")]
+
+    reached = from_roots(marked).selectExpr("parent AS root", "child AS node", "quantity", "1L AS paths")
+    reached = reached.select("*", no_trail)
     levels: list[DataFrame] = []
     while True:
         frontier, measured = materialize_and_measure(reached, size=F.count("*"))
         levels.append(frontier.drop("_trail").withColumn("level", F.lit(len(levels) + 1)))
         if not measured["size"]:
             return stack(levels)
-        reached = (
-            frontier.join(steps, "node")
-            .where((F.col("child") != F.col("node")) & ~F.array_contains("_trail", F.col("child")))
-            .groupBy("root", F.col("child").alias("node"), trail.alias("_trail"))
-            .agg(F.sum(F.col("quantity") * F.col("_factor")).alias("quantity"), F.sum("paths").alias("paths"))
-        )
+        onward = frontier.join(steps, "node").where("child != node AND NOT array_contains(_trail, child)")
+        reached = onward.groupBy(*meeting_point).agg(*merged)

@@ -1,14 +1,19 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows.
+
+Adaptive execution spreads a hot key over many tasks, but only if both sides of the join come straight
+from a shuffle, no later step relies on the join's partitioning, and the hot side is not the optional
+side of an outer join. These joins are shaped so that it can. A side that proves small is still broadcast.
+"""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemill.frames import stack
+
 
 def lookup(
     rows: DataFrame,
@@ -19,21 +24,26 @@ def lookup(
     nulls_match: bool = False,
     where: Column | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `table` that was grouped by the join key, keeping hot keys splittable.
+    """Join `rows`, in which a key may be hot, to a `table` with few rows per key.
 
-    Adaptive execution spreads a hot key over many tasks only if both sides of the join come straight
-    from a shuffle. A grouped table is already partitioned by its key, so in a plain join it skips that
-    shuffle and all rows of the hot key meet in one task. Joining on a computed copy of its key brings
-    the shuffle back, for the grouped side only. A table that proves small is still broadcast.
+    In a plain join, a table that was grouped by the key skips its shuffle, and so does a grouping that
+    follows; all rows of the hot key then meet in one task. Comparing computed copies of the keys gives
+    the join shuffles of its own.
 
     The result has the columns of `rows`, then the other columns of `table`. `where` is a further
     condition that a pair of rows must meet to match.
     """
-    copies = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
-    keyed = table.withColumns({copy: F.coalesce(key, key) for key, copy in copies.items()}).drop(*copies)
-    tests = [
-        F.col(key).eqNullSafe(F.col(copy)) if nulls_match else F.col(key) == F.col(copy) for key, copy in copies.items()
-    ]
-    if where is not None:
-        tests.append(where)
-    return rows.join(keyed, reduce(operator.and_, tests), how).drop(*copies.values())
+    renamed = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
+    equals = "<=>" if nulls_match else "="
+    same_key = F.expr(" AND ".join(f"{_copy(own)} {equals} {_copy(other)}" for own, other in renamed.items()))
+    matches = same_key if where is None else same_key & where
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _copy(column: str) -> str:
+    return f"coalesce(`{column}`, `{column}`)"
+
+
+def join_details(rows: DataFrame, details: DataFrame, on: str) -> DataFrame:
+    """A left join to `details`, in which a key may be hot: an inner join, plus the rows that have no details."""
+    return stack([rows.join(details, on), lookup(rows, details.select(on).distinct(), on, "left_anti")])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemill import business
+from lakemill.frames import project
 from lakemill.functions.amounts import widen
 from lakemill.functions.codes import has_prefix, part_number
 from lakemill.operators.joins import lookup
@@ -23,11 +24,13 @@ def sales_backlog(
     first_closed_status: int = business.FIRST_CLOSED_SALES_STATUS,
     warehouse: str = business.MAIN_WAREHOUSE,
     excluded_prefixes: Sequence[str] = UNPLANNED_PART_PREFIXES,
+    stock_of_standard_items: bool = False,
 ) -> DataFrame:
     """Undelivered lines of open sales orders, with their customer, product and stock.
 
     A line's deliveries are folded into one row per price. `Amount` is that price, not the line's value.
-    `Stock` is the item's whole stock, shown on each of its lines, and only for items that have a prefix.
+    `Stock` is the item's whole stock, shown on each of its lines. Standard items, whose prefix is blank,
+    show theirs only with `stock_of_standard_items`.
     """
     deliveries = sources["tdsls401"]
     for prefix in excluded_prefixes:
@@ -44,50 +47,44 @@ def sales_backlog(
     )
     stock = (
         sources["whinr140"]
-        .where((F.col("cwar") == warehouse) & has_prefix("item"))
+        .where((F.col("cwar") == warehouse) & (has_prefix("item") | stock_of_standard_items))
         .groupBy("item")
         .agg(F.sum("qhnd").alias("on_hand"))
     )
-    return (
-        lines.join(orders, "orno")
-        .join(sources["tcibd001"], "item")
-        .transform(lookup, stock, "item")
-        .select(
-            F.col("orno").alias("OrderNo"),
-            F.col("pono").alias("PoNo"),
-            F.col("nama_bg_bg").alias("Customer"),
-            F.col("ddat").alias("SalesDueDate"),
-            F.col("due").alias("DueDate"),
-            part_number("item").alias("PartNo"),
-            widen(F.col("undelivered")).alias("Quantity"),
-            widen(F.col("on_hand")).alias("Stock"),
-            F.col("dsca_bg_bg").alias("Product"),
-            F.col("hdst").alias("Status"),
-            F.col("ccur").alias("Currency"),
-            F.col("pric").alias("Amount"),
-        )
+    products = lookup(sources["tcibd001"], stock, "item")
+    return project(
+        lookup(lines.join(orders, "orno"), products, "item", "inner"),
+        OrderNo="orno",
+        PoNo="pono",
+        Customer="nama_bg_bg",
+        SalesDueDate="ddat",
+        DueDate="due",
+        PartNo=part_number("item"),
+        Quantity=widen("undelivered"),
+        Stock=widen("on_hand"),
+        Product="dsca_bg_bg",
+        Status="hdst",
+        Currency="ccur",
+        Amount="pric",
     )
 
 
 def sales_invoices(sources: Sources, *, first_year: int = business.FIRST_SALES_INVOICE_YEAR) -> DataFrame:
     """Sales invoices, paid or not, with the payer's name where the payer is known."""
-    return (
-        sources["tfacr200"]
-        .where(F.col("vaty") >= first_year)
-        .join(sources["tccom100"], F.col("itbp") == F.col("bpid"), "left")
-        .select(
-            F.col("ttyp").alias("inv_type"),
-            F.col("ninv").alias("inv_number"),
-            F.col("nama_bg_bg").alias("business_partner"),
-            F.col("docd").alias("inv_date"),
-            F.col("ccur").alias("currency"),
-            F.col("amnt").alias("amount"),
-            F.col("vata").alias("tax"),
-            F.col("dued").alias("maturity_date"),
-            F.col("balc").alias("inv_balance"),
-            F.col("orno").alias("order_num"),
-            F.col("vaty").alias("fiscal_year"),
-        )
+    invoices = sources["tfacr200"].where(F.col("vaty") >= first_year)
+    return project(
+        invoices.join(sources["tccom100"], F.col("itbp") == F.col("bpid"), "left"),
+        inv_type="ttyp",
+        inv_number="ninv",
+        business_partner="nama_bg_bg",
+        inv_date="docd",
+        currency="ccur",
+        amount="amnt",
+        tax="vata",
+        maturity_date="dued",
+        inv_balance="balc",
+        order_num="orno",
+        fiscal_year="vaty",
     )
 
 
@@ -101,24 +98,20 @@ def purchase_invoices(
 
     `bp_id` and `bp_name` are both null if either the order or its supplier is unknown.
     """
+    invoices = sources["tfacp256"].where((F.col("ityp") == invoice_type) & (F.col("apry") >= first_year))
     suppliers = sources["tdpur400"].join(sources["tccom100"], F.col("otbp") == F.col("bpid"), "left")
-    return (
-        sources["tfacp256"]
-        .where((F.col("ityp") == invoice_type) & (F.col("apry") >= first_year))
-        .join(suppliers, "orno", "left")
-        .join(sources["tcibd001"], "item", "left")
-        .select(
-            "idoc",
-            F.col("iamt").alias("amount"),
-            F.col("icur").alias("currency"),
-            F.col("ityp").alias("inv_type"),
-            "item",
-            F.col("dsca_bg_bg").alias("item_desc"),
-            F.col("orno").alias("order_num"),
-            F.col("iqan").alias("quantity"),
-            F.col("data").alias("approval_date"),
-            F.col("apry").alias("fiscal_year"),
-            F.col("bpid").alias("bp_id"),
-            F.col("nama_bg_bg").alias("bp_name"),
-        )
+    return project(
+        invoices.join(suppliers, "orno", "left").join(sources["tcibd001"], "item", "left"),
+        idoc="idoc",
+        amount="iamt",
+        currency="icur",
+        inv_type="ityp",
+        item="item",
+        item_desc="dsca_bg_bg",
+        order_num="orno",
+        quantity="iqan",
+        approval_date="data",
+        fiscal_year="apry",
+        bp_id="bpid",
+        bp_name="nama_bg_bg",
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemill import business
+from lakemill.frames import project
 from lakemill.functions.amounts import TOLERANCE, multiply, widen
 from lakemill.functions.codes import order_line_id, part_number
 from lakemill.functions.times import not_before, utc_now
@@ -52,15 +53,16 @@ def material_requirements(sources: Sources, *, last_order_status: int = business
 
 
 def _requirements(lines: DataFrame, order: str, quantity: str, catalogue_code: str) -> DataFrame:
-    return lines.select(
-        F.col(order).alias("OrderNo"),
-        part_number("mitm").alias("MainItem"),
-        part_number("sitm").alias("RequiredItem"),
-        F.col("dsca_bg_bg").alias("RequiredMaterial"),
-        F.col("opno").alias("OpNo"),
-        widen(F.col(quantity)).alias("RequiredQuantity"),
-        F.col(catalogue_code).alias("AdalCode"),
-        F.col("cdf_quad").alias("ItemSquare"),
+    return project(
+        lines,
+        OrderNo=order,
+        MainItem=part_number("mitm"),
+        RequiredItem=part_number("sitm"),
+        RequiredMaterial="dsca_bg_bg",
+        OpNo="opno",
+        RequiredQuantity=widen(quantity),
+        AdalCode=catalogue_code,
+        ItemSquare="cdf_quad",
     )
 
 
@@ -74,15 +76,13 @@ def needed_stock(
     """
     lots = sources["whinr140"].where(F.col("qhnd") > 0).groupBy("item", "cwar").agg(F.sum("qhnd").alias("on_hand"))
     descriptions = sources["tcibd001"].groupBy("item", "dsca_bg_bg").agg(F.count("*").alias("master_rows"))
-    return (
-        lookup(lots, needed_items(sources, last_operation_status), "item", "left_semi")
-        .join(descriptions, "item")
-        .select(
-            part_number("item").alias("PartNo"),
-            F.col("dsca_bg_bg").alias("Product"),
-            widen(F.col("on_hand") * F.col("master_rows")).alias("Quantity"),
-            F.col("cwar").alias("Warehouse"),
-        )
+    needed = lookup(lots, needed_items(sources, last_operation_status), "item", "left_semi")
+    return project(
+        needed.join(descriptions, "item"),
+        PartNo=part_number("item"),
+        Product="dsca_bg_bg",
+        Quantity=widen(F.col("on_hand") * F.col("master_rows")),
+        Warehouse="cwar",
     )
 
 
@@ -99,23 +99,23 @@ def open_purchases(
     of the whole line. Repeated headers, items and conversions each repeat the line.
     """
     headers = sources["tdpur400"].where(F.col("hdst") < first_closed_status).select("orno", "ccur", "hdst")
-    outstanding = widen(F.col("qoor") - F.col("qidl"))
-    in_stock_units = F.when(F.col("cuqp") == F.col("cuni"), outstanding).otherwise(multiply(outstanding, F.col("conv")))
-    return (
+    materials = lookup(sources["tcibd001"], needed_items(sources, last_operation_status), "item", "left_semi")
+    lines = (
         sources["tdpur401"]
         .where(F.col("qoor") > F.col("qidl"))
         .join(headers, "orno")
-        .transform(lookup, needed_items(sources, last_operation_status), "item", "inner")
-        .join(sources["tcibd001"], "item")
+        .join(materials, "item")
         .join(sources["tcibd003"].withColumnRenamed("unit", "cuqp"), ["item", "cuqp"], "left")
-        .select(
-            order_line_id(F.col("orno"), F.col("pono")).alias("OrderNo"),
-            part_number("item").alias("PartNo"),
-            F.col("dsca_bg_bg").alias("Product"),
-            in_stock_units.alias("Quantity"),
-            not_before(F.col("ddtb"), now or utc_now()).alias("DeliveryDate"),
-            F.col("oamt").alias("Amount"),
-            F.col("ccur").alias("Currency"),
-            F.col("hdst").alias("Status"),
-        )
+    )
+    factor = F.when(F.col("cuqp") == F.col("cuni"), 1).otherwise(F.col("conv"))
+    return project(
+        lines,
+        OrderNo=order_line_id(F.col("orno"), F.col("pono")),
+        PartNo=part_number("item"),
+        Product="dsca_bg_bg",
+        Quantity=multiply(F.col("qoor") - F.col("qidl"), factor),
+        DeliveryDate=not_before(F.col("ddtb"), now or utc_now()),
+        Amount="oamt",
+        Currency="ccur",
+        Status="hdst",
     )

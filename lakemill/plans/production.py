@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemill import business
+from lakemill.frames import project
 from lakemill.functions.amounts import widen
 from lakemill.functions.codes import drawing_number, part_number
 from lakemill.functions.times import due_date, is_unset, time_literal
-from lakemill.operators.joins import lookup
+from lakemill.operators.joins import join_details, lookup
 from lakemill.sources.schemas import Sources
 
 # Labels that the planning tool expects: "order without operations", its plural, and "time per batch".
@@ -52,42 +53,43 @@ def production_operations(
     )
     projects = sources["tcmcs052"].selectExpr("cprj", "dsca_bg_bg AS project_name", "seab").distinct()
     joined = (
-        orders.join(_products(sources), "mitm")
+        join_details(orders, _open_operations(sources, last_operation_status), "pdno")
+        .join(_products(sources), "mitm")
         .join(projects, "cprj", "left")
-        .join(_open_operations(sources, last_operation_status), "pdno", "left")
         .join(_main_materials(sources), "pdno", "left")
     )
     remaining = F.when(F.isnull("qpli"), F.col("qrdr") - F.col("qdlv")).otherwise(F.col("qpli") - F.col("qcmp"))
-    return joined.select(
-        F.col("pdno").alias("OrderNo"),
-        F.col("cprj").alias("Project"),
-        F.col("project_name").alias("ProjectDescription"),
-        part_number("mitm").alias("PartNo"),
-        F.col("product_name").alias("Product"),
-        due_date(F.col("cdld"), F.col("rdld")).alias("DueDate"),
-        F.coalesce("opno", F.lit(business.DEFAULT_OPERATION)).alias("OpNo"),
-        F.coalesce("tano", F.lit(DEFAULT_TASK)).alias("TaskNo"),
-        F.coalesce("task_name", F.lit(NO_OPERATION)).alias("Operation"),
-        F.coalesce("cwoc", F.lit(business.UNASSIGNED_WORK_CENTRE)).alias("ResourceGroup"),
-        F.coalesce("qpli", "qrdr").alias("OrderedQuantity"),
-        widen(remaining).alias("RemainingQuantity"),
-        F.col("rutm").alias("RemainingTime"),
-        (F.zeroifnull("mvtm").cast("double") / 24).alias("MoveTime"),
-        F.coalesce("centre_name", F.lit(NO_OPERATION_GROUP)).alias("ResourceGroupName"),
-        F.lit(TIME_PER_BATCH).alias("TimeType"),
-        drawing_number("mitm").alias("Drawing"),
-        F.zeroifnull("mopr").alias("NumOfOp"),
-        F.col("wght").alias("Weight"),
-        F.col("product_line").alias("CoverType"),
-        F.col("material").alias("MaterialType"),
-        F.col("thickness").alias("Thickness"),
-        F.col("cdld").alias("ConfirmedDeliveryDate"),
-        F.when(is_unset(F.col("cdld")), 0).otherwise(1).alias("ConfirmedDeliveryDateFromLN"),
-        F.col("rgrp").alias("RoutingGroup"),
-        F.lit(0).alias("PlannedOrder"),
-        F.col("grade").alias("Dscb"),
-        F.col("seab").alias("Seab"),
-        F.col("opst").alias("Status"),
+    return project(
+        joined,
+        OrderNo="pdno",
+        Project="cprj",
+        ProjectDescription="project_name",
+        PartNo=part_number("mitm"),
+        Product="product_name",
+        DueDate=due_date(F.col("cdld"), F.col("rdld")),
+        OpNo=F.coalesce("opno", F.lit(business.DEFAULT_OPERATION)),
+        TaskNo=F.coalesce("tano", F.lit(DEFAULT_TASK)),
+        Operation=F.coalesce("task_name", F.lit(NO_OPERATION)),
+        ResourceGroup=F.coalesce("cwoc", F.lit(business.UNASSIGNED_WORK_CENTRE)),
+        OrderedQuantity=F.coalesce("qpli", "qrdr"),
+        RemainingQuantity=widen(remaining),
+        RemainingTime="rutm",
+        MoveTime=F.zeroifnull("mvtm").cast("double") / 24,
+        ResourceGroupName=F.coalesce("centre_name", F.lit(NO_OPERATION_GROUP)),
+        TimeType=F.lit(TIME_PER_BATCH),
+        Drawing=drawing_number("mitm"),
+        NumOfOp=F.zeroifnull("mopr"),
+        Weight="wght",
+        CoverType="product_line",
+        MaterialType="material",
+        Thickness="thickness",
+        ConfirmedDeliveryDate="cdld",
+        ConfirmedDeliveryDateFromLN=F.when(is_unset(F.col("cdld")), 0).otherwise(1),
+        RoutingGroup="rgrp",
+        PlannedOrder=F.lit(0),
+        Dscb="grade",
+        Seab="seab",
+        Status="opst",
     ).distinct()
 
 
@@ -132,35 +134,34 @@ def open_operations_with_sales(
     join, which would otherwise pair every operation of a popular product with every sale of it.
     """
     orders = sources["tisfc001"].select("pdno", "cprj", "mitm", "cdld", "rdld", "qoor").distinct()
-    operations = (
-        sources["tisfc010"].where(F.col("opst") < first_finished_status).select("pdno", "opno", "opst", "refo").distinct()
-    )
+    unfinished = sources["tisfc010"].where(F.col("opst") < first_finished_status)
+    operations = unfinished.select("pdno", "opno", "opst", "refo").distinct()
     items = sources["tcibd001"]
     descriptions = items.select(F.trim("item").alias("product_code"), "dsca_bg_bg").distinct()
+    sales = sources["tdsls401"].groupBy(F.trim("item").alias("product_code")).agg(F.max("corn_bg_bg").alias("sale"))
     partner_codes = (
         lookup(items.select("item").distinct(), sources["tcibd004"].select("item", "aitc_bg_bg").distinct(), "item")
         .select(F.trim("item").alias("drawing_code"), "aitc_bg_bg")
         .distinct()
     )
-    sales = sources["tdsls401"].groupBy(F.trim("item").alias("product_code")).agg(F.max("corn_bg_bg").alias("corn_bg_bg"))
-    return (
+    joined = (
         orders.join(operations, "pdno")
         .withColumns({"product_code": F.trim("mitm"), "drawing_code": F.trim(drawing_number("mitm"))})
-        .transform(lookup, sales, "product_code")
-        .join(descriptions, "product_code", "left")
+        .transform(lookup, descriptions.join(sales, "product_code", "full"), "product_code")
         .join(partner_codes, "drawing_code", "left")
-        .select(
-            F.col("pdno").alias("OrderNo"),
-            F.coalesce("opno", F.lit(business.DEFAULT_OPERATION)).alias("OpNo"),
-            "refo",
-            F.col("opst").alias("Status"),
-            F.col("cprj").alias("Project"),
-            due_date(F.col("cdld"), F.col("rdld")).alias("DueDate"),
-            drawing_number("mitm").alias("Drawing"),
-            part_number("mitm").alias("PartNo"),
-            F.col("qoor").alias("OrderedQuantity"),
-            F.col("dsca_bg_bg").alias("Product"),
-            "corn_bg_bg",
-            "aitc_bg_bg",
-        )
+    )
+    return project(
+        joined,
+        OrderNo="pdno",
+        OpNo=F.coalesce("opno", F.lit(business.DEFAULT_OPERATION)),
+        refo="refo",
+        Status="opst",
+        Project="cprj",
+        DueDate=due_date(F.col("cdld"), F.col("rdld")),
+        Drawing=drawing_number("mitm"),
+        PartNo=part_number("mitm"),
+        OrderedQuantity="qoor",
+        Product="dsca_bg_bg",
+        corn_bg_bg="sale",
+        aitc_bg_bg="aitc_bg_bg",
     )
