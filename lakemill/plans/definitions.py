@@ -56,6 +56,8 @@ class Replica:
         strays = sorted(named - {None, *self.columns})
         if strays:
             raise DefinitionError(f"Job {self.key} names {', '.join(strays)} outside its columns.")
+        if len({name.strip().lower() for name in self.columns}) < len(self.columns):
+            raise DefinitionError(f"Job {self.key} lists a column twice.")
         if self.version and not self.row_key:
             raise DefinitionError(f"Job {self.key} is incremental and so needs a row key.")
         if self.lookback is not None and not self.version:
@@ -80,11 +82,12 @@ class Replica:
     def fetch(self, sources: Sources, newer_than: datetime | None = None) -> DataFrame:
         """The job's rows before cleaning, with as many per key as the source has.
 
-        Raises `DefinitionError`, before any data is read, if the job names a column that its source lacks.
+        Raises `DefinitionError`, before any data is read, if the job names a source or column that does not exist.
         """
-        rows = sources[self.source]
-        if self.join:
-            rows = self.join(rows, sources)
+        try:
+            rows = self.join(sources[self.source], sources) if self.join else sources[self.source]
+        except KeyError as error:
+            raise DefinitionError(f"Job {self.key} reads the unknown source {error}.") from error
         try:
             rows = rows.withColumns({name: F.expr(text) for name, text in self.computed.items()})
             if newer_than is not None:
