@@ -1,19 +1,24 @@
-"""Start and end times for open operations under limited capacity, by period batch control.
+"""Start and end times for open operations under limited capacity.
 
-Orders are released in waves, most urgent first. Time is divided into periods, and in each period every
-released order advances by exactly one operation. The operations of one period therefore never wait for
-each other, so each work centre can simply run its share back to back, and the period lasts as long as
-its busiest centre needs. All times then follow from running totals, without stepping through time.
+The operations are queued by urgency and cut into waves of a fixed size. All waves are loaded at the same
+time, each in its own task: in order of urgency, an operation takes the first gap on its work centre that
+fits it. Running totals then push each wave back until it follows the one before. Starting later never
+leaves an operation short of material, so the plan stays feasible; it is not claimed to be optimal.
 
-The plan is feasible rather than optimal. Each work centre does one operation at a time, around the clock.
+Each work centre does one operation at a time, around the clock. Inside this module, times and durations
+are whole seconds, counted from now.
 """
 
 from __future__ import annotations
 
+from bisect import insort
+from collections import defaultdict
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lakemill import business
 from lakemill.frames import stack
@@ -23,7 +28,7 @@ from lakemill.operators.joins import lookup
 from lakemill.operators.latest import current_versions
 from lakemill.operators.sequences import as_of_join, in_order
 from lakemill.plans.materials import unissued_materials
-from lakemill.reports.shop_floor import OPERATION_KEY
+from lakemill.reports.shop_floor import OPERATION_KEY, work_centre_names
 from lakemill.reports.supply import expected_receipts, stock_lots
 from lakemill.sources.lake import Lake
 from lakemill.sources.schemas import Sources
@@ -32,13 +37,16 @@ from lakemill.workspace import materialize
 # Orders are served by due date, undated ones last.
 _URGENCY = ["undated", "due_at", "pdno"]
 
+# Longer run and move times are taken for typing errors, which would otherwise overflow the calendar.
+LONGEST_PLAUSIBLE_HOURS = 365 * 24
+
 
 def finite_capacity_schedule(
     spark: SparkSession,
     lake_dir: str,
     *,
     now: datetime = business.REPORT_DATE,
-    orders_per_wave: int = 50,
+    operations_per_wave: int = 2000,
     procurement_time: timedelta = timedelta(days=30),
 ) -> DataFrame:
     """Give every open operation of an open order a `start_at` and an `end_at`, from `now` on.
@@ -46,48 +54,49 @@ def finite_capacity_schedule(
     An operation starts only once the one before it has ended and been moved on, its work centre is
     free, and its order's materials are there (`material_ready_at`). Where stock and open purchases do
     not cover them, `material_short` is set and the rest is assumed to take `procurement_time`.
-    Smaller waves get urgent orders through sooner; larger ones keep the work centres busier.
+
+    A run or move time of more than a year counts as one year; its order is marked `implausible` and
+    queued last. Larger waves leave work centres idle less often, and take longer to load.
     """
     lake = Lake(spark, lake_dir)
-    routed = in_order(_open_operations(lake), ["pdno"], ["opno"])
-    operations = routed.with_sum_before("step", F.lit(1)).with_next("next_opno", F.col("opno")).rows
-    orders = _with_material_dates(routed.rows.select(*_URGENCY).distinct(), lake, now, procurement_time)
-    queue = in_order(orders, [], ["material_ready_at", *_URGENCY]).with_sum_before("place", F.lit(1)).rows
-
-    # Operations with the longest move go first, so that they travel while the others run.
-    turn = Window.partitionBy("period", "cwoc").orderBy(F.desc("move_seconds"), "place")
-    slots = materialize(
-        lookup(operations, queue.drop("undated", "due_at"), "pdno", "inner")
-        .withColumn("period", F.floor(F.col("place") / orders_per_wave) + F.col("step"))
-        .withColumn("move_seconds", F.when(F.isnull("next_opno"), 0).otherwise(F.col("move_seconds")))
-        .withColumn("end_offset", F.sum("run_seconds").over(turn))
+    operations = materialize(_open_operations(lake))
+    orders = operations.groupBy(*_URGENCY).agg(F.bool_or("too_long").alias("implausible"))
+    dated = lookup(operations, _material_dates(orders, lake, now, procurement_time), "pdno", "inner").withColumns(
+        {
+            "release": F.ceil(seconds_between(time_literal(now), F.col("material_ready_at"))).cast("long"),
+            "feasible_due": F.greatest("due_at", "material_ready_at"),
+        }
     )
-    end = F.col("period_start") + F.col("end_offset")
-    names = lake["tirou001"].groupBy("cwoc").agg(F.max("dsca_bg_bg").alias("centre_name"))
+    queue = in_order(dated, [], ["implausible", "undated", "feasible_due", "due_at", *OPERATION_KEY])
+    placed = queue.with_sum_before("place", F.lit(1)).rows
+    waves = materialize(placed.withColumn("wave", F.expr(f"place DIV {operations_per_wave:d}")))
+    slots = materialize(_load_waves(lookup(waves, _earliest_starts(waves), "wave", "inner")))
+
+    start = F.col("start") + F.col("delay")
     return (
-        lookup(slots, _period_starts(slots, now), "period", "inner")
-        .transform(lookup, names, "cwoc")
+        lookup(slots, _delays(slots), "wave", "inner")
+        .transform(lookup, work_centre_names(lake), "cwoc")
         .select(
             *OPERATION_KEY,
             "cwoc",
             "centre_name",
             "material_ready_at",
             "material_short",
-            _seconds_after(now, end - F.col("run_seconds")).alias("start_at"),
-            _seconds_after(now, end).alias("end_at"),
+            _seconds_after(now, start).alias("start_at"),
+            _seconds_after(now, start + F.col("run")).alias("end_at"),
             "due_at",
+            "implausible",
         )
         .withColumn("is_late", F.col("end_at") > F.col("due_at"))
     )
 
 
 def _whole_seconds(hours: str) -> Column:
-    return F.ceil(F.greatest(hours, F.lit(0)) * 3600)
+    return F.ceil(F.least(F.greatest(hours, F.lit(0)), F.lit(LONGEST_PLAUSIBLE_HOURS)) * 3600).cast("long")
 
 
 def _seconds_after(moment: datetime, seconds: Column) -> Column:
-    """Null, rather than an error, if an absurd run time pushes the result beyond the calendar."""
-    return F.try_add(time_literal(moment), F.try_multiply(F.expr("INTERVAL 1 SECOND"), seconds))
+    return time_literal(moment) + F.expr("INTERVAL 1 SECOND") * seconds
 
 
 def _open_operations(sources: Sources) -> DataFrame:
@@ -100,14 +109,18 @@ def _open_operations(sources: Sources) -> DataFrame:
     return (
         current_versions(sources["tisfc010"], OPERATION_KEY, ["opst", "cwoc", "rutm", "mvtm"])
         .where(F.col("opst") <= business.LAST_OPEN_OPERATION_STATUS)
-        .fillna({"cwoc": business.UNASSIGNED_WORK_CENTRE})
-        .withColumns({"run_seconds": _whole_seconds("rutm"), "move_seconds": _whole_seconds("mvtm")})
-        .drop("opst", "rutm", "mvtm")
+        .select(
+            *OPERATION_KEY,
+            F.coalesce("cwoc", F.lit(business.UNASSIGNED_WORK_CENTRE)).alias("cwoc"),
+            _whole_seconds("rutm").alias("run"),
+            _whole_seconds("mvtm").alias("move"),
+            (F.greatest("rutm", "mvtm", F.lit(0)) > LONGEST_PLAUSIBLE_HOURS).alias("too_long"),
+        )
         .transform(lookup, orders, "pdno", "inner")
     )
 
 
-def _with_material_dates(orders: DataFrame, sources: Sources, now: datetime, procurement_time: timedelta) -> DataFrame:
+def _material_dates(orders: DataFrame, sources: Sources, now: datetime, procurement_time: timedelta) -> DataFrame:
     """Hand each item's stock and receipts to the orders by urgency, and note when each order has all it needs."""
     needs = (
         unissued_materials(sources)
@@ -136,27 +149,53 @@ def _with_material_dates(orders: DataFrame, sources: Sources, now: datetime, pro
         since="supplied_so_far",
     )
     waits = covered.select(
-        *_URGENCY,
+        "pdno",
         F.coalesce("usable_at", time_literal(now + procurement_time)).alias("material_ready_at"),
         F.isnull("usable_at").alias("material_short"),
     )
     no_wait = orders.withColumns({"material_ready_at": time_literal(now), "material_short": F.lit(False)})
-    return (
-        stack([waits, no_wait])
-        .groupBy(*_URGENCY)
-        .agg(F.max("material_ready_at").alias("material_ready_at"), F.max("material_short").alias("material_short"))
-    )
+    worst = (F.max(name).alias(name) for name in ("material_ready_at", "material_short", "implausible"))
+    return stack([waits, no_wait]).groupBy("pdno").agg(*worst)
 
 
-def _period_starts(slots: DataFrame, now: datetime) -> DataFrame:
-    """When each period starts, in seconds from `now`: after the one before it, and once its materials are there.
+def _earliest_starts(waves: DataFrame) -> DataFrame:
+    """No wave can start before the earlier ones have each had the time that their busiest work centre needs.
 
-    That is the length of all earlier periods plus the longest wait that any period so far has forced.
+    Knowing this, a late wave does not leave gaps for materials that will long be there.
     """
-    periods = slots.groupBy("period").agg(
-        F.max(F.col("end_offset") + F.col("move_seconds")).alias("length"),
-        F.ceil(seconds_between(time_literal(now), F.max("material_ready_at"))).alias("release"),
-    )
-    wait = F.col("release") - F.col("elapsed")
-    timed = in_order(periods, [], ["period"]).with_sum_before("elapsed", F.col("length")).with_max_before("waited", wait)
-    return timed.rows.select("period", (F.col("elapsed") + F.greatest("waited", wait)).alias("period_start"))
+    loads = waves.groupBy("wave", "cwoc").agg(F.sum("run").alias("load"))
+    bottlenecks = loads.groupBy("wave").agg(F.max("load").alias("load"))
+    return in_order(bottlenecks, [], ["wave"]).with_sum_before("earliest", F.col("load")).rows.drop("load")
+
+
+def _load_waves(waves: DataFrame) -> DataFrame:
+    """Add each operation's `start`, as if its wave had the plant to itself."""
+
+    # A nested function travels with the job, so executors need not have this package installed.
+    def load(wave: pa.Table) -> pa.Table:
+        wave = wave.sort_by("place")
+        booked, arrival, starts = defaultdict(list), {}, []
+        for step in wave.select(["pdno", "cwoc", "earliest", "release", "run", "move"]).to_pylist():
+            start = max(step["earliest"], step["release"], arrival.get(step["pdno"], 0))
+            for busy_from, busy_until in booked[step["cwoc"]]:
+                if start + step["run"] <= busy_from:
+                    break
+                start = max(start, busy_until)
+            insort(booked[step["cwoc"]], (start, start + step["run"]))
+            arrival[step["pdno"]] = start + step["run"] + step["move"]
+            starts.append(start)
+        return wave.append_column("start", pa.array(starts, pa.int64()))
+
+    return waves.groupBy("wave").applyInArrow(load, StructType([*waves.schema, StructField("start", LongType())]))
+
+
+def _delays(slots: DataFrame) -> DataFrame:
+    """How far each wave must be pushed back so that it begins after the one before has ended.
+
+    It then begins after the lengths of all earlier waves, plus the longest wait that any wave so far has forced.
+    """
+    begin, end = F.min("start"), F.max(F.col("start") + F.col("run") + F.col("move"))
+    spans = slots.groupBy("wave").agg(begin.alias("begin"), (end - begin).alias("length"))
+    wait = F.col("begin") - F.col("elapsed")
+    timed = in_order(spans, [], ["wave"]).with_sum_before("elapsed", F.col("length")).with_max_before("waited", wait)
+    return timed.rows.select("wave", (F.greatest("waited", wait) - wait).alias("delay"))

@@ -18,6 +18,11 @@ from lakemill.sources.schemas import Sources
 OPERATION_KEY = ["pdno", "opno"]
 
 
+def work_centre_names(sources: Sources) -> DataFrame:
+    """One `centre_name` per work centre."""
+    return sources["tirou001"].groupBy("cwoc").agg(F.max("dsca_bg_bg").alias("centre_name"))
+
+
 def booked_per_operation(sources: Sources) -> DataFrame:
     """Per operation, the number of `bookings` and their `booked_hours`. Corrections replace what they correct."""
     bookings = current_versions(sources["bptmm120"], ["sequencenumber"], ["orno", "opno", "hrea"])
@@ -45,7 +50,6 @@ def work_centre_weekly_load(spark: SparkSession, lake_dir: str) -> DataFrame:
     The running sum follows the grouping, so a centre brings it one row per week however busy it is.
     """
     lake = Lake(spark, lake_dir)
-    names = lake["tirou001"].groupBy("cwoc").agg(F.max("dsca_bg_bg").alias("centre_name"))
     so_far = Window.partitionBy("cwoc").orderBy(F.asc_nulls_last("week_start"))
     return (
         current_versions(lake["tisfc010"], OPERATION_KEY, ["opst", "cwoc", "prdt", "rutm"])
@@ -54,7 +58,7 @@ def work_centre_weekly_load(spark: SparkSession, lake_dir: str) -> DataFrame:
         .groupBy("cwoc", F.trunc(F.col("prdt").cast("date"), "week").alias("week_start"))
         .agg(F.count("*").alias("operations"), total("rutm").alias("hours"))
         .withColumn("cumulative_hours", widen(F.sum("hours").over(so_far)))
-        .transform(lookup, names, "cwoc")
+        .transform(lookup, work_centre_names(lake), "cwoc")
         .select("cwoc", "week_start", "centre_name", "operations", "hours", "cumulative_hours")
     )
 
