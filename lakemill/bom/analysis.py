@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.bom.structure import bill_links
-from lakemill.frames import stack
+from lakemill.frames import project, stack
 from lakemill.functions.amounts import at_least_zero, multiply, or_zero, total, widen
 from lakemill.operators import graph
 from lakemill.operators.joins import lookup
+from lakemill.operators.latest import current_versions, latest_per_key
 from lakemill.reports.supply import stock_lots
 from lakemill.sources.lake import Lake
 from lakemill.sources.schemas import Sources
@@ -98,6 +99,26 @@ def bom_weight_rollup(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
+def bom_lead_times(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The least working time from raw material to one piece of each assembly, a floor for any promised date.
+
+    `own_minutes` is the set-up and run time of the item's greatest routing revision, 0 without a routing.
+    Components are made side by side, so `lead_minutes` adds the slowest one's. Links on loops are ignored.
+    """
+    lake = Lake(spark, lake_dir)
+    revisions = (
+        current_versions(lake["tirou401"], ["mitm", "rorv", "opno"], ["prtm", "rutm"])
+        .groupBy(F.col("mitm").alias("node"), "rorv")
+        .agg(at_least_zero(total("prtm") + total("rutm")).alias("own"))
+    )
+    seeds = latest_per_key(revisions, ["node"], ["rorv"]).select("node", "own", widen(F.lit(0)).alias("below"))
+    links = _links_between_items(lake)
+    lead = widen(or_zero("own") + or_zero("below"))
+    settled = graph.propagate(graph.reverse(graph.without_loops(links)), seeds, {"below": lead}, F.max)
+    assemblies = settled.join(links.selectExpr("parent AS node").distinct(), "node")
+    return project(assemblies, item="node", own_minutes=or_zero("own"), lead_minutes=lead)
+
+
 def multilevel_net_requirements(spark: SparkSession, lake_dir: str) -> DataFrame:
     """What must be made or bought to fill all undelivered sales lines, as in material requirements planning.
 

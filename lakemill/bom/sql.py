@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lakemill.sources.sql import over_lake
+from lakemill.sources.sql import first_per, over_lake
 
 _LINKS = """
 WITH RECURSIVE approved AS (FROM tibom300 WHERE bmst = 20 AND mitm[1:3] <> 'SLS'),
@@ -67,3 +67,18 @@ rolled AS (
 SELECT top AS item, weight AS master_weight, if(meets_loop, NULL, total) AS rolled_weight
 FROM rolled LEFT JOIN weights ON weights.item = top
 """)
+
+LEAD_TIMES_SQL = over_lake(f"""{_LINKS},
+steps AS (
+    SELECT * FROM tirou401 WHERE rorv IS NOT NULL AND opno IS NOT NULL
+    {first_per("mitm, rorv, opno", "timestamp, prtm, rutm")} AND rorv = max(rorv) OVER (PARTITION BY mitm)
+),
+work AS (SELECT mitm, greatest(sum(ifnull(prtm, 0) + ifnull(rutm, 0)), 0) AS minutes FROM steps GROUP BY mitm),
+chains(top, item, elapsed) AS (
+    SELECT parent, parent, ifnull(minutes, 0) FROM links LEFT JOIN work ON mitm = parent
+    UNION
+    SELECT top, child, elapsed + ifnull(minutes, 0)
+    FROM chains JOIN acyclic ON parent = item LEFT JOIN work ON mitm = child
+)
+SELECT top AS item, min(elapsed) AS own_minutes, max(elapsed) AS lead_minutes FROM chains GROUP BY top
+""")

@@ -19,6 +19,7 @@ from lakemill.plans.definitions import Job, Replica
 from lakemill.quality import increments, keys, profiles
 from lakemill.reports import capacity, finance, sales, shop_floor, supply
 from lakemill.session import build_session
+from lakemill.sinks.catalog import CatalogWarehouse
 from lakemill.sinks.database import DatabaseWarehouse
 from lakemill.sinks.parquet import ParquetWarehouse
 from lakemill.sinks.table import Warehouse
@@ -38,6 +39,7 @@ from lakemill.sync.runner import Synchronizer
 _PLAIN_REPORTS = (
     analysis.bom_cycles,
     analysis.bom_explosion,
+    analysis.bom_lead_times,
     analysis.bom_low_level_codes,
     analysis.bom_weight_rollup,
     analysis.bom_where_used,
@@ -48,9 +50,11 @@ _PLAIN_REPORTS = (
     finance.purchase_invoice_match,
     finance.receivables_ageing,
     finance.supplier_spend_rollup,
+    increments.closed_orders_still_planned,
     increments.high_water_marks,
     increments.late_rows_missed,
     increments.merge_change_set,
+    keys.case_blind_key_collisions,
     keys.orphan_references,
     keys.source_key_audit,
     profiles.approx_hot_keys,
@@ -65,6 +69,7 @@ _PLAIN_REPORTS = (
     shop_floor.work_centre_weekly_load,
     staging.stage_rows_as_text,
     supply.material_shortages,
+    supply.peg_supply_to_orders,
     supply.projected_stock,
     unusual_bookings.flag_unusual_bookings,
 )
@@ -87,6 +92,8 @@ STREAMS = {
     "sales_lines_with_headers": LinesWithHeaders,
 }
 
+_SETTINGS_HELP = "a JSON file with connection settings"
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code, which is 1 if any job failed."""
@@ -103,7 +110,9 @@ def _parser() -> argparse.ArgumentParser:
 
     sync = commands.add_parser("sync", help="run sync jobs and print one JSON line for each")
     sync.add_argument("jobs", nargs="+", metavar="job", help=f"a job key, or a batch: {', '.join(BATCHES)}")
-    _add_location(sync, "--lake", "--source-database")
+    source = sync.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lake", metavar="FOLDER")
+    source.add_argument("--source-database", type=Path, metavar="FILE", help=_SETTINGS_HELP)
     sync.set_defaults(run=_sync)
 
     freshness = commands.add_parser("freshness", help="print each job's last successful sync")
@@ -117,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", help="keep a table current as files land in the lake")
     stream.add_argument("name", help=f"the key of an incremental job, or one of {', '.join(STREAMS)}")
     stream.add_argument("--lake", required=True, metavar="FOLDER")
-    stream.add_argument("--interval", help="keep polling, for example every '5 minutes'; by default stop when caught up")
+    stream.add_argument("--interval", help="keep polling, say every '5 minutes'; by default stop when caught up")
     stream.add_argument("--files-per-batch", type=int, default=StreamingLake.files_per_batch)
     stream.set_defaults(run=_stream)
 
@@ -126,7 +135,10 @@ def _parser() -> argparse.ArgumentParser:
     compact.set_defaults(run=_compact)
 
     for command in (sync, freshness):
-        _add_location(command, "--warehouse", "--target-database")
+        target = command.add_mutually_exclusive_group(required=True)
+        target.add_argument("--warehouse", metavar="FOLDER")
+        target.add_argument("--target-catalog", metavar="NAMESPACE")
+        target.add_argument("--target-database", type=Path, metavar="FILE", help=_SETTINGS_HELP)
     for command in (report, stream, compact):
         command.add_argument("--warehouse", required=True, metavar="FOLDER")
     for command in (sync, freshness, stream):
@@ -134,24 +146,27 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_location(command: argparse.ArgumentParser, folder_option: str, database_option: str) -> None:
-    either = command.add_mutually_exclusive_group(required=True)
-    either.add_argument(folder_option, metavar="FOLDER")
-    either.add_argument(database_option, type=Path, metavar="FILE", help="a JSON file with connection settings")
-
-
 def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
     if options.lake:
         return Lake(spark, options.lake)
-    settings = json.loads(options.source_database.read_text(encoding="utf-8"))
-    layout = {name: settings.pop(name) for name in ("table_prefix", "split_by") if name in settings}
-    return DatabaseSources(Database(spark, **settings), **layout)
+    database, layout = _database(spark, options.source_database)
+    return DatabaseSources(database, **layout)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     if options.warehouse:
         return ParquetWarehouse(spark, options.warehouse)
-    return DatabaseWarehouse(Database(spark, **json.loads(options.target_database.read_text(encoding="utf-8"))))
+    if options.target_catalog:
+        return CatalogWarehouse(spark, options.target_catalog)
+    database, layout = _database(spark, options.target_database)
+    return DatabaseWarehouse(database, **layout)
+
+
+def _database(spark: SparkSession, settings_file: Path) -> tuple[Database, dict]:
+    """The database that a settings file describes, and its settings about tables."""
+    settings = json.loads(settings_file.read_text(encoding="utf-8"))
+    layout = {name: settings.pop(name) for name in ("table_prefix", "split_by") if name in settings}
+    return Database(spark, **settings), layout
 
 
 def _jobs(options: argparse.Namespace) -> tuple[Job, ...]:

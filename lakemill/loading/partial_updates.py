@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from lakemill.concurrency import run_concurrently
 from lakemill.functions.codes import is_set
-from lakemill.operators.merge import rows_with_keys
 from lakemill.plans.replicas import ITEM_MASTER
 from lakemill.sinks.parquet import ParquetWarehouse
 from lakemill.sinks.table import Warehouse
@@ -31,14 +30,14 @@ def apply_fetched_rows(runs: DataFrame, key: str, columns: Sequence[str], wareho
     """
     table = warehouse.table(name)
     rows = fetched_columns(runs, [key, *columns])
-    has_key = is_set(F.col(key))
+    has_key, schema = is_set(F.col(key)), rows.select(key, *columns).schema
 
     def apply() -> int:
         updates = _last_supplied(rows.where(has_key), key, columns)
         if table.is_empty():
             return table.merge(updates.select(key, *(updates[c]["value"].alias(c) for c in columns)), [key])
         updates = materialize(updates)
-        stored = rows_with_keys(table.read(), updates, [key]).select(key, F.struct(*columns).alias("_stored"))
+        stored = table.read_matching(updates.select(key), schema).select(key, F.struct(*columns).alias("_stored"))
         values = (F.when(F.isnull(c), F.col("_stored")[c]).otherwise(F.col(c)["value"]).alias(c) for c in columns)
         return table.merge(updates.join(stored, key, "left").select(key, *values), [key])
 
@@ -49,7 +48,7 @@ def apply_fetched_rows(runs: DataFrame, key: str, columns: Sequence[str], wareho
     with scratch_scope():
         changed, skipped = run_concurrently(warehouse.spark, apply, set_aside)
     logger.info("Applied fetched rows to %d keys of %s and set aside %d rows without a key.", changed, name, skipped)
-    return table.read_or_empty(rows.select(key, *columns).schema)
+    return table.read_or_empty(schema)
 
 
 def _last_supplied(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

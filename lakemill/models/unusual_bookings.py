@@ -86,23 +86,26 @@ def _deviation(measure: str) -> Column:
 
 
 def flag_unusual_bookings(spark: SparkSession, lake_dir: str, *, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
-    """All current bookings that score at least `threshold`, with `review_rank` 1 for the most unusual.
+    """All current bookings that score at least `threshold`, with `review_rank` 1 for the first to look at.
 
     A booking's labour hours are measured on their own, against its operation's planned time, and against
     the time between its start and end. Its `score` is the largest distance of these from the median of
     its peers, and `reason` names that measure. Medians and quartiles, unlike means, are not dragged along
-    by the very errors they are to expose.
+    by the very errors they are to expose. The rank goes by score times `hours_at_stake`, the distance
+    from the typical hours, so a slipped decimal point comes before a forgotten clock-off.
     """
     bookings = materialize(_measured_bookings(Lake(spark, lake_dir)))
     median = F.col("norm.labour_hours")[1]
     flagged = materialize(
         lookup(bookings, _norms(bookings), ["cwoc", "tano"], nulls_match=True)
         .withColumn("typical_hours", F.signum(median) * F.expm1(F.abs(median)) * _SLACK_HOURS)
+        .withColumn("hours_at_stake", F.abs(F.col("hrea") - F.col("typical_hours")))
         .withColumn("worst", F.greatest(*map(_deviation, MEASURES)))
         .select("*", "worst.*")
         .drop("worst", "norm", *MEASURES)
         .where(F.col("score") >= threshold)
     )
-    queue = in_order(flagged.withColumn("negated", -F.col("score")), [], ["negated", "sequencenumber"])
+    urgency = F.col("score") * F.col("hours_at_stake")
+    queue = in_order(flagged.withColumn("negated", -urgency), [], ["negated", "sequencenumber"])
     ranked = queue.with_sum_before("ahead", F.lit(1)).rows
     return ranked.withColumn("review_rank", F.col("ahead") + 1).drop("negated", "ahead")

@@ -130,6 +130,37 @@ def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], at: str
     return merged.rows.where(F.col("_spread").isNotNull()).select(*rows.columns, "_match.*")
 
 
+def match_in_turn(needs: DataFrame, lots: DataFrame, keys: Sequence[str], turn: Sequence[str]) -> DataFrame:
+    """Serve each key's needs from its lots, first come first served, splitting either where it must.
+
+    Both sides have a positive `quantity` and are served in the order of the `turn` columns that they have.
+    Each result row has the `keys`, the structs `need` and `lot` with the `turn` columns, and the `quantity`
+    passed between the two. `lot` is null for what no lot covers.
+
+    Needs and lots are laid end to end on one scale per key. A new pair begins only where a need or a lot
+    begins or the last lot ends, so there are hardly more pairs than rows.
+    """
+    exhausted = lots.select(*keys).distinct().withColumns({"_is_lot": F.lit(True), "_is_end": F.lit(True)})
+    sides = stack([needs.withColumn("_is_lot", F.lit(False)), lots.withColumn("_is_lot", F.lit(True)), exhausted])
+    laid_out = in_order(sides, [*keys, "_is_lot"], ["_is_end", *turn]).with_sum_before("_start", F.col("quantity"))
+
+    is_lot, start = F.col("_is_lot"), F.col("_start")
+    stretch = F.struct(F.struct(*turn).alias("owner"), (start + F.col("quantity")).alias("end"))
+    beginnings = laid_out.rows.groupBy(*keys, start).agg(
+        F.max(F.when(~is_lot, stretch)).alias("_need"), F.max(F.when(is_lot, stretch)).alias("_lot")
+    )
+    scale = in_order(beginnings, keys, ["_start"])
+    filled = scale.with_previous("_last_need", F.col("_need")).with_previous("_last_lot", F.col("_lot")).rows
+
+    need, lot = F.coalesce("_need", "_last_need"), F.coalesce("_lot", "_last_lot")
+    return filled.where(start < need["end"]).select(
+        *keys,
+        need["owner"].alias("need"),
+        F.when(lot["end"].isNotNull(), lot["owner"]).alias("lot"),
+        (F.least(need["end"], lot["end"]) - start).alias("quantity"),
+    )
+
+
 def with_descending_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add 1 plus the number of the key's rows with a greater `value`, which must be a non-null number."""
     ties = rows.groupBy(*keys, value).agg(F.count("*").alias("_tied")).withColumn("_negated", -F.col(value))

@@ -7,15 +7,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemill.business import REPLAY_CUTOFF
-from lakemill.frames import from_records, stack
+from lakemill.business import FIRST_CLOSED_SALES_STATUS, LAST_OPEN_ORDER_STATUS, REPLAY_CUTOFF
+from lakemill.frames import from_records, project, stack
 from lakemill.functions.times import EPOCH, time_literal
 from lakemill.operators.joins import lookup
 from lakemill.operators.latest import latest_per_key
 from lakemill.operators.merge import preview_merge
 from lakemill.operators.sequences import in_order
 from lakemill.plans.definitions import Replica
-from lakemill.plans.replicas import OPERATIONS
+from lakemill.plans.replicas import OPERATIONS, PRODUCTION_ORDERS, SALES_ORDERS
 from lakemill.sources.lake import Lake
 from lakemill.sources.schemas import VERSIONED_SOURCES
 
@@ -81,6 +81,29 @@ def late_rows_missed(spark: SparkSession, lake_dir: str, *, sync_hour: int = DAI
     return lookup(versions.withColumn("run_at", next_sync), marks, "run_at", "inner").where("timestamp <= mark")
 
 
+def closed_orders_still_planned(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """List the closed sales and production orders that planning still sees as open.
+
+    The planning extracts read every version in the lake, so an older, open version that was never
+    removed keeps its order in them. `last_open_at` is the time of the newest such version.
+    """
+    lake = Lake(spark, lake_dir)
+
+    def still_planned(job: Replica, status: str, last_open_status: int) -> DataFrame:
+        versions = project(lake[job.source], order_no=job.row_key[0], status=status, status_at=job.version).dropna()
+        is_open = F.col("status") <= last_open_status
+        last_open = {"last_open_at": F.max(F.when(is_open, F.col("status_at")))}
+        newest = latest_per_key(versions, ["order_no"], ["status_at"], last_open)
+        return newest.where(~is_open).dropna().select(F.lit(job.source).alias("source"), "*")
+
+    return stack(
+        [
+            still_planned(SALES_ORDERS, "hdst", FIRST_CLOSED_SALES_STATUS - 1),
+            still_planned(PRODUCTION_ORDERS, "osta", LAST_OPEN_ORDER_STATUS),
+        ]
+    )
+
+
 def reconcile(replica: DataFrame, source: DataFrame, job: Replica) -> DataFrame:
     """Compare the replica of an incremental job with its source, and list the keys on which they disagree.
 

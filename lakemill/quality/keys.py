@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from lakemill.frames import stack
 from lakemill.functions.codes import is_set
 from lakemill.operators.cleaning import count_nulls
+from lakemill.plans import replicas
+from lakemill.plans.definitions import Replica
 from lakemill.sources.lake import Lake
 from lakemill.sources.schemas import Sources
 
@@ -38,6 +40,16 @@ LINKS = {
     "tccom100.bpid": ("tdsls400.ofbp",),
 }
 
+# The replicas whose keys hold item codes, in which case and padding are known to vary.
+ITEM_KEYED_JOBS = (
+    replicas.ITEM_MASTER,
+    replicas.ITEM_SALES_DATA,
+    replicas.PARTNER_ITEM_CODES,
+    replicas.ROUTINGS,
+    replicas.BOM_HEADERS,
+    replicas.BOM_LINES,
+)
+
 
 def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row telling how far `rows` honour a key. Rows with a null in it are counted apart from the rest."""
@@ -63,6 +75,31 @@ def source_key_audit(
     return stack(audit_key(lake[name], key).select(F.lit(name).alias("source"), "*") for name, key in keys.items())
 
 
+def case_blind_key_collisions(
+    spark: SparkSession, lake_dir: str, *, jobs: Iterable[Replica] = ITEM_KEYED_JOBS
+) -> DataFrame:
+    """Find replica keys that differ only in case or trailing spaces, before a database's unique index refuses them.
+
+    One row per job and colliding group, with the number of `spellings` and the least and greatest of them.
+    A key is shown as its columns joined by `|`.
+    """
+    lake = Lake(spark, lake_dir)
+    keys = stack(
+        job.clean(job.fetch(lake))
+        .dropna(subset=list(job.row_key))
+        .select(F.lit(job.key).alias("job"), F.array(*(F.col(name).cast("string") for name in job.row_key)).alias("key"))
+        for job in jobs
+    )
+    shown = F.array_join("key", "|")
+    return (
+        keys.distinct()
+        .groupBy("job", F.transform("key", lambda part: F.lower(F.rtrim(part))).alias("folded"))
+        .agg(F.count("*").alias("spellings"), F.min(shown).alias("least_key"), F.max(shown).alias("greatest_key"))
+        .where(F.col("spellings") > 1)
+        .drop("folded")
+    )
+
+
 def codes_in(sources: Sources, source_column: str) -> DataFrame:
     """The values of a column named as `<source>.<column>`, as `code`, one per row of the source."""
     source, column = source_column.split(".")

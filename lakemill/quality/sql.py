@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from lakemill.quality.keys import DECLARED_KEYS, LINKS
+from lakemill.plans.sql import REPLICA_FETCHES
+from lakemill.quality.keys import DECLARED_KEYS, ITEM_KEYED_JOBS, LINKS
 from lakemill.sources.schemas import VERSIONED_SOURCES
-from lakemill.sources.sql import over_lake
+from lakemill.sources.sql import first_per, over_lake
 
 _STILL_TO_LOAD = "landed_at >= '2025-01-01' OR landed_at IS NULL"
 
@@ -40,6 +41,33 @@ def _mark(source: str) -> str:
     """
 
 
+def _collisions(job: str) -> str:
+    _, relation, key = REPLICA_FETCHES[job]
+    folded = ", ".join(f"lower(rtrim({name}::VARCHAR, ' '))" for name in key.split(", "))
+    return f"""
+        SELECT '{job}' AS job, count(*) AS spellings, min(shown) AS least_key, max(shown) AS greatest_key
+        FROM (SELECT DISTINCT {key}, {key.replace(", ", " || '|' || ")} AS shown FROM ({relation}))
+        WHERE shown IS NOT NULL GROUP BY {folded} HAVING spellings > 1
+    """
+
+
+def _closed_after_open(source: str, key: str, status: str, open_test: str) -> str:
+    return f"""
+        SELECT '{source}' AS source, {key} AS order_no, {status} AS status, timestamp AS status_at,
+               max(timestamp) FILTER ({status} {open_test}) OVER (PARTITION BY {key}) AS last_open_at
+        FROM {source} WHERE {key} IS NOT NULL AND {status} IS NOT NULL AND timestamp IS NOT NULL
+        {first_per(key, f"timestamp, {status}")} AND NOT {status} {open_test} AND last_open_at IS NOT NULL
+    """
+
+
+KEY_COLLISIONS_SQL = over_lake("UNION ALL".join(_collisions(job.key) for job in ITEM_KEYED_JOBS))
+
+CLOSED_BUT_PLANNED_SQL = over_lake(f"""
+{_closed_after_open("tdsls400", "orno", "hdst", "< 30")}
+UNION ALL
+{_closed_after_open("tisfc001", "pdno", "osta", "<= 70")}
+""")
+
 KEY_AUDIT_SQL = over_lake("UNION ALL".join(_key_audit(source, key) for source, key in DECLARED_KEYS.items()))
 
 ORPHAN_CODES_SQL = over_lake(

@@ -6,11 +6,12 @@ from lakemill.sources.sql import first_per, over_lake
 
 _SUPPLY_AND_DEMAND = """
 issues AS (
-    SELECT sitm AS item, ques - qucs AS quantity, (SELECT min(rdld) FROM tisfc001 o WHERE o.pdno = line.pdno) AS moment
+    SELECT pdno, sitm AS item, ques - qucs AS quantity,
+           (SELECT min(rdld) FROM tisfc001 o WHERE o.pdno = line.pdno) AS moment
     FROM ticst001 line
     WHERE ques - qucs > 0.01 AND (SELECT max(osta) FROM tisfc001 o WHERE o.pdno = line.pdno) <= 70
 ), converted AS (
-    SELECT item, ddtb AS moment,
+    SELECT orno, item, ddtb AS moment,
            if(EXISTS (FROM tcibd001 master WHERE master.item = line.item AND cuni = cuqp), qoor - qidl,
               round((qoor - qidl) * (SELECT max(conv) FROM tcibd003 c WHERE c.item = line.item AND unit = cuqp), 6)
            ) AS quantity
@@ -46,6 +47,25 @@ SELECT *, (SELECT ifnull(sum(qhnd), 0) FROM whinr140 lot WHERE lot.item = days.i
 FROM days
 """)
 
+PEGGED_SUPPLY_SQL = over_lake(f"""
+WITH {_SUPPLY_AND_DEMAND}, needs AS (
+    SELECT *, sum(size) OVER (PARTITION BY item ORDER BY needed_on, pdno) AS top
+    FROM (SELECT item, pdno, greatest(moment::DATE, DATE '2025-07-01') AS needed_on, sum(quantity) AS size
+          FROM issues GROUP BY ALL)
+), lots AS (
+    SELECT *, sum(size) OVER (PARTITION BY item ORDER BY covered_by DESC, expected_on, orno) AS top
+    FROM (SELECT item, 'purchase' AS covered_by, orno, greatest(moment::DATE, DATE '2025-07-01') AS expected_on,
+                 sum(quantity) AS size
+          FROM receipts WHERE quantity > 0 GROUP BY ALL
+          UNION ALL SELECT item, 'stock', NULL, NULL, sum(qhnd) FROM whinr140 WHERE qhnd > 0 GROUP BY item
+          UNION ALL SELECT item, 'nothing', NULL, NULL, sum(quantity) FROM issues GROUP BY item)
+)
+SELECT item, pdno, needed_on, covered_by, orno, expected_on,
+       least(needs.top, lots.top) - greatest(needs.top - needs.size, lots.top - lots.size) AS quantity,
+       if(covered_by = 'nothing', NULL, greatest(expected_on - needed_on, 0))::INT AS days_late
+FROM needs JOIN lots USING (item) WHERE quantity > 0
+""")
+
 STOCK_ALLOCATION_SQL = over_lake("""
 WITH lines AS (
     SELECT orno, pono, item, min(ddta) AS due, min(qoor) - ifnull(sum(qidl), 0) AS open_qty

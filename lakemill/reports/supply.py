@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemill import business
-from lakemill.frames import stack
+from lakemill.frames import project, stack
 from lakemill.functions.amounts import at_least_zero, multiply, total, widen
 from lakemill.functions.codes import part_number
 from lakemill.operators.joins import lookup
+from lakemill.operators.sequences import match_in_turn
 from lakemill.plans.materials import unissued_materials
 from lakemill.sources.lake import Lake
 from lakemill.sources.schemas import Sources
 
 
 def open_demand(sources: Sources) -> DataFrame:
-    """Each unissued material line of an open order as `item`, `quantity` and `at`, the order's requested date.
+    """Each unissued material line of an open order `pdno` as `item`, `quantity` and `at`, the requested date.
 
     An order is open only if all its versions say so.
     """
@@ -29,7 +30,7 @@ def open_demand(sources: Sources) -> DataFrame:
         .where(F.col("osta") <= business.LAST_OPEN_ORDER_STATUS)
     )
     lines = lookup(unissued_materials(sources), orders, "pdno", "inner")
-    return lines.selectExpr("sitm AS item", "open_quantity AS quantity", "at")
+    return lines.selectExpr("pdno", "sitm AS item", "open_quantity AS quantity", "at")
 
 
 def stock_lots(sources: Sources) -> DataFrame:
@@ -38,7 +39,7 @@ def stock_lots(sources: Sources) -> DataFrame:
 
 
 def expected_receipts(sources: Sources) -> DataFrame:
-    """Each undelivered line of an open purchase order as `item`, `quantity` in stock units, and `at`.
+    """Each undelivered line of an open purchase order `orno` as `item`, `quantity` in stock units, and `at`.
 
     A line whose unit is not a stock unit of its item, and has no conversion either, is left out.
     """
@@ -56,13 +57,14 @@ def expected_receipts(sources: Sources) -> DataFrame:
         .agg(F.when(F.bool_or("is_stock_unit"), 1).otherwise(F.max("conv")).alias("factor"))
         .dropna()
     )
-    return (
+    lines = (
         sources["tdpur401"]
         .where(F.col("qoor") > F.col("qidl"))
         .transform(lookup, orders, "orno", "left_semi")
         .transform(lookup, factors, ["item", "cuqp"], "inner")
-        .select("item", multiply(F.col("qoor") - F.col("qidl"), F.col("factor")).alias("quantity"), F.col("ddtb").alias("at"))
     )
+    outstanding = multiply(F.col("qoor") - F.col("qidl"), F.col("factor"))
+    return project(lines, orno="orno", item="item", quantity=outstanding, at="ddtb")
 
 
 def material_shortages(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -80,15 +82,19 @@ def material_shortages(spark: SparkSession, lake_dir: str) -> DataFrame:
         ("on_order", expected_receipts(lake)),
     )
     return (
-        stack(rows.select(part_number("item").alias("part_no"), F.col("quantity").alias(name)) for name, rows in measured)
-        .where(F.col("part_no").isNotNull())
-        .groupBy("part_no")
+        stack(rows.selectExpr("item", f"quantity AS {name}") for name, rows in measured)
+        .where(F.col("item").isNotNull())
+        .groupBy(part_number("item").alias("part_no"))
         .agg(*(total(name).alias(name) for name in ("demand", "stock", "on_order")))
         .where(F.col("demand") > 0)
         .withColumn("shortage", at_least_zero(F.col("demand") - F.col("stock") - F.col("on_order")))
     )
 
 
+def _planning_day(now: datetime) -> Column:
+    return F.greatest(F.col("at").cast("date"), F.lit(now.date())).alias("day")
+
+
 def projected_stock(spark: SparkSession, lake_dir: str, *, now: datetime = business.REPORT_DATE) -> DataFrame:
     """Each material's issues, receipts and resulting balance on every day it moves.
 
@@ -96,7 +102,7 @@ def projected_stock(spark: SparkSession, lake_dir: str, *, now: datetime = busin
     so even the busiest item brings it no more rows than the calendar has days.
     """
     lake = Lake(spark, lake_dir)
-    day = F.greatest(F.col("at").cast("date"), F.lit(now.date())).alias("day")
+    day = _planning_day(now)
     # Stock has no day, and so sorts ahead of every movement.
     movements = stack(
         [
@@ -114,3 +120,33 @@ def projected_stock(spark: SparkSession, lake_dir: str, *, now: datetime = busin
         .where(F.col("day").isNotNull())
         .drop("opening")
     )
+
+
+def peg_supply_to_orders(spark: SparkSession, lake_dir: str, *, now: datetime = business.REPORT_DATE) -> DataFrame:
+    """Tell which stock or purchase order covers each material of each open production order.
+
+    Orders are served by the day they are needed, first from stock and then from purchases as they arrive.
+    `covered_by` is `stock`, `purchase`, or `nothing` for the shortage. `days_late` tells buyers which
+    purchases to chase. Overdue and undated needs and receipts fall on the day of `now`.
+    """
+    lake = Lake(spark, lake_dir)
+    needs = open_demand(lake).select("item", _planning_day(now), "pdno", "quantity")
+    receipts = expected_receipts(lake).select("item", _planning_day(now), "orno", "quantity")
+
+    def totals(rows: DataFrame, order: str) -> DataFrame:
+        usable = rows.where(F.col("item").isNotNull() & (F.col("quantity") > 0))
+        return usable.groupBy("item", "day", order).agg(total("quantity").alias("quantity"))
+
+    # Stock has no day, and so comes first.
+    lots = stack([stock_lots(lake), receipts])
+    return project(
+        match_in_turn(totals(needs, "pdno"), totals(lots, "orno"), ["item"], ["day", "pdno", "orno"]),
+        item="item",
+        pdno="need.pdno",
+        needed_on="need.day",
+        covered_by=F.when(F.isnull("lot"), "nothing").when(F.isnull("lot.orno"), "stock").otherwise("purchase"),
+        orno="lot.orno",
+        expected_on="lot.day",
+        quantity=widen("quantity"),
+        days_late=F.when(F.col("lot").isNotNull(), F.greatest(F.datediff("lot.day", "need.day"), F.lit(0))),
+    )

@@ -81,6 +81,7 @@ _VALUES_BY_COLUMNS = {
     "bmdl": [f"M{number}" for number in range(12)],
     "bmrv": ["9", "10"],
     "citg": ["301", "3010"],
+    "emno": ["E1", "E1", "E1", "e1", ""],
     "cwar": ["1", "1", "01", "10"],
     "ityp": ["F02", "F02", "f02"],
     "nama_bg_bg": ["Фирма", "SYNTAX Ltd", "Tax office", "ТАХ", ""],

@@ -20,6 +20,7 @@ ANALYSES = [
     (analysis.bom_low_level_codes, sql.LOW_LEVEL_CODES_SQL),
     (analysis.bom_cycles, sql.LOOPS_SQL),
     (analysis.bom_weight_rollup, sql.WEIGHT_ROLLUP_SQL),
+    (analysis.bom_lead_times, sql.LEAD_TIMES_SQL),
 ]
 
 
@@ -48,7 +49,9 @@ def lake_dir(request, sample_lake_dir, tmp_path_factory):
         return sample_lake_dir
     links = tangled_links()
     weights = records("item wght", *((child, quantity or None) for (_, child), quantity in links.items()))
-    return write_lake(tmp_path_factory.mktemp("tangled"), {**bills(links), "tcibd001": weights})
+    steps = ((parent, str(n % 2), n % 3, quantity) for n, ((parent, _), quantity) in enumerate(links.items()))
+    routings = records("mitm rorv opno rutm", *steps, prtm=5)
+    return write_lake(tmp_path_factory.mktemp("tangled"), {**bills(links), "tcibd001": weights, "tirou401": routings})
 
 
 @pytest.mark.parametrize(("query", "expected"), ANALYSES, ids=by_name)
