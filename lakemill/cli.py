@@ -10,9 +10,11 @@ from dataclasses import asdict
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lakemill.bom import analysis
 from lakemill.loading import bookings, columns, partial_updates, staging
+from lakemill.loading.files import load_text_files
 from lakemill.models import demand, late_delivery, operation_hours, unusual_bookings
 from lakemill.plans.catalog import BATCHES, declared_jobs, standard_jobs
 from lakemill.plans.definitions import Job, Replica
@@ -27,6 +29,7 @@ from lakemill.sources.database import Database, DatabaseSources
 from lakemill.sources.fetched import SUCCESS
 from lakemill.sources.lake import Lake, StreamingLake
 from lakemill.sources.schemas import Sources
+from lakemill.sources.text_files import FILE_DIALECTS
 from lakemill.streaming.bookings import BookingArchive, DailyWorkCentreHours
 from lakemill.streaming.production import ProductionStatusChanges
 from lakemill.streaming.replicas import ReplicaStream
@@ -110,14 +113,22 @@ def _parser() -> argparse.ArgumentParser:
 
     sync = commands.add_parser("sync", help="run sync jobs and print one JSON line for each")
     sync.add_argument("jobs", nargs="+", metavar="job", help=f"a job key, or a batch: {', '.join(BATCHES)}")
-    source = sync.add_mutually_exclusive_group(required=True)
-    source.add_argument("--lake", metavar="FOLDER")
-    source.add_argument("--source-database", type=Path, metavar="FILE", help=_SETTINGS_HELP)
     sync.set_defaults(run=_sync)
 
     freshness = commands.add_parser("freshness", help="print each job's last successful sync")
     freshness.set_defaults(run=_freshness)
 
+    reconcile = commands.add_parser("reconcile", help="store where a replica and its source disagree")
+    reconcile.add_argument("job", help="the key of an incremental job")
+    reconcile.set_defaults(run=_reconcile)
+
+    load = commands.add_parser("load", help="load text files into a table, quarantining malformed records")
+    load.add_argument("table")
+    load.add_argument("file_format", choices=FILE_DIALECTS)
+    load.add_argument("folder")
+    load.add_argument("--schema", required=True, help="the columns, as in 'item string, wght decimal(19,6)'")
+    load.set_defaults(run=_load)
+
     report = commands.add_parser("report", help="compute a report and store it as a table of the same name")
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help=", ".join(sorted(REPORTS)))
     report.add_argument("--lake", required=True, metavar="FOLDER")
@@ -134,14 +145,18 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("tables", nargs="+", metavar="table")
     compact.set_defaults(run=_compact)
 
+    for command in (sync, reconcile):
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--lake", metavar="FOLDER")
+        source.add_argument("--source-database", type=Path, metavar="FILE", help=_SETTINGS_HELP)
     for command in (sync, freshness):
         target = command.add_mutually_exclusive_group(required=True)
         target.add_argument("--warehouse", metavar="FOLDER")
         target.add_argument("--target-catalog", metavar="NAMESPACE")
         target.add_argument("--target-database", type=Path, metavar="FILE", help=_SETTINGS_HELP)
-    for command in (report, stream, compact):
+    for command in (reconcile, load, report, stream, compact):
         command.add_argument("--warehouse", required=True, metavar="FOLDER")
-    for command in (sync, freshness, stream):
+    for command in (sync, freshness, reconcile, stream):
         command.add_argument("--declared", type=Path, metavar="FILE", help="a JSON file that declares further jobs")
     return parser
 
@@ -174,6 +189,13 @@ def _jobs(options: argparse.Namespace) -> tuple[Job, ...]:
     return (*standard_jobs(), *declared)
 
 
+def _incremental_job(options: argparse.Namespace, key: str) -> Replica:
+    for job in _jobs(options):
+        if job.key == key and isinstance(job, Replica) and job.version:
+            return job
+    raise SystemExit(f"No incremental job has the key {key!r}.")
+
+
 def _print(record: dict) -> None:
     print(json.dumps(record, default=str))
 
@@ -192,23 +214,39 @@ def _freshness(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> int:
+    job, sources = _incremental_job(options, options.job), _sources(spark, options)
+    warehouse = ParquetWarehouse(spark, options.warehouse)
+    replica = Synchronizer(sources, warehouse, [job]).read(job.key)
+    return _store(warehouse, f"{job.target}_findings", increments.reconcile(replica, sources[job.source], job))
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse, name = ParquetWarehouse(spark, options.warehouse), options.table
+    load_text_files({options.file_format: options.folder}, StructType.fromDDL(options.schema), warehouse, name)
+    for table in (name, f"{name}_quarantine"):
+        _print({"table": table, "rows": warehouse.table(table).count()})
+    return 0
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     report = REPORTS[options.name]
     folders = (options.lake, options.warehouse) if report in _WRITING_REPORTS else (options.lake,)
-    table = ParquetWarehouse(spark, options.warehouse).table(options.name)
-    _print({"table": options.name, "rows": table.replace(report(spark, *folders)), "folders": table.current_folders()})
+    return _store(ParquetWarehouse(spark, options.warehouse), options.name, report(spark, *folders))
+
+
+def _store(warehouse: ParquetWarehouse, name: str, rows: DataFrame) -> int:
+    table = warehouse.table(name)
+    _print({"table": name, "rows": table.overwrite(rows), "folders": table.current_folders()})
     return 0
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = ParquetWarehouse(spark, options.warehouse)
-    replicas = {job.key: job for job in _jobs(options) if isinstance(job, Replica)}
     if options.name in STREAMS:
         job = STREAMS[options.name](warehouse)
-    elif options.name in replicas:
-        job = ReplicaStream(warehouse, replicas[options.name])
     else:
-        raise SystemExit(f"There is no stream named {options.name!r}.")
+        job = ReplicaStream(warehouse, _incremental_job(options, options.name))
     lake = StreamingLake(spark, options.lake, files_per_batch=options.files_per_batch)
     if options.interval:
         job.start(lake, options.interval)

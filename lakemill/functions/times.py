@@ -26,7 +26,7 @@ def utc_now() -> datetime:
 
 def time_literal(moment: datetime) -> Column:
     """A constant time, which scans can use to skip files and partitions."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def is_unset(time: Column) -> Column:

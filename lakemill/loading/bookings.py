@@ -76,7 +76,7 @@ def load_fetched_bookings(spark: SparkSession, lake_dir: str, target_dir: str |
     loaded, quarantined = run_concurrently(
         spark,
         lambda: warehouse.table("fetched_bookings").replace(converted.where("verdict = 'ok'").drop("verdict")),
-        lambda: warehouse.table("fetched_bookings_quarantine").replace(as_fetched.where("verdict != 'ok'")),
+        lambda: warehouse.table("fetched_bookings_quarantine").overwrite(as_fetched.where("verdict != 'ok'")),
     )
     logger.info("Loaded %d fetched bookings and quarantined %d.", loaded, quarantined)
     return converted

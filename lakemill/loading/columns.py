@@ -8,15 +8,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemill.plans import replicas
 from lakemill.plans.definitions import Replica
+from lakemill.plans.replicas import ITEM_MASTER, PRODUCTION_ORDERS, PURCHASE_LINES, PURCHASE_ORDERS
 from lakemill.sinks.parquet import ParquetWarehouse
 from lakemill.sources.fetched import fetched_rows, normalized_names
 from lakemill.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
-DRIFT_CHECKED_JOBS = (replicas.ITEM_MASTER, replicas.PRODUCTION_ORDERS, replicas.PURCHASE_ORDERS, replicas.PURCHASE_LINES)
+DRIFT_CHECKED_JOBS = (ITEM_MASTER, PRODUCTION_ORDERS, PURCHASE_ORDERS, PURCHASE_LINES)
 
 
 def _classify_columns(runs: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def drop_duplicate_columns(spark: SparkSession, lake_dir: str, target_dir: str |
     """
     runs = _classify_columns(Lake(spark, lake_dir).fetch_batches())
     report = runs.where(F.array_size("dropped") > 0).select("run_id", "job", F.col("dropped.col_name").alias("names"))
-    affected = ParquetWarehouse(spark, target_dir).table("dropped_columns").replace(report)
+    affected = ParquetWarehouse(spark, target_dir).table("dropped_columns").overwrite(report)
     logger.info("Dropped repeated columns from %d fetched batches.", affected)
     return (
         fetched_rows(runs.select("run_id", "kept", "cells"))
@@ -55,7 +55,9 @@ def drop_duplicate_columns(spark: SparkSession, lake_dir: str, target_dir: str |
     )
 
 
-def fetched_schema_drift(spark: SparkSession, lake_dir: str, *, jobs: Iterable[Replica] = DRIFT_CHECKED_JOBS) -> DataFrame:
+def fetched_schema_drift(
+    spark: SparkSession, lake_dir: str, *, jobs: Iterable[Replica] = DRIFT_CHECKED_JOBS
+) -> DataFrame:
     """Compare fetched column lists with the jobs' definitions.
 
     Returns one row per job, column and `finding` (`missing`, `unexpected` or `repeated`), with how many
@@ -77,5 +79,7 @@ def fetched_schema_drift(spark: SparkSession, lake_dir: str, *, jobs: Iterable[R
         .select("job", "fetched_at", F.explode(names_by_finding).alias("finding", "names"))
         .withColumn("col_name", F.explode("names"))
         .groupBy("job", "col_name", "finding")
-        .agg(F.count("*").alias("runs"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("runs"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
+        )
     )

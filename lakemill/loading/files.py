@@ -11,14 +11,16 @@ from pyspark.sql.types import StructType
 
 from lakemill.concurrency import run_concurrently
 from lakemill.frames import stack
-from lakemill.sinks.table import Warehouse
+from lakemill.sinks.parquet import ParquetWarehouse
 from lakemill.sources.text_files import RAW_RECORD, read_text_files
 from lakemill.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 
-def load_text_files(folders: Mapping[str, str], schema: StructType, warehouse: Warehouse, table: str) -> DataFrame:
+def load_text_files(
+    folders: Mapping[str, str], schema: StructType, warehouse: ParquetWarehouse, table: str
+) -> DataFrame:
     """Load folders of text files, given by format, and return every record with whether it was `accepted`.
 
     Accepted records replace `table`. Malformed ones replace `<table>_quarantine`, with their raw text.
@@ -32,7 +34,7 @@ def load_text_files(folders: Mapping[str, str], schema: StructType, warehouse: W
     accepted, rejected = run_concurrently(
         warehouse.spark,
         lambda: warehouse.table(table).replace(records.where("accepted").select("file_format", *schema.names)),
-        lambda: warehouse.table(f"{table}_quarantine").replace(
+        lambda: warehouse.table(f"{table}_quarantine").overwrite(
             records.where("NOT accepted").select("file_format", RAW_RECORD)
         ),
     )

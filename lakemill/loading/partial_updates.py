@@ -12,7 +12,6 @@ from lakemill.concurrency import run_concurrently
 from lakemill.functions.codes import is_set
 from lakemill.plans.replicas import ITEM_MASTER
 from lakemill.sinks.parquet import ParquetWarehouse
-from lakemill.sinks.table import Warehouse
 from lakemill.sources.fetched import fetched_columns, succeeded
 from lakemill.sources.lake import Lake
 from lakemill.workspace import materialize, scratch_scope
@@ -20,7 +19,9 @@ from lakemill.workspace import materialize, scratch_scope
 logger = logging.getLogger(__name__)
 
 
-def apply_fetched_rows(runs: DataFrame, key: str, columns: Sequence[str], warehouse: Warehouse, name: str) -> DataFrame:
+def apply_fetched_rows(
+    runs: DataFrame, key: str, columns: Sequence[str], warehouse: ParquetWarehouse, name: str
+) -> DataFrame:
     """Apply the rows of `runs`, in the order they were fetched, to the text table `name`, and return it.
 
     A row overwrites every column that its run supplies, with null too, and leaves the others as they
@@ -43,7 +44,7 @@ def apply_fetched_rows(runs: DataFrame, key: str, columns: Sequence[str], wareho
 
     def set_aside() -> int:
         keyless = rows.where(~has_key).select("run_id", "row_no", "col_names", "raw_cells")
-        return warehouse.table(f"{name}_without_key").replace(keyless)
+        return warehouse.table(f"{name}_without_key").overwrite(keyless)
 
     with scratch_scope():
         changed, skipped = run_concurrently(warehouse.spark, apply, set_aside)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from lakemill.sources.sql import over_lake
 
 _ROWS = """(
-    SELECT run_id, job, outcome, fetched_at, col_names, unnest(cells) AS entry, generate_subscripts(cells, 1)::INT AS row_no,
-           [lower(trim(name, ' ')) FOR name IN col_names] AS names
+    SELECT run_id, job, outcome, fetched_at, col_names, unnest(cells) AS entry,
+           generate_subscripts(cells, 1)::INT AS row_no, [lower(trim(name, ' ')) FOR name IN col_names] AS names
     FROM fetch_batches
 )"""
 
@@ -58,11 +58,12 @@ FROM typed
 """
 
 _WORKING_TIMES = ("endt", "rgdt", "stdt", "trdt")
+_SHIFTED = ", ".join(
+    f"ifnull({_as_text(_as_time(name) + ' + to_hours(3)')}, {name}) AS {name}" for name in _WORKING_TIMES
+)
 
 SHIFTED_TEXT_TIMES_SQL = f"""
-SELECT run_id, row_no,
-       {", ".join(f"ifnull({_as_text(_as_time(name) + ' + to_hours(3)')}, {name}) AS {name}" for name in _WORKING_TIMES)},
-       timestamp
+SELECT run_id, row_no, {_SHIFTED}, timestamp
 FROM (
     SELECT run_id, row_no, {", ".join(f"{_cell(name)} AS {name}" for name in (*_WORKING_TIMES, "timestamp"))}
     FROM {_ROWS} WHERE job = 'tbptmm120'
@@ -70,7 +71,8 @@ FROM (
 """
 
 _LAST_SUPPLIED = ", ".join(
-    f"nullif(last({_cell(name)} ORDER BY fetched_at, run_id, row_no) FILTER (list_contains(names, '{name}')), '') AS {name}"
+    f"nullif(last({_cell(name)} ORDER BY fetched_at, run_id, row_no) "
+    f"FILTER (list_contains(names, '{name}')), '') AS {name}"
     for name in ("dsca_bg_bg", "cdf_bcod", "cdf_adal_bg_bg", "cuni", "wght", "citg", "cdf_quad")
 )
 

@@ -89,7 +89,8 @@ def _first_above_and_below(links: DataFrame) -> tuple[DataFrame, int]:
         return offers.groupBy("node").agg(*labels, *extras)
 
     def offered(heard: DataFrame, above: str, below: str) -> DataFrame:
-        return heard.selectExpr("node", f"if(is_above, {above}, node) AS above", f"if(is_above, node, {below}) AS below")
+        offers = (f"if(is_above, {above}, node) AS above", f"if(is_above, node, {below}) AS below")
+        return heard.selectExpr("node", *offers)
 
     neighbours = _both_ways(links)
     labels = first(offered(neighbours, "neighbour", "neighbour"))

@@ -19,7 +19,8 @@ def changes(rows: DataFrame, keys: Sequence[str], version: str, tracked: Sequenc
     """
     versions = latest_per_key(rows.select(*keys, version, *tracked).dropna(subset=[*keys, version]), [*keys, version])
     values = F.struct(*tracked)
-    return in_order(versions, keys, [version]).with_previous("before", values).where(~values.eqNullSafe(F.col("before")))
+    compared = in_order(versions, keys, [version]).with_previous("before", values)
+    return compared.where(~values.eqNullSafe(F.col("before")))
 
 
 def periods(rows: DataFrame, keys: Sequence[str], version: str, tracked: Sequence[str]) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +13,12 @@ from lakemill.functions.times import seconds_between, time_literal
 from lakemill.workspace import materialize_and_measure
 
 # Each grid's cells are this many times wider than those of the grid before.
-_GRID_GROWTH = 128
+_GRID_GROWTH = 256
+# The finest grid's cells are this many typical intervals wide.
+_INTERVALS_PER_CELL = 4
 
 
-def overlapping_pairs(
-    intervals: DataFrame,
-    keys: Sequence[str],
-    identifier: str,
-    start: str,
-    end: str,
-    typical_length: timedelta = timedelta(hours=2),
-) -> DataFrame:
+def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], identifier: str, start: str, end: str) -> DataFrame:
     """Every pair of intervals with equal `keys` in which each starts strictly before the other ends.
 
     Intervals must end after they start, and `identifier` must be unique. Each pair comes once, as two
@@ -34,8 +30,8 @@ def overlapping_pairs(
     long, covers more than a fixed number of cells.
     """
     length = seconds_between(F.col(start), F.col(end))
-    intervals, measured = materialize_and_measure(intervals, longest=F.max(length))
-    widths = [max(1, int(typical_length.total_seconds()))]
+    intervals, measured = materialize_and_measure(intervals, typical=F.exp(F.avg(F.log(length))), longest=F.max(length))
+    widths = [math.ceil((measured["typical"] or 1) * _INTERVALS_PER_CELL)]
     while widths[-1] * _GRID_GROWTH < (measured["longest"] or 0):
         widths.append(widths[-1] * _GRID_GROWTH)
     grids = [F.lit(width).cast("long") for width in widths]

@@ -14,7 +14,8 @@ def precedence(columns: Sequence[str], keys: Sequence[str], order: Sequence[str]
     It compares the `order` columns and then all other non-key columns, left to right, nulls lowest.
     Only identical rows tie, so the winner never depends on partitioning or arrival order.
     """
-    return F.struct(*order, *(name for name in columns if name not in keys and name not in order))
+    compared = [*order, *(name for name in columns if name not in keys and name not in order)]
+    return F.expr(f"struct({', '.join(f'`{name}`' for name in compared)})")
 
 
 def latest_per_key(
@@ -34,7 +35,7 @@ def latest_per_key(
         F.max(precedence(rows.columns, keys, order)).alias("_winner"),
         *(value.alias(name) for name, value in totals.items()),
     )
-    return winners.select(*(name if name in keys else f"_winner.`{name}`" for name in rows.columns), *totals)
+    return winners.selectExpr(*(f"`{name}`" if name in keys else f"_winner.`{name}`" for name in rows.columns), *totals)
 
 
 def current_versions(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

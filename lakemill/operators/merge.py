@@ -42,8 +42,8 @@ def apply_change_sets(
     to broadcast, the base is only scanned, never shuffled.
     """
     layers = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate([base, *change_sets])]
-    changed = stack(layers[1:]).groupBy(*keys).agg(F.max("_layer").alias("_last_layer"))
-    superseded = F.col("_layer") < F.col("_last_layer")
+    changed = stack(layers[1:]).groupBy(*keys).agg(F.expr("max(_layer) AS _last_layer"))
+    superseded = F.expr("_layer < _last_layer")
     survivors = lookup(stack(layers[:-1]), changed, keys, "left_anti", nulls_match=nulls_match, where=superseded)
     return survivors.unionByName(layers[-1]).drop("_layer")
 

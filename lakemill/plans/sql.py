@@ -32,7 +32,9 @@ REPLICA_FETCHES = {
         "SELECT * FROM tisfc010 WHERE pdno[1:3] = 'SFC' AND year(prdt) >= 2024",
         "pdno, opno",
     ),
-    "tcibd001": Fetch("cdf_bcod, item, dsca_bg_bg, cdf_adal_bg_bg, cuni, wght, citg, cdf_quad", "FROM tcibd001", "item"),
+    "tcibd001": Fetch(
+        "cdf_bcod, item, dsca_bg_bg, cdf_adal_bg_bg, cuni, wght, citg, cdf_quad", "FROM tcibd001", "item"
+    ),
     "tcibd004": Fetch(
         "aitc_bg_bg, aitd_bg_bg, bpid, citt, item, sequencenumber, timestamp", "FROM tcibd004", "item, bpid, citt"
     ),

@@ -7,9 +7,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemill.frames import stack
+from lakemill.frames import from_records, project, stack
 from lakemill.functions.codes import is_set
-from lakemill.operators.cleaning import count_nulls
 from lakemill.plans import replicas
 from lakemill.plans.definitions import Replica
 from lakemill.sources.lake import Lake
@@ -51,28 +50,35 @@ ITEM_KEYED_JOBS = (
 )
 
 
-def audit_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row telling how far `rows` honour a key. Rows with a null in it are counted apart from the rest."""
-    size, complete = F.col("count"), count_nulls(key) == 0
+def source_key_audit(
+    spark: SparkSession, lake_dir: str, *, keys: Mapping[str, Sequence[str]] = DECLARED_KEYS
+) -> DataFrame:
+    """Count each source's null keys and repeated keys, which a merge would insert again or collapse."""
+    lake = Lake(spark, lake_dir)
+    rows = stack(_keys_as_text(lake[name], key, name) for name, key in keys.items()).withColumn("rows", F.lit(1))
+    # These count as nothing, but give an empty source its line.
+    listed = from_records(spark, ({"source": name, "rows": 0} for name in keys), "source string, rows int")
+    size, complete = F.col("rows"), F.col("key").isNotNull()
     return (
-        rows.groupBy(*key)
-        .count()
+        stack([rows, listed])
+        .groupBy("source", "key")
+        .agg(F.sum(size).alias("rows"))
+        .groupBy("source")
         .agg(
-            F.zeroifnull(F.sum(size)).alias("row_count"),
-            F.zeroifnull(F.sum(F.when(~complete, size))).alias("null_key_rows"),
-            F.count_if(complete).alias("distinct_keys"),
+            F.sum(size).alias("row_count"),
+            F.sum(F.when(~complete, size)).alias("null_key_rows"),
+            F.count("key").alias("distinct_keys"),
             F.count_if(complete & (size > 1)).alias("repeated_keys"),
             F.zeroifnull(F.max(F.when(complete, size))).alias("max_rows_per_key"),
         )
     )
 
 
-def source_key_audit(
-    spark: SparkSession, lake_dir: str, *, keys: Mapping[str, Sequence[str]] = DECLARED_KEYS
-) -> DataFrame:
-    """Count each source's null keys and repeated keys, which a merge would insert again or collapse."""
-    lake = Lake(spark, lake_dir)
-    return stack(audit_key(lake[name], key).select(F.lit(name).alias("source"), "*") for name, key in keys.items())
+def _keys_as_text(rows: DataFrame, key: Sequence[str], source: str) -> DataFrame:
+    """Each row's `key` as a list of text, or null if part of it is. Keys of all shapes can then share a shuffle."""
+    complete = " AND ".join(f"`{name}` IS NOT NULL" for name in key)
+    parts = ", ".join(f"string(`{name}`)" for name in key)
+    return project(rows, source=F.lit(source), key=F.expr(f"if({complete}, array({parts}), NULL)"))
 
 
 def case_blind_key_collisions(
@@ -84,40 +90,39 @@ def case_blind_key_collisions(
     A key is shown as its columns joined by `|`.
     """
     lake = Lake(spark, lake_dir)
-    keys = stack(
-        job.clean(job.fetch(lake))
-        .dropna(subset=list(job.row_key))
-        .select(F.lit(job.key).alias("job"), F.array(*(F.col(name).cast("string") for name in job.row_key)).alias("key"))
-        for job in jobs
-    )
+    keys = stack(_keys_as_text(job.clean(job.fetch(lake)), job.row_key, job.key) for job in jobs)
     shown = F.array_join("key", "|")
     return (
-        keys.distinct()
-        .groupBy("job", F.transform("key", lambda part: F.lower(F.rtrim(part))).alias("folded"))
+        keys.dropna()
+        .distinct()
+        .groupBy(F.col("source").alias("job"), F.transform("key", lambda part: F.lower(F.rtrim(part))).alias("folded"))
         .agg(F.count("*").alias("spellings"), F.min(shown).alias("least_key"), F.max(shown).alias("greatest_key"))
         .where(F.col("spellings") > 1)
         .drop("folded")
     )
 
 
-def codes_in(sources: Sources, source_column: str) -> DataFrame:
-    """The values of a column named as `<source>.<column>`, as `code`, one per row of the source."""
-    source, column = source_column.split(".")
-    return sources[source].selectExpr(f"`{column}` AS code")
+def codes_in(sources: Sources, source_columns: Iterable[str]) -> DataFrame:
+    """Every value of the columns named as `<source>.<column>`, as the text `code` beside its `source_column`."""
+
+    def values(source: str, column: str) -> DataFrame:
+        return sources[source].selectExpr(f"'{source}.{column}' AS source_column", f"string(`{column}`) AS code")
+
+    return stack(values(*name.split(".")) for name in source_columns)
 
 
 def orphan_references(spark: SparkSession, lake_dir: str, *, links: Mapping[str, Sequence[str]] = LINKS) -> DataFrame:
     """List the codes that match no master or header row, with how many rows the extracts lose to each.
 
-    Rows are counted per code before the join, so a popular code enters it only once per link.
+    Both sides are grouped by code before the join, so a popular code enters it only once per link.
     """
     lake = Lake(spark, lake_dir)
-    return stack(
-        stack(codes_in(lake, link).withColumn("link", F.lit(link)) for link in pointing)
+    known = codes_in(lake, links).withColumnRenamed("source_column", "master").distinct()
+    return (
+        stack(codes_in(lake, pointing).withColumn("master", F.lit(master)) for master, pointing in links.items())
         .where(is_set(F.col("code")))
-        .groupBy("link", "code")
-        .agg(F.count("*").alias("row_count"))
-        .join(codes_in(lake, master).distinct(), "code", "left_anti")
-        .select("link", "code", "row_count")
-        for master, pointing in links.items()
+        .groupBy("master", "source_column", "code")
+        .count()
+        .join(known, ["master", "code"], "left_anti")
+        .transform(project, link="source_column", code="code", row_count="count")
     )

@@ -26,7 +26,14 @@ JOIN_COLUMNS = (
     "ticst001.sitm",
     "tibom310.sitm",
 )
-SKEW_PRONE_COLUMNS = ("bptmm120.orno", "tdsls401.item", "tdsls401.ofbp", "tdpur401.item", "ticst001.sitm", "tibom310.sitm")
+SKEW_PRONE_COLUMNS = (
+    "bptmm120.orno",
+    "tdsls401.item",
+    "tdsls401.ofbp",
+    "tdpur401.item",
+    "ticst001.sitm",
+    "tibom310.sitm",
+)
 DELAY_PERCENTILES = (50, 90, 97, 99)
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -42,13 +49,13 @@ def approx_source_profile(spark: SparkSession, lake_dir: str, *, columns: Sequen
     lake = Lake(spark, lake_dir)
     code = F.col("code")
     # The sketch skips empty text, so it is fed hashes, under which '' is a value like any other.
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(code.isNotNull(), F.xxhash64(code)), _DISTINCT_SKETCH_BITS))
+    sketch = F.hll_sketch_agg(F.when(code.isNotNull(), F.xxhash64(code)), _DISTINCT_SKETCH_BITS)
     measures = [
         F.count("*").alias("row_count"),
         F.count_if(code.isNull()).alias("null_count"),
-        distinct.alias("distinct_estimate"),
+        F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
     ]
-    return stack(codes_in(lake, column).agg(F.lit(column).alias("source_column"), *measures) for column in columns)
+    return stack(codes_in(lake, [column]).agg(F.lit(column).alias("source_column"), *measures) for column in columns)
 
 
 def approx_landing_delay_quantiles(
@@ -56,7 +63,9 @@ def approx_landing_delay_quantiles(
 ) -> DataFrame:
     """Estimate how many seconds versions take to reach the lake, per source, to help choose a look-back."""
     lake = Lake(spark, lake_dir)
-    versions = stack(lake[name].select(F.lit(name).alias("source"), "timestamp", "landed_at") for name in VERSIONED_SOURCES)
+    versions = stack(
+        lake[name].select(F.lit(name).alias("source"), "timestamp", "landed_at") for name in VERSIONED_SOURCES
+    )
     delay = seconds_between(F.col("timestamp"), F.col("landed_at")).cast("double")
     quantiles = F.percentile_approx(delay, [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
     return (
@@ -72,8 +81,7 @@ def approx_hot_keys(
     spark: SparkSession, lake_dir: str, *, columns: Sequence[str] = SKEW_PRONE_COLUMNS, min_share: float = 0.015
 ) -> DataFrame:
     """The codes estimated to be on at least `min_share` of the non-null rows of each `<source>.<column>`."""
-    lake = Lake(spark, lake_dir)
-    codes = stack(codes_in(lake, column).withColumn("source_column", F.lit(column)) for column in columns).dropna()
+    codes = codes_in(Lake(spark, lake_dir), columns).dropna()
     # No more than 1 / min_share codes can each have that share, so the cut-off loses none of them.
     most_frequent = F.expr(f"approx_top_k(code, {math.ceil(2 / min_share)}, {_TRACKED_CODES})")
     return (

@@ -100,7 +100,8 @@ def supplier_spend_rollup(spark: SparkSession, lake_dir: str) -> DataFrame:
     suppliers = lake["tdpur400"].groupBy("orno").agg(F.max("otbp").alias("supplier"))
     per_supplier = materialize(
         lake["tfacp256"]
-        .where((F.col("ityp") == business.PURCHASE_INVOICE_TYPE) & (F.col("apry") >= business.FIRST_PURCHASE_INVOICE_YEAR))
+        .where(F.col("ityp") == business.PURCHASE_INVOICE_TYPE)
+        .where(F.col("apry") >= business.FIRST_PURCHASE_INVOICE_YEAR)
         .transform(lookup, suppliers, "orno")
         .groupBy(F.col("icur").alias("currency"), F.col("apry").alias("fiscal_year"), "supplier")
         .agg(F.count("*").alias("line_count"), total("iamt").alias("spend"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill import business
+from lakemill.frames import project
 from lakemill.functions.amounts import at_least_zero, total, widen
 from lakemill.functions.codes import is_set
 from lakemill.operators.cleaning import repair_blank_codes
@@ -22,8 +23,9 @@ def sales_order_history(spark: SparkSession, lake_dir: str, target_dir: str | No
 
     This is the history that the replica overwrites. It is kept in the table `sales_order_periods`.
     """
-    history = periods(Lake(spark, lake_dir)["tdsls400"], ["orno"], "timestamp", ["hdst", "oamt", "ddat"])
-    return ParquetWarehouse(spark, target_dir).publish("sales_order_periods", history)
+    table = ParquetWarehouse(spark, target_dir).table("sales_order_periods")
+    table.overwrite(periods(Lake(spark, lake_dir)["tdsls400"], ["orno"], "timestamp", ["hdst", "oamt", "ddat"]))
+    return table.read()
 
 
 def allocate_stock_to_backlog(
@@ -60,7 +62,7 @@ def sales_price_at_order_time(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Set each sales line's price beside the item's list price in force when it was ordered, unconverted."""
     lake = Lake(spark, lake_dir)
     lines = current_versions(lake["tdsls401"], ["orno", "pono"], ["item", "odat", "pric"])
-    prices = lake["tdisa001"].selectExpr("item", "pris AS list_price", "ccur AS list_currency", "timestamp AS list_since")
+    prices = project(lake["tdisa001"], item="item", list_price="pris", list_currency="ccur", list_since="timestamp")
     return as_of_join(lines, latest_per_key(prices, ["item", "list_since"]), ["item"], at="odat", since="list_since")
 
 
@@ -72,9 +74,9 @@ def order_delivery_terms(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each sales order's effective delivery terms and address: its own if set, else the customer's defaults."""
     lake = Lake(spark, lake_dir)
     orders = current_versions(lake["tdsls400"], ["orno"], ["ofbp", "cdec", "stad"])
-    defaults = latest_per_key(lake["tccom110"].selectExpr("ofbp", "stdt", "cdec AS usual_terms", "cadr", "osno"), ["ofbp"])
+    defaults = lake["tccom110"].selectExpr("ofbp", "stdt", "cdec AS usual_terms", "cadr", "osno")
     origin = F.when(is_set(F.col("cdec")), "order").when(is_set(F.col("usual_terms")), "partner").otherwise("none")
-    return lookup(orders, defaults, "ofbp").select(
+    return lookup(orders, latest_per_key(defaults, ["ofbp"]), "ofbp").select(
         "orno",
         "ofbp",
         _first_set("cdec", "usual_terms").alias("terms"),

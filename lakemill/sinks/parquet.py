@@ -63,7 +63,7 @@ class ParquetTable(Table):
         self._versions = Folder(spark, f"{path}/{_VERSIONS}")
 
     def is_empty(self) -> bool:
-        return not self._current().parts
+        return not any(self._current().parts.values())
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned DataFrame."""
@@ -93,6 +93,10 @@ class ParquetTable(Table):
             return 0
         return self._add_part(rows, replace(contents, parts={}, written_as=once))
 
+    def overwrite(self, rows: DataFrame) -> int:
+        """Like `replace`, but no rows empty the table. That suits findings and quarantines, which may well be empty."""
+        return self._add_part(rows, replace(self._current(), parts={}), even_if_empty=True)
+
     def append(self, rows: DataFrame, once: str | None = None) -> int:
         """Add `rows` to the table, and return how many they were. `once` is as for `replace`."""
         contents = self._ready_for(keys=[], nulls_match=False)
@@ -164,7 +168,7 @@ class ParquetTable(Table):
         self._add_part(combined.hint("rebalance"), replace(contents, parts=dict(parts[:first])))
         return self._current()
 
-    def _add_part(self, rows: DataFrame, previous: _Contents) -> int:
+    def _add_part(self, rows: DataFrame, previous: _Contents, even_if_empty: bool = False) -> int:
         """Write `rows` to a new subfolder and, unless there are none, publish `previous` extended by it."""
         if previous.parts:
             rows = rows.to(StructType.fromJson(previous.schema))
@@ -177,7 +181,7 @@ class ParquetTable(Table):
             part.remove()
             raise
         count = written.get["rows"]
-        if not count:
+        if not count and not even_if_empty:
             part.remove()
             return 0
         schema = rows.schema.toNullable().jsonValue()
@@ -200,9 +204,3 @@ class ParquetWarehouse:
     def table(self, name: str) -> ParquetTable:
         """The table of that name, whether or not it exists yet."""
         return ParquetTable(self.spark, f"{self.path}/{name}")
-
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table with `rows` and return it as stored."""
-        table = self.table(name)
-        table.replace(rows)
-        return table.read_or_empty(rows.schema)

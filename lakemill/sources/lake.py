@@ -54,8 +54,9 @@ class StreamingLake(Lake):
     files_per_batch: int = 1000
 
     def _load(self, table: str, schema: StructType | str) -> DataFrame:
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark would ignore a file that was written a week before the newest, however late it arrives.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
         name = f"{table}.parquet"
         # A file stream takes a folder or a glob, so a table that is a single file is named by a glob.
         pattern = f"{{{name}}}" if Folder(self.spark, self.path).holds_file(name) else name
-        return reader.parquet(f"{self.path}/{pattern}")
+        return reader.schema(schema).parquet(f"{self.path}/{pattern}")

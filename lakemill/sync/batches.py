@@ -25,7 +25,9 @@ from lakemill.sync.runner import Synchronizer
 
 _BATCH_REPORT = "job string, status string, rows_fetched bigint, target_rows bigint"
 _GROWTH_REPORT = "job string, status string, rows_fetched bigint, rows_before bigint, rows_after bigint"
-_REQUEST_REPORT = "request_no int, job string, status string, write_mode string, rows_fetched bigint, target_rows bigint"
+_REQUEST_REPORT = (
+    "request_no int, job string, status string, write_mode string, rows_fetched bigint, target_rows bigint"
+)
 
 # A deployment check: two runs each of an incremental, a merging and a replacing job, then a misspelt key.
 DEPLOYMENT_CHECK = ("tdsls400", "tdsls400", "tdpur400", "tdpur400", "tdpur401", "tdpur401", "TDSLS400")

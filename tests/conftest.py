@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lakemill.concurrency import map_concurrently
 from lakemill.frames import from_records
 from lakemill.session import build_session
 from lakemill.sinks.parquet import ParquetWarehouse
 from lakemill.sources.database import Database
 from lakemill.sources.lake import Lake
+from tests.support.compare import assert_matches_sql
 from tests.support.database import embedded_database
 from tests.support.lakes import messy_sources, write_lake
 
@@ -27,7 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        # Hundreds of tiny jobs end sooner with small memory pages and without the optimizing compiler.
+        # Hundreds of tiny jobs end sooner without checksum files, large memory pages or the optimizing compiler.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
@@ -99,3 +102,18 @@ def messy_lake_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def lake_dir(request: pytest.FixtureRequest) -> str:
     """The sample lake, and then a small one that is dense with nulls, repeats, ties and boundary values."""
     return request.getfixturevalue(f"{request.param}_lake_dir")
+
+
+@pytest.fixture(scope="session")
+def check_against_sql(
+    spark: SparkSession, sample_lake_dir: str, messy_lake_dir: str, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., None]:
+    """Compare a query with its SQL on the sample lake, the messy one, an empty one and any others, side by side."""
+    empty_lake_dir = write_lake(tmp_path_factory.mktemp("empty"), {})
+
+    def check(query: Callable[[SparkSession, str], DataFrame], sql: str, *other_lake_dirs: str) -> None:
+        lake_dirs = [empty_lake_dir, sample_lake_dir, messy_lake_dir, *other_lake_dirs]
+        _, *sizes = map_concurrently(spark, lambda path: assert_matches_sql(query(spark, path), path, sql), lake_dirs)
+        assert all(sizes), "Only the empty lake may leave nothing to compare."
+
+    return check

@@ -36,12 +36,12 @@ def run_sql(lake_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
-def assert_matches_sql(actual: DataFrame, lake_dir: str, sql: str) -> None:
-    """The DataFrame has the columns and rows of the query, which must return some."""
+def assert_matches_sql(actual: DataFrame, lake_dir: str, sql: str) -> int:
+    """The DataFrame has the columns and rows of the query. Returns how many rows they are."""
     columns, expected = run_sql(lake_dir, sql)
-    assert expected
     assert actual.columns == columns
-    assert bag(actual) == bag(expected)
+    assert bag(actual) == bag(expected), lake_dir
+    return len(expected)
 
 
 def by_name(case: Any) -> str:

@@ -11,7 +11,7 @@ from itertools import pairwise
 import pytest
 
 from lakemill.bom import analysis, sql
-from tests.support.compare import assert_matches_sql, assert_rows, by_name
+from tests.support.compare import assert_rows, by_name
 from tests.support.lakes import records, write_lake
 
 ANALYSES = [
@@ -43,24 +43,19 @@ def tangled_links():
     }
 
 
-@pytest.fixture(scope="module", params=["sample", "tangled"])
-def lake_dir(request, sample_lake_dir, tmp_path_factory):
-    if request.param == "sample":
-        return sample_lake_dir
+@pytest.fixture(scope="module")
+def tangled_lake_dir(tmp_path_factory):
     links = tangled_links()
     weights = records("item wght", *((child, quantity or None) for (_, child), quantity in links.items()))
     steps = ((parent, str(n % 2), n % 3, quantity) for n, ((parent, _), quantity) in enumerate(links.items()))
     routings = records("mitm rorv opno rutm", *steps, prtm=5)
-    return write_lake(tmp_path_factory.mktemp("tangled"), {**bills(links), "tcibd001": weights, "tirou401": routings})
+    sources = {**bills(links), "tcibd001": weights, "tirou401": routings}
+    return write_lake(tmp_path_factory.mktemp("tangled"), sources)
 
 
 @pytest.mark.parametrize(("query", "expected"), ANALYSES, ids=by_name)
-def test_analysis_matches_its_sql(spark, lake_dir, query, expected):
-    assert_matches_sql(query(spark, lake_dir), lake_dir, expected)
-
-
-def test_links_survive_null_and_repeated_rows(spark, messy_lake_dir):
-    assert_matches_sql(analysis.bom_explosion(spark, messy_lake_dir), messy_lake_dir, sql.EXPLOSION_SQL)
+def test_analysis_matches_its_sql(check_against_sql, tangled_lake_dir, query, expected):
+    check_against_sql(query, expected, tangled_lake_dir)
 
 
 def test_items_between_two_loops_are_on_neither(spark, make_lake):

@@ -78,7 +78,7 @@ def test_the_parts_of_an_item_code(frame):
 
 
 def test_a_product_is_rounded_once_and_half_up(frame):
-    factors = frame("a decimal(19,6), b decimal(19,6)", ("0.499999", "0.000001"), ("0.5", "0.000001"), ("-2.5", "0.000001"))
+    factors = frame("a decimal(19,6), b decimal(19,6)", *((a, "0.000001") for a in ("0.499999", "0.5", "-2.5")))
     products = factors.select(amounts.multiply(F.col("a"), F.col("b")))
     assert_rows(products, (0,), (Decimal("0.000001"),), (Decimal("-0.000003"),))
 

@@ -55,6 +55,19 @@ def test_sync_runs_a_declared_job_between_databases(run, database, tmp_path):
     assert (code, database.count('"original_short"')) == (0, 1)
 
 
+def test_reconcile_finds_nothing_once_the_job_has_run(run, places):
+    _, (before,) = run(f"reconcile tisfc001 {places}")
+    run(f"sync tisfc001 {places}")
+    _, (after,) = run(f"reconcile tisfc001 {places}")
+    assert (before["rows"], after["rows"]) == (1, 0)
+
+
+def test_load_reports_the_table_and_its_quarantine(run, warehouse, tmp_path):
+    (tmp_path / "weights.csv").write_text("wght\n1\n2\nheavy\n")
+    _, printed = run(f"load weights csv {tmp_path}/weights.csv --schema wght:int --warehouse {warehouse.path}")
+    assert printed == [{"table": "weights", "rows": 2}, {"table": "weights_quarantine", "rows": 1}]
+
+
 def test_report_stores_its_table(run, places, warehouse):
     code, (printed,) = run(f"report closed_orders_still_planned {places}")
     assert (code, printed["rows"]) == (0, 1)

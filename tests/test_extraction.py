@@ -9,7 +9,7 @@ import pytest
 from lakemill.plans import commerce, materials, production, sql
 from lakemill.sync import extraction
 from lakemill.sync.log import SyncLog
-from tests.support.compare import assert_matches_sql, assert_rows, by_name
+from tests.support.compare import assert_rows, by_name
 from tests.support.lakes import at, records
 
 STANDARD, PROJECT = "         A1", "PRJ000001A1"
@@ -29,8 +29,8 @@ STANDARD, PROJECT = "         A1", "PRJ000001A1"
     ],
     ids=by_name,
 )
-def test_extract_matches_its_sql(spark, lake_dir, query, expected):
-    assert_matches_sql(query(spark, lake_dir), lake_dir, expected)
+def test_extract_matches_its_sql(check_against_sql, query, expected):
+    check_against_sql(query, expected)
 
 
 def test_an_empty_result_keeps_the_old_table_and_is_logged(spark, make_lake, warehouse):
@@ -87,7 +87,9 @@ def test_the_backlog_folds_deliveries_and_shows_the_stock_of_prefixed_items(make
         tdsls401=records("pono item qidl", (10, PROJECT, 3), (10, PROJECT, 4), (20, STANDARD, 0), orno="S1", qoor=10),
         tccom100=records("bpid", ("P1",)),
         tcibd001=records("item", (PROJECT,), (STANDARD,)),
-        whinr140=records("item cwar qhnd", (PROJECT, "1", 5), (PROJECT, "1", -2), (PROJECT, "01", 9), (STANDARD, "1", 7)),
+        whinr140=records(
+            "item cwar qhnd", (PROJECT, "1", 5), (PROJECT, "1", -2), (PROJECT, "01", 9), (STANDARD, "1", 7)
+        ),
     )
     columns = ["PoNo", "Quantity", "Stock"]
     assert_rows(commerce.sales_backlog(lake).select(*columns), (10, 3, 3), (20, 10, None))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from lakemill.loading import bookings, columns, partial_updates, sql, staging
 from lakemill.loading.files import load_text_files
 from lakemill.sources.text_files import FILE_DIALECTS
-from tests.support.compare import assert_matches_sql, assert_rows, by_name
+from tests.support.compare import assert_rows, by_name
 
 ITEMS = "item string, wght decimal(19,6), cuni string"
 
@@ -32,8 +32,8 @@ def fetch(run_id, job, names, *cells):
     ],
     ids=by_name,
 )
-def test_job_matches_its_sql(spark, lake_dir, query, expected):
-    assert_matches_sql(query(spark, lake_dir), lake_dir, expected)
+def test_job_matches_its_sql(check_against_sql, query, expected):
+    check_against_sql(query, expected)
 
 
 def test_bad_bookings_are_quarantined_as_fetched(spark, make_lake, warehouse):

@@ -11,7 +11,7 @@ from lakemill.plans.replicas import SALES_ORDERS
 from lakemill.quality import increments, keys, profiles, sql
 from lakemill.sources.schemas import VERSIONED_SOURCES
 from lakemill.sources.sql import over_lake
-from tests.support.compare import assert_matches_sql, assert_rows, by_name, run_sql
+from tests.support.compare import assert_rows, by_name, run_sql
 from tests.support.lakes import at, records
 
 
@@ -33,8 +33,8 @@ def values_of(lake_dir, source_column):
     ],
     ids=by_name,
 )
-def test_audit_matches_its_sql(spark, lake_dir, query, expected):
-    assert_matches_sql(query(spark, lake_dir), lake_dir, expected)
+def test_audit_matches_its_sql(check_against_sql, query, expected):
+    check_against_sql(query, expected)
 
 
 def test_empty_sources_keep_their_lines(spark, make_lake):

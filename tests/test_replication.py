@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from lakemill.sync import replication, sql
-from tests.support.compare import assert_matches_sql, assert_rows, by_name
+from tests.support.compare import assert_rows, by_name
 from tests.support.lakes import at, records
 
 LOADED = {"timestamp": "2024-01-01", "landed_at": "2024-01-01"}
@@ -42,8 +42,8 @@ LOADED = {"timestamp": "2024-01-01", "landed_at": "2024-01-01"}
     ],
     ids=by_name,
 )
-def test_replica_matches_its_sql(spark, lake_dir, query, expected):
-    assert_matches_sql(query(spark, lake_dir), lake_dir, expected)
+def test_replica_matches_its_sql(check_against_sql, query, expected):
+    check_against_sql(query, expected)
 
 
 def test_sales_orders_exclude_the_whole_cutoff_day(spark, make_lake):

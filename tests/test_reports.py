@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 
 from lakemill.reports import finance, sales, shop_floor, sql, supply
-from tests.support.compare import assert_matches_sql, assert_rows, by_name
+from tests.support.compare import assert_rows, by_name
 from tests.support.lakes import at, records
 
 
@@ -31,8 +31,8 @@ from tests.support.lakes import at, records
     ],
     ids=by_name,
 )
-def test_report_matches_its_sql(spark, lake_dir, query, expected):
-    assert_matches_sql(query(spark, lake_dir), lake_dir, expected)
+def test_report_matches_its_sql(check_against_sql, query, expected):
+    check_against_sql(query, expected)
 
 
 def test_balances_fall_into_bands_by_whole_days_overdue(spark, make_lake):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 from datetime import date
@@ -74,10 +75,20 @@ def test_a_late_version_never_replaces_a_newer_one(warehouse, deliver):
     line = {"pono": None, "ddta": "2024-01-01"}
     job = sales_line_replica(warehouse)
     job.catch_up(deliver(tdsls401=records("orno item timestamp", ("S1", None, "2024-02-01"), **line)))
-    late = records("orno item timestamp", ("S1", "A", "2024-01-01"), ("S2", "B", "2020-01-01"), ("S3", "C", None), **line)
+    versions = [("S1", "A", "2024-01-01"), ("S2", "B", "2020-01-01"), ("S3", "C", None)]
+    late = records("orno item timestamp", *versions, **line)
     assert_rows(job.catch_up(deliver(tdsls401=late)).select("orno", "item"), ("S1", None), ("S2", "B"))
 
 
+def test_a_file_written_long_before_it_arrives_is_still_read(warehouse, deliver):
+    job = ReplicaStream(warehouse, PRODUCTION_ORDERS)
+    job.catch_up(deliver(tisfc001=records("pdno timestamp", ("prompt", "2024-01-01"))))
+    lake = deliver(tisfc001=records("pdno timestamp", ("held up", "2024-01-01")))
+    newest = max(Path(lake.path, "production_orders.parquet").iterdir(), key=os.path.getmtime)
+    os.utime(newest, (1, 1))
+    assert_rows(job.catch_up(lake).select("pdno"), ("prompt",), ("held up",))
+
+
 def test_a_table_that_is_a_single_file_can_be_streamed(spark, sample_lake_dir, warehouse):
     replica = ReplicaStream(warehouse, PRODUCTION_ORDERS).catch_up(StreamingLake(spark, sample_lake_dir))
     versions = Lake(spark, sample_lake_dir)["tisfc001"].where("timestamp IS NOT NULL")

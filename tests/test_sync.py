@@ -30,8 +30,8 @@ from tests.support.lakes import at, records
     ],
     ids=by_name,
 )
-def test_entry_point_matches_its_sql(spark, lake_dir, query, expected):
-    assert_matches_sql(query(spark, lake_dir), lake_dir, expected)
+def test_entry_point_matches_its_sql(check_against_sql, query, expected):
+    check_against_sql(query, expected)
 
 
 @pytest.mark.parametrize(

@@ -160,6 +160,12 @@ class TestParquetTable:
         table.append(frame(PAIRS, ("b", 4)))
         assert_rows(table.read(), ("a", 1), ("a", 2), ("b", 3), ("b", 4))
 
+    def test_only_overwrite_can_empty_a_table(self, table, frame):
+        table.replace(frame(PAIRS, ("a", 1)))
+        table.overwrite(frame(PAIRS))
+        assert table.is_empty()
+        assert_rows(table.read())
+
     def test_a_named_write_takes_effect_once(self, table, frame):
         assert [table.append(frame(PAIRS, ("a", 1)), once=name) for name in ("first", "first", "second")] == [1, 0, 1]
         assert table.replace(frame(PAIRS, ("b", 2)), once="second") == 0
