@@ -19,39 +19,36 @@ logger = logging.getLogger(__name__)
 DRIFT_CHECKED_JOBS = (ITEM_MASTER, PRODUCTION_ORDERS, PURCHASE_ORDERS, PURCHASE_LINES)
 
 
-def _classify_columns(runs: DataFrame) -> DataFrame:
-    """Add the lists `kept` and `dropped`: each name's first occurrence, and its repeats along with null names."""
-    names = F.col("_names")
-    columns = F.transform(
-        "col_names",
-        lambda name, index: F.struct(
-            (index + 1).alias("col_no"),
-            name.alias("col_name"),
-            F.array_position(names, F.get(names, index)).eqNullSafe(index + 1).alias("is_first"),
-        ),
-    )
-    return (
-        runs.withColumn("_names", normalized_names())
-        .withColumn("_columns", columns)
-        .withColumn("kept", F.filter("_columns", lambda column: column["is_first"]))
-        .withColumn("dropped", F.filter("_columns", lambda column: ~column["is_first"]))
-    )
-
-
 def drop_duplicate_columns(spark: SparkSession, lake_dir: str, target_dir: str | None = None) -> DataFrame:
     """Every fetched cell, leaving out columns that repeat an earlier name up to case and surrounding white space.
 
     Kept columns keep their position and spelling. The dropped names are reported per run in the table
     `dropped_columns`.
     """
-    runs = _classify_columns(Lake(spark, lake_dir).fetch_batches())
-    report = runs.where(F.array_size("dropped") > 0).select("run_id", "job", F.col("dropped.col_name").alias("names"))
+    runs = (
+        Lake(spark, lake_dir)
+        .fetch_batches()
+        .withColumn("normalized", normalized_names())
+        .withColumn("different", F.array_distinct(F.array_compact("normalized")))
+        .withColumn("kept", F.transform("different", lambda name: F.array_position("normalized", name).cast("int")))
+    )
+    dropped = F.filter("col_names", lambda _, index: ~F.array_contains("kept", index + 1)).alias("names")
+    report = runs.where(F.array_size("different") < F.array_size("col_names")).select("run_id", "job", dropped)
     affected = ParquetWarehouse(spark, target_dir).table("dropped_columns").overwrite(report)
     logger.info("Dropped repeated columns from %d fetched batches.", affected)
+
+    # For a plain `explode`, Spark would add a filter that normalizes all names again for each single name.
     return (
-        fetched_rows(runs.select("run_id", "kept", "cells"))
-        .select("run_id", "row_no", "raw_cells", F.inline("kept"))
-        .select("run_id", "row_no", "col_no", "col_name", F.try_element_at("raw_cells", "col_no").alias("cell"))
+        fetched_rows(runs.select("run_id", "col_names", "kept", "cells"))
+        .withColumn("col_no", F.explode_outer("kept"))
+        .dropna(subset=["col_no"])
+        .select(
+            "run_id",
+            "row_no",
+            "col_no",
+            F.try_element_at("col_names", "col_no").alias("col_name"),
+            F.try_element_at("raw_cells", "col_no").alias("cell"),
+        )
     )
 
 

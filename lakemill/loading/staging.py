@@ -11,7 +11,7 @@ from lakemill.sources.lake import Lake
 def stage_rows_as_text(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Sales invoices as nullable text, for a target that expects null in place of '' and of numeric zero.
 
-    The sync itself never does this: it keeps types, zeros and empty strings.
+    A sync, by contrast, keeps types, and unless asked otherwise also zeros and empty strings.
     """
     columns = "ttyp ninv itbp orno ccur docd dued amnt vata balc vaty".split()
     return Lake(spark, lake_dir)["tfacr200"].select(*columns).transform(empty_to_null).transform(to_text)

@@ -24,12 +24,15 @@ Aggregate = Callable[[Column], Column]
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in ascending `order`, nulls first, within each value of `keys`. Build one with `in_order`."""
+    """Rows in ascending `order`, nulls first, within each value of `keys`. Build one with `in_order`.
+
+    `boundary_keys` holds the last key of each range, and is None if there is only one range.
+    """
 
     ranged: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    spans_ranges: bool
+    boundary_keys: DataFrame | None
 
     @property
     def rows(self) -> DataFrame:
@@ -81,18 +84,20 @@ class Sequences:
         """Aggregate the rows passed so far: `running` within a range, `summary` over a whole range."""
         within = running(value).over(_rows_passed([_RANGE, *self.keys], self.order, backwards))
         rows = self.ranged.withColumn("_within", within)
-        if self.spans_ranges:
+        if self.boundary_keys is None:
+            rows = rows.withColumn("_carried", F.lit(None))
+        else:
+            # Only one key can cross each boundary, so neither broadcast has more rows than there are ranges.
+            at_boundary = F.struct(*self.keys) == F.col("_boundary_key")
             carried = running(F.col("_summary")).over(_rows_passed(self.keys, [_RANGE], backwards))
             carries = (
-                self.ranged.groupBy(_RANGE, *self.keys)
+                self.ranged.join(F.broadcast(self.boundary_keys), at_boundary, "left_semi")
+                .groupBy(_RANGE, *self.keys)
                 .agg(summary(value).alias("_summary"))
                 .select(_RANGE, *self.keys, carried.alias("_carried"))
                 .where(F.col("_carried").isNotNull())
             )
-            # Only one key can cross each boundary, so there are fewer carries than ranges.
             rows = lookup(rows, F.broadcast(carries), [_RANGE, *self.keys], nulls_match=True)
-        else:
-            rows = rows.withColumn("_carried", F.lit(None))
         scanned = rows.withColumn(name, combine(F.col("_within"), F.col("_carried")))
         return replace(self, ranged=scanned.drop("_within", "_carried"))
 
@@ -110,7 +115,10 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequ
     """
     numbered = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
     ranged, ranges = materialize_and_measure(numbered, first=F.min(_RANGE), last=F.max(_RANGE))
-    return Sequences(ranged, tuple(keys), tuple(order), spans_ranges=ranges["first"] != ranges["last"])
+    boundary_keys = None
+    if ranges["first"] != ranges["last"]:
+        boundary_keys = ranged.groupBy(_RANGE).agg(F.max(F.struct(*keys)).alias("_boundary_key")).drop(_RANGE)
+    return Sequences(ranged, tuple(keys), tuple(order), boundary_keys)
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], at: str, since: str) -> DataFrame:

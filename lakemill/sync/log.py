@@ -30,8 +30,8 @@ _RETRIES = 4
 class SyncLog:
     """The log table of a warehouse."""
 
-    def __init__(self, warehouse: Warehouse, table: str = LOG_TABLE):
-        self._table = warehouse.table(table)
+    def __init__(self, warehouse: Warehouse):
+        self._table = warehouse.table(LOG_TABLE)
 
     def read(self) -> DataFrame:
         """The log's rows. A missing log reads as no job having run."""

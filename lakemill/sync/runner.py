@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import FIRST_COMPLETED, wait
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -48,11 +48,22 @@ class SyncResult:
 
 
 class Synchronizer:
-    """Runs jobs from `sources` into `warehouse`. All progress lives in the target tables, none in this object."""
+    """Runs jobs from `sources` into `warehouse`. All progress lives in the target tables, none in this object.
 
-    def __init__(self, sources: Sources, warehouse: Warehouse, jobs: Iterable[Job] | None = None):
+    `after_fetch` is applied to the rows of every job ahead of its own cleaning. Pass `empty_to_null`, for
+    example, if the readers of the tables expect null in place of '' and 0.
+    """
+
+    def __init__(
+        self,
+        sources: Sources,
+        warehouse: Warehouse,
+        jobs: Iterable[Job] | None = None,
+        after_fetch: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.sources = sources
         self.warehouse = warehouse
+        self._after_fetch = after_fetch or (lambda rows: rows)
         self.log = SyncLog(warehouse)
         self.jobs: dict[str, Job] = {}
         for job in standard_jobs() if jobs is None else jobs:
@@ -107,7 +118,7 @@ class Synchronizer:
         return result
 
     def _replace(self, job: Job, table: Table) -> SyncResult:
-        fetched = table.replace(job.clean(job.fetch(self.sources)))
+        fetched = table.replace(job.clean(self._after_fetch(job.fetch(self.sources))))
         return SyncResult(job.key, SUCCESS, "replace" if fetched else "none", fetched)
 
     def _upsert(self, job: Replica, table: Table) -> SyncResult:
@@ -115,7 +126,7 @@ class Synchronizer:
         start = None
         if job.version:
             start = job.resume_after(None if bootstrap else table.high_water_mark(job.version))
-        batch, tally = _one_row_per_key(job, job.fetch(self.sources, start))
+        batch, tally = _one_row_per_key(job, self._after_fetch(job.fetch(self.sources, start)))
         if not job.version:
             table.merge_full_extract(batch, job.row_key)
         elif job.lookback is None:

@@ -26,6 +26,7 @@ def run(spark, capsys, monkeypatch):
 def places(make_lake, warehouse):
     lake = make_lake(
         tirou002=records("mcno", ("M1",), (None,)),
+        tfacr200=records("vaty dued balc", (2025, "2025-08-01", 5)),
         tisfc001=records("pdno osta timestamp", ("SFC1", 10, "2024-01-01"), ("SFC1", 80, "2024-02-01")),
     )
     return f"--lake {lake.path} --warehouse {warehouse.path}"
@@ -74,6 +75,17 @@ def test_report_stores_its_table(run, places, warehouse):
     assert warehouse.table("closed_orders_still_planned").count() == 1
 
 
+@pytest.mark.parametrize(("settings", "band"), [("", "days_over_90"), ("--set now=2025-08-02", "days_1_30")])
+def test_report_goes_by_the_clock_unless_given_a_date(run, places, warehouse, settings, band):
+    run(f"report receivables_ageing {places} {settings}")
+    assert warehouse.table("receivables_ageing").read().first()[band] == 5
+
+
+def test_report_names_its_parameters_when_given_another(run, places):
+    with pytest.raises(SystemExit, match="it takes now"):
+        run(f"report receivables_ageing {places} --set today=2025-08-02")
+
+
 @pytest.mark.parametrize(("name", "rows"), [("tisfc001", 1), ("production_status_changes", 2)])
 def test_stream_catches_up_and_stops(run, places, name, rows):
     code, (printed,) = run(f"stream {name} {places}")

@@ -10,6 +10,7 @@ from statistics import mean
 
 import pytest
 
+from lakemill.models import sql
 from lakemill.models.demand import forecast_monthly_demand
 from lakemill.models.evaluation import METRICS_TABLE
 from lakemill.models.late_delivery import predict_late_delivery
@@ -80,11 +81,20 @@ def test_outcomes_in_the_held_out_period_do_not_change_predictions(spark, make_l
     assert bag(one.select(column)) == bag(other.select(column))
 
 
-@pytest.mark.parametrize(("model", "column"), PREDICTIONS)
-def test_predictions_stay_finite_on_messy_data(spark, messy_lake_dir, model, column):
-    predictions = [row[column] for row in model(spark, messy_lake_dir).collect()]
-    assert predictions
-    assert all(0 <= prediction < math.inf for prediction in predictions)
+@pytest.mark.parametrize(
+    ("model", "column", "outcomes"),
+    [
+        pytest.param(predict_operation_hours, "predicted_hours", sql.ACTUAL_HOURS_SQL, id="operation_hours"),
+        pytest.param(predict_late_delivery, "risk", sql.LATE_LINES_SQL, id="late_delivery"),
+        pytest.param(forecast_monthly_demand, "forecast_qty", sql.ACTUAL_DEMAND_SQL, id="monthly_demand"),
+    ],
+)
+def test_every_held_out_row_gets_its_outcome_and_a_finite_prediction(check_against_sql, model, column, outcomes):
+    def usable_rows(spark, lake_dir):
+        rows = model(spark, lake_dir)
+        return rows.where((rows[column] >= 0) & (rows[column] < math.inf)).drop(column)
+
+    check_against_sql(usable_rows, outcomes)
 
 
 def test_without_history_models_fall_back_on_the_plan_and_even_odds(spark, make_lake):

@@ -43,10 +43,15 @@ def test_scans_see_exactly_the_earlier_or_later_rows_of_their_key(frame, chance,
 
     ordered, value = in_order(frame("key string, place int, value int", *rows), ["key"], ["place"]), F.col("value")
     scanned = ordered.with_sum_before("sum", value).with_max_before("max", value)
-    assert ordered.spans_ranges == (ranges == "many ranges")
+    assert (ordered.boundary_keys is None) == (ranges == "one range")
     assert_rows(scanned.with_previous("previous", value).with_next("next", value).rows, *expected)
 
 
+def test_rows_without_a_key_form_one_sequence(spark, ranges):
+    counted = in_order(spark.range(50), [], ["id"]).with_sum_before("ahead", F.lit(1))
+    assert_rows(counted.rows, *((number, number) for number in range(50)))
+
+
 def test_an_empty_input_scans_to_nothing(frame):
     assert_rows(in_order(frame("place int"), [], ["place"]).with_sum_before("sum", F.col("place")).rows)
 

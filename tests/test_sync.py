@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lakemill.functions.times import EPOCH
+from lakemill.operators.cleaning import empty_to_null
 from lakemill.plans.catalog import BATCHES, declared_jobs, standard_jobs
 from lakemill.plans.definitions import DefinitionError, Replica
 from lakemill.plans.replicas import MACHINES
@@ -64,6 +65,19 @@ def test_rows_and_repairs_are_counted_before_one_row_per_key_is_chosen(make_lake
     assert warehouse.table("original_tccom139").count() == 1
 
 
+def test_empty_values_become_null_on_request_but_not_in_keys_or_required_flags(make_lake, warehouse):
+    lake = make_lake(
+        tccom139=records("ccty cste city dsca_bg_bg", ("XX", "", "1", "")),
+        tisfc001=records("pdno mitm osta rdld qrdr", ("SFC1", "A", 10, "2024-01-01", 0)),
+        tcibd001=records("item", ("A",)),
+    )
+    synchronizer = Synchronizer(lake, warehouse, after_fetch=empty_to_null)
+    synchronizer.refresh(["tccom139", "planning_production"])
+
+    assert_rows(synchronizer.read("tccom139"), ("XX", "", "1", None))
+    assert_rows(synchronizer.read("planning_production").select("OrderedQuantity", "PlannedOrder"), (None, 0))
+
+
 def test_a_full_merge_overwrites_with_nulls_and_deletes_nothing(make_lake, warehouse):
     columns = "mcno dsca_bg_bg"
     first = make_lake(tirou002=records(columns, ("gone", "a"), ("same", "b"), ("blanked", "c"), ("named", None)))
