@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemill.functions.times import is_unset, seconds_between
@@ -73,10 +73,9 @@ def _norms(bookings: DataFrame) -> DataFrame:
             F.when(peers >= _MIN_PEERS, quartiles).alias("norm"),
         )
     )
-    centres = groups.where("breadth = 1").selectExpr("cwoc", "norm AS centre_norm")
+    centre = F.max(F.when(F.col("breadth") == 1, F.col("norm"))).over(Window.partitionBy("cwoc"))
     plant = groups.where("breadth = 2").select("norm").scalar()
-    tasks = lookup(groups.where("breadth = 0"), centres, "cwoc", nulls_match=True)
-    return tasks.select("cwoc", "tano", F.coalesce("norm", "centre_norm", plant).alias("norm"))
+    return groups.withColumn("norm", F.coalesce("norm", centre, plant)).where("breadth = 0").drop("breadth")
 
 
 def _deviation(measure: str) -> Column:

@@ -36,7 +36,7 @@ SKEW_PRONE_COLUMNS = (
 )
 DELAY_PERCENTILES = (50, 90, 97, 99)
 
-# 2^14 registers give distinct counts a standard error of 0.8%.
+# Sketches of 2^14 hashes count exactly up to that many values, and beyond with a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 # Ranks are off by at most one in this many rows.
 _QUANTILE_ACCURACY = 2000
@@ -49,11 +49,11 @@ def approx_source_profile(spark: SparkSession, lake_dir: str, *, columns: Sequen
     lake = Lake(spark, lake_dir)
     code = F.col("code")
     # The sketch skips empty text, so it is fed hashes, under which '' is a value like any other.
-    sketch = F.hll_sketch_agg(F.when(code.isNotNull(), F.xxhash64(code)), _DISTINCT_SKETCH_BITS)
+    sketch = F.theta_sketch_agg(F.when(code.isNotNull(), F.xxhash64(code)), _DISTINCT_SKETCH_BITS)
     measures = [
         F.count("*").alias("row_count"),
         F.count_if(code.isNull()).alias("null_count"),
-        F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+        F.theta_sketch_estimate(sketch).alias("distinct_estimate"),
     ]
     return stack(codes_in(lake, [column]).agg(F.lit(column).alias("source_column"), *measures) for column in columns)
 

@@ -186,7 +186,9 @@ def _load_waves(waves: DataFrame) -> DataFrame:
             starts.append(start)
         return wave.append_column("start", pa.array(starts, pa.int64()))
 
-    return waves.groupBy("wave").applyInArrow(load, StructType([*waves.schema, StructField("start", LongType())]))
+    # Waves are few bytes but much work, so Spark must not merge them into fewer tasks by their size.
+    spread = waves.repartition(waves.sparkSession.sparkContext.defaultParallelism, "wave")
+    return spread.groupBy("wave").applyInArrow(load, StructType([*waves.schema, StructField("start", LongType())]))
 
 
 def _delays(slots: DataFrame) -> DataFrame:
