@@ -19,15 +19,16 @@ logger = logging.getLogger(__name__)
 
 
 def load_text_files(
-    folders: Mapping[str, str], schema: StructType, warehouse: ParquetWarehouse, table: str
+    folders: Mapping[str, str], schema: StructType, warehouse: ParquetWarehouse, table: str, **options: str
 ) -> DataFrame:
     """Load folders of text files, given by format, and return every record with whether it was `accepted`.
 
     Accepted records replace `table`. Malformed ones replace `<table>_quarantine`, with their raw text.
+    `options` are those of Spark's readers, such as another `sep` or `lineSep`.
     """
     parsed = stack(
-        read_text_files(warehouse.spark, path, file_format, schema).select(F.lit(file_format).alias("file_format"), "*")
-        for file_format, path in folders.items()
+        read_text_files(warehouse.spark, path, kind, schema, **options).select(F.lit(kind).alias("file_format"), "*")
+        for kind, path in folders.items()
     )
     # Spark checks only the fields that a query uses. Storing whole records first gives each one verdict.
     records = materialize(parsed).withColumn("accepted", F.isnull(RAW_RECORD))

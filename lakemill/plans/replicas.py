@@ -1,4 +1,8 @@
-"""The twenty standard replicas."""
+"""The twenty standard replicas.
+
+Job keys, sources and columns carry the ERP system's own names, and columns stand in the order that the
+readers of each replica expect.
+"""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 # The column that holds the text of a malformed record, and null for any other.
 RAW_RECORD = "raw_record"
 
-# The dialects that are read. CSV follows RFC 4180; an empty field is null and a quoted one is ''.
+# The dialects that are read by default. CSV is quoted as in RFC 4180; an empty field is null and a quoted one is ''.
 FILE_DIALECTS = {
     "csv": {
         "header": "true",

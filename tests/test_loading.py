@@ -68,7 +68,7 @@ def test_a_later_load_updates_only_the_columns_it_supplies(spark, make_lake, war
 
 @pytest.mark.parametrize("file_format", FILE_DIALECTS)
 def test_any_text_survives_a_landed_file(frame, warehouse, tmp_path, file_format):
-    texts = [None, "", " 007 ", "a,b", '"', 'a\\"b\\', "a\r\nb\n", "\r", "#", "﻿", "null", "Вал \U0001f529"]
+    texts = [None, "", " 007 ", "a,b", '"', 'a\\"b\\', "a\r\nb\n", "\r", "#", "\ufeff", "null", "Вал \U0001f529"]
     rows = [(text, Decimal("9999999999999.999999") if text else None, text) for text in texts]
     frame(ITEMS, *rows).write.save(str(tmp_path / "landed"), file_format, **FILE_DIALECTS[file_format])
 
@@ -76,6 +76,13 @@ def test_any_text_survives_a_landed_file(frame, warehouse, tmp_path, file_format
     assert_rows(loaded, *((file_format, *row, True) for row in rows))
 
 
+def test_another_dialect_can_be_named(warehouse, tmp_path):
+    (tmp_path / "items.csv").write_bytes(b"item;wght;cuni\r\nA,1;2;kg\r\n")
+    files = {"csv": str(tmp_path / "items.csv")}
+    loaded = load_text_files(files, StructType.fromDDL(ITEMS), warehouse, "items", sep=";", lineSep="\r\n")
+    assert_rows(loaded, ("csv", "A,1", 2, "kg", True))
+
+
 def test_malformed_records_are_quarantined_with_their_text(warehouse, tmp_path):
     (tmp_path / "items.csv").write_text("item,wght,cuni\nA,1.5,kg\nB,n/a,kg\nC\n")
     (tmp_path / "items.json").write_text('{"item": "D", "wght": "n/a", "cuni": "kg"}\n{"item": \n')

@@ -7,9 +7,10 @@ from decimal import Decimal
 
 import pytest
 
+from lakemill.plans.replicas import PRODUCTION_ORDERS
 from lakemill.sync import replication, sql
-from tests.support.compare import assert_rows, by_name
-from tests.support.lakes import at, records
+from tests.support.compare import assert_rows, bag, by_name
+from tests.support.lakes import at, messy_sources, records
 
 LOADED = {"timestamp": "2024-01-01", "landed_at": "2024-01-01"}
 
@@ -77,6 +78,15 @@ def test_only_versions_strictly_above_the_mark_are_fetched(spark, make_lake):
     assert_rows(replica.select("pdno"), ("mark",), ("above",))
 
 
+def test_runs_that_see_versions_in_order_add_up_to_one_first_load(spark, make_lake):
+    versions = [row for row in messy_sources(seed=4)["tisfc001"] if row["pdno"] is not None and row["timestamp"]]
+    lake = make_lake(tisfc001=[{**row, "landed_at": row["timestamp"]} for row in versions])
+    yearly = [at("2023-01-01"), at("2024-01-01"), at("2025-01-01"), None]
+    in_steps = replication.replay(spark, lake.path, None, PRODUCTION_ORDERS, yearly)
+    at_once = replication.replay(spark, lake.path, None, PRODUCTION_ORDERS, replication.ONCE)
+    assert bag(in_steps) == bag(at_once)
+
+
 def test_booked_times_move_to_plant_time_once_and_the_version_stays(spark, make_lake):
     bookings = records("sequencenumber stdt endt", (1, "2024-03-09 23:30", "1970-01-01"), **LOADED)
     replica = replication.replicate_booked_hours(spark, make_lake(bptmm120=bookings).path)
