@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     freshness = add(commands.freshness)
 
     reconcile = add(commands.reconcile)
-    reconcile.add_argument("job", help="the key of an incremental job")
+    reconcile.add_argument("job", help="the job key of a replica")
 
     load = add(commands.load)
     load.add_argument("table")

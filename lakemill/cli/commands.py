@@ -16,7 +16,7 @@ from lakemill.loading.files import load_text_files
 from lakemill.operators.cleaning import empty_to_null
 from lakemill.plans.catalog import BATCHES, declared_jobs, standard_jobs
 from lakemill.plans.definitions import Job, Replica
-from lakemill.quality import increments
+from lakemill.quality import reconciliation
 from lakemill.sinks.catalog import CatalogWarehouse
 from lakemill.sinks.database import DatabaseWarehouse
 from lakemill.sinks.parquet import ParquetWarehouse
@@ -63,10 +63,10 @@ def freshness(spark: SparkSession, options: Namespace) -> int:
 
 def reconcile(spark: SparkSession, options: Namespace) -> int:
     """Store the keys on which a replica and its source disagree."""
-    job, sources = _incremental_job(options, options.job), _sources(spark, options)
+    job, sources = _replica_job(options, options.job), _sources(spark, options)
     warehouse = ParquetWarehouse(spark, options.warehouse)
     replica = Synchronizer(sources, warehouse, [job]).read(job.key)
-    return _store(warehouse, f"{job.target}_findings", increments.reconcile(replica, sources[job.source], job))
+    return _store(warehouse, f"{job.target}_findings", reconciliation.reconcile(replica, sources, job))
 
 
 def load(spark: SparkSession, options: Namespace) -> int:
@@ -91,7 +91,7 @@ def stream(spark: SparkSession, options: Namespace) -> int:
     if options.name in STREAMS:
         job = STREAMS[options.name](warehouse)
     else:
-        job = ReplicaStream(warehouse, _incremental_job(options, options.name))
+        job = ReplicaStream(warehouse, _replica_job(options, options.name))
     lake = StreamingLake(spark, options.lake, files_per_batch=options.files_per_batch)
     if options.interval:
         job.start(lake, options.interval)
@@ -139,11 +139,11 @@ def _jobs(options: Namespace) -> tuple[Job, ...]:
     return (*standard_jobs(), *declared)
 
 
-def _incremental_job(options: Namespace, key: str) -> Replica:
+def _replica_job(options: Namespace, key: str) -> Replica:
     for job in _jobs(options):
-        if job.key == key and isinstance(job, Replica) and job.version:
+        if job.key == key and isinstance(job, Replica):
             return job
-    raise SystemExit(f"No incremental job has the key {key!r}.")
+    raise SystemExit(f"No replica has the key {key!r}.")
 
 
 def _store(warehouse: ParquetWarehouse, name: str, rows: DataFrame) -> int:

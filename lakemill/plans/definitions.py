@@ -79,17 +79,18 @@ class Replica:
             return mark or EPOCH
         return mark - min(self.lookback, mark - datetime.min) if mark else datetime.min
 
+    def unfiltered(self, sources: Sources) -> DataFrame:
+        """All rows of the source, with the job's joined and computed columns."""
+        rows = self.join(sources[self.source], sources) if self.join else sources[self.source]
+        return rows.withColumns({name: F.expr(text) for name, text in self.computed.items()})
+
     def fetch(self, sources: Sources, newer_than: datetime | None = None) -> DataFrame:
         """The job's rows before cleaning, with as many per key as the source has.
 
         Raises `DefinitionError`, before any data is read, if the job names a source or column that does not exist.
         """
         try:
-            rows = self.join(sources[self.source], sources) if self.join else sources[self.source]
-        except KeyError as error:
-            raise DefinitionError(f"Job {self.key} reads the unknown source {error}.") from error
-        try:
-            rows = rows.withColumns({name: F.expr(text) for name, text in self.computed.items()})
+            rows = self.unfiltered(sources)
             if newer_than is not None:
                 rows = rows.where(F.col(self.version) > time_literal(newer_than))
             if self.where:
@@ -99,6 +100,8 @@ class Replica:
                     *(F.call_function(function, F.col(name)).alias(name) for name, function in self.aggregates.items())
                 )
             return rows.select(*self.columns)
+        except KeyError as error:
+            raise DefinitionError(f"Job {self.key} reads the unknown source {error}.") from error
         except AnalysisException as error:
             raise DefinitionError(f"Job {self.key} does not fit source {self.source}: {error.getMessage()}") from error
 

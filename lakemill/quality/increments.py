@@ -102,24 +102,3 @@ def closed_orders_still_planned(spark: SparkSession, lake_dir: str) -> DataFrame
             still_planned(PRODUCTION_ORDERS, "osta", LAST_OPEN_ORDER_STATUS),
         ]
     )
-
-
-def reconcile(replica: DataFrame, source: DataFrame, job: Replica) -> DataFrame:
-    """Compare the replica of an incremental job with its source, and list the keys on which they disagree.
-
-    A key is in scope if any of its newest source rows passes the job's filter. `finding` is `missing`
-    for a key in scope that the replica lacks, `stale` for one that it holds in an older version, and
-    `left_scope` for a stored key that is out of scope. Incomplete keys and unversioned rows are ignored.
-    """
-    keys, version = list(job.row_key), F.col(job.version)
-    passes = F.expr(job.where or "true").eqNullSafe(True)
-    newest = latest_per_key(source.select(*keys, version.alias("source_at"), passes.alias("in_scope")).dropna(), keys)
-    stored = replica.groupBy(*keys).agg(F.max(version).alias("replica_at")).dropna()
-    in_scope, replica_at = F.col("in_scope").eqNullSafe(True), F.col("replica_at")
-    finding = (
-        F.when(in_scope & replica_at.isNull(), "missing")
-        .when(in_scope & (replica_at < F.col("source_at")), "stale")
-        .when(~in_scope & replica_at.isNotNull(), "left_scope")
-    )
-    compared = newest.join(stored, keys, "full").select(*keys, finding.alias("finding"), "replica_at", "source_at")
-    return compared.where(F.col("finding").isNotNull())

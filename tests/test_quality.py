@@ -7,8 +7,9 @@ from collections import Counter
 
 import pytest
 
-from lakemill.plans.replicas import SALES_ORDERS
+from lakemill.plans.replicas import MACHINES, SALES_ORDERS
 from lakemill.quality import increments, keys, profiles, sql
+from lakemill.quality.reconciliation import reconcile
 from lakemill.sources.schemas import VERSIONED_SOURCES
 from lakemill.sources.sql import over_lake
 from tests.support.compare import assert_rows, by_name, run_sql
@@ -68,7 +69,7 @@ def test_reconciling_names_each_kind_of_disagreement(make_lake, frame):
     stored = ((order, at("2024-01-01")) for order in ("current", "amended", "cancelled", "deleted", None))
     replica = frame("orno string, timestamp timestamp_ntz", *stored)
     assert_rows(
-        increments.reconcile(replica, make_lake(tdsls400=source)["tdsls400"], SALES_ORDERS).select("orno", "finding"),
+        reconcile(replica, make_lake(tdsls400=source), SALES_ORDERS).select("orno", "finding"),
         ("new", "missing"),
         ("amended", "stale"),
         ("cancelled", "left_scope"),
@@ -76,6 +77,13 @@ def test_reconciling_names_each_kind_of_disagreement(make_lake, frame):
     )
 
 
+def test_a_replica_without_versions_is_reconciled_by_its_values(make_lake, frame):
+    source = records("mcno dsca_bg_bg", ("same", None), ("same", None), ("blanked", None), ("new", None), (None, "a"))
+    replica = frame("mcno string, dsca_bg_bg string", ("same", None), ("blanked", "a"), ("deleted", None), (None, "b"))
+    findings = reconcile(replica, make_lake(tirou002=source), MACHINES).select("mcno", "finding")
+    assert_rows(findings, ("new", "missing"), ("blanked", "stale"), ("deleted", "left_scope"))
+
+
 def test_profiles_count_rows_exactly_and_distinct_values_within_five_percent(spark, lake_dir):
     profile = profiles.approx_source_profile(spark, lake_dir).collect()
     assert sorted(row.source_column for row in profile) == sorted(profiles.JOIN_COLUMNS)
