@@ -51,7 +51,7 @@ def sales_backlog(
         .groupBy("item")
         .agg(F.sum("qhnd").alias("on_hand"))
     )
-    products = lookup(sources["tcibd001"], stock, "item")
+    products = sources["tcibd001"].where("item IS NOT NULL").join(stock, "item", "left")
     return project(
         lookup(lines.join(orders, "orno"), products, "item", "inner"),
         OrderNo="orno",

@@ -76,7 +76,7 @@ def needed_stock(
     """
     lots = sources["whinr140"].where(F.col("qhnd") > 0).groupBy("item", "cwar").agg(F.sum("qhnd").alias("on_hand"))
     descriptions = sources["tcibd001"].groupBy("item", "dsca_bg_bg").agg(F.count("*").alias("master_rows"))
-    needed = lookup(lots, needed_items(sources, last_operation_status), "item", "left_semi")
+    needed = lots.join(needed_items(sources, last_operation_status), "item", "left_semi")
     return project(
         needed.join(descriptions, "item"),
         PartNo=part_number("item"),
@@ -99,12 +99,12 @@ def open_purchases(
     of the whole line. Repeated headers, items and conversions each repeat the line.
     """
     headers = sources["tdpur400"].where(F.col("hdst") < first_closed_status).select("orno", "ccur", "hdst")
-    materials = lookup(sources["tcibd001"], needed_items(sources, last_operation_status), "item", "left_semi")
+    materials = sources["tcibd001"].join(needed_items(sources, last_operation_status), "item", "left_semi")
     lines = (
         sources["tdpur401"]
         .where(F.col("qoor") > F.col("qidl"))
         .join(headers, "orno")
-        .join(materials, "item")
+        .transform(lookup, materials, "item", "inner")
         .join(sources["tcibd003"].withColumnRenamed("unit", "cuqp"), ["item", "cuqp"], "left")
     )
     factor = F.when(F.col("cuqp") == F.col("cuni"), 1).otherwise(F.col("conv"))

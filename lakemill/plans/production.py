@@ -56,7 +56,7 @@ def production_operations(
         join_details(orders, _open_operations(sources, last_operation_status), "pdno")
         .join(_products(sources), "mitm")
         .join(projects, "cprj", "left")
-        .join(_main_materials(sources), "pdno", "left")
+        .transform(lookup, _main_materials(sources), "pdno")
     )
     remaining = F.when(F.isnull("qpli"), F.col("qrdr") - F.col("qdlv")).otherwise(F.col("qpli") - F.col("qcmp"))
     return project(
@@ -136,11 +136,13 @@ def open_operations_with_sales(
     orders = sources["tisfc001"].select("pdno", "cprj", "mitm", "cdld", "rdld", "qoor").distinct()
     unfinished = sources["tisfc010"].where(F.col("opst") < first_finished_status)
     operations = unfinished.select("pdno", "opno", "opst", "refo").distinct()
-    items = sources["tcibd001"]
+    items = sources["tcibd001"].where("item IS NOT NULL")
     descriptions = items.select(F.trim("item").alias("product_code"), "dsca_bg_bg").distinct()
     sales = sources["tdsls401"].groupBy(F.trim("item").alias("product_code")).agg(F.max("corn_bg_bg").alias("sale"))
     partner_codes = (
-        lookup(items.select("item").distinct(), sources["tcibd004"].select("item", "aitc_bg_bg").distinct(), "item")
+        items.select("item")
+        .distinct()
+        .join(sources["tcibd004"].select("item", "aitc_bg_bg").distinct(), "item", "left")
         .select(F.trim("item").alias("drawing_code"), "aitc_bg_bg")
         .distinct()
     )

@@ -69,7 +69,7 @@ def finite_capacity_schedule(
     )
     queue = in_order(dated, [], ["implausible", "undated", "feasible_due", "due_at", *OPERATION_KEY])
     placed = queue.with_sum_before("place", F.lit(1)).rows
-    waves = materialize(placed.withColumn("wave", F.expr(f"place DIV {operations_per_wave:d}")))
+    waves = materialize(placed.withColumn("wave", F.expr(f"int(place DIV {operations_per_wave:d})")))
     slots = materialize(_load_waves(lookup(waves, _earliest_starts(waves), "wave", "inner")))
 
     start = F.col("start") + F.col("delay")
@@ -158,14 +158,31 @@ def _material_dates(orders: DataFrame, sources: Sources, now: datetime, procurem
     return stack([waits, no_wait]).groupBy("pdno").agg(*worst)
 
 
+def _one_after_another(spans: DataFrame) -> DataFrame:
+    """Add `free_from`: when the earlier waves are over, if each takes its `length` and waits for its `begin`.
+
+    That is the sum of their lengths, plus the longest wait that any of them forces.
+    """
+    timed = in_order(spans, [], ["wave"]).with_sum_before("elapsed", F.col("length"))
+    waited = timed.with_max_before("waited", F.col("begin") - F.col("elapsed")).rows
+    return waited.withColumn("free_from", F.col("elapsed") + F.zeroifnull("waited"))
+
+
 def _earliest_starts(waves: DataFrame) -> DataFrame:
-    """No wave can start before the earlier ones have each had the time that their busiest work centre needs.
+    """A time before which each wave cannot start, going by the materials and busiest centres of earlier waves.
 
     Knowing this, a late wave does not leave gaps for materials that will long be there.
     """
-    loads = waves.groupBy("wave", "cwoc").agg(F.sum("run").alias("load"))
-    bottlenecks = loads.groupBy("wave").agg(F.max("load").alias("load"))
-    return in_order(bottlenecks, [], ["wave"]).with_sum_before("earliest", F.col("load")).rows.drop("load")
+    load = F.col("load")
+    spans = (
+        waves.groupBy("wave", "cwoc", "release")
+        .agg(F.sum("run").alias("load"))
+        .groupBy("wave", "cwoc")
+        .agg(F.sum(load).alias("load"), F.max(F.col("release") + load).alias("end"))
+        .groupBy("wave")
+        .agg(F.max(load).alias("length"), (F.max("end") - F.max(load)).alias("begin"))
+    )
+    return _one_after_another(spans).selectExpr("wave", "free_from AS earliest")
 
 
 def _load_waves(waves: DataFrame) -> DataFrame:
@@ -187,17 +204,12 @@ def _load_waves(waves: DataFrame) -> DataFrame:
         return wave.append_column("start", pa.array(starts, pa.int64()))
 
     # Waves are few bytes but much work, so Spark must not merge them into fewer tasks by their size.
-    spread = waves.repartition(waves.sparkSession.sparkContext.defaultParallelism, "wave")
+    spread = waves.repartitionById(waves.sparkSession.sparkContext.defaultParallelism, "wave")
     return spread.groupBy("wave").applyInArrow(load, StructType([*waves.schema, StructField("start", LongType())]))
 
 
 def _delays(slots: DataFrame) -> DataFrame:
-    """How far each wave must be pushed back so that it begins after the one before has ended.
-
-    It then begins after the lengths of all earlier waves, plus the longest wait that any wave so far has forced.
-    """
+    """How far each loaded wave must be pushed back so that it begins after the one before has ended."""
     begin, end = F.min("start"), F.max(F.col("start") + F.col("run") + F.col("move"))
     spans = slots.groupBy("wave").agg(begin.alias("begin"), (end - begin).alias("length"))
-    wait = F.col("begin") - F.col("elapsed")
-    timed = in_order(spans, [], ["wave"]).with_sum_before("elapsed", F.col("length")).with_max_before("waited", wait)
-    return timed.rows.select("wave", (F.greatest("waited", wait) - wait).alias("delay"))
+    return _one_after_another(spans).selectExpr("wave", "greatest(free_from - begin, 0) AS delay")
