@@ -138,6 +138,7 @@ def test_a_failed_job_spares_the_others_and_catches_up_on_restart(make_lake, war
 def test_an_unreadable_replica_is_an_error_and_not_a_first_load(make_lake, warehouse, tmp_path):
     synchronizer = Synchronizer(make_lake(tirou002=records("mcno", ("M1",))), warehouse)
     synchronizer.sync("tirou002")
+    # The damage is made up for this test.
     (tmp_path / "warehouse/original_tirou002/_versions/00000002.json").write_text("{")
     with pytest.raises(json.JSONDecodeError):
         synchronizer.sync("tirou002")
