@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 
 from lakemill.frames import no_rows
 from lakemill.operators.latest import latest_per_key
 from lakemill.plans.definitions import DefinitionError, Replica
 from lakemill.sinks.parquet import ParquetWarehouse
-from lakemill.sources.schemas import SOURCES, Sources
+from lakemill.sources.lake import Lake
+from lakemill.sources.schemas import SOURCES
 from lakemill.streaming.job import StreamJob
 
 
@@ -16,19 +19,36 @@ class ReplicaStream(StreamJob):
     """Keeps the replica of an incremental job current from versions that arrive late, twice or out of order.
 
     Unlike a sync by high-water mark it misses no late row. An older version never replaces a newer one,
-    and null keys match each other.
+    and null keys match each other. Sources that the job joins in are read as they were when it started.
     """
 
     def __init__(self, warehouse: ParquetWarehouse, job: Replica):
-        if not job.version or job.aggregates or job.join:
-            raise DefinitionError(f"Job {job.key} cannot be streamed: that takes a version, and no join or grouping.")
+        if not job.version or job.aggregates:
+            raise DefinitionError(f"Job {job.key} cannot be streamed: that takes a version, and no grouping.")
+        super().__init__(warehouse, job.target, job.fetch(_EmptySources(warehouse.spark)).schema)
         self.job = job
-        sample = self.changes({job.source: no_rows(warehouse.spark, SOURCES[job.source].schema)})
-        super().__init__(warehouse, job.target, sample.schema)
 
-    def changes(self, lake: Sources) -> DataFrame:
-        return self.job.clean(self.job.fetch(lake)).dropna(subset=[self.job.version])
+    def changes(self, lake: Lake) -> DataFrame:
+        versions = self.job.fetch(_OneStreamedSource(lake, self.job.source))
+        return self.job.clean(versions).dropna(subset=[self.job.version])
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
         keys, version = self.job.row_key, self.job.version
         self.table.merge_newer(latest_per_key(batch, keys, [version]), keys, version)
+
+
+@dataclass(frozen=True)
+class _EmptySources:
+    spark: SparkSession
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return no_rows(self.spark, SOURCES[name].schema)
+
+
+@dataclass(frozen=True)
+class _OneStreamedSource:
+    lake: Lake
+    streamed: str
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return (self.lake if name == self.streamed else Lake(self.lake.spark, self.lake.path))[name]

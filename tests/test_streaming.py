@@ -95,10 +95,18 @@ def test_a_table_that_is_a_single_file_can_be_streamed(spark, sample_lake_dir, w
     assert bag(replica.select("pdno", "timestamp")) == bag(versions.groupBy("pdno").agg({"timestamp": "max"}))
 
 
-@pytest.mark.parametrize("job", [ITEM_MASTER, ROUTINGS], ids=lambda job: job.key)
-def test_only_plain_incremental_jobs_can_be_streamed(warehouse, job):
+def test_a_streamed_job_can_join_another_source(warehouse, deliver):
+    lake = deliver(
+        tirou401=records("mitm refo", ("A", "saw"), ("B", "unknown"), timestamp="2024-01-01"),
+        tirou450=records("dsca_bg_bg", ("Cutting",), ("Sawing",), refo="saw"),
+    )
+    routings = ReplicaStream(warehouse, ROUTINGS).catch_up(lake)
+    assert_rows(routings.select("mitm", "dsca_bg_bg"), ("A", "Sawing"), ("B", None))
+
+
+def test_a_job_without_versions_cannot_be_streamed(warehouse):
     with pytest.raises(DefinitionError):
-        ReplicaStream(warehouse, job)
+        ReplicaStream(warehouse, ITEM_MASTER)
 
 
 def test_the_archive_takes_each_delivery_once_and_quarantines_unusable_rows(warehouse, make_lake):
