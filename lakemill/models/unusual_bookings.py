@@ -15,7 +15,7 @@ from lakemill.sources.schemas import Sources
 from lakemill.workspace import materialize
 
 # What is measured on each booking; the names double as the reasons given for flagging one.
-MEASURES = ("labour_hours", "hours_against_plan", "hours_against_clock")
+MEASURES = ("labour_hours", "hours_against_plan", "hours_against_clock", "excess_machine_hours")
 
 # Scores count robust standard deviations. Iglewicz and Hoaglin recommend this limit for outliers.
 REVIEW_THRESHOLD = 3.5
@@ -39,17 +39,20 @@ def _log_hours(hours: Column) -> Column:
 
 
 def _measured_bookings(sources: Sources) -> DataFrame:
-    details = ["orno", "opno", "emno", "cwoc", "tano", "hrea"]
+    details = ["orno", "opno", "emno", "cwoc", "tano", "hrea", "hrma"]
     bookings = current_versions(sources["bptmm120"], ["sequencenumber"], [*details, "stdt", "endt"])
     plans = current_versions(sources["tisfc010"], OPERATION_KEY, ["rutm"]).where(F.col("rutm") > 0)
     start, end, labour = F.col("stdt"), F.col("endt"), _log_hours(F.col("hrea"))
     clocked = F.when(~is_unset(start) & ~is_unset(end), seconds_between(start, end).cast("double") / 3600)
+    # Manual work has no machine hours, so only more of them than of labour is telling.
+    excess = _log_hours(F.greatest("hrma", F.abs("hrea"))) - F.abs(labour)
     return lookup(bookings, plans.withColumnRenamed("pdno", "orno"), ["orno", "opno"]).select(
         "sequencenumber",
         *details,
         labour.alias("labour_hours"),
         (labour - _log_hours(F.col("rutm"))).alias("hours_against_plan"),
         (labour - _log_hours(clocked)).alias("hours_against_clock"),
+        excess.alias("excess_machine_hours"),
     )
 
 
@@ -87,18 +90,18 @@ def _deviation(measure: str) -> Column:
 def flag_unusual_bookings(spark: SparkSession, lake_dir: str, *, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """All current bookings that score at least `threshold`, with `review_rank` 1 for the first to look at.
 
-    A booking's labour hours are measured on their own, against its operation's planned time, and against
-    the time between its start and end. Its `score` is the largest distance of these from the median of
-    its peers, and `reason` names that measure. Medians and quartiles, unlike means, are not dragged along
-    by the very errors they are to expose. The rank goes by score times `hours_at_stake`, the distance
-    from the typical hours, so a slipped decimal point comes before a forgotten clock-off.
+    A booking's labour hours are measured on their own, against its operation's planned time, against the
+    time between its start and end, and against its machine hours. Its `score` is the largest distance of
+    these from the median of its peers, and `reason` names that measure. Medians and quartiles, unlike means,
+    are not dragged along by the very errors they are to expose. The rank goes by score times `hours_at_stake`,
+    the distance from the typical hours, so a slipped decimal point comes before a forgotten clock-off.
     """
     bookings = materialize(_measured_bookings(Lake(spark, lake_dir)))
-    median = F.col("norm.labour_hours")[1]
+    median, typical = F.col("norm.labour_hours")[1], F.col("typical_hours")
     flagged = materialize(
         lookup(bookings, _norms(bookings), ["cwoc", "tano"], nulls_match=True)
         .withColumn("typical_hours", F.signum(median) * F.expm1(F.abs(median)) * _SLACK_HOURS)
-        .withColumn("hours_at_stake", F.abs(F.col("hrea") - F.col("typical_hours")))
+        .withColumn("hours_at_stake", F.greatest(F.abs(F.col("hrea") - typical), F.col("hrma") - typical))
         .withColumn("worst", F.greatest(*map(_deviation, MEASURES)))
         .select("*", "worst.*")
         .drop("worst", "norm", *MEASURES)

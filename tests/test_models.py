@@ -118,6 +118,7 @@ def test_planted_booking_errors_are_flagged_and_ranked_by_their_effect(spark, ma
     usual = [(task, round(hours * chance.uniform(0.8, 1.2), 2)) for task, hours in [("drill", 1), ("weld", 8)] * 50]
     bookings = [booking(100 + number, task, hours, hours) for number, (task, hours) in enumerate(usual)]
     errors = [booking(1, "weld", 80, 7), booking(2, "drill", 8, 8), booking(3, "drill", 1.1, 72)]
+    errors.append({**booking(7, "drill", 1, 1), "hrma": 20})
     corrected = [booking(4, "drill", 90, 1), {**booking(4, "drill", 1, 1), "timestamp": "2024-01-02"}]
     incomplete = [{"sequencenumber": 5}, {**booking(6, "drill", 1, 1), "endt": "1970-01-01"}]
 
@@ -125,6 +126,7 @@ def test_planted_booking_errors_are_flagged_and_ranked_by_their_effect(spark, ma
     assert_rows(
         flagged.select("sequencenumber", "reason", "review_rank"),
         (1, "hours_against_clock", 1),
-        (2, "labour_hours", 2),
-        (3, "hours_against_clock", 3),
+        (7, "excess_machine_hours", 2),
+        (2, "labour_hours", 3),
+        (3, "hours_against_clock", 4),
     )
