@@ -40,20 +40,24 @@ class LinesWithHeaders(StreamJob):
         return stack([lines, lake["tdsls400"].select(*_HEADER_COLUMNS)]).dropna(subset=["orno", "timestamp"])
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        """Store newer headers, then rebuild the lines of every order that the batch mentions."""
-        is_header = F.isnull("pono")
-        new_headers = latest_per_key(batch.where(is_header).select(*_HEADER_COLUMNS), ["orno"])
-        orders, _ = run_concurrently(
+        """Store newer headers, then rebuild the batch's own lines and all lines of its headers.
+
+        A new line thus leaves the other lines of its order alone, however many they are.
+        """
+        headers = batch.where(F.isnull("pono")).select(*_HEADER_COLUMNS)
+        lines = batch.where(F.isnotnull("pono"))
+        mentioned, _ = run_concurrently(
             self.warehouse.spark,
-            lambda: materialize(batch.select("orno").distinct()),
-            lambda: self.headers.merge_newer(new_headers, ["orno"], "timestamp"),
+            lambda: materialize(batch.select(*_LINE_KEY).distinct()),
+            lambda: self.headers.merge_newer(latest_per_key(headers, ["orno"]), ["orno"], "timestamp"),
         )
-        headers = self.headers.read_matching(orders, new_headers.schema).select(
+        affected = (mentioned.dropna(), mentioned.where(F.isnull("pono")).drop("pono"))
+        stored = (self.table.read_matching(keys, self.schema) for keys in affected)
+        current_lines = latest_per_key(stack([*stored, lines]).select(*_LINE_COLUMNS), _LINE_KEY)
+        current_headers = self.headers.read_matching(mentioned.select("orno").distinct(), headers.schema).select(
             "orno", F.lit(True).alias("has_header"), "hdst", "ofbp", "ccur"
         )
-        stored = self.table.read_matching(orders, self.schema)
-        lines = latest_per_key(stack([stored, batch.where(~is_header)]).select(*_LINE_COLUMNS), _LINE_KEY)
-        self.table.merge(lookup(lines, headers, "orno").fillna({"has_header": False}), _LINE_KEY)
+        self.table.merge(lookup(current_lines, current_headers, "orno").fillna({"has_header": False}), _LINE_KEY)
 
     def result(self) -> DataFrame:
         """The joined lines as of the last completed batch, without the version that decides between them."""

@@ -151,6 +151,13 @@ def test_a_header_that_arrives_later_updates_its_lines(warehouse, deliver):
     assert_rows(joined.select("pono", "has_header", "hdst"), (10, True, 5), (20, True, 5))
 
 
+def test_a_new_line_does_not_rewrite_the_rest_of_its_order(spark, warehouse, deliver):
+    job, order = LinesWithHeaders(warehouse), {"orno": "S1", "timestamp": "2024-01-01"}
+    job.catch_up(deliver(tdsls401=records("pono", (10,), (20,), **order), tdsls400=records("hdst", (5,), **order)))
+    job.catch_up(deliver(tdsls401=records("pono", (30,), **order)))
+    assert_rows(spark.read.parquet(job.table.current_folders()[-1]).select("pono", "hdst"), (30, 5))
+
+
 def test_fetched_rows_land_once_in_the_folder_of_their_job(warehouse, deliver):
     runs = messy_sources(seed=3)["fetch_batches"]
     router = FetchRouter(warehouse)
