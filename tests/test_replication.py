@@ -101,6 +101,14 @@ def test_a_null_item_is_inserted_by_every_run(spark, make_lake):
     assert_rows(replication.replicate_item_master(spark, lake.path).select("item"), ("A",), (None,), (None,))
 
 
+def test_only_latin_capitals_mark_a_tax_account(spark, make_lake):
+    names = ["SYNTAX Ltd", None, "Tax office", "ТАХ", ""]
+    customers = records("bpid nama_bg_bg", *((str(number), name) for number, name in enumerate(names)), bprl=2)
+    others = records("bpid nama_bg_bg bprl", ("P3", "Supplier", 3), ("P4", "Both", 4))
+    replica = replication.replicate_partners(spark, make_lake(tccom100=customers + others).path)
+    assert_rows(replica.select("nama_bg_bg"), ("Tax office",), ("ТАХ",), ("",), ("Both",))
+
+
 def test_repaired_city_keys_match_on_the_second_run(spark, make_lake):
     cities = records("cste", ("north",), ("south",), (None,), ("",), ccty="XX", city="18")
     replica = replication.replicate_cities(spark, make_lake(tccom139=cities).path)

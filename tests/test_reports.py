@@ -53,6 +53,38 @@ def test_stock_goes_to_the_earliest_lines_and_undated_ones_come_last(spark, make
     assert_rows(allocation, (3, 4, 0), (2, 1, 3), (1, 0, 4))
 
 
+def test_tied_versions_of_a_booking_are_ranked_by_operation_before_hours(spark, make_lake):
+    lake = make_lake(
+        tisfc010=records("opno rutm", (10, 4), (20, None), pdno="SFC1"),
+        bptmm120=records("opno hrea", (10, 9), (20, -1), (20, None), sequencenumber=1, orno="SFC1"),
+    )
+    assert_rows(
+        shop_floor.planned_versus_booked_hours(spark, lake.path),
+        ("SFC1", 10, 4, 0, 0, -4),
+        ("SFC1", 20, None, 1, -1, None),
+    )
+
+
+def test_a_list_price_is_in_force_from_its_very_moment_and_ties_go_to_the_higher(spark, make_lake):
+    lake = make_lake(
+        tdsls401=records("pono odat", (1, "2023-12-31 23:59:59"), (2, "2024-01-01"), orno="S1", item="A"),
+        tdisa001=records("pris ccur", (5, "USD"), (7, "EUR"), (None, "USD"), item="A", timestamp="2024-01-01"),
+    )
+    prices = sales.sales_price_at_order_time(spark, lake.path).select("pono", "list_price", "list_currency")
+    assert_rows(prices, (1, None, None), (2, 7, "EUR"))
+
+
+def test_purchases_count_in_a_stock_unit_or_by_their_greatest_conversion(spark, make_lake):
+    lake = make_lake(
+        cprrp010=records("sitm kotr qana", ("  A", 2, 100)),
+        tcibd001=records("cuni", ("kg",), ("pcs",), item="A"),
+        tcibd003=records("unit conv", ("kg", 1000), ("box", 10), ("box", 20), item="A"),
+        tdpur400=records("orno hdst", ("P1", 24)),
+        tdpur401=records("cuqp", ("kg",), ("pcs",), ("box",), ("pallet",), orno="P1", item="A", qoor=1, qidl=0),
+    )
+    assert_rows(supply.material_shortages(spark, lake.path), ("A", 100, 0, 22, 78))
+
+
 def test_a_need_is_split_over_stock_purchases_and_a_shortage(spark, make_lake):
     lake = make_lake(
         tisfc001=records("pdno rdld", ("urgent", "2025-07-02"), ("later", "2025-08-01"), osta=10),
