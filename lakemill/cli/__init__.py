@@ -10,6 +10,7 @@ from pathlib import Path
 from lakemill.cli import commands
 from lakemill.cli.reports import REPORTS
 from lakemill.plans.catalog import BATCHES
+from lakemill.plans.definitions import DefinitionError
 from lakemill.session import build_session
 from lakemill.sources.lake import StreamingLake
 from lakemill.sources.text_files import FILE_DIALECTS
@@ -22,7 +23,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lakemill").setLevel(logging.INFO)
-    return options.run(build_session(options.master), options)
+    try:
+        return options.run(build_session(options.master), options)
+    except DefinitionError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:

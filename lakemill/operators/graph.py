@@ -161,20 +161,27 @@ def shortest_distances(links: DataFrame) -> DataFrame:
     """The fewest links (`distance`) from each `parent` to every other node it reaches, as `child`.
 
     The horizon doubles with each step: a longer shortest path passes through a node at exactly the
-    horizon, so only the pairs at that distance need extending.
+    horizon, so only the pairs at that distance need extending. Most pairs end at a node without
+    children, so those nodes stay out of the steps and are joined on once, at the end.
     """
-    known, horizon = links.selectExpr("parent", "child", "1 AS distance"), 1
+    direct = links.selectExpr("parent", "child", "1 AS distance")
+    known = materialize(lookup(direct, links.selectExpr("parent AS child").distinct(), "child", "left_semi"))
+    horizon = 1
     while True:
-        at_horizon = known.where(f"distance = {horizon}").selectExpr("parent", "child AS _via")
-        onward = at_horizon.join(known.withColumnRenamed("parent", "_via"), "_via")
-        pairs = stack([known, onward.selectExpr("parent", "child", f"distance + {horizon} AS distance")])
+        extended = _with_continuations(known, known.where(f"distance = {horizon}"))
         horizon *= 2
-        known, measured = materialize_and_measure(
-            pairs.where("parent != child").groupBy("parent", "child").agg(F.expr("min(distance) AS distance")),
-            at_horizon=F.expr(f"count_if(distance = {horizon})"),
-        )
+        known, measured = materialize_and_measure(extended, at_horizon=F.expr(f"count_if(distance = {horizon})"))
         if not measured["at_horizon"]:
-            return known
+            return _with_continuations(direct, known)
+
+
+def _with_continuations(pairs: DataFrame, beginnings: DataFrame) -> DataFrame:
+    """The least distances over `pairs`, taken alone or after one of `beginnings`."""
+    continued = beginnings.selectExpr("parent", "child AS _via", "distance AS _so_far").join(
+        pairs.withColumnRenamed("parent", "_via"), "_via"
+    )
+    candidates = stack([pairs, continued.selectExpr("parent", "child", "_so_far + distance AS distance")])
+    return candidates.where("parent != child").groupBy("parent", "child").agg(F.expr("min(distance) AS distance"))
 
 
 def walk_from_roots(links: DataFrame) -> DataFrame:

@@ -92,6 +92,11 @@ def test_stream_catches_up_and_stops(run, places, name, rows):
     assert (code, printed["rows"]) == (0, rows)
 
 
+def test_stream_explains_why_a_job_cannot_be_streamed(run, places):
+    with pytest.raises(SystemExit, match="takes a version"):
+        run(f"stream tirou002 {places}")
+
+
 def test_compact_leaves_one_folder_and_names_the_others(spark, run, places, warehouse):
     for _ in range(2):
         run(f"sync tirou002 {places}")
