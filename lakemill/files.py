@@ -18,6 +18,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's address with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of the entries, sorted. A missing folder has none; any other error is raised."""
         if not self._files.exists(self._root):
@@ -39,12 +44,12 @@ class Folder:
         with closing(self._files.open(self._hadoop_path(self._root, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, contents: bytes) -> None:
         """Make a small file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
         draft = self._hadoop_path(self._root, f".draft-{uuid.uuid4().hex}")
         final = self._hadoop_path(self._root, name)
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(contents)
         if self._files.exists(final) or not self._files.rename(draft, final):
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")

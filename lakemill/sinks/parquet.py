@@ -187,7 +187,7 @@ class ParquetTable(Table):
         schema = rows.schema.toNullable().jsonValue()
         contents = replace(previous, number=number, schema=schema, parts={**previous.parts, part.name: count})
         try:
-            self._versions.create_text(f"{number:08d}.json", json.dumps(asdict(contents)))
+            self._versions.create_file(f"{number:08d}.json", json.dumps(asdict(contents)).encode())
         except FileExistsError as error:
             part.remove()
             raise ConcurrentWriteError(f"{self._folder.path} was changed by another run.") from error

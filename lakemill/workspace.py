@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar, copy_context
+from functools import cache
+from importlib import resources
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,10 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakemill-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="lakemill-")
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
@@ -37,6 +45,27 @@ def new_work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(spark, shared_folder(spark), purpose)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this library on executors that do not have it installed."""
+    _ship_library(spark, spark.sparkContext.applicationId)
+
+
+@cache
+def _ship_library(spark: SparkSession, application_id: str) -> None:
+    packed, pending = io.BytesIO(), [(__package__, resources.files(__package__))]
+    with zipfile.ZipFile(packed, "w") as archive:
+        while pending:
+            path, entry = pending.pop()
+            if entry.is_dir():
+                pending += [(f"{path}/{child.name}", child) for child in entry.iterdir()]
+            elif path.endswith((".py", ".json")):
+                archive.writestr(path, entry.read_bytes())
+    folder = new_work_folder(spark, f"library-{application_id}")
+    folder.create_file(f"{folder.name}.zip", packed.getvalue())
+    folder.remove_on_exit()
+    spark.sparkContext.addPyFile(f"{folder.uri}/{folder.name}.zip")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, store them as Parquet and read them back.
 
@@ -62,12 +91,16 @@ def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[D
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove, on leaving the block, whatever `materialize` stored inside it."""
+def scratch_scope() -> Iterator[Context]:
+    """Remove, on leaving the block, whatever `materialize` stored inside it.
+
+    Yields the context outside the block: a result stored with `outside.run(materialize, rows)` stays.
+    """
     folders: list[OwnFolder] = []
+    outside = copy_context()
     token = _scoped_folders.set(folders)
     try:
-        yield
+        yield outside
     finally:
         _scoped_folders.reset(token)
         for folder in folders:

@@ -38,14 +38,14 @@ def deliver(spark, tmp_path):
 
 def crash_after_first_write(monkeypatch):
     """Let the next table change take effect, then fail it and every further one, as a dying application would."""
-    publish, calls = Folder.create_text, count()
+    publish, calls = Folder.create_file, count()
 
     def dying(folder, name, text):
         if next(calls) == 0:
             publish(folder, name, text)
         raise OSError("application killed")
 
-    monkeypatch.setattr(Folder, "create_text", dying)
+    monkeypatch.setattr(Folder, "create_file", dying)
 
 
 @pytest.mark.parametrize(

@@ -123,9 +123,9 @@ class TestParquetTable:
         def overtaken(folder, name, text):
             monkeypatch.undo()
             table.replace(frame(PAIRS, ("faster", 1)))
-            folder.create_text(name, text)
+            folder.create_file(name, text)
 
-        monkeypatch.setattr(Folder, "create_text", overtaken)
+        monkeypatch.setattr(Folder, "create_file", overtaken)
         with pytest.raises(ConcurrentWriteError):
             table.replace(frame(PAIRS, ("slower", 2)))
         assert_rows(table.read(), ("faster", 1))
