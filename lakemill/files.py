@@ -29,10 +29,23 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name among the entries that match a glob pattern, if any does."""
-        matches = self._files.globStatus(self._hadoop_path(self._root, pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def last_folder_with(self, file_name: str) -> str | None:
+        """The greatest name among the subfolders that hold a file of that name, if any does."""
+        matches = self._files.globStatus(self._hadoop_path(self._root, f"*/{file_name}"))
+        return matches[-1].getPath().getParent().getName() if matches else None
+
+    def newest_file(self, **partition: str) -> tuple[str, int] | None:
+        """The path and modification time of the data file, at any depth, that was written last, if there is one.
+
+        Where the folder is partitioned by the given columns, only files with the given values count.
+        """
+        entries = self._files.listStatus(self._root)
+        if len(entries) == 1 and entries[0].isFile() and entries[0].getPath().getName().endswith(".parquet"):
+            return entries[0].getPath().toString(), entries[0].getModificationTime()
+        files = self._spark.read.format("binaryFile").load(self.path)
+        for name in partition.keys() & files.columns:
+            files = files.where(files[name] == partition[name])
+        return files.selectExpr("max_by((path, unix_millis(modificationTime)), (modificationTime, path))").first()[0]
 
     def holds_file(self, name: str) -> bool:
         """Whether the entry exists and is a file rather than a folder."""
@@ -71,5 +84,6 @@ class OwnFolder(Folder):
         self._files.delete(self._root, True)
 
     def remove_on_exit(self) -> None:
-        """Delete the folder, which must exist by now, when the application ends."""
+        """Create the folder if need be, and delete it when the application ends."""
+        self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)

@@ -14,7 +14,6 @@ from lakemill.plans.replicas import ITEM_MASTER
 from lakemill.sinks.parquet import ParquetWarehouse
 from lakemill.sources.fetched import fetched_columns, succeeded
 from lakemill.sources.lake import Lake
-from lakemill.workspace import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -37,8 +36,7 @@ def apply_fetched_rows(
         updates = _last_supplied(rows.where(has_key), key, columns)
         if table.is_empty():
             return table.merge(updates.select(key, *(updates[c]["value"].alias(c) for c in columns)), [key])
-        updates = materialize(updates)
-        stored = table.read_matching(updates.select(key), schema).select(key, F.struct(*columns).alias("_stored"))
+        stored = table.read().select(key, F.struct(*columns).alias("_stored"))
         values = (F.when(F.isnull(c), F.col("_stored")[c]).otherwise(F.col(c)["value"]).alias(c) for c in columns)
         return table.merge(updates.join(stored, key, "left").select(key, *values), [key])
 
@@ -46,8 +44,7 @@ def apply_fetched_rows(
         keyless = rows.where(~has_key).select("run_id", "row_no", "col_names", "raw_cells")
         return warehouse.table(f"{name}_without_key").overwrite(keyless)
 
-    with scratch_scope():
-        changed, skipped = run_concurrently(warehouse.spark, apply, set_aside)
+    changed, skipped = run_concurrently(warehouse.spark, apply, set_aside)
     logger.info("Applied fetched rows to %d keys of %s and set aside %d rows without a key.", changed, name, skipped)
     return table.read_or_empty(schema)
 

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.frames import stack
-from lakemill.operators.joins import lookup
 from lakemill.operators.latest import precedence
 
 
@@ -18,34 +17,14 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], *, nulls_ma
     A match takes all supplied columns, nulls included, and keeps those that only the target has.
     Other rows are inserted. A key containing null never matches unless `nulls_match` is set.
     """
-    changes = with_stored_columns(batch, target, keys, nulls_match=nulls_match)
-    return apply_change_sets(target, [changes], keys, nulls_match=nulls_match)
-
-
-def with_stored_columns(
-    batch: DataFrame, target: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
-) -> DataFrame:
-    """Complete the rows of a batch with the columns that only the target has; null for new keys."""
     unknown = [name for name in batch.columns if name not in target.columns]
     if unknown:
         raise ValueError(f"The target has no column {', '.join(unknown)}.")
+    untouched = _join(target, batch.select(*keys), keys, "left_anti", nulls_match)
     unsupplied = [name for name in target.columns if name not in batch.columns]
-    return lookup(batch, target.select(*keys, *unsupplied), keys, nulls_match=nulls_match).select(*target.columns)
-
-
-def apply_change_sets(
-    base: DataFrame, change_sets: Sequence[DataFrame], keys: Sequence[str], *, nulls_match: bool = False
-) -> DataFrame:
-    """Let the rows of each change set, oldest set first, take the place of all earlier rows of their key.
-
-    However many sets there are, this is one anti join against their keys. While those are few enough
-    to broadcast, the base is only scanned, never shuffled.
-    """
-    layers = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate([base, *change_sets])]
-    changed = stack(layers[1:]).groupBy(*keys).agg(F.expr("max(_layer) AS _last_layer"))
-    superseded = F.expr("_layer < _last_layer")
-    survivors = lookup(stack(layers[:-1]), changed, keys, "left_anti", nulls_match=nulls_match, where=superseded)
-    return survivors.unionByName(layers[-1]).drop("_layer")
+    if unsupplied:
+        batch = _join(batch, target.select(*keys, *unsupplied), keys, "left", nulls_match)
+    return untouched.unionByName(batch)
 
 
 def beats_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -55,23 +34,19 @@ def beats_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str], order
     as a repeated batch would otherwise insert them again.
     """
     rank = precedence(batch.columns, keys, order)
-    rivals = stored.select(*keys, rank.alias("_stored"))
-    return lookup(batch, rivals, keys, "left_anti", nulls_match=True, where=F.col("_stored") >= rank)
-
-
-def differs_from_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch that a merge would insert or change. Both sides have one row per complete key."""
-    values = precedence(batch.columns, keys)
-    compared = batch.join(stored.select(*keys, values.alias("_stored")), list(keys), "left")
-    return compared.where(~values.eqNullSafe(F.col("_stored"))).select(*batch.columns)
+    rivals = stored.to(batch.schema.toNullable()).select(*keys, rank.alias("_stored"))
+    return _join(batch, rivals, keys, "left_anti", nulls_match=True, where=F.col("_stored") >= rank)
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with one of the distinct rows of `keys` in all its columns, null matching null.
-
-    Few keys are broadcast, so a large table is narrowed down without being shuffled.
-    """
-    return lookup(rows, keys, keys.columns, "left_semi", nulls_match=True)
+def _join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, nulls_match: bool, where: Column | None = None
+) -> DataFrame:
+    """A plain join on the `keys`, which keeps only the first table's copy of them."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    equals = "<=>" if nulls_match else "="
+    same_key = F.expr(" AND ".join(f"`{own}` {equals} `{copy}`" for own, copy in renamed.items()))
+    matches = same_key if where is None else same_key & where
+    return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def preview_merge(target: DataFrame, batch: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -6,13 +6,12 @@ Apache Iceberg or Delta Lake, looks after files and retention.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemill.frames import stack
 from lakemill.sinks.table import Table
 from lakemill.workspace import materialize_and_measure, scratch_scope
 
@@ -33,18 +32,32 @@ class CatalogTable(Table):
     def replace(self, rows: DataFrame) -> int:
         return self._load(rows, self._overwrite)
 
+    def widen(self, rows: DataFrame) -> int:
+        """See `Table.widen`. The table is replaced in one transaction, which the format must support."""
+        return self._load(rows, lambda batch: batch.writeTo(self._name).replace())
+
     def merge(self, rows: DataFrame, keys: Sequence[str], *, nulls_match: bool = False) -> int:
-        def same(key: str) -> Column:
-            stored, incoming = F.col(f"{self._name}.`{key}`"), F.col(f"incoming.`{key}`")
-            return stored.eqNullSafe(incoming) if nulls_match else stored == incoming
+        def merge_into(batch: DataFrame) -> None:
+            writer = batch.alias("incoming").mergeInto(self._name, self._same_key(keys, nulls_match))
+            writer.whenMatched().update(_incoming(batch)).whenNotMatched().insert(_incoming(batch)).merge()
+
+        return self._load(rows, self._overwrite if self.is_empty() else merge_into)
+
+    def replace_groups(self, rows: DataFrame, keys: Sequence[str]) -> int:
+        """See `Table.replace_groups`. One marker per key deletes its rows, and the batch itself never matches."""
 
         def merge_into(batch: DataFrame) -> None:
-            values = {f"`{name}`": F.col(f"incoming.`{name}`") for name in batch.columns}
-            writer = batch.alias("incoming").mergeInto(self._name, reduce(operator.and_, map(same, keys)))
-            writer.whenMatched().update(values).whenNotMatched().insert(values).merge()
+            markers = batch.select(*keys).distinct().withColumn("_deletes", F.lit(True))
+            matches = self._same_key(keys) & F.col("incoming._deletes")
+            writer = stack([batch, markers]).alias("incoming").mergeInto(self._name, matches)
+            writer.whenMatched().delete().whenNotMatched().insert(_incoming(batch)).merge()
 
         return self._load(rows, self._overwrite if self.is_empty() else merge_into)
 
+    def _same_key(self, keys: Sequence[str], nulls_match: bool = False) -> Column:
+        equals = "<=>" if nulls_match else "="
+        return F.expr(" AND ".join(f"{self._name}.`{key}` {equals} incoming.`{key}`" for key in keys))
+
     def _overwrite(self, batch: DataFrame) -> None:
         if self.spark.catalog.tableExists(self._name):
             self.spark.sql(f"INSERT OVERWRITE {self._name} BY NAME SELECT * FROM {{batch}}", batch=batch)
@@ -60,6 +73,10 @@ class CatalogTable(Table):
             return measured["rows"]
 
 
+def _incoming(batch: DataFrame) -> dict[str, Column]:
+    return {f"`{name}`": F.col(f"incoming.`{name}`") for name in batch.columns}
+
+
 class CatalogWarehouse:
     """The tables of one namespace, such as `lakehouse.erp`."""
 

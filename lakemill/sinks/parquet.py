@@ -1,206 +1,163 @@
-"""Target tables as Parquet folders on a shared file system, for clusters without a transactional table format.
+"""Target tables as plain Parquet snapshots, for clusters without a transactional table format.
 
-Spark cannot safely overwrite a folder that it, or anyone else, is reading. So every write goes to a new
-subfolder, and only then does a small numbered file in `_versions` name the subfolders that make up the
-table. Readers follow the highest number and never see an unfinished write.
-
-A merge stores just its batch, which `read` lays over the earlier rows with an anti join. What it writes
-thus follows the size of the batch, not of the table.
+Spark cannot safely overwrite a folder that it, or anyone else, is reading. So every write puts the whole table in
+a new, numbered subfolder and only then adds the file `_PUBLISHED` to it. The table is the last subfolder that has
+one, and any Parquet reader can use it. Tables too large to rewrite belong in a catalog (see `catalog`).
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakemill.files import Folder
-from lakemill.operators.merge import apply_change_sets, differs_from_stored, rows_with_keys, with_stored_columns
+from lakemill.files import Folder, OwnFolder
+from lakemill.frames import stack
+from lakemill.operators.latest import latest_per_key
+from lakemill.operators.merge import upsert
 from lakemill.sinks.table import Table
-from lakemill.workspace import new_work_folder
+from lakemill.workspace import materialize_and_measure, new_work_folder, scratch_scope
+
+KEEP_SNAPSHOTS = 3
 
-_VERSIONS = "_versions"
+_MARKER = "_PUBLISHED"
 
-# Once a table has this many subfolders, the next write first combines the smaller ones.
-COMBINE_FROM_PARTS = 8
+# The snapshots that this process has published, oldest first, by table folder. It may remove no others.
+_own_snapshots: dict[str, list[OwnFolder]] = defaultdict(list)
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another run changed the table during this write, which was therefore abandoned."""
 
 
-@dataclass(frozen=True)
-class _Contents:
-    """One state of a table. `parts` maps its subfolders, oldest first, to their row counts.
-
-    With `keys`, a part's rows replace those of their key in earlier parts; without, the parts add up.
-    """
-
-    number: int = 0
-    schema: dict = field(default_factory=dict)
-    parts: dict[str, int] = field(default_factory=dict)
-    keys: list[str] = field(default_factory=list)
-    nulls_match: bool = False
-    written_as: str | None = None
-
-    @property
-    def overlaid(self) -> bool:
-        """Whether some stored rows may have been replaced."""
-        return bool(self.keys) and len(self.parts) > 1
+class _Snapshot(NamedTuple):
+    name: str
+    rows: int
+    schema: dict
 
 
 class ParquetTable(Table):
-    """A table in its own folder. Superseded subfolders stay, since running queries may still read them."""
+    """A table in its own folder, meant for one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Of the snapshots that this process wrote, the newest `keep_snapshots` stay for queries that may still be
+    reading them. Those of earlier runs are never removed, only listed by `unused_folders`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep_snapshots: int = KEEP_SNAPSHOTS):
+        if keep_snapshots < 1:
+            raise ValueError("At least the current snapshot must be kept.")
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._versions = Folder(spark, f"{path}/{_VERSIONS}")
+        self._keep_snapshots = keep_snapshots
 
     def is_empty(self) -> bool:
-        return not any(self._current().parts.values())
+        return not self.count()
+
+    def count(self) -> int:
+        current = self._current()
+        return current.rows if current else 0
 
     def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned DataFrame."""
-        contents = self._current()
-        if not contents.parts:
+        """The table as it is now. The result outlasts later writes for as long as its snapshot is kept."""
+        current = self._current()
+        if current is None:
             raise FileNotFoundError(f"No table is stored in {self._folder.path}.")
-        return self._rows(contents)
-
-    def read_matching(self, keys: DataFrame, schema: StructType | str) -> DataFrame:
-        """See `Table.read_matching`. Each part is narrowed first, so only the wanted rows are ever shuffled."""
-        contents = self._current()
-        return self._rows(contents, keys) if contents.overlaid else super().read_matching(keys, schema)
+        return self._rows(current)
 
-    def high_water_mark(self, version: str) -> datetime | None:
-        """See `Table.high_water_mark`. Syncs replace rows only by newer ones, so replaced rows need no removing."""
-        contents = self._current()
-        return self._scan(contents, *contents.parts).agg(F.max(version)).first()[0]
+    def replace(self, rows: DataFrame) -> int:
+        return self._publish(rows, self._current())
 
-    def count(self) -> int:
-        contents = self._current()
-        return self._rows(contents).count() if contents.overlaid else sum(contents.parts.values())
-
-    def replace(self, rows: DataFrame, once: str | None = None) -> int:
-        """See `Table.replace`. A write named by `once` is skipped if the last write had that name."""
-        contents = self._current()
-        if once is not None and once == contents.written_as:
-            return 0
-        return self._add_part(rows, replace(contents, parts={}, written_as=once))
+    def widen(self, rows: DataFrame) -> int:
+        return self.replace(rows)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Like `replace`, but no rows empty the table. That suits findings and quarantines, which may well be empty."""
-        return self._add_part(rows, replace(self._current(), parts={}), even_if_empty=True)
-
-    def append(self, rows: DataFrame, once: str | None = None) -> int:
-        """Add `rows` to the table, and return how many they were. `once` is as for `replace`."""
-        contents = self._ready_for(keys=[], nulls_match=False)
-        if once is not None and once == contents.written_as:
-            return 0
-        return self._add_part(rows, replace(contents, written_as=once))
+        return self._publish(rows, self._current(), even_if_empty=True)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], *, nulls_match: bool = False) -> int:
-        """See `Table.merge`. Here a key may also bring several rows, which together replace its stored ones."""
-        contents = self._ready_for(list(keys), nulls_match)
-        if contents.parts and set(rows.columns) != set(StructType.fromJson(contents.schema).names):
-            rows = with_stored_columns(rows, self._rows(contents), keys, nulls_match=nulls_match)
-        return self._add_part(rows, contents)
-
-    def merge_full_extract(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """See `Table.merge_full_extract`. Only the rows that change something are written."""
-        self.merge(rows if self.is_empty() else differs_from_stored(rows, self.read(), keys), keys)
-
-    def compact(self) -> None:
-        """Rewrite the table as one subfolder, which any Parquet reader can then use directly."""
-        self._combine(self._current(), first=0)
-
-    def current_folders(self) -> list[str]:
-        """The subfolders that make up the table now, oldest first."""
-        return [f"{self._folder.path}/{name}" for name in self._current().parts]
+        """See `Table.merge`. The batch is stored first: it is needed twice, and a small one can then be broadcast."""
+        current = self._current()
+        if current is None or not current.rows:
+            return self._publish(rows, current)
+        with scratch_scope():
+            batch, measured = materialize_and_measure(rows, rows=F.count("*"))
+            if measured["rows"]:
+                stored = self._rows(current)
+                self._publish(upsert(stored, batch, keys, nulls_match=nulls_match).to(stored.schema), current)
+        return measured["rows"]
+
+    def replace_groups(self, rows: DataFrame, keys: Sequence[str]) -> int:
+        return self.merge(rows, keys)
+
+    def merge_newer(self, rows: DataFrame, keys: Sequence[str], version: str) -> None:
+        """See `Table.merge_newer`. For a batch of whole rows this is a single pass that keeps each key's winner."""
+        current = self._current()
+        if current is None or set(rows.columns) != set(StructType.fromJson(current.schema).names):
+            super().merge_newer(rows, keys, version)
+            return
+        stored = self._rows(current)
+        self._publish(latest_per_key(stack([stored, rows]), keys, [version]).to(stored.schema), current)
+
+    def current_folder(self) -> str | None:
+        """The folder of Parquet files that is the table now, if anything was ever stored."""
+        current = self._current()
+        return f"{self._folder.path}/{current.name}" if current else None
 
     def unused_folders(self) -> list[str]:
-        """The subfolders that a retention policy may remove once no query or write is running."""
-        in_use = {_VERSIONS, *self._current().parts}
-        return [f"{self._folder.path}/{name}" for name in self._folder.names() if name not in in_use]
-
-    def _current(self) -> _Contents:
-        newest = self._versions.last_name("*.json")
-        return _Contents(**json.loads(self._versions.read_text(newest))) if newest else _Contents()
-
-    def _scan(self, contents: _Contents, *parts: str) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(contents.schema))
-        return reader.parquet(*(f"{self._folder.path}/{name}" for name in parts))
-
-    def _rows(self, contents: _Contents, keys: DataFrame | None = None) -> DataFrame:
-        if not contents.overlaid:
-            return self._scan(contents, *contents.parts)
-        parts = [self._scan(contents, name) for name in contents.parts]
-        base, *change_sets = parts if keys is None else (rows_with_keys(part, keys) for part in parts)
-        return apply_change_sets(base, change_sets, contents.keys, nulls_match=contents.nulls_match)
-
-    def _ready_for(self, keys: list[str], nulls_match: bool) -> _Contents:
-        """Combine parts that have piled up, or that follow other rules than the coming write.
-
-        A part is rewritten only once the later ones together have reached its size, so a row is rewritten
-        a logarithmic number of times. Doing this before a write means that a failure here never follows
-        a change that has already taken effect.
-        """
-        contents = self._current()
-        sizes = list(contents.parts.values())
-        outweighed = [position for position, size in enumerate(sizes) if size <= sum(sizes[position + 1 :])]
-        if (contents.keys, contents.nulls_match) != (keys, nulls_match):
-            contents = self._combine(contents, first=0)
-        elif outweighed and len(sizes) >= COMBINE_FROM_PARTS:
-            contents = self._combine(contents, first=outweighed[0])
-        return replace(contents, keys=keys, nulls_match=nulls_match)
-
-    def _combine(self, contents: _Contents, first: int) -> _Contents:
-        """Rewrite the parts from position `first` on as one."""
-        parts = list(contents.parts.items())
-        if len(parts[first:]) < 2:
-            return contents
-        combined = self._rows(replace(contents, parts=dict(parts[first:])))
-        self._add_part(combined.hint("rebalance"), replace(contents, parts=dict(parts[:first])))
-        return self._current()
-
-    def _add_part(self, rows: DataFrame, previous: _Contents, even_if_empty: bool = False) -> int:
-        """Write `rows` to a new subfolder and, unless there are none, publish `previous` extended by it."""
-        if previous.parts:
-            rows = rows.to(StructType.fromJson(previous.schema))
-        number = previous.number + 1
-        part = self._folder.new_child(f"v{number:08d}")
-        written = Observation()
+        """Superseded and abandoned snapshots, which may be removed once no query or write is running."""
+        current = self.current_folder()
+        return [path for name in self._folder.names() if (path := f"{self._folder.path}/{name}") != current]
+
+    def _current(self) -> _Snapshot | None:
+        name = self._folder.last_folder_with(_MARKER)
+        return _Snapshot(name, **json.loads(self._folder.read_text(f"{name}/{_MARKER}"))) if name else None
+
+    def _rows(self, snapshot: _Snapshot) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(snapshot.schema))
+        return reader.parquet(f"{self._folder.path}/{snapshot.name}")
+
+    def _publish(self, rows: DataFrame, previous: _Snapshot | None, even_if_empty: bool = False) -> int:
+        """Write `rows` as the successor of `previous`, and return how many they were."""
+        number = int(previous.name[1:].partition("-")[0]) + 1 if previous else 1
+        snapshot, written = self._folder.new_child(f"v{number:08d}"), Observation()
         try:
-            rows.observe(written, F.expr("count(*) AS rows")).write.parquet(part.path)
+            writer = rows.observe(written, F.expr("count(*) AS rows")).write
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(snapshot.path)
+            if self._current() != previous:
+                raise ConcurrentWriteError(f"{self._folder.path} was changed by another run.")
         except Exception:
-            part.remove()
+            snapshot.remove()
             raise
         count = written.get["rows"]
         if not count and not even_if_empty:
-            part.remove()
+            snapshot.remove()
             return 0
-        schema = rows.schema.toNullable().jsonValue()
-        contents = replace(previous, number=number, schema=schema, parts={**previous.parts, part.name: count})
-        try:
-            self._versions.create_file(f"{number:08d}.json", json.dumps(asdict(contents)).encode())
-        except FileExistsError as error:
-            part.remove()
-            raise ConcurrentWriteError(f"{self._folder.path} was changed by another run.") from error
+        # The marker repeats what the files say, which saves every reader a Spark job.
+        summary = {"rows": count, "schema": rows.schema.toNullable().jsonValue()}
+        snapshot.create_file(_MARKER, json.dumps(summary).encode())
+        own = _own_snapshots[self._folder.path]
+        own.append(snapshot)
+        while len(own) > self._keep_snapshots:
+            own.pop(0).remove()
         return count
 
 
 class ParquetWarehouse:
-    """A folder with one `ParquetTable` per subfolder. Without a path it is a new, empty one in the shared folder."""
+    """A folder with one `ParquetTable` per subfolder.
+
+    Without a path it is a new one in the shared folder, which lasts until the application ends.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, keep_snapshots: int = KEEP_SNAPSHOTS):
         self.spark = spark
         self.path = str(path) if path else new_work_folder(spark, "warehouse").path
+        self._keep_snapshots = keep_snapshots
 
     def table(self, name: str) -> ParquetTable:
         """The table of that name, whether or not it exists yet."""
-        return ParquetTable(self.spark, f"{self.path}/{name}")
+        return ParquetTable(self.spark, f"{self.path}/{name}", self._keep_snapshots)

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemill.frames import no_rows
-from lakemill.functions.times import time_literal
-from lakemill.operators.merge import beats_stored, rows_with_keys
-from lakemill.workspace import materialize_and_measure, scratch_scope
+from lakemill.operators.merge import beats_stored
 
 
 class Table(ABC):
@@ -34,6 +32,10 @@ class Table(ABC):
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole contents, and return how many they were."""
 
+    @abstractmethod
+    def widen(self, rows: DataFrame) -> int:
+        """Like `replace`, where `rows` bring further columns. The table gains them in the same step."""
+
     @abstractmethod
     def merge(self, rows: DataFrame, keys: Sequence[str], *, nulls_match: bool = False) -> int:
         """Upsert a batch with one row per key, and return how many rows it had.
@@ -43,35 +45,23 @@ class Table(ABC):
         `nulls_match` is set.
         """
 
-    def merge_full_extract(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Like `merge`, for a batch that is likely to repeat most of the table unchanged."""
-        self.merge(rows, keys)
+    @abstractmethod
+    def replace_groups(self, rows: DataFrame, keys: Sequence[str]) -> int:
+        """Let the rows of each key in a batch take the place of all stored rows of that key; return their number."""
 
-    def merge_newer(self, rows: DataFrame, keys: Sequence[str], version: str) -> int:
-        """Like `merge`, but an older row never replaces a newer one. Returns how many rows changed.
+    def merge_newer(self, rows: DataFrame, keys: Sequence[str], version: str) -> None:
+        """Like `merge`, but a row with an older `version` never replaces one with a newer.
 
-        Every row must have a `version`. Ties are broken by the other columns and null keys match each
-        other, so the table ends up the same however its batches are divided, ordered or repeated.
+        Ties are broken by the other columns and null keys match each other, so the table ends up the same
+        however its batches are divided, ordered or repeated.
         """
-        if self.is_empty():
-            return self.merge(rows, keys, nulls_match=True)
-        with scratch_scope():
-            batch, versions = materialize_and_measure(rows, oldest=F.min(version))
-            if versions["oldest"] is None:
-                return 0
-            # Rows older than the whole batch cannot win, and this lets the scan skip their files.
-            recent = F.col(version) >= time_literal(versions["oldest"])
-            rivals = self.read_matching(batch.select(*keys), rows.schema).where(recent)
-            return self.merge(beats_stored(batch, rivals, keys, [version]), keys, nulls_match=True)
+        newer = rows if self.is_empty() else beats_stored(rows, self.read(), keys, [version])
+        self.merge(newer, keys, nulls_match=True)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table's rows, or none with the given schema if nothing was ever stored."""
         return no_rows(self.spark, schema) if self.is_empty() else self.read()
 
-    def read_matching(self, keys: DataFrame, schema: StructType | str) -> DataFrame:
-        """Like `read_or_empty`, narrowed to `keys`: distinct values of some or all of the table's key columns."""
-        return rows_with_keys(self.read_or_empty(schema), keys)
-
     def high_water_mark(self, version: str) -> datetime | None:
         """The greatest `version` in a table that is not empty; None if its rows have none.
 

@@ -41,8 +41,10 @@ def _single_machine_folder() -> str:
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A fresh folder inside the shared one."""
-    return OwnFolder(spark, shared_folder(spark), purpose)
+    """A fresh folder inside the shared one, which goes when the application ends."""
+    folder = OwnFolder(spark, shared_folder(spark), purpose)
+    folder.remove_on_exit()
+    return folder
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -62,7 +64,6 @@ def _ship_library(spark: SparkSession, application_id: str) -> None:
                 archive.writestr(path, entry.read_bytes())
     folder = new_work_folder(spark, f"library-{application_id}")
     folder.create_file(f"{folder.name}.zip", packed.getvalue())
-    folder.remove_on_exit()
     spark.sparkContext.addPyFile(f"{folder.uri}/{folder.name}.zip")
 
 
@@ -73,7 +74,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     strategies. The files go when the enclosing `scratch_scope`, or else the application, ends.
     """
     spark = rows.sparkSession
-    folder = new_work_folder(spark, "scratch")
+    folder = OwnFolder(spark, shared_folder(spark), "scratch")
     scoped = _scoped_folders.get()
     if scoped is not None:
         scoped.append(folder)

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from lakemill.operators.latest import latest_per_key
-from lakemill.operators.merge import apply_change_sets, upsert
+from lakemill.operators.merge import upsert
 from tests.support.compare import assert_rows
 
 SCHEMA = "key string, amount int, version int"
@@ -40,14 +40,16 @@ def test_the_winner_of_a_key_does_not_depend_on_partitioning(frame, versions, pa
 
 @few_examples
 @given(change_sets=st.lists(batches, min_size=2, max_size=4), nulls_match=st.booleans())
-def test_change_sets_apply_as_if_merged_one_by_one(frame, change_sets, nulls_match):
+def test_each_batch_replaces_the_rows_that_it_matches(frame, change_sets, nulls_match):
     expected = []
     for batch in change_sets:
         matched = {key for key, *_ in batch if nulls_match or key is not None}
         expected = [row for row in expected if row[0] not in matched] + batch
 
-    base, *changes = (frame(SCHEMA, *batch) for batch in change_sets)
-    assert_rows(apply_change_sets(base, changes, ["key"], nulls_match=nulls_match), *expected)
+    merged, *changes = (frame(SCHEMA, *batch) for batch in change_sets)
+    for batch in changes:
+        merged = upsert(merged, batch, ["key"], nulls_match=nulls_match)
+    assert_rows(merged, *expected)
 
 
 @few_examples

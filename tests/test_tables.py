@@ -10,9 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lakemill.files import Folder
+from lakemill.sinks import parquet
 from lakemill.sinks.catalog import CatalogWarehouse
 from lakemill.sinks.database import DatabaseWarehouse
-from lakemill.sinks.parquet import COMBINE_FROM_PARTS, ConcurrentWriteError
+from lakemill.sinks.parquet import ConcurrentWriteError, ParquetWarehouse
 from tests.support.compare import assert_rows
 from tests.support.lakes import at
 
@@ -66,10 +67,28 @@ class TestEveryTable:
         assert_rows(table.read(), ("a", 2, "local"), ("b", 3, None))
 
     def test_every_column_can_be_part_of_the_key(self, table, frame):
-        table.merge_full_extract(frame(PAIRS, ("a", 1)), ["code", "amount"])
-        table.merge_full_extract(frame(PAIRS, ("a", 1), ("a", 2)), ["code", "amount"])
+        table.merge(frame(PAIRS, ("a", 1)), ["code", "amount"])
+        table.merge(frame(PAIRS, ("a", 1), ("a", 2)), ["code", "amount"])
         assert_rows(table.read(), ("a", 1), ("a", 2))
 
+    def test_a_group_of_rows_replaces_all_stored_rows_of_its_key(self, table, frame):
+        table.replace_groups(frame(PAIRS, ("a", 1), ("a", 2), ("a ", 3), ("b", 4)), ["code"])
+        table.replace_groups(frame(PAIRS, ("a", 5), ("c", 6), ("c", 7)), ["code"])
+        assert_rows(table.read(), ("a", 5), ("a ", 3), ("b", 4), ("c", 6), ("c", 7))
+
+    def test_columns_are_added_together_with_their_values_or_not_at_all(self, table, frame):
+        table.replace(frame("code string", ("a",)))
+        with pytest.raises(PySparkException, match="disk full"):
+            table.widen(doomed(table.read()))
+        assert_rows(table.read(), ("a",))
+        table.widen(table.read().withColumn("amount", F.lit(1)))
+        assert_rows(table.read(), ("a", 1))
+
+    def test_the_mark_follows_a_row_that_is_rolled_back(self, table, frame):
+        for version in (NEW, OLD):
+            table.merge(frame(VERSIONS, ("a", 1, version)), ["code"])
+            assert table.high_water_mark("timestamp") == version
+
     def test_a_failed_write_changes_nothing(self, table, frame):
         table.merge(frame(PAIRS, ("a", 1)), ["code"])
         with pytest.raises(PySparkException, match="disk full"):
@@ -100,12 +119,12 @@ class TestParquetTable:
 
     def test_a_reader_keeps_the_state_it_started_with(self, table, frame):
         table.replace(frame(PAIRS, ("a", 1)))
-        earlier, earlier_folders = table.read(), table.current_folders()
+        earlier, earlier_folder = table.read(), table.current_folder()
         table.replace(earlier.withColumn("amount", F.lit(2)))
 
         assert_rows(earlier, ("a", 1))
         assert_rows(table.read(), ("a", 2))
-        assert table.unused_folders() == earlier_folders
+        assert table.unused_folders() == [earlier_folder]
 
     def test_a_write_that_died_midway_is_never_read(self, table, frame, warehouse):
         table.replace(frame(PAIRS, ("a", 1)))
@@ -120,45 +139,31 @@ class TestParquetTable:
         assert table.unused_folders() == []
 
     def test_of_two_overlapping_writes_the_slower_is_refused(self, table, frame, monkeypatch):
-        def overtaken(folder, name, text):
+        def overtaken(folder, prefix):
             monkeypatch.undo()
             table.replace(frame(PAIRS, ("faster", 1)))
-            folder.create_file(name, text)
+            return folder.new_child(prefix)
 
-        monkeypatch.setattr(Folder, "create_file", overtaken)
+        monkeypatch.setattr(Folder, "new_child", overtaken)
         with pytest.raises(ConcurrentWriteError):
             table.replace(frame(PAIRS, ("slower", 2)))
         assert_rows(table.read(), ("faster", 1))
         assert table.unused_folders() == []
 
-    def test_a_full_extract_stores_only_what_changed(self, spark, table, frame):
-        table.merge_full_extract(frame(PAIRS, ("a", 1), ("b", None), ("c", 3)), ["code"])
-        table.merge_full_extract(frame(PAIRS, ("a", 1), ("b", None), ("c", 4)), ["code"])
-        assert_rows(spark.read.parquet(table.current_folders()[-1]), ("c", 4))
-
-    def test_small_merges_are_combined_without_rewriting_a_large_table(self, spark, table, frame):
-        table.merge(frame(PAIRS, *((str(number), -1) for number in range(100))), ["code"])
-        (first_load,) = table.current_folders()
-        merges = COMBINE_FROM_PARTS + 1
-        for number in range(merges):
-            table.merge(frame(PAIRS, (str(number % 2), number), (None, number)), ["code"])
-        expected = [("0", 8), ("1", 7), *((str(n), -1) for n in range(2, 100)), *((None, n) for n in range(merges))]
-
-        assert table.current_folders()[0] == first_load
-        assert len(table.current_folders()) < COMBINE_FROM_PARTS
-        assert_rows(table.read(), *expected)
-        assert_rows(table.read_matching(frame("code string", ("1",), ("2",)), PAIRS), ("1", 7), ("2", -1))
-
-        table.compact()
-        (compacted,) = table.current_folders()
-        assert_rows(spark.read.parquet(compacted), *expected)
-
-    def test_appends_and_merges_can_alternate(self, table, frame):
-        table.append(frame(PAIRS, ("a", 1), ("b", 1)))
-        table.append(frame(PAIRS, ("a", 2)))
-        table.merge(frame(PAIRS, ("b", 3)), ["code"])
-        table.append(frame(PAIRS, ("b", 4)))
-        assert_rows(table.read(), ("a", 1), ("a", 2), ("b", 3), ("b", 4))
+    def test_the_current_folder_is_plain_parquet_after_any_merge(self, spark, table, frame):
+        table.merge(frame(PAIRS, ("a", 1), ("b", 2)), ["code"])
+        table.merge(frame(PAIRS, ("b", 3), ("c", 4)), ["code"])
+        assert_rows(spark.read.parquet(table.current_folder()), ("a", 1), ("b", 3), ("c", 4))
+
+    def test_only_snapshots_of_this_run_expire(self, spark, warehouse, frame):
+        table = ParquetWarehouse(spark, warehouse.path, keep_snapshots=2).table("target")
+        folders = []
+        for amount in range(5):
+            table.replace(frame(PAIRS, ("a", amount)))
+            folders.append(table.current_folder())
+            if amount == 0:
+                parquet._own_snapshots.clear()
+        assert table.unused_folders() == [folders[0], folders[3]]
 
     def test_only_overwrite_can_empty_a_table(self, table, frame):
         table.replace(frame(PAIRS, ("a", 1)))
@@ -166,11 +171,6 @@ class TestParquetTable:
         assert table.is_empty()
         assert_rows(table.read())
 
-    def test_a_named_write_takes_effect_once(self, table, frame):
-        assert [table.append(frame(PAIRS, ("a", 1)), once=name) for name in ("first", "first", "second")] == [1, 0, 1]
-        assert table.replace(frame(PAIRS, ("b", 2)), once="second") == 0
-        assert table.count() == 2
-
 
 class TestCatalogTable:
     """Spark's own catalog has no row-level updates, so a merge can only be followed up to its refusal."""

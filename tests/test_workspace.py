@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pathlib import Path
 from unittest.mock import Mock
+from zipfile import ZipFile
 
 import pytest
+from pyspark import SparkFiles
 
 from lakemill.concurrency import run_concurrently
-from lakemill.workspace import materialize, scratch_scope, shared_folder
+from lakemill.workspace import materialize, scratch_scope, shared_folder, ship_library
 
 
 def session_on(master, named_folder):
@@ -23,9 +25,28 @@ def test_a_cluster_uses_the_folder_it_names():
     assert shared_folder(session_on("yarn", "hdfs:///shared/")) == "hdfs:///shared"
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_on("yarn", None))
+        shared_folder(session_on(master, None))
+
+
+def test_a_single_machine_gets_one_temporary_folder_and_keeps_its_settings():
+    session = session_on("local[2]", None)
+    assert shared_folder(session) == shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
+def test_tasks_are_sent_the_library(spark):
+    ship_library(spark)
+    (archive,) = (name for name in spark.sparkContext.listFiles if name.endswith(".zip"))
+    assert "lakemill/reports/machines.py" in ZipFile(SparkFiles.get(Path(archive).name)).namelist()
+
+
+def test_a_result_stored_outside_a_scope_outlasts_it(spark):
+    with scratch_scope() as outside:
+        kept = outside.run(materialize, materialize(spark.range(3)))
+    assert kept.count() == 3
 
 
 def test_a_scope_removes_what_was_stored_inside_it_and_nothing_else(spark):
