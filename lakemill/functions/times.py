@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, TimestampType
 
 # The ERP system writes the epoch for a time that is not set.
 EPOCH = datetime(1970, 1, 1)
@@ -18,6 +19,9 @@ _READABLE_TIME = (
     r"(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))?\z"
 )
 
+# A time of day that is followed by an offset or the name of a zone.
+_HAS_ZONE = r":\d\d(?:\.\d*)?\s*[-+A-Za-z]"
+
 
 def utc_now() -> datetime:
     """The current time, zoneless like the times in the tables."""
@@ -55,6 +59,16 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(19,6)")
 
 
+def as_utc(time: Column, kind: DataType) -> Column:
+    """A time of any type as a zoneless UTC time, with every digit. Text without an offset or zone is UTC already."""
+    if kind not in (StringType(), TimestampType()):
+        return time.cast("timestamp_ntz")
+    instant = time_literal(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(time.cast("timestamp"))
+    if kind == TimestampType():
+        return instant
+    return F.when(time.rlike(_HAS_ZONE), instant).otherwise(time.cast("timestamp_ntz"))
+
+
 def parse_time(text: Column) -> Column:
     """Read `yyyy-MM-dd HH:mm:ss` as a UTC time; any other text, or an impossible date, gives null.
 

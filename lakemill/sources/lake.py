@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakemill.files import Folder
 from lakemill.functions.times import time_literal
-from lakemill.sources.schemas import FETCH_BATCHES_SCHEMA, FETCH_BATCHES_TABLE, SOURCES
+from lakemill.sources import schemas
+from lakemill.sources.schemas import SOURCES, DeclaredSource
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Reads ERP sources by name, as in `lake["tdsls400"]`, always with their declared schemas.
+    """Reads sources by name, as in `lake["tdsls400"]`, with their declared types. `declared` adds further sources.
+
+    A declared column that the source's newest file lacks is left out instead of being read as null, so a job that
+    needs it fails before it writes anything. Older files may lack a column that was added since.
 
     Tables that hold several sources are best partitioned by `src`; each source then reads only its own files.
     """
@@ -24,11 +30,13 @@ class Lake:
     spark: SparkSession
     path: str
     landed_before: datetime | None = None
+    declared: Mapping[str, DeclaredSource] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
-        source = SOURCES[name]
+        source = self.declared.get(name) or SOURCES[name]
         if source.shares_table:
-            rows = self._load(source.table, source.schema.add("src", "string")).where(f"src = '{name}'").drop("src")
+            schema = StructType([*source.schema, StructField("src", StringType())])
+            rows = self._load(source.table, schema, src=name).where(F.col("src") == name).drop("src")
         else:
             rows = self._load(source.table, source.schema)
         if source.versioned and self.landed_before is not None:
@@ -37,26 +45,55 @@ class Lake:
 
     def fetch_batches(self) -> DataFrame:
         """The recorded runs of the sync jobs, each with the text rows it fetched."""
-        return self._load(FETCH_BATCHES_TABLE, FETCH_BATCHES_SCHEMA)
+        return self._load(schemas.FETCH_BATCHES_TABLE, StructType.fromDDL(schemas.FETCH_BATCHES_SCHEMA))
+
+    def machine_shifts(self) -> DataFrame:
+        """The machines of each work centre, with their weekly calendars."""
+        return self._load(schemas.MACHINE_SHIFTS_TABLE, StructType.fromDDL(schemas.MACHINE_SHIFTS_SCHEMA))
 
     def as_of(self, moment: datetime | None) -> Lake:
         """The lake as a job saw it at `moment`: versioned sources show only what had landed by then."""
         return replace(self, landed_before=moment)
 
-    def _load(self, table: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{table}.parquet")
+    def later_extract(self) -> Lake:
+        """The lake with the second, later full extract in place of each source that has one."""
+        later = {
+            name: DeclaredSource(schemas.LATER_EXTRACTS_TABLE, SOURCES[name].schema, shares_table=True)
+            for name in schemas.LATER_EXTRACTED_SOURCES
+        }
+        return replace(self, declared={**self.declared, **later})
+
+    def _load(self, table: str, schema: StructType, **partition: str) -> DataFrame:
+        name = f"{table}.parquet"
+        newest = Folder(self.spark, f"{self.path}/{name}").newest_file(**partition)
+        if newest is not None:
+            stored = _columns_of(self.spark, *newest)
+            schema = StructType([column for column in schema if column.name.lower() in stored])
+        return self._scan(name, schema)
+
+    def _scan(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
 
 @dataclass(frozen=True)
 class StreamingLake(Lake):
-    """Reads the same sources as streams of the files that arrive in each table's folder."""
+    """Reads the same sources as streams of the files that arrive in each table's folder.
+
+    Columns are checked whenever a stream is started.
+    """
 
     files_per_batch: int = 1000
 
-    def _load(self, table: str, schema: StructType | str) -> DataFrame:
+    def _scan(self, name: str, schema: StructType) -> DataFrame:
         # By default Spark would ignore a file that was written a week before the newest, however late it arrives.
         reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
-        name = f"{table}.parquet"
         # A file stream takes a folder or a glob, so a table that is a single file is named by a glob.
         pattern = f"{{{name}}}" if Folder(self.spark, self.path).holds_file(name) else name
         return reader.schema(schema).parquet(f"{self.path}/{pattern}")
+
+
+@lru_cache(maxsize=256)
+def _columns_of(spark: SparkSession, path: str, modified_at: int) -> frozenset[str]:
+    """The lower-cased columns of a Parquet file and of its partition folders. `modified_at` keeps the cache true."""
+    partitions = (folder.partition("=")[0] for folder in path.split("/") if "=" in folder)
+    return frozenset(map(str.lower, [*spark.read.parquet(path).columns, *partitions]))

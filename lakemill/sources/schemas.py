@@ -49,6 +49,17 @@ class Source:
         return sum(source.table == self.table for source in SOURCES.values()) > 1
 
 
+@dataclass(frozen=True)
+class DeclaredSource:
+    """A source beyond the standard ones. With `shares_table`, its rows are those whose `src` is its name."""
+
+    table: str
+    schema: StructType
+    shares_table: bool = False
+
+    versioned = False
+
+
 SOURCES = {
     # Sales orders and their lines, with one row per delivery or amendment.
     "tdsls400": Source(
@@ -155,3 +166,11 @@ FETCH_BATCHES_SCHEMA = (
     "run_id bigint, job string, fetched_at timestamp_ntz, outcome string, "
     "col_names array<string>, cells array<array<string>>"
 )
+
+# The machines available to planning, with the hours of the week in which they work, from 0 (Monday 00:00) to 167.
+MACHINE_SHIFTS_TABLE = "machine_shifts"
+MACHINE_SHIFTS_SCHEMA = "machine_id bigint, mcno string, cwoc string, week_hours array<int>"
+
+# A second, later full extract of some unversioned sources, told apart by `src`.
+LATER_EXTRACTS_TABLE = "later_extracts"
+LATER_EXTRACTED_SOURCES = ("tcibd001", "tdpur400", "tccom100")

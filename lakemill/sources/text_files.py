@@ -14,7 +14,6 @@ FILE_DIALECTS = {
         "header": "true",
         "enforceSchema": "false",
         "multiLine": "true",
-        "lineSep": "\n",
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -30,6 +29,9 @@ def read_text_files(spark: SparkSession, path: str, file_format: str, schema: St
 
     A malformed record keeps the fields that could be read, and its text in `raw_record`. CSV fields may
     hold line breaks, so each CSV file is read by one task; pass `multiLine="false"` if they cannot.
+
+    Lines may end in LF or in CRLF, file by file. In a CRLF file a quoted line break is read as LF, unless
+    `lineSep` is passed.
     """
     with_raw = StructType([*schema.fields, StructField(RAW_RECORD, StringType())])
     settings = {**FILE_DIALECTS[file_format], **options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_RECORD}

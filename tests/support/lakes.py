@@ -16,7 +16,13 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakemill.plans.replicas import BOOKED_HOURS, ITEM_MASTER, PURCHASE_ORDERS
-from lakemill.sources.schemas import FETCH_BATCHES_TABLE, SOURCES
+from lakemill.sources.schemas import (
+    FETCH_BATCHES_TABLE,
+    LATER_EXTRACTED_SOURCES,
+    LATER_EXTRACTS_TABLE,
+    MACHINE_SHIFTS_TABLE,
+    SOURCES,
+)
 
 Records = Sequence[Mapping[str, Any]]
 
@@ -32,6 +38,7 @@ _FETCH_BATCHES = pa.schema(
         "cells": pa.list_(pa.list_(pa.string())),
     }
 )
+_MACHINE_SHIFTS = pa.schema({"machine_id": pa.int64(), "cwoc": pa.string(), "week_hours": pa.list_(pa.int32())})
 
 
 def records(columns: str, *rows: tuple, **constants: Any) -> list[dict[str, Any]]:
@@ -46,7 +53,7 @@ def write_lake(folder: Path | str, sources: Mapping[str, Records]) -> str:
     """
     rows = defaultdict(list)
     for name, source_rows in sources.items():
-        rows[SOURCES[name].table if name in SOURCES else name] += ({**row, "src": name} for row in source_rows)
+        rows[SOURCES[name].table if name in SOURCES else name] += ({"src": name, **row} for row in source_rows)
     for table, schema in _table_schemas().items():
         path = Path(folder, f"{table}.parquet")
         if rows[table] or not path.exists():
@@ -56,11 +63,19 @@ def write_lake(folder: Path | str, sources: Mapping[str, Records]) -> str:
     return str(folder)
 
 
+def drop_column(folder: str, table: str, column: str) -> None:
+    """Rewrite the files of a lake table without a column."""
+    for path in Path(folder, f"{table}.parquet").iterdir():
+        pq.write_table(pq.read_table(path).drop_columns(column), path)
+
+
 def _table_schemas() -> dict[str, pa.Schema]:
     parts = defaultdict(lambda: [pa.schema({"src": pa.string()})])
-    for source in SOURCES.values():
-        parts[source.table].append(to_arrow_schema(source.schema))
-    return {FETCH_BATCHES_TABLE: _FETCH_BATCHES, **{table: pa.unify_schemas(part) for table, part in parts.items()}}
+    for name, source in SOURCES.items():
+        for table in (source.table, *[LATER_EXTRACTS_TABLE] * (name in LATER_EXTRACTED_SOURCES)):
+            parts[table].append(to_arrow_schema(source.schema))
+    shared = {table: pa.unify_schemas(part) for table, part in parts.items()}
+    return {FETCH_BATCHES_TABLE: _FETCH_BATCHES, MACHINE_SHIFTS_TABLE: _MACHINE_SHIFTS, **shared}
 
 
 def _typed(value: Any, kind: pa.DataType) -> Any:
@@ -135,6 +150,13 @@ def messy_sources(seed: int, rows_per_source: int = 50) -> dict[str, Records]:
             for row in rows:
                 row["landed_at"] = max(row["timestamp"] or "", chance.choice(times))
         sources[name] = rows + chance.choices(rows, k=rows_per_source // 5)
+    later = [{**row, "src": name} for name in LATER_EXTRACTED_SOURCES for row in sources[name]]
+    sources[LATER_EXTRACTS_TABLE] = chance.sample(later, len(later) // 5)
+    calendars = [range(168), [8, 9, 10, 13, 14, 32, 33], [167, 0, 0, 1, None, 168, -1], [200], [], None]
+    sources[MACHINE_SHIFTS_TABLE] = [
+        {"machine_id": number, "cwoc": value("cwoc", "string"), "week_hours": hours and list(hours)}
+        for number, hours in enumerate(calendars * 5)
+    ]
     return sources
 
 

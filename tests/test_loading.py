@@ -76,6 +76,14 @@ def test_any_text_survives_a_landed_file(frame, warehouse, tmp_path, file_format
     assert_rows(loaded, *((file_format, *row, True) for row in rows))
 
 
+def test_files_may_end_their_lines_either_way(warehouse, tmp_path):
+    (tmp_path / "landed").mkdir()
+    (tmp_path / "landed/one.csv").write_bytes(b'item,wght,cuni\r\nA,1,kg\r\n"B\r\nb",2,\r\n')
+    (tmp_path / "landed/other.csv").write_bytes(b"item,wght,cuni\nC,3,m\n")
+    loaded = load_text_files({"csv": str(tmp_path / "landed")}, StructType.fromDDL(ITEMS), warehouse, "items")
+    assert_rows(loaded.drop("file_format"), ("A", 1, "kg", True), ("B\nb", 2, None, True), ("C", 3, "m", True))
+
+
 def test_another_dialect_can_be_named(warehouse, tmp_path):
     (tmp_path / "items.csv").write_bytes(b"item;wght;cuni\r\nA,1;2;kg\r\n")
     files = {"csv": str(tmp_path / "items.csv")}
