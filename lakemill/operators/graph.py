@@ -160,28 +160,29 @@ def propagate(
 def shortest_distances(links: DataFrame) -> DataFrame:
     """The fewest links (`distance`) from each `parent` to every other node it reaches, as `child`.
 
-    The horizon doubles with each step: a longer shortest path passes through a node at exactly the
-    horizon, so only the pairs at that distance need extending. Most pairs end at a node without
-    children, so those nodes stay out of the steps and are joined on once, at the end.
+    A breadth-first search from all nodes at once: each step extends only the pairs that the last one found, by
+    one link. So every pair is extended once, however many loops and cross links there are. Most pairs end at a
+    node without children, so those nodes stay out of the steps and are joined on once, at the end.
     """
     direct = links.selectExpr("parent", "child", "1 AS distance")
-    known = materialize(lookup(direct, links.selectExpr("parent AS child").distinct(), "child", "left_semi"))
-    horizon = 1
+    inner = materialize(lookup(direct, links.selectExpr("parent AS child").distinct(), "child", "left_semi").distinct())
+    layers = [inner]
     while True:
-        extended = _with_continuations(known, known.where(f"distance = {horizon}"))
-        horizon *= 2
-        known, measured = materialize_and_measure(extended, at_horizon=F.expr(f"count_if(distance = {horizon})"))
-        if not measured["at_horizon"]:
-            return _with_continuations(direct, known)
+        further = _least_distances(stack([*layers, _extended(layers[-1], inner)])).where(f"distance > {len(layers)}")
+        frontier, measured = materialize_and_measure(further, size=F.count("*"))
+        if not measured["size"]:
+            return _least_distances(stack([direct, *layers, _extended(stack(layers), direct.subtract(inner))]))
+        layers.append(frontier)
 
 
-def _with_continuations(pairs: DataFrame, beginnings: DataFrame) -> DataFrame:
-    """The least distances over `pairs`, taken alone or after one of `beginnings`."""
-    continued = beginnings.selectExpr("parent", "child AS _via", "distance AS _so_far").join(
-        pairs.withColumnRenamed("parent", "_via"), "_via"
-    )
-    candidates = stack([pairs, continued.selectExpr("parent", "child", "_so_far + distance AS distance")])
-    return candidates.where("parent != child").groupBy("parent", "child").agg(F.expr("min(distance) AS distance"))
+def _extended(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    steps = links.selectExpr("parent AS _via", "child")
+    longer = lookup(pairs.selectExpr("parent", "child AS _via", "distance + 1 AS distance"), steps, "_via", "inner")
+    return longer.where("parent != child").drop("_via")
+
+
+def _least_distances(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("parent", "child").agg(F.expr("min(distance) AS distance"))
 
 
 def walk_from_roots(links: DataFrame) -> DataFrame:

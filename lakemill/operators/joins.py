@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemill.concurrency import map_concurrently
 from lakemill.frames import stack
+from lakemill.workspace import materialize
 
 
 def lookup(
@@ -28,7 +30,7 @@ def lookup(
 
     In a plain join, a table that was grouped by the key skips its shuffle, and so does a grouping that
     follows; all rows of the hot key then meet in one task. Comparing computed copies of the keys gives
-    the join shuffles of its own.
+    the join shuffles of its own. That also hides the keys from the optimizer, so join unique keys plainly.
 
     The result has the columns of `rows`, then the other columns of `table`. `where` is a further
     condition that a pair of rows must meet to match.
@@ -45,5 +47,9 @@ def _copy(column: str) -> str:
 
 
 def join_details(rows: DataFrame, details: DataFrame, on: str) -> DataFrame:
-    """A left join to `details`, in which a key may be hot: an inner join, plus the rows that have no details."""
+    """A left join to `details`, in which a key may be hot: an inner join, plus the rows that have no details.
+
+    That reads both sides twice, so they are computed once and stored.
+    """
+    rows, details = map_concurrently(rows.sparkSession, materialize, [rows, details])
     return stack([rows.join(details, on), lookup(rows, details.select(on).distinct(), on, "left_anti")])

@@ -1,7 +1,7 @@
 """Planning extracts about production orders and their operations.
 
-Like all extracts they read every version of a source row. Both return distinct combinations, so each
-input is made distinct before it is joined: repeats then never multiply, not even in between.
+Like all extracts they read every version of a source row. Both return distinct combinations, so inputs
+that have many rows per combination, such as versions, are made distinct before they are joined.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def production_operations(
         .select("pdno", "mitm", "cprj", "rgrp", "qrdr", "qdlv", "cdld", "rdld")
         .distinct()
     )
-    projects = sources["tcmcs052"].selectExpr("cprj", "dsca_bg_bg AS project_name", "seab").distinct()
+    projects = sources["tcmcs052"].selectExpr("cprj", "dsca_bg_bg AS project_name", "seab")
     joined = (
         join_details(orders, _open_operations(sources, last_operation_status), "pdno")
         .join(_products(sources), "mitm")
@@ -94,11 +94,11 @@ def production_operations(
 
 
 def _names(code_list: DataFrame, code: str, name: str) -> DataFrame:
-    return code_list.select(code, F.col("dsca_bg_bg").alias(name)).distinct()
+    return code_list.select(code, F.col("dsca_bg_bg").alias(name))
 
 
 def _products(sources: Sources) -> DataFrame:
-    items = sources["tcibd001"].selectExpr("item AS mitm", "dsca_bg_bg AS product_name", "wght", "cpln").distinct()
+    items = sources["tcibd001"].selectExpr("item AS mitm", "dsca_bg_bg AS product_name", "wght", "cpln")
     return items.join(_names(sources["tcmcs061"], "cpln", "product_line"), "cpln", "left")
 
 
@@ -118,7 +118,6 @@ def _main_materials(sources: Sources) -> DataFrame:
         sources["tcibd001"]
         .where(F.col("citg") == MAIN_MATERIAL_GROUP)
         .selectExpr("item AS sitm", "item AS material", "seab_bg_bg AS thickness", "dscb_bg_bg AS grade")
-        .distinct()
     )
     lines = sources["ticst001"].where(F.col("pono") == MAIN_MATERIAL_POSITION)
     return lines.join(details, "sitm", "left").select("pdno", "material", "thickness", "grade").distinct()

@@ -72,6 +72,29 @@ def test_a_loop_of_hundreds_of_items_is_found_whole(spark, make_lake):
     assert_rows(loops, *((item, "000", 300, False) for item in items))
 
 
+def test_where_used_counts_each_assembly_once_by_its_shortest_way(spark, make_lake):
+    links = dict.fromkeys([("bike", "wheel"), ("cart", "wheel"), ("wheel", "hub"), ("hub", "nut"), ("bike", "nut")], 1)
+    used = analysis.bom_where_used(spark, make_lake(**bills(links)).path)
+    assert_rows(used, ("wheel", 2, 2, 2, 1), ("hub", 1, 3, 2, 2), ("nut", 2, 4, 2, 3))
+
+
+def test_where_used_copes_with_a_loop_of_a_thousand_items_and_many_cross_links(spark, make_lake):
+    steps = [1, 2, 5, 10, 20, 50, 100, 200, 500]
+    links = {(str(item), str((item + step) % 1000)): 1 for item in range(1000) for step in steps}
+    reached, farthest = {0}, 0
+    while len(reached) < 1000:
+        reached, farthest = reached | {(item + step) % 1000 for item in reached for step in steps}, farthest + 1
+    used = analysis.bom_where_used(spark, make_lake(**bills(links)).path)
+    assert_rows(used, *((str(item), len(steps), 999, 0, farthest) for item in range(1000)))
+
+
+def test_a_lead_time_adds_the_slowest_component_to_the_newest_routing(spark, make_lake):
+    steps = [("bike", "1", 90, 9), ("bike", "2", 10, 5), ("wheel", "1", 4, 3), ("frame", "1", 20, 10)]
+    links = dict.fromkeys([("bike", "wheel"), ("bike", "frame"), ("wheel", "spoke")], 2)
+    lake = make_lake(**bills(links), tirou401=records("mitm rorv prtm rutm", *steps, opno=10))
+    assert_rows(analysis.bom_lead_times(spark, lake.path), ("bike", 15, 45), ("wheel", 7, 7))
+
+
 def test_net_requirements_equal_a_recursive_calculation(spark, make_lake):
     chance, links = random.Random(5), tangled_links()
     items = sorted({item for link in links for item in link}) + ["without a bill"]

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from lakemill.operators import joins
 from lakemill.operators.joins import join_details, lookup
 from lakemill.operators.latest import latest_per_key
-from lakemill.operators.merge import differs_from_stored
+from lakemill.operators.merge import upsert
 from lakemill.operators.sequences import in_order
 from lakemill.plans.catalog import standard_jobs
+from lakemill.plans.production import production_operations
 from lakemill.plans.replicas import OPERATIONS
 from lakemill.sources.lake import Lake
+from lakemill.workspace import materialize
 from tests.support.lakes import at
 from tests.support.plans import plan_of
 
@@ -78,6 +84,14 @@ def test_a_running_total_splits_a_hot_key(skewed):
     assert busiest_task_share(totals.where("ahead >= 0")) < 0.2
 
 
-def test_comparing_a_full_extract_with_its_table_shuffles_each_side_once(spark, skewed):
-    stored = spark.range(ROWS).selectExpr("id + 1 AS key", "id", "'' AS text")
-    assert plan_of(differs_from_stored(latest_per_key(skewed, ["key"]), stored, ["key"])).count(") Exchange") == 2
+def test_merging_a_small_batch_does_not_shuffle_the_table(spark):
+    stored, batch = (spark.range(size).selectExpr("id AS key", "md5(string(id)) AS text") for size in (10**9, 10))
+    assert ") Exchange" not in plan_of(upsert(stored, batch, ["key"]))
+
+
+def test_the_production_extract_scans_its_orders_and_operations_once(spark, sample_lake_dir, monkeypatch):
+    steps = []
+    monkeypatch.setattr(joins, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    steps.append(production_operations(Lake(spark, sample_lake_dir)))
+    scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", "".join(map(plan_of, steps))))
+    assert scans == dict(production_orders=1, operation_steps=1, material_lines=1, item_master=2, code_lists=4)
