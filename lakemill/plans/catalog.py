@@ -1,13 +1,12 @@
-"""All standard jobs, the batches they run in, and jobs declared in JSON."""
+"""All standard jobs, and the batches they run in."""
 
 from __future__ import annotations
 
-import json
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from lakemill.plans import commerce, materials, production
-from lakemill.plans.definitions import DefinitionError, Extract, Job, Replica
+from lakemill.plans.definitions import Extract, Job
 from lakemill.plans.replicas import ITEM_MASTER, REPLICAS
 
 
@@ -36,16 +35,3 @@ BATCHES = {
     "morning": tuple(job.key for job in REPLICAS),
     "midday": tuple(job.key for job in REPLICAS if job is not ITEM_MASTER),
 }
-
-
-def declared_jobs(text: str) -> tuple[Replica, ...]:
-    """Read a JSON list of objects with the fields of `Replica`. A look-back is given as `lookback_days`."""
-    jobs = []
-    for fields in json.loads(text):
-        if "lookback_days" in fields:
-            fields["lookback"] = timedelta(days=fields.pop("lookback_days"))
-        try:
-            jobs.append(Replica(**fields))
-        except TypeError as error:
-            raise DefinitionError(f"Job {fields.get('key')} is not declared correctly: {error}") from error
-    return tuple(jobs)

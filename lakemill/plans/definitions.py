@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -19,9 +20,19 @@ class DefinitionError(ValueError):
     """A job's definition contradicts itself or its source."""
 
 
+@contextmanager
+def _refusing_misfits(key: str) -> Iterator[None]:
+    try:
+        yield
+    except KeyError as error:
+        raise DefinitionError(f"Job {key} reads the unknown source {error}.") from error
+    except AnalysisException as error:
+        raise DefinitionError(f"Job {key} does not fit its sources: {error.getMessage()}") from error
+
+
 @dataclass(frozen=True)
 class Replica:
-    """A job that keeps a copy of one source in the table `original_<key>`.
+    """A job that keeps a copy of a source, or of a join of sources.
 
     Attributes:
         key: The job's name.
@@ -36,6 +47,7 @@ class Replica:
         join: Brings other sources to bear on the rows, before `where`.
         blank_codes: Columns in which null becomes ''.
         plant_times: Columns that move from UTC to plant time.
+        target_name: The table that it writes, by default `original_<key>`.
     """
 
     key: str
@@ -50,6 +62,7 @@ class Replica:
     join: Callable[[DataFrame, Sources], DataFrame] | None = None
     blank_codes: Sequence[str] = ()
     plant_times: Sequence[str] = ()
+    target_name: str | None = None
 
     def __post_init__(self) -> None:
         named = {*self.row_key, *self.computed, *self.aggregates, *self.blank_codes, *self.plant_times, self.version}
@@ -68,7 +81,7 @@ class Replica:
     @property
     def target(self) -> str:
         """The name of the table that the job writes."""
-        return f"original_{self.key}"
+        return self.target_name or f"original_{self.key}"
 
     def resume_after(self, mark: datetime | None) -> datetime:
         """The version above which an incremental run fetches, given its replica's high-water mark if there is one.
@@ -89,7 +102,7 @@ class Replica:
 
         Raises `DefinitionError`, before any data is read, if the job names a source or column that does not exist.
         """
-        try:
+        with _refusing_misfits(self.key):
             rows = self.unfiltered(sources)
             if newer_than is not None:
                 rows = rows.where(F.col(self.version) > time_literal(newer_than))
@@ -100,10 +113,6 @@ class Replica:
                     *(F.call_function(function, F.col(name)).alias(name) for name, function in self.aggregates.items())
                 )
             return rows.select(*self.columns)
-        except KeyError as error:
-            raise DefinitionError(f"Job {self.key} reads the unknown source {error}.") from error
-        except AnalysisException as error:
-            raise DefinitionError(f"Job {self.key} does not fit source {self.source}: {error.getMessage()}") from error
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """Apply the job's repairs to fetched rows."""
@@ -126,8 +135,9 @@ class Extract:
     row_key = ()
 
     def fetch(self, sources: Sources) -> DataFrame:
-        """The query's rows."""
-        return self.query(sources)
+        """The query's rows. Raises `DefinitionError` if it names a source or column that does not exist."""
+        with _refusing_misfits(self.key):
+            return self.query(sources)
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """Fill in the values that planning tables require."""

@@ -9,12 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemill.frames import stack
 from lakemill.operators.latest import latest_per_key, precedence
 from lakemill.plans.definitions import DefinitionError, Replica
+from lakemill.plans.replicas import ITEM_MASTER, PARTNERS, PURCHASE_ORDERS
+from lakemill.sinks.parquet import ParquetWarehouse
+from lakemill.sources.lake import Lake
 from lakemill.sources.schemas import Sources
+from lakemill.sync.runner import Synchronizer
 
 
 def reconcile(replica: DataFrame, sources: Sources, job: Replica) -> DataFrame:
@@ -24,6 +29,33 @@ def reconcile(replica: DataFrame, sources: Sources, job: Replica) -> DataFrame:
     return (_compare_versions if job.version else _compare_values)(replica, sources, job)
 
 
+def dropped_keys(replica: DataFrame, sources: Sources, job: Replica) -> DataFrame:
+    """The complete keys of a replica for which the source has no row that passes the job's filter any more.
+
+    `finding` is `deleted` if the source has no row of the key at all, and `left_scope` otherwise.
+    """
+    keys, passes = list(job.row_key), F.expr(job.where or "true").eqNullSafe(True)
+    present = job.clean(job.unfiltered(sources)).groupBy(*keys).agg(F.bool_or(passes).alias("in_scope"))
+    finding = F.when(F.isnull("in_scope"), "deleted").when(~F.col("in_scope"), "left_scope")
+    return replica.select(*keys).join(present, keys, "left").select(*keys, finding.alias("finding")).dropna()
+
+
+def deleted_at_source(spark: SparkSession, lake_dir: str, target_dir: str | None = None) -> DataFrame:
+    """List the items, purchase orders and customers that their replicas hold although the source has dropped them.
+
+    The three replicas are synced from the lake, and then from its later extract, with which they are compared.
+    No sync deletes, and neither does this report.
+    """
+    lake, jobs = Lake(spark, lake_dir), (ITEM_MASTER, PURCHASE_ORDERS, PARTNERS)
+    warehouse = ParquetWarehouse(spark, target_dir)
+    earlier, later = (Synchronizer(sources, warehouse, jobs) for sources in (lake, lake.later_extract()))
+    for synchronizer in (earlier, later):
+        for job in jobs:
+            synchronizer.sync(job.key)
+    findings = (dropped_keys(later.read(job.key), later.sources, job).select(F.lit(job.key), "*") for job in jobs)
+    return stack(rows.toDF("job", "row_key", "finding") for rows in findings)
+
+
 def _compare_versions(replica: DataFrame, sources: Sources, job: Replica) -> DataFrame:
     """Sets `replica_at` against `source_at`. A key is in scope if any of its newest source rows passes the filter."""
     keys, version = list(job.row_key), F.col(job.version)

@@ -98,3 +98,19 @@ FROM seen
 WINDOW earlier_runs AS (ORDER BY run_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 HOUR PRECEDING)
 QUALIFY timestamp <= mark
 """)
+
+DROPPED_KEYS_SQL = """
+WITH stored AS (
+    SELECT 'tcibd001' AS job, item AS row_key FROM item_master
+    UNION SELECT src, orno FROM order_headers WHERE src = 'tdpur400'
+    UNION SELECT src, bpid FROM partner_records
+          WHERE src = 'tccom100' AND bprl IN (2, 4) AND nama_bg_bg NOT LIKE '%TAX%'
+), later AS (
+    SELECT src AS job, CASE src WHEN 'tcibd001' THEN item WHEN 'tdpur400' THEN orno ELSE bpid END AS row_key,
+           src <> 'tccom100' OR ifnull(bprl IN (2, 4) AND nama_bg_bg NOT LIKE '%TAX%', false) AS passes
+    FROM later_extracts
+)
+SELECT job, row_key, if(count(passes) = 0, 'deleted', 'left_scope') AS finding
+FROM stored LEFT JOIN later USING (job, row_key) WHERE row_key IS NOT NULL
+GROUP BY job, row_key HAVING count(*) FILTER (passes) = 0
+"""

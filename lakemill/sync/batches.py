@@ -8,18 +8,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime
-from importlib import resources
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakemill.business import REPLAY_CUTOFF, REPORT_DATE
 from lakemill.concurrency import map_concurrently
-from lakemill.frames import from_records, stack
-from lakemill.functions.amounts import widen
-from lakemill.plans.catalog import BATCHES, declared_jobs, standard_jobs
+from lakemill.frames import from_records
+from lakemill.plans.catalog import BATCHES, standard_jobs
 from lakemill.sinks.parquet import ParquetWarehouse
+from lakemill.sources.fetched import FAILED
 from lakemill.sources.lake import Lake
 from lakemill.sync.runner import Synchronizer
 
@@ -55,16 +53,18 @@ def refresh_midday_replicas(
 ) -> DataFrame:
     """The midday batch: update every replica but the item master, and report how each has grown.
 
-    Replicas that do not exist yet are first loaded from the lake as it was at `morning`.
+    Replicas that do not exist yet are first loaded from the lake as it was at `morning`. A job whose
+    first load failed is reported as failed, whatever became of its update.
     """
     lake, warehouse = Lake(spark, lake_dir), ParquetWarehouse(spark, target_dir)
     first_load = Synchronizer(lake.as_of(morning), warehouse)
-    first_load.refresh([key for key in BATCHES["morning"] if first_load.table(key).is_empty()])
+    loads = first_load.refresh([key for key in BATCHES["morning"] if first_load.table(key).is_empty()])
+    failed_loads = {load.job: {"status": FAILED} for load in loads if load.status == FAILED}
 
     synchronizer = Synchronizer(lake, warehouse)
     sizes_before = map_concurrently(spark, lambda key: synchronizer.table(key).count(), BATCHES["midday"])
     reports = [
-        {**report, "rows_before": size, "rows_after": report["target_rows"]}
+        {**report, "rows_before": size, "rows_after": report["target_rows"], **failed_loads.get(report["job"], {})}
         for report, size in zip(run_and_count(synchronizer, BATCHES["midday"]), sizes_before, strict=True)
     ]
     return from_records(spark, reports, _GROWTH_REPORT)
@@ -88,13 +88,3 @@ def sync_job_by_key(
     synchronizer = Synchronizer(Lake(spark, lake_dir), ParquetWarehouse(spark, target_dir))
     reports = [{"request_no": number, **run_and_count(synchronizer, [key])[0]} for number, key in enumerate(keys, 1)]
     return from_records(spark, reports, _REQUEST_REPORT)
-
-
-def sync_declared_definition(spark: SparkSession, lake_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Run the two stock jobs that exist only as declarations in `stock_jobs.json`, and return both tables."""
-    jobs = declared_jobs(resources.files("lakemill.plans").joinpath("stock_jobs.json").read_text(encoding="utf-8"))
-    synchronizer = Synchronizer(Lake(spark, lake_dir), ParquetWarehouse(spark, target_dir), jobs)
-    for job in jobs:
-        synchronizer.sync(job.key)
-    tables = stack(synchronizer.read(job.key).select(F.lit(job.key).alias("job"), "*") for job in jobs)
-    return tables.withColumn("qhnd", widen("qhnd"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemill.business import REPLAY_CUTOFF
-from lakemill.frames import from_records
+from lakemill.frames import from_records, stack
 from lakemill.functions.times import time_literal
 from lakemill.operators.latest import latest_per_key
 from lakemill.plans.catalog import standard_jobs
@@ -28,40 +28,43 @@ _RETRIES = 4
 
 
 class SyncLog:
-    """The log table of a warehouse."""
+    """The log table of a warehouse. An existing table with the log's columns is updated in place."""
 
-    def __init__(self, warehouse: Warehouse):
-        self._table = warehouse.table(LOG_TABLE)
+    def __init__(self, warehouse: Warehouse, name: str = LOG_TABLE):
+        self._table = warehouse.table(name)
 
     def read(self) -> DataFrame:
         """The log's rows. A missing log reads as no job having run."""
         return self._table.read_or_empty(LOG_SCHEMA)
 
     def record(self, entries: DataFrame) -> None:
-        """Upsert entries, at most one per job, that have the log's columns."""
+        """Upsert entries, at most one per job, that have the log's columns. A job's `LastSync` never moves back."""
         for _ in range(_RETRIES):
             with suppress(ConcurrentWriteError):
-                self._table.merge(entries, ["TableName"])
+                self._table.merge_newer(entries, ["TableName"], "LastSync")
                 return
-        self._table.merge(entries, ["TableName"])
-
-    def record_fetches(self, runs: DataFrame) -> None:
-        """Log each job's last success among recorded fetches. Failed runs leave no trace."""
-        successes = runs.where(succeeded()).select("job", "fetched_at", "run_id", "outcome", row_count().alias("rows"))
-        last = latest_per_key(successes, ["job"], ["fetched_at", "run_id"])
-        self.record(
-            last.selectExpr("job AS TableName", "fetched_at AS LastSync", "outcome AS Status", "rows AS RowsAffected")
-        )
+        self._table.merge_newer(entries, ["TableName"], "LastSync")
 
     def freshness(self, jobs: Iterable[Job]) -> DataFrame:
         """Every job with its target, source, last successful sync and row count: null and 0 if it never ran."""
-        defined = from_records(
-            self._table.spark,
-            ({"key": job.key, "localTable": job.target, "cloudTable": job.source} for job in jobs),
-            "key string, localTable string, cloudTable string",
-        )
-        logged = self.read().selectExpr("TableName AS key", "LastSync AS lastSync", "RowsAffected AS lastRows")
-        return defined.join(logged, "key", "left").fillna({"lastRows": 0})
+        return _freshness(self.read(), jobs)
+
+
+def last_successes(runs: DataFrame) -> DataFrame:
+    """Log entries for each job's last success among recorded fetches. Failed runs leave no trace."""
+    successes = runs.where(succeeded()).select("job", "fetched_at", "run_id", "outcome", row_count().alias("rows"))
+    last = latest_per_key(successes, ["job"], ["fetched_at", "run_id"])
+    return last.selectExpr("job AS TableName", "fetched_at AS LastSync", "outcome AS Status", "rows AS RowsAffected")
+
+
+def _freshness(entries: DataFrame, jobs: Iterable[Job]) -> DataFrame:
+    defined = from_records(
+        entries.sparkSession,
+        ({"key": job.key, "localTable": job.target, "cloudTable": job.source} for job in jobs),
+        "key string, localTable string, cloudTable string",
+    )
+    logged = entries.selectExpr("TableName AS key", "LastSync AS lastSync", "bigint(RowsAffected) AS lastRows")
+    return defined.join(latest_per_key(logged, ["key"]), "key", "left").fillna({"lastRows": 0})
 
 
 def sync_log_upsert(
@@ -71,13 +74,17 @@ def sync_log_upsert(
     runs = Lake(spark, lake_dir).fetch_batches()
     log = SyncLog(ParquetWarehouse(spark, target_dir))
     early = F.col("fetched_at") < time_literal(cutoff)
-    log.record_fetches(runs.where(early))
-    log.record_fetches(runs.where(~early))
+    log.record(last_successes(runs.where(early)))
+    log.record(last_successes(runs.where(~early)))
     return log.read()
 
 
 def freshness_report(spark: SparkSession, lake_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Show how fresh each standard job's table is, going by the recorded fetches."""
-    log = SyncLog(ParquetWarehouse(spark, target_dir))
-    log.record_fetches(Lake(spark, lake_dir).fetch_batches())
-    return log.freshness(standard_jobs())
+    """Show how fresh each standard job's table is, by the recorded fetches and any log in `target_dir`.
+
+    The later of the two counts. Nothing is written.
+    """
+    entries = [last_successes(Lake(spark, lake_dir).fetch_batches())]
+    if target_dir:
+        entries.append(SyncLog(ParquetWarehouse(spark, target_dir)).read())
+    return _freshness(stack(entries), standard_jobs())

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import FIRST_COMPLETED, wait
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -15,13 +15,15 @@ from lakemill.concurrency import CONCURRENT_ACTIONS, started
 from lakemill.frames import from_records
 from lakemill.functions.times import utc_now
 from lakemill.operators.cleaning import count_nulls
+from lakemill.operators.joins import lookup
 from lakemill.operators.latest import latest_per_key
 from lakemill.plans.catalog import standard_jobs
 from lakemill.plans.definitions import DefinitionError, Job, Replica
 from lakemill.sinks.table import Table, Warehouse
 from lakemill.sources.fetched import FAILED, SUCCESS
 from lakemill.sources.schemas import Sources
-from lakemill.sync.log import LOG_SCHEMA, SyncLog
+from lakemill.sync.log import LOG_SCHEMA, LOG_TABLE, SyncLog
+from lakemill.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +38,7 @@ class SyncResult:
 
     `write_mode` is `bootstrap` for a first load, `merge`, `replace`, or `none` if nothing was fetched.
     `rows_fetched` counts rows before one per key is chosen. Both are None for a failed run.
+    `log_error` tells why a run that succeeded could not be logged.
     """
 
     job: str
@@ -44,6 +47,7 @@ class SyncResult:
     rows_fetched: int | None = None
     codes_repaired: int = 0
     error: str | None = None
+    log_error: str | None = None
     finished_at: datetime = field(default_factory=utc_now)
 
 
@@ -60,33 +64,61 @@ class Synchronizer:
         warehouse: Warehouse,
         jobs: Iterable[Job] | None = None,
         after_fetch: Callable[[DataFrame], DataFrame] | None = None,
+        log_table: str = LOG_TABLE,
     ):
         self.sources = sources
         self.warehouse = warehouse
         self._after_fetch = after_fetch or (lambda rows: rows)
-        self.log = SyncLog(warehouse)
+        self.log = SyncLog(warehouse, log_table)
         self.jobs: dict[str, Job] = {}
         for job in standard_jobs() if jobs is None else jobs:
             if self.jobs.setdefault(job.key, job) is not job:
                 raise DefinitionError(f"Job {job.key} is defined twice.")
 
     def sync(self, key: str) -> SyncResult:
-        """Run and log one job. A failure is raised and leaves both its table and the log as they were."""
+        """Run and log one job. A failure is raised and leaves both its table and the log as they were.
+
+        An error of the log does not fail the run. If it happens twice, the result reports it.
+        """
         result = self._run(key)
-        self._record([result])
-        return result
+        if self._record([result]) is None:
+            return result
+        return replace(result, log_error=self._record([result]))
 
     def refresh(self, keys: Sequence[str], concurrent_jobs: int = CONCURRENT_ACTIONS) -> list[SyncResult]:
         """Run several jobs, each once, and return their results in order. One failure does not stop the rest.
 
-        Successes are logged as they come in, so the log is right even if the application dies midway.
+        Successes are logged as they come in, so the log is right even if the application dies midway. Entries
+        that the log refuses are offered again with the next ones, and once more at the end.
         """
+        unlogged: list[SyncResult] = []
         with started(self.warehouse.spark, self._attempt, dict.fromkeys(keys), concurrent_jobs) as attempts:
             running = set(attempts)
             while running:
                 finished, running = wait(running, return_when=FIRST_COMPLETED)
-                self._record([attempt.result() for attempt in finished])
-        return [attempt.result() for attempt in attempts]
+                unlogged += [attempt.result() for attempt in finished if attempt.result().status == SUCCESS]
+                if self._record(unlogged) is None:
+                    unlogged = []
+        log_error, results = self._record(unlogged), (attempt.result() for attempt in attempts)
+        return [replace(result, log_error=log_error) if result in unlogged else result for result in results]
+
+    def backfill(self, key: str) -> list[str]:
+        """Give a filled replica the columns that its job has gained, and return their names. Every run does this.
+
+        Each stored row takes them from one source row that agrees with it in all other columns of the job, or
+        gets nulls if there is none. No row is added and no stored value changes, so the high-water mark stays.
+        """
+        job, table = self._job(key), self.table(key)
+        if not job.row_key or table.is_empty():
+            return []
+        stored = table.read()
+        known = [name for name in job.columns if name.lower() in map(str.lower, stored.columns)]
+        added = [name for name in job.columns if name not in known]
+        if added:
+            versions = latest_per_key(job.clean(self._after_fetch(job.fetch(self.sources))), known)
+            table.widen(lookup(stored, versions, known, nulls_match=True))
+            logger.info("Job %s filled the new columns %s.", key, ", ".join(added))
+        return added
 
     def table(self, key: str) -> Table:
         """The table that a job writes."""
@@ -111,7 +143,8 @@ class Synchronizer:
 
     def _run(self, key: str) -> SyncResult:
         job, table = self._job(key), self.table(key)
-        result = self._upsert(job, table) if job.row_key else self._replace(job, table)
+        with scratch_scope():
+            result = self._upsert(job, table) if job.row_key else self._replace(job, table)
         logger.info("Job %s fetched %d rows, write mode %s.", key, result.rows_fetched, result.write_mode)
         if result.codes_repaired:
             logger.warning("Job %s repaired %d blank codes.", key, result.codes_repaired)
@@ -122,14 +155,13 @@ class Synchronizer:
         return SyncResult(job.key, SUCCESS, "replace" if fetched else "none", fetched)
 
     def _upsert(self, job: Replica, table: Table) -> SyncResult:
+        self.backfill(job.key)
         bootstrap = table.is_empty()
         start = None
         if job.version:
             start = job.resume_after(None if bootstrap else table.high_water_mark(job.version))
         batch, tally = _one_row_per_key(job, self._after_fetch(job.fetch(self.sources, start)))
-        if not job.version:
-            table.merge_full_extract(batch, job.row_key)
-        elif job.lookback is None:
+        if job.lookback is None:
             table.merge(batch, job.row_key)
         else:
             table.merge_newer(batch, job.row_key, job.version)
@@ -140,14 +172,19 @@ class Synchronizer:
         write_mode = "bootstrap" if bootstrap else "merge"
         return SyncResult(job.key, SUCCESS, write_mode, counts["_fetched"], counts["_repaired"])
 
-    def _record(self, results: Iterable[SyncResult]) -> None:
+    def _record(self, successes: Sequence[SyncResult]) -> str | None:
+        """Log successful runs, and return the error if the log refuses them."""
         entries = [
             {"TableName": run.job, "LastSync": run.finished_at, "Status": run.status, "RowsAffected": run.rows_fetched}
-            for run in results
-            if run.status == SUCCESS
+            for run in successes
         ]
-        if entries:
-            self.log.record(from_records(self.warehouse.spark, entries, LOG_SCHEMA))
+        try:
+            if entries:
+                self.log.record(from_records(self.warehouse.spark, entries, LOG_SCHEMA))
+        except Exception as error:
+            logger.error("Could not log %s: %s", ", ".join(run.job for run in successes), error)
+            return f"{type(error).__name__}: {error}"
+        return None
 
 
 def _one_row_per_key(job: Replica, fetched: DataFrame) -> tuple[DataFrame, Observation]:

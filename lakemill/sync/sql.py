@@ -150,3 +150,29 @@ FROM (VALUES {", ".join(str((job.key, job.target, job.source)) for job in standa
      jobs(key, localTable, cloudTable)
 LEFT JOIN ({SYNC_LOG_SQL}) ON TableName = key
 """
+
+ORDER_BOOK_SQL = """
+SELECT o_orderkey, o_custkey, o_orderstatus, o_totalprice, o_orderdate, c_name, c_mktsegment, n_name
+FROM orders JOIN customer ON o_custkey = c_custkey LEFT JOIN nation ON c_nationkey = n_nationkey
+WHERE o_orderstatus IN ('O', 'P') AND o_orderdate > '1970-01-01'
+"""
+
+OPEN_PART_DEMAND_SQL = """
+SELECT l_partkey, (SELECT p_name FROM part WHERE p_partkey = l_partkey) AS p_name, count(*) AS lines,
+       sum(l_quantity) AS quantity, min(l_shipdate) AS first_ship
+FROM lineitem
+WHERE l_linestatus = 'O' AND l_orderkey IN (SELECT o_orderkey FROM orders WHERE o_orderstatus IN ('O', 'P'))
+GROUP BY l_partkey
+"""
+
+WIDENED_REPLICA_SQL = f"""
+WITH versions AS (SELECT pdno, osta, timestamp, qdlv, cdld, landed_at FROM production_orders WHERE pdno IS NOT NULL),
+loaded AS (
+    SELECT * FROM versions WHERE landed_at < '2025-01-01' AND timestamp > '1970-01-01'
+    {first_per("pdno", "timestamp, osta")}
+)
+SELECT pdno, osta, timestamp, qdlv, cdld FROM versions this
+WHERE timestamp > (SELECT ifnull(max(timestamp), '1970-01-01') FROM loaded)
+   OR EXISTS (FROM loaded WHERE pdno = this.pdno AND timestamp = this.timestamp AND osta IS NOT DISTINCT FROM this.osta)
+{first_per("pdno", "timestamp, osta, qdlv, cdld")}
+"""

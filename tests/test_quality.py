@@ -9,7 +9,7 @@ import pytest
 
 from lakemill.plans.replicas import MACHINES, SALES_ORDERS
 from lakemill.quality import increments, keys, profiles, sql
-from lakemill.quality.reconciliation import reconcile
+from lakemill.quality.reconciliation import deleted_at_source, reconcile
 from lakemill.sources.schemas import VERSIONED_SOURCES
 from lakemill.sources.sql import over_lake
 from tests.support.compare import assert_rows, by_name, run_sql
@@ -115,3 +115,31 @@ def test_hot_keys_include_all_above_two_percent_and_none_below_one(spark, lake_d
             assert row.non_null_rows == counts.total()
             assert counts[row.code] >= percent
             assert abs(row.rows_estimate - counts[row.code]) <= percent
+
+
+def test_only_case_and_trailing_spaces_make_keys_collide(spark, make_lake):
+    lake = make_lake(tcibd001=records("item", ("ab",), ("ab",), ("AB",), ("ab ",), (" ab",), ("cd",), ("cd",), (None,)))
+    assert_rows(keys.case_blind_key_collisions(spark, lake.path), ("tcibd001", 3, "AB", "ab "))
+
+
+def test_an_order_is_still_planned_if_it_is_closed_but_has_an_open_version(spark, make_lake):
+    versions = [
+        *(("closed", 10, "2024-01-01"), ("closed", 70, "2024-02-01"), ("closed", 80, "2024-03-01")),
+        *(("reopened", 80, "2024-01-01"), ("reopened", 40, "2024-02-01"), ("purged", 90, "2024-01-01")),
+    ]
+    lake = make_lake(tisfc001=records("pdno osta timestamp", *versions))
+    planned = increments.closed_orders_still_planned(spark, lake.path)
+    assert_rows(planned, ("tisfc001", "closed", 80, at("2024-03-01"), at("2024-02-01")))
+
+
+def test_the_dropped_keys_match_their_sql(check_against_sql):
+    check_against_sql(deleted_at_source, sql.DROPPED_KEYS_SQL)
+
+
+def test_dropped_keys_are_listed_but_stay_in_the_replica(spark, make_lake, warehouse):
+    before = records("bpid", ("same",), ("gone",), ("respelt",), ("supplier",), nama_bg_bg="x", bprl=2)
+    after = records("bpid bprl", ("same", 2), ("RESPELT", 2), ("supplier", 3), nama_bg_bg="x", src="tccom100")
+    findings = deleted_at_source(spark, make_lake(tccom100=before, later_extracts=after).path, warehouse.path)
+
+    assert_rows(findings.drop("job"), ("gone", "deleted"), ("respelt", "deleted"), ("supplier", "left_scope"))
+    assert warehouse.table("original_tccom100").count() == 5

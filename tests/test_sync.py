@@ -1,9 +1,10 @@
-"""Running jobs alone and in batches, declaring them, and the sync log."""
+"""Running jobs alone and in batches, and the sync log."""
 
 from __future__ import annotations
 
 import json
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -11,21 +12,20 @@ from pyspark.sql import functions as F
 
 from lakemill.functions.times import EPOCH
 from lakemill.operators.cleaning import empty_to_null
-from lakemill.plans.catalog import BATCHES, declared_jobs, standard_jobs
+from lakemill.plans.catalog import BATCHES, standard_jobs
 from lakemill.plans.definitions import DefinitionError, Replica
 from lakemill.plans.replicas import MACHINES
 from lakemill.sources.lake import Lake
 from lakemill.sync import batches, log, sql
 from lakemill.sync.runner import Synchronizer, UnknownJobError
 from tests.support.compare import assert_matches_sql, assert_rows, by_name
-from tests.support.lakes import at, records
+from tests.support.lakes import at, drop_column, records
 
 
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
         (batches.sync_job_by_key, sql.DEPLOYMENT_CHECK_SQL),
-        (batches.sync_declared_definition, sql.DECLARED_STOCK_JOBS_SQL),
         (log.sync_log_upsert, sql.SYNC_LOG_SQL),
         (log.freshness_report, sql.FRESHNESS_SQL),
     ],
@@ -94,11 +94,11 @@ def test_a_full_merge_overwrites_with_nulls_and_deletes_nothing(make_lake, wareh
 def test_an_empty_fetch_leaves_the_replica_as_it_is(spark, make_lake, messy_lake_dir, warehouse, job):
     Synchronizer(Lake(spark, messy_lake_dir), warehouse).sync(job)
     synchronizer = Synchronizer(make_lake(), warehouse)
-    folders = synchronizer.table(job).current_folders()
+    folder = synchronizer.table(job).current_folder()
     result = synchronizer.sync(job)
 
     assert (result.status, result.write_mode, result.rows_fetched) == ("SUCCESS", "none", 0)
-    assert synchronizer.table(job).current_folders() == folders
+    assert synchronizer.table(job).current_folder() == folder
 
 
 def test_an_unknown_key_is_refused_before_anything_is_read_or_written(warehouse, tmp_path):
@@ -135,11 +135,11 @@ def test_a_failed_job_spares_the_others_and_catches_up_on_restart(make_lake, war
     assert [failing.table(job).count() for job in jobs] == [2, 2, 2]
 
 
-def test_an_unreadable_replica_is_an_error_and_not_a_first_load(make_lake, warehouse, tmp_path):
+def test_an_unreadable_replica_is_an_error_and_not_a_first_load(make_lake, warehouse):
     synchronizer = Synchronizer(make_lake(tirou002=records("mcno", ("M1",))), warehouse)
     synchronizer.sync("tirou002")
     # The damage is made up for this test.
-    (tmp_path / "warehouse/original_tirou002/_versions/00000002.json").write_text("{")
+    Path(synchronizer.table("tirou002").current_folder(), "_PUBLISHED").write_text("{")
     with pytest.raises(json.JSONDecodeError):
         synchronizer.sync("tirou002")
 
@@ -162,38 +162,80 @@ def test_without_a_log_no_job_has_run(warehouse):
     assert_rows(report.select("lastSync", "lastRows"), *[(None, 0)] * 28)
 
 
-def test_a_declared_job_can_compute_columns_and_look_back(make_lake, warehouse):
-    declaration = {
-        "key": "prices",
-        "source": "tdisa001",
-        "columns": ["part", "pris", "timestamp"],
-        "computed": {"part": "trim(item)"},
-        "row_key": ["part"],
-        "version": "timestamp",
-        "lookback_days": 7,
-    }
-    jobs = declared_jobs(json.dumps([declaration]))
-    prices = records("item pris timestamp", (" A", 2, "2024-01-09"), ("A", 1, "2024-01-08"), ("B", 3, "2024-01-08"))
-    Synchronizer(make_lake(tdisa001=prices[:1]), warehouse, jobs).sync("prices")
-    Synchronizer(make_lake(tdisa001=prices[1:]), warehouse, jobs).sync("prices")
+@pytest.fixture
+def old_fetch(make_lake, warehouse):
+    """A lake with an old recorded fetch of the machines, which have just been synced for real."""
+    fetch = {"run_id": 1, "job": "tirou002", "fetched_at": "2020-01-01", "outcome": "SUCCESS", "cells": [[], [], []]}
+    lake = make_lake(tirou002=records("mcno", ("M1",)), fetch_batches=[fetch, {**fetch, "job": "tirou001"}])
+    Synchronizer(lake, warehouse).sync("tirou002")
+    return lake
 
-    assert_rows(warehouse.table("original_prices").read().drop("timestamp"), ("A", 2), ("B", 3))
 
+def test_the_freshness_report_shows_the_later_success_and_writes_nothing(spark, old_fetch, warehouse, tmp_path):
+    files = set(tmp_path.rglob("*"))
+    report = log.freshness_report(spark, old_fetch.path, warehouse.path).dropna()
+    assert_rows(report.select("key", "lastRows"), ("tirou002", 1), ("tirou001", 3))
+    assert set(tmp_path.rglob("*")) == files
 
-@pytest.mark.parametrize(
-    "fields",
-    [
-        {"row_key": ["elsewhere"]},
-        {"version": "timestamp"},
-        {"row_key": ["item"], "lookback_days": 1},
-        {"row_key": ["item"], "version": "timestamp", "plant_times": ["timestamp"]},
-        {"primary_key": ["item"]},
-        {"columns": ["item", "ITEM "]},
-    ],
-)
-def test_a_contradictory_declaration_is_refused(fields):
-    with pytest.raises(DefinitionError):
-        declared_jobs(json.dumps([{"key": "job", "source": "tdisa001", "columns": ["item", "timestamp"], **fields}]))
+
+def test_the_last_sync_never_moves_back(spark, old_fetch, warehouse):
+    rebuilt = log.sync_log_upsert(spark, old_fetch.path, warehouse.path)
+    assert_rows(rebuilt.select("TableName", "RowsAffected"), ("tirou002", 1), ("tirou001", 3))
+
+
+def failing_log(monkeypatch, failures):
+    record, errors = log.SyncLog.record, [OSError("log unreachable")] * failures
+
+    def unreliable(self, entries):
+        if errors:
+            raise errors.pop()
+        record(self, entries)
+
+    monkeypatch.setattr(log.SyncLog, "record", unreliable)
+
+
+def test_a_passing_log_error_loses_no_result_and_no_entry(make_lake, warehouse, monkeypatch):
+    failing_log(monkeypatch, failures=1)
+    synchronizer, jobs = Synchronizer(make_lake(), warehouse), ["tirou001", "tirou002", "tdpur400"]
+    results = synchronizer.refresh(jobs, concurrent_jobs=1)
+
+    assert [(result.status, result.log_error) for result in results] == [("SUCCESS", None)] * 3
+    assert_rows(synchronizer.log.read().select("TableName"), *((job,) for job in jobs))
+
+
+def test_a_lasting_log_error_is_reported_and_fails_no_sync(make_lake, warehouse, monkeypatch):
+    failing_log(monkeypatch, failures=100)
+    synchronizer = Synchronizer(make_lake(tirou002=records("mcno", ("M1",))), warehouse)
+    for result in (synchronizer.sync("tirou002"), *synchronizer.refresh(["tirou001", "tirou002"])):
+        assert (result.status, result.log_error) == ("SUCCESS", "OSError: log unreachable")
+    assert synchronizer.table("tirou002").count() == 1
+
+
+@pytest.mark.parametrize("job", ["tcibd001", "planning_production"])
+def test_a_column_that_the_files_have_lost_fails_the_sync_before_it_writes(make_lake, warehouse, tmp_path, job):
+    lake = make_lake(tcibd001=records("item wght", ("A", 5)))
+    synchronizer = Synchronizer(lake, warehouse)
+    synchronizer.sync("tcibd001")
+    files = set(tmp_path.rglob("*"))
+
+    drop_column(lake.path, "item_master", "wght")
+    with pytest.raises(DefinitionError, match="wght"):
+        synchronizer.sync(job)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_lost_column_does_not_stop_a_job_that_has_no_use_for_it(make_lake, warehouse):
+    lake = make_lake(tcibd001=records("item", ("A",)))
+    drop_column(lake.path, "item_master", "cpln")
+    assert Synchronizer(lake, warehouse).sync("tcibd001").rows_fetched == 1
+
+
+def test_each_source_of_a_partitioned_table_is_judged_by_its_own_files(spark, frame, tmp_path):
+    table = f"{tmp_path}/code_lists.parquet"
+    frame("mcno string, dsca_bg_bg string", ("M1", "Lathe")).write.parquet(f"{table}/src=tirou002")
+    frame("cwoc string", ("saw",)).write.parquet(f"{table}/src=tirou001")
+    assert_rows(Lake(spark, str(tmp_path))["tirou002"], ("M1", "Lathe"))
+    assert_rows(Lake(spark, str(tmp_path))["tirou001"], ("saw",))
 
 
 @pytest.mark.parametrize("fields", [{"columns": ["absent"]}, {"where": "absent > 0"}, {"source": "absent"}])
