@@ -12,14 +12,16 @@ from lakemill.cli.reports import REPORTS
 from lakemill.plans.catalog import BATCHES
 from lakemill.plans.definitions import DefinitionError
 from lakemill.session import build_session
+from lakemill.sinks.parquet import KEEP_SNAPSHOTS
 from lakemill.sources.lake import StreamingLake
 from lakemill.sources.text_files import FILE_DIALECTS
+from lakemill.sync.log import LOG_TABLE
 
 _SETTINGS_HELP = "a JSON file with connection settings"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code, which is 1 if any job failed."""
+    """Run one command and return its exit code, which is 1 if any job failed or could not be logged."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lakemill").setLevel(logging.INFO)
@@ -53,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("file_format", choices=FILE_DIALECTS)
     load.add_argument("folder")
     load.add_argument("--schema", required=True, help="the columns, as in 'item string, wght decimal(19,6)'")
+    load.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="for the reader, as in sep=;")
 
     report = add(commands.report)
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help=", ".join(sorted(REPORTS)))
@@ -62,9 +65,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", help=f"the key of an incremental job, or one of {', '.join(commands.STREAMS)}")
     stream.add_argument("--interval", help="keep polling, say every '5 minutes'; by default stop when caught up")
     stream.add_argument("--files-per-batch", type=int, default=StreamingLake.files_per_batch)
+    stream.add_argument("--state-folder", metavar="FOLDER", help="for checkpoints; by default the Parquet warehouse")
 
-    compact = add(commands.compact)
-    compact.add_argument("tables", nargs="+", metavar="table")
+    snapshots = add(commands.snapshots)
+    snapshots.add_argument("tables", nargs="+", metavar="table")
 
     for command in (sync, reconcile):
         source = command.add_mutually_exclusive_group(required=True)
@@ -73,12 +77,15 @@ def _parser() -> argparse.ArgumentParser:
     for command in (report, stream):
         command.add_argument("--lake", required=True, metavar="FOLDER")
     for command in (sync, freshness):
+        command.add_argument("--log-table", default=LOG_TABLE, metavar="NAME", help="the table that holds the sync log")
+    for command in (sync, freshness, stream):
+        command.add_argument("--keep-snapshots", type=int, default=KEEP_SNAPSHOTS, help="of those that this run writes")
         target = command.add_mutually_exclusive_group(required=True)
         target.add_argument("--warehouse", metavar="FOLDER")
         target.add_argument("--target-catalog", metavar="NAMESPACE")
         target.add_argument("--target-database", type=Path, metavar="FILE", help=_SETTINGS_HELP)
-    for command in (reconcile, load, report, stream, compact):
+    for command in (reconcile, load, report, snapshots):
         command.add_argument("--warehouse", required=True, metavar="FOLDER")
     for command in (sync, freshness, reconcile, stream):
-        command.add_argument("--declared", type=Path, metavar="FILE", help="a JSON file that declares further jobs")
+        command.add_argument("--declared", type=Path, metavar="FILE", help="a JSON file of further sources and jobs")
     return parser

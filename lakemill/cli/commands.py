@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from lakemill.cli.reports import REPORTS, report_arguments
 from lakemill.loading.files import load_text_files
 from lakemill.operators.cleaning import empty_to_null
-from lakemill.plans.catalog import BATCHES, declared_jobs, standard_jobs
+from lakemill.plans.catalog import BATCHES, standard_jobs
+from lakemill.plans.declarations import Declaration, parse_declaration
 from lakemill.plans.definitions import Job, Replica
 from lakemill.quality import reconciliation
 from lakemill.sinks.catalog import CatalogWarehouse
@@ -47,16 +48,17 @@ STREAMS = {
 def sync(spark: SparkSession, options: Namespace) -> int:
     """Run sync jobs and print the result of each."""
     after_fetch = empty_to_null if options.empty_to_null else None
-    synchronizer = Synchronizer(_sources(spark, options), _warehouse(spark, options), _jobs(options), after_fetch)
+    sources, warehouse = _sources(spark, options), _warehouse(spark, options)
+    synchronizer = Synchronizer(sources, warehouse, _jobs(options), after_fetch, options.log_table)
     results = synchronizer.refresh([key for name in options.jobs for key in BATCHES.get(name, [name])])
     for result in results:
         _print(asdict(result))
-    return 0 if all(result.status == SUCCESS for result in results) else 1
+    return 0 if all(result.status == SUCCESS and not result.log_error for result in results) else 1
 
 
 def freshness(spark: SparkSession, options: Namespace) -> int:
     """Print each job's last successful sync."""
-    for job in SyncLog(_warehouse(spark, options)).freshness(_jobs(options)).collect():
+    for job in SyncLog(_warehouse(spark, options), options.log_table).freshness(_jobs(options)).collect():
         _print(job.asDict())
     return 0
 
@@ -72,7 +74,9 @@ def reconcile(spark: SparkSession, options: Namespace) -> int:
 def load(spark: SparkSession, options: Namespace) -> int:
     """Load text files into a table, quarantining malformed records."""
     warehouse, name = ParquetWarehouse(spark, options.warehouse), options.table
-    load_text_files({options.file_format: options.folder}, StructType.fromDDL(options.schema), warehouse, name)
+    reader_options = dict(assignment.partition("=")[::2] for assignment in options.option)
+    folders, schema = {options.file_format: options.folder}, StructType.fromDDL(options.schema)
+    load_text_files(folders, schema, warehouse, name, **reader_options)
     for table in (name, f"{name}_quarantine"):
         _print({"table": table, "rows": warehouse.table(table).count()})
     return 0
@@ -87,40 +91,42 @@ def report(spark: SparkSession, options: Namespace) -> int:
 
 def stream(spark: SparkSession, options: Namespace) -> int:
     """Keep a table current as files land in the lake."""
-    warehouse = ParquetWarehouse(spark, options.warehouse)
+    if not options.warehouse and not options.state_folder:
+        raise SystemExit("A stream into a database or a catalog needs --state-folder.")
+    warehouse, declared = _warehouse(spark, options), _declaration(options).sources
     if options.name in STREAMS:
-        job = STREAMS[options.name](warehouse)
+        job = STREAMS[options.name](warehouse, options.state_folder)
     else:
-        job = ReplicaStream(warehouse, _replica_job(options, options.name))
-    lake = StreamingLake(spark, options.lake, files_per_batch=options.files_per_batch)
+        job = ReplicaStream(warehouse, _replica_job(options, options.name), options.state_folder, declared)
+    lake = StreamingLake(spark, options.lake, declared=declared, files_per_batch=options.files_per_batch)
     if options.interval:
         job.start(lake, options.interval)
         spark.streams.awaitAnyTermination()
     else:
         job.catch_up(lake)
-    _print({"table": job.name, "rows": job.table.count()})
+    _print({"table": job.name, "rows": job.result().count()})
     return 0
 
 
-def compact(spark: SparkSession, options: Namespace) -> int:
-    """Rewrite Parquet tables as one folder each, and list the folders no longer in use."""
+def snapshots(spark: SparkSession, options: Namespace) -> int:
+    """Print the current folder of Parquet tables, and the folders that are no longer in use."""
     for name in options.tables:
         table = ParquetWarehouse(spark, options.warehouse).table(name)
-        table.compact()
-        _print({"table": name, "folders": table.current_folders(), "unused_folders": table.unused_folders()})
+        _print({"table": name, "folder": table.current_folder(), "unused_folders": table.unused_folders()})
     return 0
 
 
 def _sources(spark: SparkSession, options: Namespace) -> Sources:
+    declared = _declaration(options).sources
     if options.lake:
-        return Lake(spark, options.lake)
+        return Lake(spark, options.lake, declared=declared)
     database, layout = _database(spark, options.source_database)
-    return DatabaseSources(database, **layout)
+    return DatabaseSources(database, **layout, declared=declared)
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     if options.warehouse:
-        return ParquetWarehouse(spark, options.warehouse)
+        return ParquetWarehouse(spark, options.warehouse, options.keep_snapshots)
     if options.target_catalog:
         return CatalogWarehouse(spark, options.target_catalog)
     database, layout = _database(spark, options.target_database)
@@ -134,9 +140,12 @@ def _database(spark: SparkSession, settings_file: Path) -> tuple[Database, dict]
     return Database(spark, **settings), layout
 
 
+def _declaration(options: Namespace) -> Declaration:
+    return parse_declaration(options.declared.read_text(encoding="utf-8")) if options.declared else Declaration()
+
+
 def _jobs(options: Namespace) -> tuple[Job, ...]:
-    declared = declared_jobs(options.declared.read_text(encoding="utf-8")) if options.declared else ()
-    return (*standard_jobs(), *declared)
+    return (*standard_jobs(), *_declaration(options).jobs)
 
 
 def _replica_job(options: Namespace, key: str) -> Replica:
@@ -148,7 +157,7 @@ def _replica_job(options: Namespace, key: str) -> Replica:
 
 def _store(warehouse: ParquetWarehouse, name: str, rows: DataFrame) -> int:
     table = warehouse.table(name)
-    _print({"table": name, "rows": table.overwrite(rows), "folders": table.current_folders()})
+    _print({"table": name, "rows": table.overwrite(rows), "folder": table.current_folder()})
     return 0
 
 

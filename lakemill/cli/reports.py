@@ -13,7 +13,7 @@ from lakemill.bom import analysis
 from lakemill.functions.times import utc_now
 from lakemill.loading import bookings, columns, partial_updates, staging
 from lakemill.models import demand, late_delivery, operation_hours, unusual_bookings
-from lakemill.quality import increments, keys, profiles
+from lakemill.quality import increments, keys, profiles, reconciliation
 from lakemill.reports import capacity, finance, sales, shop_floor, supply
 
 Report = Callable[..., DataFrame]
@@ -50,6 +50,7 @@ REPORTS: dict[str, Report] = {
         profiles.approx_hot_keys,
         profiles.approx_landing_delay_quantiles,
         profiles.approx_source_profile,
+        reconciliation.deleted_at_source,
         sales.address_city_lookup,
         sales.allocate_stock_to_backlog,
         sales.order_delivery_terms,

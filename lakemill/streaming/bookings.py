@@ -4,106 +4,106 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from lakemill.concurrency import run_concurrently
 from lakemill.frames import stack
 from lakemill.functions.amounts import total
-from lakemill.functions.times import time_literal, to_plant_time
-from lakemill.operators.joins import lookup
-from lakemill.operators.latest import latest_per_key, precedence
-from lakemill.sinks.parquet import ParquetWarehouse
-from lakemill.sources.lake import Lake
-from lakemill.streaming.job import StreamJob
-from lakemill.workspace import materialize, materialize_and_measure
-
-_BOOKING_KEY = ["sequencenumber"]
+from lakemill.functions.times import to_plant_time
+from lakemill.sinks.table import Warehouse
+from lakemill.sources.lake import Lake, StreamingLake
+from lakemill.streaming.job import StreamJob, TableStream, batch_time
+
+_DELIVERY_COLUMNS = ["sequencenumber", "timestamp", "orno", "opno", "emno", "cwoc", "hrea"]
 _DELIVERY_SCHEMA = (
     "sequencenumber bigint, timestamp timestamp_ntz, orno string, opno int, emno string, cwoc string, "
     "hrea decimal(19,6)"
 )
-_TOTALS_SCHEMA = "cwoc string, work_day date, bookings bigint, labour_hours decimal(38,6), machine_hours decimal(38,6)"
+_TOTALS_KEY = ["cwoc", "work_day"]
+_TOTALS_SCHEMA = (
+    "cwoc string, work_day date, bookings bigint, labour_hours decimal(38,6), machine_hours decimal(38,6), "
+    "last_batch string"
+)
 
 
 class BookingArchive(StreamJob):
     """Appends each distinct version of a booking to an archive once, however often or late it is delivered.
 
-    The archive itself is the memory of what has been seen. Rows without a key or a version go to
-    `booking_archive_quarantine`.
+    The archive is the folder `booking_archive`, which Spark's file sink writes exactly once and never rewrites.
+    Rows without a key or a version go to `booking_archive_quarantine`.
     """
 
-    def __init__(self, warehouse: ParquetWarehouse):
-        super().__init__(warehouse, "booking_archive", _DELIVERY_SCHEMA)
-        self.quarantine = warehouse.table("booking_archive_quarantine")
+    def __init__(self, warehouse: Warehouse, folder: str | None = None):
+        super().__init__(warehouse, "booking_archive", folder)
 
-    def changes(self, lake: Lake) -> DataFrame:
-        return lake["bptmm120"].select(*_BOOKING_KEY, "timestamp", "orno", "opno", "emno", "cwoc", "hrea", "landed_at")
-
-    def apply(self, batch: DataFrame, batch_name: str) -> None:
+    def writers(self, lake: StreamingLake) -> dict[str, DataStreamWriter]:
+        deliveries = lake["bptmm120"].select(*_DELIVERY_COLUMNS, "landed_at")
         unusable = F.isnull("sequencenumber") | F.isnull("timestamp")
-        run_concurrently(
-            self.warehouse.spark,
-            lambda: self._append_unseen(batch.where(~unusable).drop("landed_at").distinct()),
-            lambda: self.quarantine.append(batch.where(unusable), once=batch_name),
-        )
+        outputs = {
+            self.name: deliveries.where(~unusable).drop("landed_at").dropDuplicates(),
+            f"{self.name}_quarantine": deliveries.where(unusable),
+        }
+        return {
+            name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+            for name, rows in outputs.items()
+        }
+
+    def result(self) -> DataFrame:
+        return self.warehouse.spark.read.schema(_DELIVERY_SCHEMA).parquet(f"{self.folder}/{self.name}")
 
-    def _append_unseen(self, deliveries: DataFrame) -> int:
-        if self.table.is_empty():
-            return self.table.append(deliveries)
-        deliveries, span = materialize_and_measure(deliveries, oldest=F.min("timestamp"), newest=F.max("timestamp"))
-        if span["oldest"] is None:
-            return 0
-        # A repeat has the same timestamp, so the scan can skip all files outside the batch's span.
-        in_span = F.col("timestamp").between(time_literal(span["oldest"]), time_literal(span["newest"]))
-        seen = self.table.read_matching(deliveries, self.schema).where(in_span)
-        return self.table.append(lookup(deliveries, seen, deliveries.columns, "left_anti", nulls_match=True))
+    def quarantined(self) -> DataFrame:
+        """The unusable rows, with the time at which each landed."""
+        reader = self.warehouse.spark.read.schema(f"{_DELIVERY_SCHEMA}, landed_at timestamp_ntz")
+        return reader.parquet(f"{self.folder}/{self.name}_quarantine")
 
 
-class DailyWorkCentreHours(StreamJob):
+class DailyWorkCentreHours(TableStream):
     """Keeps the hours booked per work centre and plant day, where a correction replaces the earlier booking.
 
-    A correction adds its own hours and takes back those of the version it displaces, even from another
-    centre or day. The totals are adjusted by that difference rather than recomputed.
+    The state holds the versions of each booking. A correction adds its own hours and takes back those of the
+    version it displaces, even from another centre or day. Only the totals that change are written, each with the
+    name of its `last_batch`. One whose bookings have all moved away stays in the table with zeros.
     """
 
-    def __init__(self, warehouse: ParquetWarehouse):
-        super().__init__(warehouse, "daily_work_centre_hours", _TOTALS_SCHEMA)
-        self.bookings = warehouse.table("current_bookings")
+    def __init__(self, warehouse: Warehouse, folder: str | None = None):
+        super().__init__(warehouse, "daily_work_centre_hours", _TOTALS_SCHEMA, folder)
 
     def changes(self, lake: Lake) -> DataFrame:
-        versions = lake["bptmm120"].dropna(subset=[*_BOOKING_KEY, "timestamp"])
-        return versions.select(*_BOOKING_KEY, "timestamp", "cwoc", "stdt", "hrea", "hrma")
+        """The winning version of each touched booking: `new` after the batch, and `old` before it."""
+        version = F.struct("timestamp", "cwoc", "stdt", "hrea", "hrma").alias("version")
+        seen = (
+            lake["bptmm120"]
+            .dropna(subset=["sequencenumber", "timestamp"])
+            .withColumn("entry", F.struct(version, batch_time()))
+            .groupBy("sequencenumber")
+            .agg(F.collect_set("entry").alias("seen"))
+        )
+        earlier = F.filter("seen", lambda entry: entry["batch_time"] != batch_time())
+        return seen.select(F.array_max("seen.version").alias("new"), F.array_max(earlier["version"]).alias("old"))
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        """Adjust the totals, then store the winning versions.
-
-        In that order a repeated batch is harmless: it finds either the totals already marked with its
-        name, or no version left that beats a stored one.
-        """
-        version = precedence(batch.columns, _BOOKING_KEY)
-        incoming = materialize(latest_per_key(batch, _BOOKING_KEY))
-        stored = self.bookings.read_matching(incoming.select(*_BOOKING_KEY), batch.schema)
-        revisions = materialize(
-            incoming.select(*_BOOKING_KEY, version.alias("new"))
-            .join(stored.select(*_BOOKING_KEY, version.alias("old")), _BOOKING_KEY, "left")
-            .where(F.isnull("old") | (F.col("new") > F.col("old")))
+        """Add the differences to the totals that do not yet bear this batch's name."""
+        revisions = batch.where("NOT new <=> old").selectExpr("stack(2, new, 1, old, -1) AS (version, sign)").dropna()
+        differences = revisions.select(
+            "version.cwoc",
+            to_plant_time(F.col("version.stdt")).cast("date").alias("work_day"),
+            F.col("sign").alias("bookings"),
+            F.expr("version.hrea * sign AS labour_hours"),
+            F.expr("version.hrma * sign AS machine_hours"),
         )
-        added = _as_totals(revisions.select("new.*"), sign=1)
-        taken_back = _as_totals(revisions.where(F.col("old").isNotNull()).select("old.*"), sign=-1)
+        # Totals left under another checkpoint do not match this state, which counts from nothing.
+        this_stream = F.col("last_batch").startswith(batch_name.rpartition("/")[0])
         totals = (
-            stack([self.result(), added, taken_back])
-            .groupBy("cwoc", "work_day")
-            .agg(F.sum("bookings").alias("bookings"), *(total(h).alias(h) for h in ("labour_hours", "machine_hours")))
-            .where(F.col("bookings") > 0)
+            stack([self.table.read_or_empty(self.schema).where(this_stream), differences])
+            .groupBy(*_TOTALS_KEY)
+            .agg(
+                F.sum("bookings").alias("bookings"),
+                *(total(hours).alias(hours) for hours in ("labour_hours", "machine_hours")),
+                (F.bool_or(F.isnull("last_batch")) & ~F.max("last_batch").eqNullSafe(batch_name)).alias("due"),
+            )
         )
-        self.table.replace(totals, once=batch_name)
-        self.bookings.merge(revisions.select(*_BOOKING_KEY, "new.*"), _BOOKING_KEY)
-
-
-def _as_totals(bookings: DataFrame, sign: int) -> DataFrame:
-    return bookings.select(
-        "cwoc",
-        to_plant_time(F.col("stdt")).cast("date").alias("work_day"),
-        F.lit(sign).alias("bookings"),
-        (F.col("hrea") * sign).alias("labour_hours"),
-        (F.col("hrma") * sign).alias("machine_hours"),
-    )
+        due = totals.where("due").drop("due").withColumn("last_batch", F.lit(batch_name))
+        self.table.merge(due, _TOTALS_KEY, nulls_match=True)
+
+    def result(self) -> DataFrame:
+        """The totals that have bookings."""
+        return super().result().where("bookings > 0").drop("last_batch")

@@ -1,49 +1,56 @@
 """What all streaming jobs share.
 
-Their state is their tables plus Spark's record of which files have been read. They set no watermark
-and keep nothing in a state store, because a correction may arrive years after what it corrects.
+A job keeps what it knows about each key in Spark's state store, and a micro-batch yields only the keys that it
+touched. No job sets a watermark, because a correction may arrive years after what it corrects. The state thus
+grows with the number of keys, which calls for the RocksDB store that `lakemill.session` configures.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakemill.sinks.parquet import ParquetWarehouse
+from lakemill.sinks.table import Warehouse
 from lakemill.sources.lake import Lake, StreamingLake
 from lakemill.workspace import scratch_scope
 
 
 class StreamJob(ABC):
-    """Keeps the table `name` current from a stream, one micro-batch at a time."""
+    """One or more streaming queries that are started and stopped together.
 
-    def __init__(self, warehouse: ParquetWarehouse, name: str, schema: StructType | str):
+    `folder` holds their checkpoints and any files that they append. A Parquet warehouse lends its own.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, folder: str | None):
+        if folder is None and not isinstance(warehouse, ParquetWarehouse):
+            raise ValueError("A stream into a database or a catalog needs a folder for its state.")
         self.warehouse = warehouse
         self.name = name
-        self.schema = schema
-        self.table = warehouse.table(name)
+        self.folder = folder or warehouse.path
 
     @abstractmethod
-    def changes(self, lake: Lake) -> DataFrame:
-        """The rows and columns of the lake that the job consumes."""
+    def writers(self, lake: StreamingLake) -> dict[str, DataStreamWriter]:
+        """The job's queries, by the name of their checkpoint."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_name: str) -> None:
-        """Store the effects of a batch of changes.
-
-        After a failure Spark offers the same batch under the same name again, so whatever part of the
-        work was already stored must not take effect twice.
-        """
+    def result(self) -> DataFrame:
+        """What the job has stored, as of its last completed batch."""
 
     def start(self, lake: StreamingLake, interval: str | None = None) -> list[StreamingQuery]:
         """Resume where the job last stopped. It polls at `interval`, or without one ends once it has caught up."""
-        return [self._launch(self.changes(lake).writeStream.foreachBatch(self._handle), self.name, interval)]
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return [
+            writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/_checkpoints/{name}").start()
+            for name, writer in self.writers(lake).items()
+        ]
 
     def catch_up(self, lake: StreamingLake) -> DataFrame:
-        """Process all files that have arrived, and return the table."""
+        """Process all files that have arrived, and return the result."""
         queries = self.start(lake)
         try:
             for query in queries:
@@ -53,16 +60,43 @@ class StreamJob(ABC):
                 query.stop()
         return self.result()
 
+
+class TableStream(StreamJob):
+    """Keeps the table `name`, in any kind of warehouse, current from a streaming aggregation."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str, folder: str | None):
+        super().__init__(warehouse, name, folder)
+        self.schema = schema
+        self.table = warehouse.table(name)
+
+    @abstractmethod
+    def changes(self, lake: Lake) -> DataFrame:
+        """The aggregation. Each micro-batch holds the new state of the keys that it touched."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_name: str) -> None:
+        """Store the effects of a batch of changes.
+
+        After a failure Spark offers the same batch under the same name again, so whatever part of the
+        work was already stored must not take effect twice.
+        """
+
+    def writers(self, lake: StreamingLake) -> dict[str, DataStreamWriter]:
+        return {self.name: self.changes(lake).writeStream.outputMode("update").foreachBatch(self._handle)}
+
     def result(self) -> DataFrame:
-        """The table as of the last completed batch."""
         return self.table.read_or_empty(self.schema)
 
-    def _launch(self, writer: DataStreamWriter, name: str, interval: str | None) -> StreamingQuery:
-        triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return triggered.option("checkpointLocation", f"{self.warehouse.path}/_checkpoints/{name}").start()
-
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again under a new checkpoint, so the name includes the query's lasting id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
             self.apply(batch, f"{query_id}/{batch_id}")
+
+
+def batch_time() -> Column:
+    """The time of the current micro-batch, which stays the same if the batch is replayed.
+
+    Kept in the state beside a value, it tells later whether that value came with the batch at hand.
+    """
+    return F.current_timestamp().alias("batch_time")

@@ -2,41 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemill.concurrency import run_concurrently
-from lakemill.operators.history import changes
-from lakemill.sinks.parquet import ParquetWarehouse
+from lakemill.sinks.table import Warehouse
 from lakemill.sources.lake import Lake
-from lakemill.streaming.job import StreamJob
-from lakemill.workspace import materialize
+from lakemill.streaming.job import TableStream
 
 _SCHEMA = "pdno string, changed_at timestamp_ntz, from_status int, to_status int, previous_change_at timestamp_ntz"
 
 
-class ProductionStatusChanges(StreamJob):
+class ProductionStatusChanges(TableStream):
     """Keeps one row per change of a production order's status, in version order rather than arrival order.
 
-    A late version can create a change, or undo one that seemed to be there. So all versions are kept,
-    and the changes of each order that a batch mentions are worked out again and replaced together.
+    A late version can create a change, or undo one that seemed to be there. So the state holds the distinct
+    times and statuses of each order, which must fit in one row, and the changes of a touched order are replaced
+    together.
     """
 
-    def __init__(self, warehouse: ParquetWarehouse):
-        super().__init__(warehouse, "production_status_changes", _SCHEMA)
-        self.versions = warehouse.table("production_status_versions")
+    def __init__(self, warehouse: Warehouse, folder: str | None = None):
+        super().__init__(warehouse, "production_status_changes", _SCHEMA, folder)
 
     def changes(self, lake: Lake) -> DataFrame:
-        return lake["tisfc001"].select("pdno", "timestamp", "osta").dropna()
+        versions = lake["tisfc001"].select("pdno", F.col("timestamp").alias("changed_at"), "osta").dropna()
+        return versions.groupBy("pdno").agg(F.collect_set(F.struct("changed_at", "osta")).alias("versions"))
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        orders, _ = run_concurrently(
-            self.warehouse.spark,
-            lambda: materialize(batch.select("pdno").distinct()),
-            lambda: self.versions.append(batch, once=batch_name),
+        in_time = Window.partitionBy("pdno").orderBy("changed_at")
+        revised = (
+            batch.select("pdno", F.inline("versions"))
+            .groupBy("pdno", "changed_at")
+            .agg(F.max("osta").alias("to_status"))
+            .select("pdno", "changed_at", F.lag("to_status").over(in_time).alias("from_status"), "to_status")
+            .where("NOT from_status <=> to_status")
+            .withColumn("previous_change_at", F.lag("changed_at").over(in_time))
         )
-        revised = changes(self.versions.read_matching(orders, batch.schema), ["pdno"], "timestamp", ["osta"])
-        rows = revised.with_previous("previous_change_at", F.col("timestamp")).rows.selectExpr(
-            "pdno", "timestamp AS changed_at", "before.osta AS from_status", "osta AS to_status", "previous_change_at"
-        )
-        self.table.merge(rows, ["pdno"])
+        self.table.replace_groups(revised, ["pdno"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,40 +10,49 @@ from pyspark.sql import DataFrame, SparkSession
 from lakemill.frames import no_rows
 from lakemill.operators.latest import latest_per_key
 from lakemill.plans.definitions import DefinitionError, Replica
-from lakemill.sinks.parquet import ParquetWarehouse
+from lakemill.sinks.table import Warehouse
 from lakemill.sources.lake import Lake
-from lakemill.sources.schemas import SOURCES
-from lakemill.streaming.job import StreamJob
+from lakemill.sources.schemas import SOURCES, DeclaredSource
+from lakemill.streaming.job import TableStream
 
 
-class ReplicaStream(StreamJob):
+class ReplicaStream(TableStream):
     """Keeps the replica of an incremental job current from versions that arrive late, twice or out of order.
 
-    Unlike a sync by high-water mark it misses no late row. An older version never replaces a newer one,
-    and null keys match each other. Sources that the job joins in are read as they were when it started.
+    Unlike a sync by high-water mark it misses no late row. The state holds each key's newest version, so an
+    older one never replaces it, and null keys match each other. Sources that the job joins in are read as they
+    were when it started. `declared` holds any sources beyond the standard ones.
+
+    A new stream reads the lake from its beginning, and so takes an existing replica through its history again.
     """
 
-    def __init__(self, warehouse: ParquetWarehouse, job: Replica):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        job: Replica,
+        folder: str | None = None,
+        declared: Mapping[str, DeclaredSource] | None = None,
+    ):
         if not job.version or job.aggregates:
             raise DefinitionError(f"Job {job.key} cannot be streamed: that takes a version, and no grouping.")
-        super().__init__(warehouse, job.target, job.fetch(_EmptySources(warehouse.spark)).schema)
+        super().__init__(warehouse, job.target, job.fetch(_EmptySources(warehouse.spark, declared or {})).schema, folder)
         self.job = job
 
     def changes(self, lake: Lake) -> DataFrame:
-        versions = self.job.fetch(_OneStreamedSource(lake, self.job.source))
-        return self.job.clean(versions).dropna(subset=[self.job.version])
+        versions = self.job.clean(self.job.fetch(_OneStreamedSource(lake, self.job.source)))
+        return latest_per_key(versions.dropna(subset=[self.job.version]), self.job.row_key, [self.job.version])
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        keys, version = self.job.row_key, self.job.version
-        self.table.merge_newer(latest_per_key(batch, keys, [version]), keys, version)
+        self.table.merge(batch, self.job.row_key, nulls_match=True)
 
 
 @dataclass(frozen=True)
 class _EmptySources:
     spark: SparkSession
+    declared: Mapping[str, DeclaredSource]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return no_rows(self.spark, SOURCES[name].schema)
+        return no_rows(self.spark, (self.declared.get(name) or SOURCES[name]).schema)
 
 
 @dataclass(frozen=True)
@@ -51,4 +61,5 @@ class _OneStreamedSource:
     streamed: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return (self.lake if name == self.streamed else Lake(self.lake.spark, self.lake.path))[name]
+        at_rest = Lake(self.lake.spark, self.lake.path, declared=self.lake.declared)
+        return (self.lake if name == self.streamed else at_rest)[name]

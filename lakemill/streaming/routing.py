@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from lakemill.frames import stack
-from lakemill.sinks.parquet import ParquetWarehouse
+from lakemill.sinks.table import Warehouse
 from lakemill.sources.fetched import fetched_rows, row_count, succeeded
 from lakemill.sources.lake import Lake, StreamingLake
-from lakemill.streaming.job import StreamJob
+from lakemill.streaming.job import TableStream
 
 _TOTALS_SCHEMA = (
     "job string, runs bigint, failed_runs bigint, empty_runs bigint, rows_landed bigint, last_success timestamp_ntz"
@@ -20,37 +19,34 @@ _LANDED_SCHEMA = (
 )
 
 
-class FetchRouter(StreamJob):
+class FetchRouter(TableStream):
     """Lands the rows of successful fetches under `landing/job=<key>`, and keeps running totals per job.
 
     The landing is a query of its own, into Spark's file sink, which writes each row exactly once. While
     the job runs, the totals and the landing can therefore be a batch apart.
     """
 
-    def __init__(self, warehouse: ParquetWarehouse):
-        super().__init__(warehouse, "fetch_totals", _TOTALS_SCHEMA)
-        self.landing_dir = f"{warehouse.path}/landing"
+    def __init__(self, warehouse: Warehouse, folder: str | None = None):
+        super().__init__(warehouse, "fetch_totals", _TOTALS_SCHEMA, folder)
+        self.landing_dir = f"{self.folder}/landing"
 
     def changes(self, lake: Lake) -> DataFrame:
-        """Each run's contribution to the totals."""
-        return lake.fetch_batches().select(
-            "job",
-            F.lit(1).alias("runs"),
-            (~succeeded()).cast("int").alias("failed_runs"),
-            (succeeded() & (row_count() == 0)).cast("int").alias("empty_runs"),
-            F.when(succeeded(), row_count()).otherwise(0).alias("rows_landed"),
-            F.when(succeeded(), F.col("fetched_at")).alias("last_success"),
+        runs = lake.fetch_batches().groupBy("job")
+        return runs.agg(
+            F.count("*").alias("runs"),
+            F.count_if(~succeeded()).alias("failed_runs"),
+            F.count_if(succeeded() & (row_count() == 0)).alias("empty_runs"),
+            F.sum(F.when(succeeded(), row_count()).otherwise(0)).alias("rows_landed"),
+            F.max(F.when(succeeded(), F.col("fetched_at"))).alias("last_success"),
         )
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        counts = (F.sum(name).alias(name) for name in ("runs", "failed_runs", "empty_runs", "rows_landed"))
-        totals = stack([self.result(), batch]).groupBy("job").agg(*counts, F.max("last_success").alias("last_success"))
-        self.table.replace(totals, once=batch_name)
+        self.table.merge(batch, ["job"], nulls_match=True)
 
-    def start(self, lake: StreamingLake, interval: str | None = None) -> list[StreamingQuery]:
+    def writers(self, lake: StreamingLake) -> dict[str, DataStreamWriter]:
         rows = fetched_rows(lake.fetch_batches().where(succeeded())).drop("outcome")
         landing = rows.writeStream.format("parquet").partitionBy("job").option("path", self.landing_dir)
-        return [self._launch(landing, "landing", interval), *super().start(lake, interval)]
+        return {"landing": landing, **super().writers(lake)}
 
     def landed(self) -> DataFrame:
         """The rows landed by completed batches. A filter on `job` reads only that job's folder."""

@@ -5,60 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemill.concurrency import run_concurrently
 from lakemill.frames import stack
-from lakemill.operators.joins import lookup
-from lakemill.operators.latest import latest_per_key
-from lakemill.sinks.parquet import ParquetWarehouse
+from lakemill.sinks.table import Warehouse
 from lakemill.sources.lake import Lake
-from lakemill.streaming.job import StreamJob
-from lakemill.workspace import materialize
+from lakemill.streaming.job import TableStream, batch_time
+
+# An order's lines are spread over this many rows of state, each with a copy of the header.
+# Changing it takes a new checkpoint.
+PARTS_PER_ORDER = 8
 
-_LINE_KEY = ["orno", "pono"]
-_LINE_COLUMNS = [*_LINE_KEY, "timestamp", "item", "qoor"]
-_HEADER_COLUMNS = ["orno", "timestamp", "hdst", "ofbp", "ccur"]
 _JOINED_SCHEMA = (
-    "orno string, pono int, timestamp timestamp_ntz, item string, qoor decimal(19,6), "
-    "has_header boolean, hdst int, ofbp string, ccur string"
+    "orno string, pono int, item string, qoor decimal(19,6), has_header boolean, hdst int, ofbp string, ccur string"
 )
 
 
-class LinesWithHeaders(StreamJob):
+class LinesWithHeaders(TableStream):
     """Keeps each sales line joined to its order's current header, whichever of the two arrives first.
 
-    A stream-to-stream join would only append pairs. Here a header that arrives or changes, however late,
-    rewrites the lines of its order.
+    A stream-to-stream join would only append pairs. Here lines and header meet in the state of their order.
+    A header that arrives or changes, however late, rewrites the order's lines; a new line rewrites only itself.
     """
 
-    def __init__(self, warehouse: ParquetWarehouse):
-        super().__init__(warehouse, "sales_lines_with_headers", _JOINED_SCHEMA)
-        self.headers = warehouse.table("current_sales_headers")
+    def __init__(self, warehouse: Warehouse, folder: str | None = None):
+        super().__init__(warehouse, "sales_lines_with_headers", _JOINED_SCHEMA, folder)
 
     def changes(self, lake: Lake) -> DataFrame:
-        """Both streams as one, in which only lines have a position."""
-        lines = lake["tdsls401"].select(*_LINE_COLUMNS).where(F.col("pono").isNotNull())
-        return stack([lines, lake["tdsls400"].select(*_HEADER_COLUMNS)]).dropna(subset=["orno", "timestamp"])
+        """The versions of the lines in each touched part of an order, with its current header."""
+        lines = lake["tdsls401"].dropna(subset=["orno", "pono", "timestamp"])
+        line = F.struct("pono", "timestamp", "item", "qoor", batch_time()).alias("line")
+        headers = lake["tdsls400"].dropna(subset=["orno", "timestamp"])
+        header = F.struct("timestamp", "hdst", "ofbp", "ccur", batch_time()).alias("header")
+        both = [
+            lines.select("orno", F.pmod(F.hash("pono"), F.lit(PARTS_PER_ORDER)).alias("part"), line),
+            headers.select("orno", F.explode(F.lit(list(range(PARTS_PER_ORDER)))).alias("part"), header),
+        ]
+        parts = stack(both).groupBy("orno", "part")
+        orders = parts.agg(F.max("header").alias("header"), F.collect_set("line").alias("lines"))
+        return orders.select("orno", "header", F.explode("lines").alias("line"), batch_time())
 
     def apply(self, batch: DataFrame, batch_name: str) -> None:
-        """Store newer headers, then rebuild the batch's own lines and all lines of its headers.
-
-        A new line thus leaves the other lines of its order alone, however many they are.
-        """
-        headers = batch.where(F.isnull("pono")).select(*_HEADER_COLUMNS)
-        lines = batch.where(F.isnotnull("pono"))
-        mentioned, _ = run_concurrently(
-            self.warehouse.spark,
-            lambda: materialize(batch.select(*_LINE_KEY).distinct()),
-            lambda: self.headers.merge_newer(latest_per_key(headers, ["orno"]), ["orno"], "timestamp"),
+        current = batch.groupBy("orno", "line.pono").agg(
+            F.max("line").alias("line"),
+            F.max("header").alias("header"),
+            F.expr("bool_or(batch_time IN (line.batch_time, header.batch_time)) AS touched"),
         )
-        affected = (mentioned.dropna(), mentioned.where(F.isnull("pono")).drop("pono"))
-        stored = (self.table.read_matching(keys, self.schema) for keys in affected)
-        current_lines = latest_per_key(stack([*stored, lines]).select(*_LINE_COLUMNS), _LINE_KEY)
-        current_headers = self.headers.read_matching(mentioned.select("orno").distinct(), headers.schema).select(
-            "orno", F.lit(True).alias("has_header"), "hdst", "ofbp", "ccur"
+        joined = current.where("touched").selectExpr(
+            *("orno", "pono", "line.item", "line.qoor"),
+            *("header IS NOT NULL AS has_header", "header.hdst", "header.ofbp", "header.ccur"),
         )
-        self.table.merge(lookup(current_lines, current_headers, "orno").fillna({"has_header": False}), _LINE_KEY)
-
-    def result(self) -> DataFrame:
-        """The joined lines as of the last completed batch, without the version that decides between them."""
-        return super().result().drop("timestamp")
+        self.table.merge(joined, ["orno", "pono"])

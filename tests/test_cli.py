@@ -69,6 +69,12 @@ def test_load_reports_the_table_and_its_quarantine(run, warehouse, tmp_path):
     assert printed == [{"table": "weights", "rows": 2}, {"table": "weights_quarantine", "rows": 1}]
 
 
+def test_load_passes_options_to_the_reader(run, warehouse, tmp_path):
+    (tmp_path / "sizes.csv").write_text("x;y\n1;2\n")
+    run(f"load sizes csv {tmp_path}/sizes.csv --schema x:int,y:int --option sep=; --warehouse {warehouse.path}")
+    assert tuple(warehouse.table("sizes").read().first()) == ("csv", 1, 2)
+
+
 def test_report_stores_its_table(run, places, warehouse):
     code, (printed,) = run(f"report closed_orders_still_planned {places}")
     assert (code, printed["rows"]) == (0, 1)
@@ -97,10 +103,19 @@ def test_stream_explains_why_a_job_cannot_be_streamed(run, places):
         run(f"stream tirou002 {places}")
 
 
-def test_compact_leaves_one_folder_and_names_the_others(spark, run, places, warehouse):
+def test_stream_writes_to_a_database_if_given_a_folder_for_its_state(run, places, database, tmp_path):
+    (tmp_path / "target.json").write_text(json.dumps({"url": database.url}))
+    command = f"stream tisfc001 {places.partition(' --warehouse')[0]} --target-database {tmp_path}/target.json"
+    with pytest.raises(SystemExit, match="--state-folder"):
+        run(command)
+    run(f"{command} --state-folder {tmp_path}/state")
+    assert database.count('"original_tisfc001"') == 1
+
+
+def test_snapshots_names_the_current_folder_and_the_others(spark, run, places, warehouse):
     for _ in range(2):
         run(f"sync tirou002 {places}")
-    _, (printed,) = run(f"compact original_tirou002 --warehouse {warehouse.path}")
+    _, (printed,) = run(f"snapshots original_tirou002 --warehouse {warehouse.path}")
 
-    assert (len(printed["folders"]), len(printed["unused_folders"])) == (1, 2)
-    assert spark.read.parquet(*printed["folders"]).count() == 3
+    assert len(printed["unused_folders"]) == 1
+    assert spark.read.parquet(printed["folder"]).count() == 3

@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import date
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +16,7 @@ from pyspark.errors import StreamingQueryException
 from lakemill.files import Folder
 from lakemill.plans.definitions import DefinitionError
 from lakemill.plans.replicas import ITEM_MASTER, PRODUCTION_ORDERS, ROUTINGS, SALES_LINES
+from lakemill.sinks.database import DatabaseWarehouse
 from lakemill.sinks.parquet import ParquetWarehouse
 from lakemill.sources.lake import Lake, StreamingLake
 from lakemill.streaming.bookings import BookingArchive, DailyWorkCentreHours
@@ -23,7 +25,7 @@ from lakemill.streaming.replicas import ReplicaStream
 from lakemill.streaming.routing import FetchRouter
 from lakemill.streaming.sales import LinesWithHeaders
 from tests.support.compare import assert_rows, bag
-from tests.support.lakes import at, messy_sources, records, write_lake
+from tests.support.lakes import at, drop_column, messy_sources, records, write_lake
 
 
 def sales_line_replica(warehouse):
@@ -48,14 +50,20 @@ def crash_after_first_write(monkeypatch):
     monkeypatch.setattr(Folder, "create_file", dying)
 
 
+def shuffled_thirds():
+    sources = {name: random.Random(2).sample(rows, len(rows)) for name, rows in messy_sources(seed=2).items()}
+    return [{name: rows[start::3] for name, rows in sources.items()} for start in range(3)]
+
+
+def in_one_batch(make_job, lake):
+    return bag(make_job(ParquetWarehouse(lake.spark)).catch_up(StreamingLake(lake.spark, lake.path)))
+
+
 @pytest.mark.parametrize(
-    "make_job",
-    [sales_line_replica, BookingArchive, DailyWorkCentreHours, ProductionStatusChanges, LinesWithHeaders, FetchRouter],
+    "make_job", [sales_line_replica, DailyWorkCentreHours, ProductionStatusChanges, LinesWithHeaders, FetchRouter]
 )
 def test_shuffled_batches_with_a_crash_give_the_same_table_as_one_batch(spark, deliver, monkeypatch, make_job):
-    sources = {name: random.Random(2).sample(rows, len(rows)) for name, rows in messy_sources(seed=2).items()}
-    thirds = [{name: rows[start::3] for name, rows in sources.items()} for start in range(3)]
-    warehouse = ParquetWarehouse(spark)
+    thirds, warehouse = shuffled_thirds(), ParquetWarehouse(spark)
 
     make_job(warehouse).catch_up(deliver(**thirds[0]))
     crash_after_first_write(monkeypatch)
@@ -65,10 +73,57 @@ def test_shuffled_batches_with_a_crash_give_the_same_table_as_one_batch(spark, d
     lake = deliver(**thirds[2])
     streamed = bag(make_job(warehouse).catch_up(lake))
 
-    at_once = make_job(ParquetWarehouse(spark))
-    at_once.apply(at_once.changes(Lake(spark, lake.path)), "everything")
     assert streamed
-    assert streamed == bag(at_once.result())
+    assert streamed == in_one_batch(make_job, lake)
+
+
+def test_a_crash_after_an_append_to_the_archive_repeats_nothing(warehouse, deliver):
+    thirds = shuffled_thirds()
+    for third in thirds[:2]:
+        BookingArchive(warehouse).catch_up(deliver(**third))
+    # Without its commit, the second batch looks as if the application had died right after writing it.
+    commits = list(Path(warehouse.path).glob("_checkpoints/*/commits/1"))
+    for commit in commits:
+        commit.unlink()
+        commit.with_name(".1.crc").unlink(missing_ok=True)
+    lake = deliver(**thirds[2])
+
+    assert len(commits) == 2
+    assert bag(BookingArchive(warehouse).catch_up(lake)) == in_one_batch(BookingArchive, lake)
+
+
+@pytest.mark.parametrize("make_job", [DailyWorkCentreHours, ProductionStatusChanges])
+def test_a_stream_into_a_database_gives_the_same_table(database, deliver, tmp_path, make_job):
+    lake = [deliver(**third) for third in shuffled_thirds()][-1]
+    streamed = make_job(DatabaseWarehouse(database), str(tmp_path / "state")).catch_up(lake)
+    assert bag(streamed) == in_one_batch(make_job, lake)
+
+
+def batches_offered(job, lake, *columns):
+    """Run a job against a table that cannot be read, and return what each batch offers to it."""
+    offered = []
+    job.table = SimpleNamespace(merge=lambda rows, *_, **__: offered.append(bag(rows.select(*columns))))
+    (query,) = job.start(lake)
+    query.awaitTermination()
+    return offered
+
+
+def test_a_batch_offers_only_its_own_keys_and_never_reads_the_table(warehouse, deliver):
+    job = ReplicaStream(warehouse, PRODUCTION_ORDERS)
+    batches_offered(job, deliver(tisfc001=records("pdno osta", ("A", 20), ("B", 20), timestamp="2024-02-01")), "pdno")
+    lake = deliver(tisfc001=records("pdno osta", ("A", 10), ("C", 10), timestamp="2024-01-01"))
+    assert batches_offered(job, lake, "pdno", "osta") == [bag([("A", 20), ("C", 10)])]
+
+
+def test_a_column_that_the_files_have_lost_stops_the_stream_before_it_writes(warehouse, deliver):
+    job = ReplicaStream(warehouse, PRODUCTION_ORDERS)
+    job.catch_up(deliver(tisfc001=records("pdno osta timestamp", ("A", 10, "2024-01-01"))))
+    lake = deliver(tisfc001=records("pdno osta timestamp", ("A", 20, "2024-02-01")))
+    drop_column(lake.path, "production_orders", "osta")
+
+    with pytest.raises(DefinitionError, match="osta"):
+        job.catch_up(lake)
+    assert_rows(job.result().select("pdno", "osta"), ("A", 10))
 
 
 def test_a_late_version_never_replaces_a_newer_one(warehouse, deliver):
@@ -109,17 +164,17 @@ def test_a_job_without_versions_cannot_be_streamed(warehouse):
         ReplicaStream(warehouse, ITEM_MASTER)
 
 
-def test_the_archive_takes_each_delivery_once_and_quarantines_unusable_rows(warehouse, make_lake):
+def test_the_archive_takes_each_delivery_once_and_quarantines_unusable_rows(warehouse, deliver):
     columns = "sequencenumber timestamp hrea"
     first = records(columns, (1, "2018-01-01", None), (1, "2018-01-01", None), (None, "2018-01-01", 1))
     second = records(columns, (1, "2018-01-01", None), (1, "2018-01-01", 2), (1, "2025-01-01", None), (2, None, 1))
     job = BookingArchive(warehouse)
-    for name, rows in (("first", first), ("second", second), ("second", second)):
-        job.apply(job.changes(make_lake(bptmm120=rows)), name)
+    for rows in (first, second):
+        job.catch_up(deliver(bptmm120=rows))
 
     archive = job.result().select("timestamp", "hrea")
     assert_rows(archive, (at("2018-01-01"), None), (at("2018-01-01"), 2), (at("2025-01-01"), None))
-    assert_rows(job.quarantine.read().select("sequencenumber"), (None,), (2,))
+    assert_rows(job.quarantined().select("sequencenumber"), (None,), (2,))
 
 
 def test_a_correction_takes_its_hours_back_from_another_centre_and_day(warehouse, deliver):
@@ -151,11 +206,11 @@ def test_a_header_that_arrives_later_updates_its_lines(warehouse, deliver):
     assert_rows(joined.select("pono", "has_header", "hdst"), (10, True, 5), (20, True, 5))
 
 
-def test_a_new_line_does_not_rewrite_the_rest_of_its_order(spark, warehouse, deliver):
+def test_a_new_line_does_not_rewrite_the_rest_of_its_order(warehouse, deliver):
     job, order = LinesWithHeaders(warehouse), {"orno": "S1", "timestamp": "2024-01-01"}
     job.catch_up(deliver(tdsls401=records("pono", (10,), (20,), **order), tdsls400=records("hdst", (5,), **order)))
-    job.catch_up(deliver(tdsls401=records("pono", (30,), **order)))
-    assert_rows(spark.read.parquet(job.table.current_folders()[-1]).select("pono", "hdst"), (30, 5))
+    lake = deliver(tdsls401=records("pono", *((pono,) for pono in range(30, 60)), **order))
+    assert batches_offered(job, lake, "pono", "hdst") == [bag((pono, 5) for pono in range(30, 60))]
 
 
 def test_fetched_rows_land_once_in_the_folder_of_their_job(warehouse, deliver):
