@@ -1,215 +1,192 @@
-"""Start and end times for open operations under limited capacity.
+"""Start and end times for open operations, on machines with shift calendars.
 
-The operations are queued by urgency and cut into waves of a fixed size. All waves are loaded at the same
-time, each in its own task: in order of urgency, an operation takes the first gap on its work centre that
-fits it. Running totals then push each wave back until it follows the one before. Starting later never
-leaves an operation short of material, so the plan stays feasible; it is not claimed to be optimal.
+Operations are booked one after another, each into the earliest gap that fits it. Later bookings only fill gaps, so
+none could start sooner without moving another. An operation thus waits only for its own work centre, its
+predecessor and its material.
 
-Each work centre does one operation at a time, around the clock. Inside this module, times and durations
-are whole seconds, counted from now.
+The order of booking is by stage, an operation's place in its routing, and within a stage by urgency. Work centres
+do not affect each other within a stage, so each stage is one Spark job in which all are loaded side by side. A task
+streams through its queues and holds only the gaps of their machines.
 """
 
 from __future__ import annotations
 
-from bisect import insort
 from collections import defaultdict
-from datetime import datetime, timedelta
+from collections.abc import Iterator
+from datetime import datetime, time, timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakemill import business
+from lakemill.concurrency import run_concurrently
 from lakemill.frames import stack
 from lakemill.functions.amounts import total, widen
-from lakemill.functions.times import EPOCH, seconds_between, time_literal
+from lakemill.functions.times import EPOCH, time_literal
 from lakemill.operators.joins import lookup
 from lakemill.operators.latest import current_versions
 from lakemill.operators.sequences import as_of_join, in_order
-from lakemill.plans.materials import unissued_materials
+from lakemill.reports.machines import HOUR, HOURS_PER_WEEK, NEVER, Machine, book_earliest
 from lakemill.reports.shop_floor import OPERATION_KEY, work_centre_names
-from lakemill.reports.supply import expected_receipts, stock_lots
+from lakemill.reports.supply import expected_receipts, open_demand, open_orders, planning_day, stock_lots
 from lakemill.sources.lake import Lake
 from lakemill.sources.schemas import Sources
-from lakemill.workspace import materialize
+from lakemill.workspace import materialize, ship_library
 
-# Orders are served by due date, undated ones last.
-_URGENCY = ["undated", "due_at", "pdno"]
-
-# Longer run and move times are taken for typing errors, which would otherwise overflow the calendar.
+# Longer run and move times are taken for typing errors.
 LONGEST_PLAUSIBLE_HOURS = 365 * 24
 
+# What loading a stage leaves: slots, which have a `pdno` and clock times, and gaps, which are in working time.
+_LOADED = pa.schema(
+    {
+        "cwoc": pa.string(),
+        "machine_id": pa.int64(),
+        "week_hours": pa.list_(pa.int32()),
+        "pdno": pa.string(),
+        "opno": pa.int32(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "moved_on": pa.int64(),
+    }
+)
+
 
 def finite_capacity_schedule(
-    spark: SparkSession,
-    lake_dir: str,
-    *,
-    now: datetime = business.REPORT_DATE,
-    operations_per_wave: int = 2000,
-    procurement_time: timedelta = timedelta(days=30),
+    spark: SparkSession, lake_dir: str, *, now: datetime = business.REPORT_DATE, least_parallel_orders: int = 200
 ) -> DataFrame:
-    """Give every open operation of an open order a `start_at` and an `end_at`, from `now` on.
+    """Give every open operation of an open order a machine of its work centre, a `start_at` and an `end_at`.
+
+    An operation holds its machine from start to end, pausing outside the machine's hours. It starts no sooner
+    than `now`, than its order's `ready_day`, and than its predecessor has ended and been moved on. Orders get
+    stock and receipts in order of their requested day, and `ready_day` is when they have all that will ever come;
+    `material_short` tells that some will not. Machines serve orders by requested date, undated ones last.
 
-    An operation starts only once the one before it has ended and been moved on, its work centre is
-    free, and its order's materials are there (`material_ready_at`). Where stock and open purchases do
-    not cover them, `material_short` is set and the rest is assumed to take `procurement_time`.
+    An operation is listed without a machine or times if its centre has no machine that ever works, or if its
+    run or move time exceeds a year.
 
-    A run or move time of more than a year counts as one year; its order is marked `implausible` and
-    queued last. Larger waves leave work centres idle less often, and take longer to load.
+    Once fewer than `least_parallel_orders` routings go on, their remaining stages are loaded in a single pass
+    rather than with a job each. That changes no start time.
     """
-    lake = Lake(spark, lake_dir)
-    operations = materialize(_open_operations(lake))
-    orders = operations.groupBy(*_URGENCY).agg(F.bool_or("too_long").alias("implausible"))
-    dated = lookup(operations, _material_dates(orders, lake, now, procurement_time), "pdno", "inner").withColumns(
-        {
-            "release": F.ceil(seconds_between(time_literal(now), F.col("material_ready_at"))).cast("long"),
-            "feasible_due": F.greatest("due_at", "material_ready_at"),
-        }
+    ship_library(spark)
+    lake, monday = Lake(spark, lake_dir), datetime.combine(now.date() - timedelta(days=now.weekday()), time())
+    machines = _working_machines(lake)
+    operations, dates = run_concurrently(
+        spark, lambda: materialize(_open_operations(lake, machines)), lambda: materialize(_material_dates(lake, now))
     )
-    queue = in_order(dated, [], ["implausible", "undated", "feasible_due", "due_at", *OPERATION_KEY])
-    placed = queue.with_sum_before("place", F.lit(1)).rows
-    waves = materialize(placed.withColumn("wave", F.expr(f"int(place DIV {operations_per_wave:d})")))
-    slots = materialize(_load_waves(lookup(waves, _earliest_starts(waves), "wave", "inner")))
+    dated = lookup(operations, dates, "pdno").fillna({"material_short": False})
+    dated = dated.withColumn("ready_day", F.coalesce("ready_day", F.lit(now.date())))
 
-    start = F.col("start") + F.col("delay")
-    return (
-        lookup(slots, _delays(slots), "wave", "inner")
-        .transform(lookup, work_centre_names(lake), "cwoc")
-        .select(
-            *OPERATION_KEY,
-            "cwoc",
-            "centre_name",
-            "material_ready_at",
-            "material_short",
-            _seconds_after(now, start).alias("start_at"),
-            _seconds_after(now, start + F.col("run")).alias("end_at"),
-            "due_at",
-            "implausible",
-        )
-        .withColumn("is_late", F.col("end_at") > F.col("due_at"))
-    )
+    ready = F.datediff("ready_day", F.lit(monday.date())).cast("long") * 24 * HOUR
+    release = F.greatest(ready, F.ceil(F.lit((now - monday).total_seconds())))
+    routed = in_order(dated.where("schedulable").withColumn("release", release), ["pdno"], ["opno"])
+    slots = _load_stages(materialize(routed.with_sum_before("stage", F.lit(1)).rows), machines, least_parallel_orders)
 
+    times = (time_literal(monday) + F.expr(f"INTERVAL 1 SECOND * `{name}`") for name in ("start", "end"))
+    columns = [*OPERATION_KEY, "cwoc", "centre_name", "ready_day", "material_short", "machine_id"]
+    scheduled = lookup(dated.join(slots.drop("cwoc"), OPERATION_KEY, "left"), work_centre_names(lake), "cwoc")
+    return scheduled.select(*columns, *times).toDF(*columns, "start_at", "end_at")
 
-def _whole_seconds(hours: str) -> Column:
-    return F.ceil(F.least(F.greatest(hours, F.lit(0)), F.lit(LONGEST_PLAUSIBLE_HOURS)) * 3600).cast("long")
 
+def _working_machines(lake: Lake) -> DataFrame:
+    hours = F.sort_array(F.array_intersect("week_hours", F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
+    machines = lake.machine_shifts().select("cwoc", "machine_id", hours.alias("week_hours"))
+    return machines.dropna().where(F.size("week_hours") > 0)
 
-def _seconds_after(moment: datetime, seconds: Column) -> Column:
-    return time_literal(moment) + F.expr("INTERVAL 1 SECOND") * seconds
 
+def _open_operations(sources: Sources, machines: DataFrame) -> DataFrame:
+    plausible = F.greatest("rutm", "mvtm", F.lit(0)) <= LONGEST_PLAUSIBLE_HOURS
+
+    def seconds(hours: str, least: int) -> Column:
+        return F.when(plausible, F.greatest(F.ceil(F.col(hours) * HOUR), F.lit(least)).cast("long"))
 
-def _open_operations(sources: Sources) -> DataFrame:
-    due = F.coalesce(*(F.nullif(name, time_literal(EPOCH)) for name in ("cdld", "rdld")))
-    orders = (
-        current_versions(sources["tisfc001"], ["pdno"], ["osta", "cdld", "rdld"])
-        .where(F.col("osta") <= business.LAST_OPEN_ORDER_STATUS)
-        .select("pdno", due.alias("due_at"), due.isNull().alias("undated"))
-    )
     return (
         current_versions(sources["tisfc010"], OPERATION_KEY, ["opst", "cwoc", "rutm", "mvtm"])
         .where(F.col("opst") <= business.LAST_OPEN_OPERATION_STATUS)
+        .fillna({"cwoc": business.UNASSIGNED_WORK_CENTRE})
+        .transform(lookup, open_orders(sources), "pdno", "inner")
+        .transform(lookup, machines.selectExpr("cwoc", "true AS has_machine").distinct(), "cwoc")
         .select(
             *OPERATION_KEY,
-            F.coalesce("cwoc", F.lit(business.UNASSIGNED_WORK_CENTRE)).alias("cwoc"),
-            _whole_seconds("rutm").alias("run"),
-            _whole_seconds("mvtm").alias("move"),
-            (F.greatest("rutm", "mvtm", F.lit(0)) > LONGEST_PLAUSIBLE_HOURS).alias("too_long"),
+            "cwoc",
+            F.nullif("at", time_literal(EPOCH)).alias("requested_at"),
+            seconds("rutm", least=1).alias("run"),
+            seconds("mvtm", least=0).alias("move"),
+            (plausible & F.col("has_machine")).alias("schedulable"),
         )
-        .transform(lookup, orders, "pdno", "inner")
     )
 
 
-def _material_dates(orders: DataFrame, sources: Sources, now: datetime, procurement_time: timedelta) -> DataFrame:
-    """Hand each item's stock and receipts to the orders by urgency, and note when each order has all it needs."""
-    needs = (
-        unissued_materials(sources)
-        .where(F.col("sitm").isNotNull())
-        .transform(lookup, orders, "pdno", "inner")
-        .groupBy(F.col("sitm").alias("item"), *_URGENCY)
-        .agg(total("open_quantity").alias("needed"))
-    )
-    queued = in_order(needs, ["item"], _URGENCY).with_sum_before("ahead", F.col("needed")).rows
+def _material_dates(sources: Sources, now: datetime) -> DataFrame:
+    """Per order with needs: the last day on which one of them gets covered, and whether any never does."""
+    needs = open_demand(sources).dropna(subset=["item"]).groupBy("item", planning_day(now), "pdno")
+    queue = in_order(needs.agg(total("quantity").alias("needed")), ["item"], ["day", "pdno"])
+    queued = queue.with_sum_before("ahead", F.col("needed")).rows
 
-    # Receipts can be used from the day after they are expected; stock and overdue receipts at once.
-    usable = F.greatest(F.date_add(F.col("at").cast("date"), 1).cast("timestamp_ntz"), time_literal(now))
+    so_far = Window.partitionBy("item").orderBy("day")
     supply = (
-        stack([stock_lots(sources), expected_receipts(sources).where(F.col("quantity") > 0)])
-        .groupBy("item", usable.alias("usable_at"))
+        stack([stock_lots(sources), expected_receipts(sources)])
+        .groupBy("item", planning_day(now))
         .agg(total("quantity").alias("quantity"))
+        .withColumn("supplied", F.sum("quantity").over(so_far))
+        .withColumn("peak", F.max("supplied").over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
+        .where("peak IS NULL OR supplied > peak")
     )
-    supplied = F.sum("quantity").over(Window.partitionBy("item").orderBy("usable_at"))
-
     # With both totals negated, "as of" finds the first day on which supply reaches a need.
     covered = as_of_join(
-        queued.withColumn("needed_so_far", -widen(F.col("ahead") + F.col("needed"))),
-        supply.select("item", "usable_at", (-supplied).alias("supplied_so_far")),
+        queued.select("item", "pdno", (-widen(F.col("ahead") + F.col("needed"))).alias("needed_so_far")),
+        supply.selectExpr("item", "day AS covered_on", "-supplied AS supplied_so_far"),
         ["item"],
         at="needed_so_far",
         since="supplied_so_far",
     )
-    waits = covered.select(
-        "pdno",
-        F.coalesce("usable_at", time_literal(now + procurement_time)).alias("material_ready_at"),
-        F.isnull("usable_at").alias("material_short"),
+    return covered.groupBy("pdno").agg(
+        F.max("covered_on").alias("ready_day"), F.bool_or(F.isnull("covered_on")).alias("material_short")
     )
-    no_wait = orders.withColumns({"material_ready_at": time_literal(now), "material_short": F.lit(False)})
-    worst = (F.max(name).alias(name) for name in ("material_ready_at", "material_short", "implausible"))
-    return stack([waits, no_wait]).groupBy("pdno").agg(*worst)
-
-
-def _one_after_another(spans: DataFrame) -> DataFrame:
-    """Add `free_from`: when the earlier waves are over, if each takes its `length` and waits for its `begin`.
 
-    That is the sum of their lengths, plus the longest wait that any of them forces.
-    """
-    timed = in_order(spans, [], ["wave"]).with_sum_before("elapsed", F.col("length"))
-    waited = timed.with_max_before("waited", F.col("begin") - F.col("elapsed")).rows
-    return waited.withColumn("free_from", F.col("elapsed") + F.zeroifnull("waited"))
-
-
-def _earliest_starts(waves: DataFrame) -> DataFrame:
-    """A time before which each wave cannot start, going by the materials and busiest centres of earlier waves.
 
-    Knowing this, a late wave does not leave gaps for materials that will long be there.
-    """
-    load = F.col("load")
-    spans = (
-        waves.groupBy("wave", "cwoc", "release")
-        .agg(F.sum("run").alias("load"))
-        .groupBy("wave", "cwoc")
-        .agg(F.sum(load).alias("load"), F.max(F.col("release") + load).alias("end"))
-        .groupBy("wave")
-        .agg(F.max(load).alias("length"), (F.max("end") - F.max(load)).alias("begin"))
-    )
-    return _one_after_another(spans).selectExpr("wave", "free_from AS earliest")
-
-
-def _load_waves(waves: DataFrame) -> DataFrame:
-    """Add each operation's `start`, as if its wave had the plant to itself."""
-
-    # A nested function travels with the job, so executors need not have this package installed.
-    def load(wave: pa.Table) -> pa.Table:
-        wave = wave.sort_by("place")
-        booked, arrival, starts = defaultdict(list), {}, []
-        for step in wave.select(["pdno", "cwoc", "earliest", "release", "run", "move"]).to_pylist():
-            start = max(step["earliest"], step["release"], arrival.get(step["pdno"], 0))
-            for busy_from, busy_until in booked[step["cwoc"]]:
-                if start + step["run"] <= busy_from:
-                    break
-                start = max(start, busy_until)
-            insort(booked[step["cwoc"]], (start, start + step["run"]))
-            arrival[step["pdno"]] = start + step["run"] + step["move"]
-            starts.append(start)
-        return wave.append_column("start", pa.array(starts, pa.int64()))
-
-    # Waves are few bytes but much work, so Spark must not merge them into fewer tasks by their size.
-    spread = waves.repartitionById(waves.sparkSession.sparkContext.defaultParallelism, "wave")
-    return spread.groupBy("wave").applyInArrow(load, StructType([*waves.schema, StructField("start", LongType())]))
-
-
-def _delays(slots: DataFrame) -> DataFrame:
-    """How far each loaded wave must be pushed back so that it begins after the one before has ended."""
-    begin, end = F.min("start"), F.max(F.col("start") + F.col("run") + F.col("move"))
-    spans = slots.groupBy("wave").agg(begin.alias("begin"), (end - begin).alias("length"))
-    return _one_after_another(spans).selectExpr("wave", "greatest(free_from - begin, 0) AS delay")
+def _load_stages(operations: DataFrame, machines: DataFrame, least_parallel_orders: int) -> DataFrame:
+    """The slots of all operations. Each stage starts from the gaps, and the moved-on orders, of the one before."""
+    parallel_stages = operations.groupBy("stage").count().where(F.col("count") >= least_parallel_orders).count()
+    gaps, slots = machines.withColumns({"start": F.lit(0), "end": F.lit(NEVER)}), []
+    for stage in range(parallel_stages + 1):
+        is_last = stage == parallel_stages
+        queue = operations.where(F.col("stage") >= stage if is_last else F.col("stage") == stage)
+        if slots:
+            queue = queue.join(slots[-1].select("pdno", "moved_on"), "pdno")
+            queue = queue.withColumn("release", F.col("moved_on")).drop("moved_on")
+        if is_last:
+            work = stack([lookup(gaps, queue.select("cwoc").distinct(), "cwoc", "left_semi"), queue]).repartition(1)
+        else:
+            work = stack([gaps, queue]).repartition("cwoc")
+        # Gaps have no stage, and so come first.
+        ordered = work.sortWithinPartitions("stage", "start", F.asc_nulls_last("requested_at"), "pdno")
+        loaded = materialize(ordered.withColumn("chained", F.lit(is_last)).mapInArrow(_load, from_arrow_schema(_LOADED)))
+        gaps = loaded.where("pdno IS NULL")
+        slots.append(loaded.where("pdno IS NOT NULL"))
+    return stack(slots)
+
+
+def _load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read gaps and then operations; give the operations' slots and then the gaps that remain."""
+    centres: dict[str, dict[int, Machine]] = defaultdict(dict)
+    moved_on: dict[str, int] = {}
+    for batch in batches:
+        slots = []
+        for row in batch.to_pylist():
+            machines, order = centres[row["cwoc"]], row["pdno"]
+            if order is None:
+                machine = machines.setdefault(row["machine_id"], Machine(row["machine_id"], row["week_hours"]))
+                machine.gaps.append((row["start"], row["end"]))
+                continue
+            machine_id, start, end = book_earliest(machines.values(), moved_on.get(order, row["release"]), row["run"])
+            slots.append({**row, "machine_id": machine_id, "start": start, "end": end, "moved_on": end + row["move"]})
+            if row["chained"]:
+                moved_on[order] = end + row["move"]
+        yield pa.RecordBatch.from_pylist(slots, _LOADED)
+    for cwoc, machines in centres.items():
+        for machine in machines.values():
+            calendar = {"cwoc": cwoc, "machine_id": machine.machine_id, "week_hours": machine.week_hours}
+            gaps = [{**calendar, "start": start, "end": end} for start, end in machine.gaps]
+            yield pa.RecordBatch.from_pylist(gaps, _LOADED)

@@ -18,18 +18,19 @@ from lakemill.sources.lake import Lake
 from lakemill.sources.schemas import Sources
 
 
-def open_demand(sources: Sources) -> DataFrame:
-    """Each unissued material line of an open order `pdno` as `item`, `quantity` and `at`, the requested date.
-
-    An order is open only if all its versions say so.
-    """
-    orders = (
+def open_orders(sources: Sources) -> DataFrame:
+    """Each open production order `pdno` with `at`, its earliest requested date. All its versions must say it is open."""
+    return (
         sources["tisfc001"]
         .groupBy("pdno")
         .agg(F.max("osta").alias("osta"), F.min("rdld").alias("at"))
         .where(F.col("osta") <= business.LAST_OPEN_ORDER_STATUS)
     )
-    lines = lookup(unissued_materials(sources), orders, "pdno", "inner")
+
+
+def open_demand(sources: Sources) -> DataFrame:
+    """Each unissued material line of an open order `pdno` as `item`, `quantity` and `at`, the requested date."""
+    lines = lookup(unissued_materials(sources), open_orders(sources), "pdno", "inner")
     return lines.selectExpr("pdno", "sitm AS item", "open_quantity AS quantity", "at")
 
 
@@ -91,7 +92,8 @@ def material_shortages(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
-def _planning_day(now: datetime) -> Column:
+def planning_day(now: datetime) -> Column:
+    """The `day` of a movement's time `at`; that of `now` if it is overdue or undated."""
     return F.greatest(F.col("at").cast("date"), F.lit(now.date())).alias("day")
 
 
@@ -102,7 +104,7 @@ def projected_stock(spark: SparkSession, lake_dir: str, *, now: datetime = busin
     so even the busiest item brings it no more rows than the calendar has days.
     """
     lake = Lake(spark, lake_dir)
-    day = _planning_day(now)
+    day = planning_day(now)
     # Stock has no day, and so sorts ahead of every movement.
     movements = stack(
         [
@@ -130,8 +132,8 @@ def peg_supply_to_orders(spark: SparkSession, lake_dir: str, *, now: datetime =
     purchases to chase. Overdue and undated needs and receipts fall on the day of `now`.
     """
     lake = Lake(spark, lake_dir)
-    needs = open_demand(lake).select("item", _planning_day(now), "pdno", "quantity")
-    receipts = expected_receipts(lake).select("item", _planning_day(now), "orno", "quantity")
+    needs = open_demand(lake).select("item", planning_day(now), "pdno", "quantity")
+    receipts = expected_receipts(lake).select("item", planning_day(now), "orno", "quantity")
 
     def totals(rows: DataFrame, order: str) -> DataFrame:
         usable = rows.where(F.col("item").isNotNull() & (F.col("quantity") > 0))

@@ -2,43 +2,113 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-from itertools import pairwise
+import math
+import random
+from collections import defaultdict
+from datetime import date, datetime, time, timedelta
 
 from lakemill.business import REPORT_DATE
 from lakemill.reports.capacity import LONGEST_PLAUSIBLE_HOURS, finite_capacity_schedule
 from lakemill.sources.sql import first_per, over_lake
-from tests.support.compare import assert_rows, run_sql
+from tests.support.compare import assert_rows, bag, run_sql
 from tests.support.lakes import at, records
 
+HOUR = timedelta(hours=1)
+ALWAYS = list(range(168))
+
 OPEN_OPERATIONS_SQL = over_lake(f"""
 SELECT pdno, opno, greatest(rutm, 0), greatest(mvtm, 0)
 FROM (SELECT * FROM tisfc010 {first_per("pdno, opno", "timestamp, opst, cwoc, rutm, mvtm")})
-JOIN (SELECT * FROM tisfc001 {first_per("pdno", "timestamp, osta")}) USING (pdno)
-WHERE opno IS NOT NULL AND opst <= 5 AND osta <= 70
+WHERE opno IS NOT NULL AND opst <= 5 AND pdno IN (SELECT pdno FROM tisfc001 GROUP BY pdno HAVING max(osta) <= 70)
 """)
 
 
-def test_every_open_operation_gets_a_feasible_slot(spark, lake_dir):
-    hours = {(pdno, opno): (run, move) for pdno, opno, run, move in run_sql(lake_dir, OPEN_OPERATIONS_SQL)[1]}
-    slots = finite_capacity_schedule(spark, lake_dir, operations_per_wave=5).collect()
+def machines(*calendars):
+    return records("machine_id cwoc week_hours", *((number, *machine) for number, machine in enumerate(calendars)))
+
 
-    def duration(slot, part):
-        return timedelta(hours=min(float(hours[slot.pdno, slot.opno][part]), LONGEST_PLAUSIBLE_HOURS))
+def work(calendar, moment, duration):
+    """When work that may begin at `moment` starts and ends, found hour by hour."""
+    start = None
+    while True:
+        next_hour = moment.replace(minute=0, second=0) + HOUR
+        if moment.weekday() * 24 + moment.hour in calendar:
+            start = start or moment
+            if duration <= next_hour - moment:
+                return start, moment + duration
+            duration -= next_hour - moment
+        moment = next_hour
 
-    assert hours
+
+def assert_feasible_and_tight(slots, lake_dir):
+    hours = {(pdno, opno): (run, move) for pdno, opno, run, move in run_sql(lake_dir, OPEN_OPERATIONS_SQL)[1]}
+    centres, booked = defaultdict(dict), defaultdict(list)
+    for machine, cwoc, listed in run_sql(lake_dir, "SELECT machine_id, cwoc, week_hours FROM machine_shifts")[1]:
+        if calendar := set(listed or ()) & set(ALWAYS):
+            centres[cwoc][machine] = calendar
+    for slot in sorted((slot for slot in slots if slot.start_at), key=lambda slot: slot.start_at):
+        booked[slot.machine_id].append(slot)
+    assert booked
     assert sorted((slot.pdno, slot.opno) for slot in slots) == sorted(hours)
-    for slot in slots:
-        assert REPORT_DATE <= slot.material_ready_at <= slot.start_at
-        assert timedelta(0) <= slot.end_at - slot.start_at - duration(slot, 0) < timedelta(seconds=1)
-    for one, following in pairwise(sorted(slots, key=lambda slot: (slot.pdno, slot.opno))):
-        assert one.pdno != following.pdno or one.end_at + duration(one, 1) <= following.start_at
-    for one, following in pairwise(sorted(slots, key=lambda slot: (slot.cwoc, slot.start_at, slot.end_at))):
-        assert one.cwoc != following.cwoc or one.end_at <= following.start_at
+
+    def earliest(slot, machine, release, run):
+        calendar = centres[slot.cwoc][machine]
+        for other in booked[machine]:
+            if other is not slot and other.end_at > release:
+                if other.start_at > release and work(calendar, release, run)[1] <= other.start_at:
+                    break
+                release = other.end_at
+        return work(calendar, release, run)
+
+    moved_on = {}
+    for slot in sorted(slots, key=lambda slot: (slot.pdno, slot.opno)):
+        if max(hours[slot.pdno, slot.opno]) > LONGEST_PLAUSIBLE_HOURS or not centres[slot.cwoc]:
+            assert (slot.machine_id, slot.start_at, slot.end_at) == (None, None, None)
+            continue
+        run, move = (math.ceil(part * 3600) for part in hours[slot.pdno, slot.opno])
+        release = moved_on.get(slot.pdno, datetime.combine(slot.ready_day, time()))
+        offers = {machine: earliest(slot, machine, release, timedelta(seconds=run or 1)) for machine in centres[slot.cwoc]}
+        assert (slot.start_at, slot.end_at) == offers[slot.machine_id]
+        assert REPORT_DATE <= slot.start_at == min(offers.values())[0]
+        moved_on[slot.pdno] = slot.end_at + timedelta(seconds=move)
+
+
+def test_every_slot_is_feasible_and_none_could_start_earlier(spark, lake_dir):
+    assert_feasible_and_tight(finite_capacity_schedule(spark, lake_dir, least_parallel_orders=4).collect(), lake_dir)
+
+
+def test_how_stages_are_divided_into_jobs_changes_no_time(spark, make_lake):
+    chance, orders = random.Random(1), [(f"SFC{number}",) for number in range(30)]
+    steps = [
+        (pdno, opno, chance.choice("abc"), chance.choice(["0", "0.0001", "1.5", "7"]), chance.choice([None, 0, 30]))
+        for (pdno,) in orders
+        for opno in range(chance.randrange(1, 6))
+    ]
+    lake = make_lake(
+        tisfc001=records("pdno", *orders, osta=10),
+        tisfc010=records("pdno opno cwoc rutm mvtm", *steps, opst=1),
+        machine_shifts=machines(*((cwoc, chance.sample(ALWAYS, 60)) for cwoc in "aabbbc")),
+    )
+    by_stage, mixed, at_once = (
+        finite_capacity_schedule(spark, lake.path, least_parallel_orders=least).collect() for least in (1, 20, 1000)
+    )
+    assert bag(by_stage) == bag(mixed) == bag(at_once)
+    assert_feasible_and_tight(by_stage, lake.path)
+
+
+def test_independent_operations_all_start_at_once(spark, make_lake):
+    names = [str(number) for number in range(10_000)]
+    lake = make_lake(
+        tisfc001=records("pdno", *zip(names), osta=10),
+        tisfc010=records("pdno cwoc", *zip(names, names), opno=10, opst=1, rutm=20),
+        machine_shifts=machines(*((name, ALWAYS) for name in names)),
+    )
+    slots = finite_capacity_schedule(spark, lake.path)
+    assert_rows(slots.groupBy("start_at", "end_at").count(), (REPORT_DATE, REPORT_DATE + 20 * HOUR, len(names)))
 
 
-def test_scarce_material_goes_to_the_most_urgent_orders(spark, make_lake):
-    orders = [("undated", "1970-01-01"), ("second", "2025-07-20"), ("first", "2025-07-01 01:00")]
+def test_scarce_material_goes_to_the_orders_requested_first(spark, make_lake):
+    orders = [("third", "2025-08-01"), ("second", "2025-07-20"), ("first", None)]
     numbers = [(pdno,) for pdno, _ in orders]
     lake = make_lake(
         tisfc001=records("pdno rdld", *orders, osta=10),
@@ -48,24 +118,39 @@ def test_scarce_material_goes_to_the_most_urgent_orders(spark, make_lake):
         tcibd001=records("item cuni", ("A", "kg")),
         tdpur400=records("orno hdst", ("P1", 10)),
         tdpur401=records("orno item cuqp qoor qidl ddtb", ("P1", "A", "kg", 7, 0, "2025-07-09 10:00")),
+        machine_shifts=machines(("saw", ALWAYS)),
+    )
+    assert_rows(
+        finite_capacity_schedule(spark, lake.path).select("pdno", "ready_day", "material_short", "start_at"),
+        ("first", date(2025, 7, 1), False, at("2025-07-01 02:00")),
+        ("second", date(2025, 7, 9), False, at("2025-07-09")),
+        ("third", date(2025, 7, 1), True, at("2025-07-01")),
+    )
+
+
+def test_work_pauses_between_shifts_and_implausible_times_are_set_aside(spark, make_lake):
+    steps = [(10, "saw", 3, 1), (20, "saw", 9000, 0), (30, "closed", 1, 50), (40, "saw", 0.5, 0)]
+    lake = make_lake(
+        tisfc001=records("pdno osta", ("a", 10)),
+        tisfc010=records("opno cwoc rutm mvtm", *steps, pdno="a", opst=1),
+        machine_shifts=machines(("saw", [33, 32, 167]), ("closed", [None, 168])),
     )
-    slots = finite_capacity_schedule(spark, lake.path, procurement_time=timedelta(days=20))
     assert_rows(
-        slots.select("pdno", "start_at", "material_short", "is_late"),
-        ("first", at("2025-07-01"), False, True),
-        ("second", at("2025-07-10"), False, False),
-        ("undated", at("2025-07-21"), True, None),
+        finite_capacity_schedule(spark, lake.path).select("opno", "machine_id", "start_at", "end_at"),
+        (10, 0, at("2025-07-01 08:00"), at("2025-07-07")),
+        (20, None, None, None),
+        (30, None, None, None),
+        (40, 0, at("2025-07-08 08:00"), at("2025-07-08 08:30")),
     )
 
 
 def test_a_less_urgent_order_fills_a_gap_only_if_it_fits(spark, make_lake):
+    first_steps = [("a", 10, "saw", 1, 3), ("b", 10, "saw", 1, 0), ("c", 10, "saw", 1, 0)]
+    second_steps = [("a", 20, "mill", 1, 0), ("b", 20, "mill", 4, 0), ("c", 20, "mill", 3, 0)]
     lake = make_lake(
         tisfc001=records("pdno rdld", ("a", "2025-07-02"), ("b", "2025-07-03"), ("c", "2025-07-04"), osta=10),
-        tisfc010=records(
-            "pdno opno cwoc rutm mvtm",
-            *(("a", 10, "saw", 1, 2), ("a", 20, "mill", 1, 0), ("b", 10, "mill", 4, 0), ("c", 10, "mill", 3, 0)),
-            opst=1,
-        ),
+        tisfc010=records("pdno opno cwoc rutm mvtm", *first_steps, *second_steps, opst=1),
+        machine_shifts=machines(*[("saw", ALWAYS)] * 3, ("mill", ALWAYS)),
     )
-    slots = finite_capacity_schedule(spark, lake.path).selectExpr("pdno", "opno", "hour(start_at)")
-    assert_rows(slots, ("a", 10, 0), ("a", 20, 3), ("b", 10, 4), ("c", 10, 0))
+    slots = finite_capacity_schedule(spark, lake.path).where("opno = 20").selectExpr("pdno", "hour(start_at)")
+    assert_rows(slots, ("a", 4), ("b", 5), ("c", 1))

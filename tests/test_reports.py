@@ -101,3 +101,52 @@ def test_a_need_is_split_over_stock_purchases_and_a_shortage(spark, make_lake):
         ("later", "purchase", "P1", 4, 0),
         ("later", "nothing", None, 1, None),
     )
+
+
+def test_each_kind_of_disagreement_between_receipts_and_invoices(spark, make_lake):
+    invoices = [("agreed", 1, 5), ("agreed", 1, 5), ("more", 3, 15), ("dearer", 2, 11), ("unordered", 1, 1)]
+    lake = make_lake(
+        tdpur401=records("item", ("agreed",), ("more",), ("dearer",), ("unbilled",), orno="P1", qidl=2, pric=5),
+        tfacp256=records("item iqan iamt", *invoices, orno="P1", ityp="F02"),
+    )
+    assert_rows(
+        finance.purchase_invoice_match(spark, lake.path).drop("orno"),
+        ("agreed", 2, 10, 2, 10, "matched"),
+        ("more", 2, 10, 3, 15, "quantity"),
+        ("dearer", 2, 10, 2, 11, "price"),
+        ("unbilled", 2, 10, 0, 0, "not_invoiced"),
+        ("unordered", 0, 0, 1, 1, "no_order"),
+    )
+
+
+def test_suppliers_with_equal_spend_share_a_rank_and_all_add_up(spark, make_lake):
+    invoices = [("P1", 2024, 6), ("P1", 2024, 4), ("P2", 2024, 10), ("lost", 2024, 3), ("P1", 2025, 1), ("P1", 2020, 9)]
+    lake = make_lake(
+        tdpur400=records("orno otbp", ("P1", "steel"), ("P2", "paint")),
+        tfacp256=records("orno apry iamt", *invoices, ityp="F02", icur="EUR"),
+    )
+    spend = finance.supplier_spend_rollup(spark, lake.path)
+    assert_rows(
+        spend.select("level", "fiscal_year", "supplier", "line_count", "spend", "spend_rank"),
+        ("supplier", 2024, "steel", 2, 10, 1),
+        ("supplier", 2024, "paint", 1, 10, 1),
+        ("supplier", 2024, None, 1, 3, 3),
+        ("supplier", 2025, "steel", 1, 1, 1),
+        ("year", 2024, None, 4, 23, None),
+        ("year", 2025, None, 1, 1, None),
+        ("currency", None, None, 5, 24, None),
+    )
+
+
+def test_an_order_takes_its_customers_terms_only_where_it_has_none(spark, make_lake):
+    orders = [("own", "C1", "EXW", "dock"), ("usual", "C1", "", None), ("stranger", "C2", None, "")]
+    lake = make_lake(
+        tdsls400=records("orno ofbp cdec stad", *orders),
+        tccom110=records("stdt cdec", ("2020-01-01", "FOB"), ("2024-01-01", "DAP"), ofbp="C1", cadr="yard", osno="7"),
+    )
+    assert_rows(
+        sales.order_delivery_terms(spark, lake.path).drop("ofbp"),
+        ("own", "EXW", "order", "dock", "7"),
+        ("usual", "DAP", "partner", "yard", "7"),
+        ("stranger", None, "none", None, None),
+    )
