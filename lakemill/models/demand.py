@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping
 from datetime import date
 
 import numpy as np
@@ -19,11 +20,13 @@ from lakemill.workspace import materialize, materialize_and_measure
 
 FIRST_FORECAST_MONTH = date(2025, 1, 1)
 
-_HISTORY_MONTHS = 60
-# Growth and season are only told apart once this many months have orders.
-_MIN_MONTHS_FOR_CURVE = 18
-# A month counts half as much towards a group's level as the month this much later.
+# A month counts half as much as the month this much later: towards a group's level, and towards the common curve.
 _LEVEL_HALF_LIFE_MONTHS = 12
+_CURVE_HALF_LIFE_MONTHS = 36
+
+# Ridge penalties on the curve's level, monthly growth and two wave terms. They keep the curve of a short history
+# nearly flat, and fade as months accumulate.
+_CURVE_PENALTIES = (1e-9, 100.0, 2.0, 2.0)
 
 
 def monthly_demand(sources: Sources) -> DataFrame:
@@ -41,25 +44,22 @@ def monthly_demand(sources: Sources) -> DataFrame:
     )
 
 
-def _market_curve(totals: Mapping[int, float], horizon: int) -> list[float]:
-    """Relative demand for each month of history and horizon: steady growth times a yearly wave.
+def _market_curve(totals: Mapping[int, float]) -> Callable[[Column], Column]:
+    """The logarithm of relative demand as a function of the month: steady growth plus a yearly wave.
 
     `totals` holds the demand of all groups together by month, counted from the first forecast month.
     """
-    months = np.arange(-_HISTORY_MONTHS, horizon)
-    if len(totals) < _MIN_MONTHS_FOR_CURVE:
-        return [1.0] * len(months)
-    angle = months * 2 * np.pi / 12
-    terms = np.column_stack([np.ones(len(months)), months, np.sin(angle), np.cos(angle)])
-    observed, quantities = (np.array(values) for values in zip(*sorted(totals.items()), strict=True))
+    months, quantities = np.array(sorted(totals.items())).reshape(-1, 2).T
+    terms = np.column_stack([np.ones(len(months)), months, np.sin(months * np.pi / 6), np.cos(months * np.pi / 6)])
     # Busier months have less noise in their logarithm, and so weigh more.
-    weights = np.sqrt(quantities)
-    fit = np.linalg.lstsq(terms[observed + _HISTORY_MONTHS] * weights[:, None], np.log(quantities) * weights)[0]
-    return np.exp(terms @ fit).tolist()
+    weights = quantities / quantities.sum() * len(months) * 2 ** (months / _CURVE_HALF_LIFE_MONTHS)
+    fit = np.linalg.solve(terms.T * weights @ terms + np.diag(_CURVE_PENALTIES), terms.T * weights @ np.log(quantities))
+    _, growth, sine, cosine = fit.tolist()
+    return lambda month: growth * month + sine * F.sin(month * np.pi / 6) + cosine * F.cos(month * np.pi / 6)
 
 
-def _by_recency(value: Column, month: Column) -> Column:
-    return value * F.pow(2, month / _LEVEL_HALF_LIFE_MONTHS)
+def _log_recency(month: Column) -> Column:
+    return month * (math.log(2) / _LEVEL_HALF_LIFE_MONTHS)
 
 
 def forecast_monthly_demand(
@@ -72,28 +72,29 @@ def forecast_monthly_demand(
 ) -> DataFrame:
     """Forecast each item group's ordered quantity for `horizon` months, from the orders before `first_month`.
 
-    Single groups are too noisy to show growth and season, so these are fitted on the sixty monthly totals
-    of all groups. Each group then follows that curve at the level of its own recent orders. The total
+    Single groups are too noisy to show growth and season, so these are fitted on the monthly totals of all groups.
+    Each group then follows that curve at its own level. Every past month counts, older ones less. The total
     absolute error goes to `model_metrics`, beside that of a flat twelfth of the previous year.
     """
     start, month, quantity = F.lit(first_month.replace(day=1)), F.col("month"), F.col("quantity").cast("double")
     months_from_start = (F.year("month_start") - F.year(start)) * 12 + F.month("month_start") - F.month(start)
     demand = materialize(monthly_demand(Lake(spark, lake_dir)).withColumn("month", months_from_start))
 
-    recent = month.between(-_HISTORY_MONTHS, -1)
-    totals = dict(demand.where(recent).groupBy("month").agg(F.sum("quantity").cast("double")).collect())
-    curve = F.lit(_market_curve(totals, horizon))
+    # One row per calendar month, however many orders there are.
+    totals = demand.where(month < 0).groupBy("month").agg(F.sum("quantity").cast("double")).collect()
+    log_curve = _market_curve(dict(totals))
 
     # A group's level is its orders over the curve's, both counted from its first order, empty months included.
-    months_active = F.sequence(F.greatest(F.min(month), F.lit(-_HISTORY_MONTHS)), F.lit(-1))
     exposure = F.aggregate(
-        months_active, F.lit(0.0), lambda so_far, past: so_far + _by_recency(curve[past + _HISTORY_MONTHS], past)
+        F.sequence(F.min(month), F.lit(-1)),
+        F.lit(0.0),
+        lambda so_far, past: so_far + F.exp(log_curve(past) + _log_recency(past)),
     )
     groups = (
         demand.where(month < 0)
         .groupBy("citg")
         .agg(
-            (F.zeroifnull(F.sum(F.when(recent, _by_recency(quantity, month)))) / exposure).alias("level"),
+            (F.sum(quantity * F.exp(_log_recency(month))) / exposure).alias("level"),
             (F.zeroifnull(F.sum(F.when(month >= -12, quantity))) / 12).alias("flat_qty"),
         )
     )
@@ -104,7 +105,7 @@ def forecast_monthly_demand(
             "citg",
             F.add_months(start, month).alias("month_start"),
             or_zero("quantity").alias("actual_qty"),
-            (F.col("level") * curve[month + _HISTORY_MONTHS]).alias("forecast_qty"),
+            (F.col("level") * F.exp(log_curve(month))).alias("forecast_qty"),
             "flat_qty",
         )
     )

@@ -20,8 +20,6 @@ from lakemill.sources.lake import Lake
 from lakemill.workspace import materialize_and_measure
 
 _SECONDS_PER_DAY = 86_400
-# Longer lead times count as this many days, so that a mistyped year cannot dominate the fit.
-_LONGEST_LEAD_DAYS = 365
 _RIDGE_PENALTY = 0.0001
 # How strongly a customer's own effect is drawn towards zero: the inverse of its prior variance.
 _CUSTOMER_SHRINKAGE = 0.5
@@ -43,9 +41,9 @@ def sales_line_outcomes(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> list[Column]:
+def _features(longest_lead_days: float) -> list[Column]:
     lead = seconds_between(F.col("odat"), F.col("ddta")).cast("double") / _SECONDS_PER_DAY
-    lead_days = F.least(F.greatest(lead, F.lit(0)), F.lit(_LONGEST_LEAD_DAYS))
+    lead_days = F.least(F.greatest(lead, F.lit(0)), F.lit(longest_lead_days))
     season = F.month(F.col("ddta").cast("date")) * (2 * math.pi / 12)
     features = [
         lead_days,
@@ -63,12 +61,11 @@ def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _with_risk(lines: DataFrame, training: DataFrame) -> DataFrame:
+def _with_risk(lines: DataFrame, training: DataFrame, features: list[Column]) -> DataFrame:
     """Fit a logistic regression, then correct it per customer by one shrunken Newton step.
 
     There are too many customers for a coefficient each, so their effects stay a distributed table.
     """
-    features = _features()
     label = F.col("late").cast("double")
     examples = training.select(label.alias("label"), array_to_vector(F.array(*features)).alias("features"))
     model = LogisticRegression(regParam=_RIDGE_PENALTY, tol=1e-4).fit(examples)
@@ -86,12 +83,20 @@ def _with_risk(lines: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def predict_late_delivery(
-    spark: SparkSession, lake_dir: str, target_dir: str | None = None, *, hold_out_from: datetime = HOLD_OUT_FROM
+    spark: SparkSession,
+    lake_dir: str,
+    target_dir: str | None = None,
+    *,
+    hold_out_from: datetime = HOLD_OUT_FROM,
+    longest_lead_days: float = 365.0,
 ) -> DataFrame:
     """The `risk`, from 0 to 1, that each line ordered from `hold_out_from` on is delivered late.
 
     The model learns from the delivered lines ordered earlier. Unless those include both outcomes, every
     line gets their smoothed share of late ones. The held-out area under the ROC curve goes to `model_metrics`.
+
+    A lead time counts as at most `longest_lead_days`, so that a mistyped year cannot dominate the fit. Pass
+    infinity to take all at face value.
     """
     held_out, late = F.col("odat") >= time_literal(hold_out_from), F.col("late")
     lines, seen = materialize_and_measure(
@@ -101,7 +106,8 @@ def predict_late_delivery(
     )
     training_rows = sum(seen.values())
     if all(seen.values()):
-        scored = _with_risk(lines.where(held_out), lines.where(~held_out & late.isNotNull()))
+        training = lines.where(~held_out & late.isNotNull())
+        scored = _with_risk(lines.where(held_out), training, _features(longest_lead_days))
     else:
         scored = lines.where(held_out).withColumn("risk", F.lit((seen["late"] + 1) / (training_rows + 2)))
 

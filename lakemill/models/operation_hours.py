@@ -20,11 +20,7 @@ from lakemill.sources.schemas import Sources
 from lakemill.workspace import materialize_and_measure
 
 _CATEGORIES = ["cwoc", "tano", "mtyp", "mopr"]
-# Codes are hashed into this many features, which bounds the model however many codes there are.
-_FEATURES = 1024
 _RIDGE_PENALTY = 0.001
-# Predictions stay within e^3, about twenty times, of the plan in either direction.
-_MAX_LOG_RATIO = 3.0
 
 
 def operations_with_actual_hours(sources: Sources) -> DataFrame:
@@ -42,18 +38,24 @@ def operations_with_actual_hours(sources: Sources) -> DataFrame:
     )
 
 
-def _with_features(operations: DataFrame) -> DataFrame:
+def _with_features(operations: DataFrame, count: int) -> DataFrame:
     inputs = {
         **{name: F.col(name).cast("string") for name in _CATEGORIES},
         "log_hours": F.log("rutm"),
         "log_quantity": F.log1p(F.greatest("qpli", F.lit(0))),
     }
-    hasher = FeatureHasher(numFeatures=_FEATURES, inputCols=list(inputs), outputCol="features")
+    hasher = FeatureHasher(numFeatures=count, inputCols=list(inputs), outputCol="features")
     return hasher.transform(operations.withColumns(inputs))
 
 
 def predict_operation_hours(
-    spark: SparkSession, lake_dir: str, target_dir: str | None = None, *, hold_out_from: datetime = HOLD_OUT_FROM
+    spark: SparkSession,
+    lake_dir: str,
+    target_dir: str | None = None,
+    *,
+    hold_out_from: datetime = HOLD_OUT_FROM,
+    hashed_features: int = 1024,
+    max_ratio: float = 20.0,
 ) -> DataFrame:
     """Predict the hours of operations planned from `hold_out_from` on, learning from earlier ones.
 
@@ -61,6 +63,9 @@ def predict_operation_hours(
     model is a ridge regression on the logarithm of actual over planned hours. It is solved in one pass
     over the data. Unseen codes, or having nothing to learn from, leave the planned time about as it is.
     The mean absolute errors of the model and of the plan go to `model_metrics`.
+
+    Codes are hashed into `hashed_features`, at most 4,096, which bounds the model however many there are.
+    Predictions stay within a factor of `max_ratio` of the plan; pass infinity to lift that limit.
     """
     held_out = F.col("prdt") >= time_literal(hold_out_from)
     trainable = ~held_out & F.col("actual_hours").isNotNull()
@@ -71,11 +76,12 @@ def predict_operation_hours(
     if counts["training_rows"]:
         training = operations.where(trainable).withColumn("label", F.log("actual_hours") - F.log("rutm"))
         model = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY, predictionCol="log_ratio")
-        upcoming = model.fit(_with_features(training)).transform(_with_features(upcoming))
+        fitted = model.fit(_with_features(training, hashed_features))
+        upcoming = fitted.transform(_with_features(upcoming, hashed_features))
     else:
         upcoming = upcoming.withColumn("log_ratio", F.lit(0.0))
 
-    ratio = F.exp(F.least(F.greatest("log_ratio", F.lit(-_MAX_LOG_RATIO)), F.lit(_MAX_LOG_RATIO)))
+    ratio = F.least(F.greatest(F.exp("log_ratio"), F.lit(1 / max_ratio)), F.lit(max_ratio))
     actual = F.col("actual_hours").cast("double")
     predictions, errors = materialize_and_measure(
         upcoming.select(

@@ -20,8 +20,6 @@ MEASURES = ("labour_hours", "hours_against_plan", "hours_against_clock", "excess
 # Scores count robust standard deviations. Iglewicz and Hoaglin recommend this limit for outliers.
 REVIEW_THRESHOLD = 3.5
 
-# A task with fewer bookings is judged by its work centre's norm, and such a centre by the plant's.
-_MIN_PEERS = 30
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
 # Where all peers agree, differences of about this share still count as just one standard deviation.
@@ -56,7 +54,7 @@ def _measured_bookings(sources: Sources) -> DataFrame:
     )
 
 
-def _norms(bookings: DataFrame) -> DataFrame:
+def _norms(bookings: DataFrame, min_peers: int) -> DataFrame:
     """Per work centre and task, the quartiles of each measure in its narrowest group with enough peers.
 
     The measures are logarithms, so a few thousand bins hold any group however many bookings it has.
@@ -73,7 +71,7 @@ def _norms(bookings: DataFrame) -> DataFrame:
     groups = materialize(
         histogram.rollup("cwoc", "tano").agg(
             (F.grouping("cwoc") + F.grouping("tano")).alias("breadth"),
-            F.when(peers >= _MIN_PEERS, quartiles).alias("norm"),
+            F.when((peers >= min_peers) | (F.grouping("cwoc") == 1), quartiles).alias("norm"),
         )
     )
     centre = F.max(F.when(F.col("breadth") == 1, F.col("norm"))).over(Window.partitionBy("cwoc"))
@@ -87,7 +85,9 @@ def _deviation(measure: str) -> Column:
     return F.struct((F.abs(F.col(measure) - median) / spread).alias("score"), F.lit(measure).alias("reason"))
 
 
-def flag_unusual_bookings(spark: SparkSession, lake_dir: str, *, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
+def flag_unusual_bookings(
+    spark: SparkSession, lake_dir: str, *, threshold: float = REVIEW_THRESHOLD, min_peers: int = 30
+) -> DataFrame:
     """All current bookings that score at least `threshold`, with `review_rank` 1 for the first to look at.
 
     A booking's labour hours are measured on their own, against its operation's planned time, against the
@@ -95,11 +95,14 @@ def flag_unusual_bookings(spark: SparkSession, lake_dir: str, *, threshold: floa
     these from the median of its peers, and `reason` names that measure. Medians and quartiles, unlike means,
     are not dragged along by the very errors they are to expose. The rank goes by score times `hours_at_stake`,
     the distance from the typical hours, so a slipped decimal point comes before a forgotten clock-off.
+
+    A task with fewer than `min_peers` bookings is judged by its work centre's norm, and such a centre by the
+    plant's, however small that is.
     """
     bookings = materialize(_measured_bookings(Lake(spark, lake_dir)))
     median, typical = F.col("norm.labour_hours")[1], F.col("typical_hours")
     flagged = materialize(
-        lookup(bookings, _norms(bookings), ["cwoc", "tano"], nulls_match=True)
+        lookup(bookings, _norms(bookings, min_peers), ["cwoc", "tano"], nulls_match=True)
         .withColumn("typical_hours", F.signum(median) * F.expm1(F.abs(median)) * _SLACK_HOURS)
         .withColumn("hours_at_stake", F.greatest(F.abs(F.col("hrea") - typical), F.col("hrma") - typical))
         .withColumn("worst", F.greatest(*map(_deviation, MEASURES)))

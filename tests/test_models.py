@@ -59,6 +59,34 @@ def test_the_demand_forecast_beats_a_flat_one(spark, large_lake_dir, warehouse):
     assert error < reported["flat_error"]
 
 
+def first_forecast(spark, make_lake, quantities):
+    """The forecast for January 2025 from one group's quantities, by how many months earlier they were ordered."""
+    lines = [
+        {"orno": str(ago), "pono": 1, "item": "A", "qoor": quantity, "odat": at("2025-01-15") - ago * timedelta(30.44)}
+        for ago, quantity in quantities.items()
+    ]
+    lake = make_lake(tdsls401=lines, tcibd001=records("item citg", ("A", "301")))
+    return forecast_monthly_demand(spark, lake.path, horizon=1).first().forecast_qty
+
+
+def test_an_order_from_seven_years_before_still_counts(spark, make_lake):
+    steady = dict.fromkeys(range(1, 85), 100)
+    assert first_forecast(spark, make_lake, steady) == pytest.approx(100)
+    assert first_forecast(spark, make_lake, steady | {84: 1000}) != pytest.approx(100, rel=0.001)
+
+
+def test_one_more_month_of_history_moves_the_forecast_only_a_little(spark, make_lake):
+    shorter, longer = ({ago: round(4000 * 0.9**ago) for ago in range(1, months + 1)} for months in (17, 18))
+    assert first_forecast(spark, make_lake, shorter) == pytest.approx(first_forecast(spark, make_lake, longer), rel=0.03)
+    assert first_forecast(spark, make_lake, {2: 10, 1: 100}) < 100
+
+
+def test_a_plant_with_few_bookings_still_has_a_norm(spark, make_lake):
+    hours = [2, 2.1, 1.9, 2, 200]
+    flagged = flag_unusual_bookings(spark, make_lake(bptmm120=records("sequencenumber hrea", *enumerate(hours))).path)
+    assert_rows(flagged.select("sequencenumber"), (4,))
+
+
 @pytest.mark.parametrize(("model", "column"), PREDICTIONS)
 def test_outcomes_in_the_held_out_period_do_not_change_predictions(spark, make_lake, model, column):
     def lake_with(future_outcome):
