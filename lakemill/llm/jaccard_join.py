@@ -27,6 +27,7 @@ from lakemill.llm.parcels import (
     KEYED_FIELDS,
     PARCELS,
     as_table,
+    in_fixed_order,
     pack_by_hash,
     pack_keys,
     records_of,
@@ -180,7 +181,8 @@ def _linkable(texts: DataFrame, members: DataFrame, screened_shingles: int, rule
     def shared_shingles(parcels: pa.Table) -> pa.Table:
         return as_table(unpack_shared(parcels, _SHINGLE), "doc_id")
 
-    shared = texts.mapInArrow(send_shingles, PARCELS).groupBy("bucket").applyInArrow(shared_shingles, "doc_id long")
+    sent = in_fixed_order(texts).mapInArrow(send_shingles, PARCELS)
+    shared = sent.groupBy("bucket").applyInArrow(shared_shingles, "doc_id long")
     unique = F.greatest(F.col("screened") - F.zeroifnull("count"), F.lit(0))
     hopeful = (
         members.where("doc_id = original AND size > 0")

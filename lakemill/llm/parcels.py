@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from lakemill.llm.arrays import runs, scramble, varies_in_run
 from lakemill.llm.text import Texts, binary_array
@@ -46,10 +47,16 @@ def unpack(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
     return np.concatenate([Texts.of(chunk).symbols for chunk in parcels["parcel"].chunks]).view(layout)
 
 
+def in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Order each partition of `doc_id` and `text`, so that a task which is run again forms the same batches."""
+    return texts.sortWithinPartitions("doc_id", "text")
+
+
 def pack_by_hash(records: np.ndarray, hashes: np.ndarray, settled: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Send records of equal hash to one bucket, except those that their own batch has `settled`.
 
     Settled records are spread evenly, so a hash that a third of the corpus shares overloads no bucket.
+    Where a record goes thus depends on its batch, and the input must be a stored step or `in_fixed_order`.
     """
     salt = np.where(settled, np.arange(len(records), dtype=np.uint64), 0)
     return pack(records, scramble(hashes + salt) % buckets)

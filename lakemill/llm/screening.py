@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.llm.arrays import ranges, runs, scramble, window_hashes, window_minima
-from lakemill.llm.parcels import KEYED_FIELDS, PARCELS, pack_keys, records_of, unpack_shared
+from lakemill.llm.parcels import KEYED_FIELDS, PARCELS, in_fixed_order, pack_keys, records_of, unpack_shared
 from lakemill.llm.spans import merge_spans, pack_spans, texts_with_spans, variant_of
 from lakemill.llm.steps import parts_needed, store
 from lakemill.llm.text import Texts, Words, identified_texts, slices
@@ -80,7 +80,8 @@ def suspect_passages(documents: DataFrame, unit: type[Texts] | type[Words], wind
         start = shared["start"]
         return pa.table(pack_spans(buckets, doc_id=shared["doc_id"], start=start, end=start + shared["size"]))
 
-    returned = texts.mapInArrow(send_anchors, PARCELS).groupBy("bucket").applyInArrow(return_shared, PARCELS)
+    sent = in_fixed_order(texts).mapInArrow(send_anchors, PARCELS)
+    returned = sent.groupBy("bucket").applyInArrow(return_shared, PARCELS)
     suspects = texts.join(store(merge_spans(returned).drop("variant")), "doc_id")
     return suspects.withColumn("variant", variant_of("text")).mapInArrow(
         _cut_out, "doc_id long, variant int, start int, text binary"

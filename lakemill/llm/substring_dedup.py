@@ -127,7 +127,7 @@ def _routes(passages: DataFrame, min_words: int, buckets: int) -> DataFrame:
 
 def _refer(windows: np.ndarray) -> np.ndarray:
     """Refer each window to the passage of the earliest document with its hash, unless that is its own."""
-    windows = windows.take(np.lexsort([windows["doc_id"], windows["hash"]]))
+    windows = windows.take(np.lexsort([windows["passage"], windows["doc_id"], windows["hash"]]))
     earliest = np.repeat(*runs(windows["hash"]))
     later = windows["doc_id"] > windows["doc_id"][earliest]
     windows["reference"][later] = windows["passage"][earliest[later]]
