@@ -7,7 +7,8 @@ mostly share theirs. So only anchors are shuffled, and a window whose anchor no
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,9 @@ from lakemill.llm.text import Texts, Words, identified_texts, slices
 
 ANCHORS_PER_BUCKET = 400_000
 
+# A longer passage is divided, so that later steps need little memory however long a document is.
+MOST_WINDOWS_PER_PASSAGE = 1 << 15
+
 _ANCHOR = np.dtype([*KEYED_FIELDS, ("start", "i4"), ("size", "i4")])
 
 
@@ -58,7 +62,7 @@ def anchored_runs(texts: Texts | Words, window: int) -> AnchoredRuns:
 
 
 def suspect_passages(documents: DataFrame, unit: type[Texts] | type[Words], window: int) -> DataFrame:
-    """Disjoint passages that hold every window, of bytes or of words, that occurs in more than one document.
+    """Passages that hold every window, of bytes or of words, that occurs in more than one document.
 
     Each has the `doc_id` and `variant` of its document, its `start` byte there, and its bytes as `text`.
     """
@@ -84,14 +88,28 @@ def suspect_passages(documents: DataFrame, unit: type[Texts] | type[Words], wind
     returned = sent.groupBy("bucket").applyInArrow(return_shared, PARCELS)
     suspects = texts.join(store(merge_spans(returned).drop("variant")), "doc_id")
     return suspects.withColumn("variant", variant_of("text")).mapInArrow(
-        _cut_out, "doc_id long, variant int, start int, text binary"
+        partial(_cut_out, unit, window), "doc_id long, variant int, start int, text binary"
     )
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(unit: type[Texts] | type[Words], window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        spans = batch["spans"]
-        passages = [text[start:end] for text, own in texts_with_spans(batch["text"], spans) for start, end in own]
-        owners = batch.select(["doc_id", "variant"]).take(spans.value_parent_indices())
-        located = owners.append_column("start", spans.flatten().field("start"))
-        yield located.append_column("text", pa.array(passages, pa.binary()))
+        passages = [
+            (row, start + begin, text[start + begin : start + stop])
+            for row, (text, spans) in enumerate(texts_with_spans(batch["text"], batch["spans"]))
+            for start, end in spans
+            for begin, stop in _divided(text[start:end], unit, window)
+        ]
+        rows, starts, texts = zip(*passages)
+        located = batch.select(["doc_id", "variant"]).take(list(rows)).append_column("start", pa.array(starts, pa.int32()))
+        yield located.append_column("text", pa.array(texts, pa.binary()))
+
+
+def _divided(passage: bytes, unit: type[Texts] | type[Words], window: int) -> Iterable[tuple[int, int]]:
+    """Byte ranges that overlap just enough for each window of a passage to lie in one of them."""
+    if len(passage) <= MOST_WINDOWS_PER_PASSAGE:
+        return [(0, len(passage))]
+    symbols = unit.of(pa.array([passage]))
+    first = np.arange(0, len(symbols.symbols) - window + 1, MOST_WINDOWS_PER_PASSAGE)
+    last = np.minimum(first + MOST_WINDOWS_PER_PASSAGE + window - 1, len(symbols.symbols)) - 1
+    return zip(*symbols.locate(first, last)[1:])

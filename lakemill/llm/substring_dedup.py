@@ -58,10 +58,14 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50, shard_by
     ship_library(documents.sparkSession)
     with scratch_scope() as outside:
         spans = outside.run(store, _repeated_spans(documents, min_words, shard_bytes))
-    cut = F.arrow_udf(_cut_words, "text string, n_words long, n_removed long")(utf8("text"), "removed_spans")
+    # Unless it is declared nondeterministic, a filter on the counts would run the function a second time.
+    cut_words = F.arrow_udf(_cut_words, "text string, n_words long, n_removed long").asNondeterministic()
+    cut = F.col("n_removed")
     text = F.when(cut["n_removed"] > 0, cut["text"]).otherwise(F.col("text"))
-    return with_removed_spans(documents, spans).withColumns(
-        {"text": text, "n_words": cut["n_words"], "n_removed": cut["n_removed"]}
+    return (
+        with_removed_spans(documents, spans)
+        .withColumn("n_removed", cut_words(utf8("text"), "removed_spans"))
+        .withColumns({"text": text, "n_words": cut["n_words"], "n_removed": cut["n_removed"]})
     )
 
 
