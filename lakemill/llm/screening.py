@@ -22,12 +22,16 @@ from lakemill.llm.spans import merge_spans, pack_spans, texts_with_spans, varian
 from lakemill.llm.steps import parts_needed, store
 from lakemill.llm.text import Texts, Words, identified_texts, slices
 
+# What a window is made of: bytes or words.
+Unit = type[Texts] | type[Words]
+
 ANCHORS_PER_BUCKET = 400_000
 
 # A longer passage is divided, so that later steps need little memory however long a document is.
 MOST_WINDOWS_PER_PASSAGE = 1 << 15
 
-_ANCHOR = np.dtype([*KEYED_FIELDS, ("start", "i4"), ("size", "i4")])
+_DOCUMENT = ["doc_id", "variant"]
+_ANCHOR = np.dtype([*KEYED_FIELDS, ("variant", "i4"), ("start", "i4"), ("size", "i4")])
 
 
 class AnchoredRuns(NamedTuple):
@@ -61,12 +65,12 @@ def anchored_runs(texts: Texts | Words, window: int) -> AnchoredRuns:
     return AnchoredRuns(first, first + sizes - 1, anchors[first], scramble(hashes[anchors[first]]))
 
 
-def suspect_passages(documents: DataFrame, unit: type[Texts] | type[Words], window: int) -> DataFrame:
+def suspect_passages(documents: DataFrame, unit: Unit, window: int) -> DataFrame:
     """Passages that hold every window, of bytes or of words, that occurs in more than one document.
 
     Each has the `doc_id` and `variant` of its document, its `start` byte there, and its bytes as `text`.
     """
-    texts = identified_texts(documents)
+    texts = identified_texts(documents).withColumn("variant", variant_of("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     most_symbols = total_bytes if unit is Texts else total_bytes / 2
     buckets = parts_needed(most_symbols * 2 / (anchor_reach(window) + 2), ANCHORS_PER_BUCKET)
@@ -76,23 +80,21 @@ def suspect_passages(documents: DataFrame, unit: type[Texts] | type[Words], wind
             symbols = unit.of(batch["text"])
             found = anchored_runs(symbols, window)
             row, start, end = symbols.locate(found.first, found.last + window - 1)
-            anchors = records_of(_ANCHOR, doc_id=batch["doc_id"].to_numpy()[row], start=start, size=end - start)
-            yield pack_keys(anchors, found.anchor_hash, buckets)
+            owners = {name: batch[name].to_numpy()[row] for name in _DOCUMENT}
+            yield pack_keys(records_of(_ANCHOR, start=start, size=end - start, **owners), found.anchor_hash, buckets)
 
     def return_shared(parcels: pa.Table) -> pa.Table:
         shared = unpack_shared(parcels, _ANCHOR)
-        start = shared["start"]
-        return pa.table(pack_spans(buckets, doc_id=shared["doc_id"], start=start, end=start + shared["size"]))
+        starts = {name: shared[name] for name in [*_DOCUMENT, "start"]}
+        return pa.table(pack_spans(buckets, **starts, end=shared["start"] + shared["size"]))
 
     sent = in_fixed_order(texts).mapInArrow(send_anchors, PARCELS)
     returned = sent.groupBy("bucket").applyInArrow(return_shared, PARCELS)
-    suspects = texts.join(store(merge_spans(returned).drop("variant")), "doc_id")
-    return suspects.withColumn("variant", variant_of("text")).mapInArrow(
-        partial(_cut_out, unit, window), "doc_id long, variant int, start int, text binary"
-    )
+    suspects = texts.join(store(merge_spans(returned)), _DOCUMENT)
+    return suspects.mapInArrow(partial(_cut_out, unit, window), "doc_id long, variant int, start int, text binary")
 
 
-def _cut_out(unit: type[Texts] | type[Words], window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(unit: Unit, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         passages = [
             (row, start + begin, text[start + begin : start + stop])
@@ -101,11 +103,11 @@ def _cut_out(unit: type[Texts] | type[Words], window: int, batches: Iterator[pa.
             for begin, stop in _divided(text[start:end], unit, window)
         ]
         rows, starts, texts = zip(*passages)
-        located = batch.select(["doc_id", "variant"]).take(list(rows)).append_column("start", pa.array(starts, pa.int32()))
+        located = batch.select(_DOCUMENT).take(list(rows)).append_column("start", pa.array(starts, pa.int32()))
         yield located.append_column("text", pa.array(texts, pa.binary()))
 
 
-def _divided(passage: bytes, unit: type[Texts] | type[Words], window: int) -> Iterable[tuple[int, int]]:
+def _divided(passage: bytes, unit: Unit, window: int) -> Iterable[tuple[int, int]]:
     """Byte ranges that overlap just enough for each window of a passage to lie in one of them."""
     if len(passage) <= MOST_WINDOWS_PER_PASSAGE:
         return [(0, len(passage))]
