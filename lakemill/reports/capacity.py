@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from datetime import datetime, time, timedelta
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -162,13 +163,13 @@ def _load_stages(operations: DataFrame, machines: DataFrame, least_parallel_orde
             work = stack([gaps, queue]).repartition("cwoc")
         # Gaps have no stage, and so come first.
         ordered = work.sortWithinPartitions("stage", "start", F.asc_nulls_last("requested_at"), "pdno")
-        loaded = materialize(ordered.withColumn("chained", F.lit(is_last)).mapInArrow(_load, from_arrow_schema(_LOADED)))
+        loaded = materialize(ordered.mapInArrow(partial(_load, is_last), from_arrow_schema(_LOADED)))
         gaps = loaded.where("pdno IS NULL")
         slots.append(loaded.where("pdno IS NOT NULL"))
     return stack(slots)
 
 
-def _load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _load(several_stages: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read gaps and then operations; give the operations' slots and then the gaps that remain."""
     centres: dict[str, dict[int, Machine]] = defaultdict(dict)
     moved_on: dict[str, int] = {}
@@ -182,7 +183,7 @@ def _load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             machine_id, start, end = book_earliest(machines.values(), moved_on.get(order, row["release"]), row["run"])
             slots.append({**row, "machine_id": machine_id, "start": start, "end": end, "moved_on": end + row["move"]})
-            if row["chained"]:
+            if several_stages:
                 moved_on[order] = end + row["move"]
         yield pa.RecordBatch.from_pylist(slots, _LOADED)
     for cwoc, machines in centres.items():

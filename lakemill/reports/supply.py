@@ -19,7 +19,7 @@ from lakemill.sources.schemas import Sources
 
 
 def open_orders(sources: Sources) -> DataFrame:
-    """Each open production order `pdno` with `at`, its earliest requested date. All its versions must say it is open."""
+    """Each production order `pdno` whose versions are all open, with `at`, its earliest requested date."""
     return (
         sources["tisfc001"]
         .groupBy("pdno")

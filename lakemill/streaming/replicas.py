@@ -35,7 +35,8 @@ class ReplicaStream(TableStream):
     ):
         if not job.version or job.aggregates:
             raise DefinitionError(f"Job {job.key} cannot be streamed: that takes a version, and no grouping.")
-        super().__init__(warehouse, job.target, job.fetch(_EmptySources(warehouse.spark, declared or {})).schema, folder)
+        schema = job.fetch(_EmptySources(warehouse.spark, declared or {})).schema
+        super().__init__(warehouse, job.target, schema, folder)
         self.job = job
 
     def changes(self, lake: Lake) -> DataFrame:

@@ -75,7 +75,7 @@ def backfill_added_columns(
 
 
 def _replay(
-    key: str, lake_dir: str, warehouse: ParquetWarehouse, source: str, runs: Iterable[Column], log_table: str = LOG_TABLE
+    key: str, lake_dir: str, warehouse: ParquetWarehouse, source: str, runs: Iterable[Column], log: str = LOG_TABLE
 ) -> DataFrame:
     """Sync an example job once per condition in `runs`, which tells what it sees of `source` that time."""
     declaration = example_declaration(key)
@@ -83,5 +83,5 @@ def _replay(
     whole = {name: lake[name] for name in declaration.sources}
     for visible in runs:
         sources = whole | {source: whole[source].where(visible)}
-        Synchronizer(sources, warehouse, declaration.jobs, log_table=log_table).sync(key)
+        Synchronizer(sources, warehouse, declaration.jobs, log_table=log).sync(key)
     return Synchronizer(whole, warehouse, declaration.jobs).read(key)

@@ -67,7 +67,8 @@ def assert_feasible_and_tight(slots, lake_dir):
             continue
         run, move = (math.ceil(part * 3600) for part in hours[slot.pdno, slot.opno])
         release = moved_on.get(slot.pdno, datetime.combine(slot.ready_day, time()))
-        offers = {machine: earliest(slot, machine, release, timedelta(seconds=run or 1)) for machine in centres[slot.cwoc]}
+        duration = timedelta(seconds=max(run, 1))
+        offers = {machine: earliest(slot, machine, release, duration) for machine in centres[slot.cwoc]}
         assert (slot.start_at, slot.end_at) == offers[slot.machine_id]
         assert REPORT_DATE <= slot.start_at == min(offers.values())[0]
         moved_on[slot.pdno] = slot.end_at + timedelta(seconds=move)

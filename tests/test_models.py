@@ -76,8 +76,9 @@ def test_an_order_from_seven_years_before_still_counts(spark, make_lake):
 
 
 def test_one_more_month_of_history_moves_the_forecast_only_a_little(spark, make_lake):
-    shorter, longer = ({ago: round(4000 * 0.9**ago) for ago in range(1, months + 1)} for months in (17, 18))
-    assert first_forecast(spark, make_lake, shorter) == pytest.approx(first_forecast(spark, make_lake, longer), rel=0.03)
+    histories = ({ago: round(4000 * 0.9**ago) for ago in range(1, months + 1)} for months in (17, 18))
+    shorter, longer = (first_forecast(spark, make_lake, history) for history in histories)
+    assert shorter == pytest.approx(longer, rel=0.03)
     assert first_forecast(spark, make_lake, {2: 10, 1: 100}) < 100
 
 

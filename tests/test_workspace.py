@@ -39,7 +39,7 @@ def test_a_single_machine_gets_one_temporary_folder_and_keeps_its_settings():
 
 def test_tasks_are_sent_the_library(spark):
     ship_library(spark)
-    (archive,) = (name for name in spark.sparkContext.listFiles if name.endswith(".zip"))
+    archive = next(name for name in spark.sparkContext.listFiles if name.endswith(".zip"))
     assert "lakemill/reports/machines.py" in ZipFile(SparkFiles.get(Path(archive).name)).namelist()
 
 
