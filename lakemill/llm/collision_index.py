@@ -76,8 +76,8 @@ class CollisionIndex:
             best = order[ranges(0, runs(query)[1]) < k]
             yield ids[some][query[best]], self._ids[vector[best]], scores[query[best], vector[best]]
 
-    def _verify_nearby(self, ids: np.ndarray, queries: np.ndarray, k: int, first_radius: float) -> tuple[np.ndarray, ...]:
-        """Widen each query's radius until it holds `k` verified vectors, or all are verified.
+    def _verify_nearby(self, ids: np.ndarray, queries: np.ndarray, k: int, start: float) -> tuple[np.ndarray, ...]:
+        """Widen each query's radius from `start` until it holds `k` verified vectors, or all are verified.
 
         Returns the inner products, minus infinity where unknown, and each query's k-th best with its distance.
         """
@@ -85,7 +85,7 @@ class CollisionIndex:
         centres = self._directions[:, :-1] @ (queries / lengths[:, None]).T
         scores = np.full((len(ids), len(self._ids)), -np.inf)
         unseen = ids[:, None] != self._ids
-        radius, kth_best, distance = np.full((3, len(ids)), first_radius)
+        radius, kth_best, distance = np.full((3, len(ids)), start)
         active = np.arange(len(ids))
         while len(active):
             frequent = self._collisions(centres[:, active], radius[active]) >= self._settings.threshold

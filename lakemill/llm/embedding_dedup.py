@@ -92,7 +92,8 @@ def _count_links(members: DataFrame, min_cosine: float) -> DataFrame:
         counts = np.append(linked.sum(axis=1), linked.sum(axis=0) * columns["in_core"].to_numpy())
         return pa.table({"vec_id": np.append(row_ids, column_ids), "links": counts})
 
-    tiles = dealt(sized.where("NOT in_core"), "rows", "columns").union(dealt(sized.where("rows > 0"), "columns", "rows"))
+    fringe, with_fringe = sized.where("NOT in_core"), sized.where("rows > 0")
+    tiles = dealt(fringe, "rows", "columns").union(dealt(with_fringe, "columns", "rows"))
     compared = tiles.groupBy("component", "rows", "columns").applyInArrow(count_tile, "vec_id long, links long")
     certain = sized.where("in_core").selectExpr("vec_id", "core - 1 AS links")
     return compared.union(certain).groupBy("vec_id").agg(F.sum("links").alias("counted"))

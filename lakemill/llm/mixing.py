@@ -95,7 +95,8 @@ def _quotas(sized: DataFrame, weights: Sequence[float], budget_share: float, max
         epochs = F.expr("if(source_size = 0, 0, bigint(round(target)) div source_size)")
         targets = store(targets.withColumn("epochs", epochs))
 
-        boundaries = targets.selectExpr("source", "0L AS bucket", "bigint(round(target)) - epochs * source_size AS rest")
+        rest = "bigint(round(target)) - epochs * source_size AS rest"
+        boundaries = targets.selectExpr("source", "0L AS bucket", rest)
         tickets = sized.where("size > 0").select("source", "size", _ticket(F.col("doc_id"), seed).alias("ticket"))
         thresholds = []
         for open_bits in range(TICKET_BITS, 0, -HISTOGRAM_BITS):

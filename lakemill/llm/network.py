@@ -59,12 +59,13 @@ def train_network(features: np.ndarray, labels: np.ndarray, hidden_units: int =
     """
     random, width = np.random.default_rng(seed), features.shape[1]
     prior = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
-    first_weights = random.normal(0, width**-0.5, (width, hidden_units))
-    network = Network(np.zeros(width), np.ones(width), first_weights, np.zeros(hidden_units), np.zeros(hidden_units), prior)
+    hidden = random.normal(0, width**-0.5, (width, hidden_units)), np.zeros(hidden_units)
+    network = Network(np.zeros(width), np.ones(width), *hidden, np.zeros(hidden_units), prior)
     if len(np.unique(labels)) < 2:
         return network
 
-    network = replace(network, centre=features.mean(axis=0, dtype=float), scale=features.std(axis=0, dtype=float) + 1e-3)
+    centre, scale = features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + 1e-3
+    network = replace(network, centre=centre, scale=scale)
     calibrating = np.arange(1, len(labels) + 1) % _CALIBRATION_STRIDE == 0
     training, moments = np.flatnonzero(~calibrating), {}
     for step in range(1, _STEPS + 1):

@@ -14,7 +14,7 @@ All numbers are little-endian. The index lets a reader fetch any range of tokens
 from __future__ import annotations
 
 import struct
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -81,8 +81,7 @@ class PlaneWriter:
         doc_ids, lengths = np.hstack(self._documents)
         index = np.concatenate([self._plane_offsets, doc_ids, offsets_of(lengths)], dtype="<i8")
         self._stream.write(self._compressor.compress(index.tobytes()))
-        layout = self._layout
-        self._stream.write(_FOOTER.pack(self._plane_offsets[-1], len(doc_ids), layout.chunk_ids, layout.plane_bits, _MARK))
+        self._stream.write(_FOOTER.pack(self._plane_offsets[-1], len(doc_ids), *astuple(self._layout), _MARK))
         return doc_ids
 
     def _write_chunk(self, ids: np.ndarray) -> None:

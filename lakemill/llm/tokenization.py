@@ -41,7 +41,8 @@ def vocabulary_path(path: str | None = None) -> str:
 
 def encodable_texts(documents: DataFrame) -> DataFrame:
     """Each row's `doc_id` and `text`. Null becomes empty, and bytes that are not UTF-8 become U+FFFD."""
-    return documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    return documents.select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
 def tokenize(documents: DataFrame, end_id: int, vocabulary: str | None = None) -> DataFrame:

@@ -62,7 +62,7 @@ def jaccard_groups(texts: dict[int, str | None], width: int = 5, percent: int =
     return [(doc_id, sizes[doc_id], component) for doc_id, component in components(texts, links).items()]
 
 
-def cosine_groups(vectors: np.ndarray, labels: np.ndarray, min_cosine: float = 0.93) -> list[tuple[int, int, int, bool]]:
+def cosine_groups(vectors: np.ndarray, labels: np.ndarray, min_cosine: float = 0.93) -> list[tuple]:
     """Each row number with its number of links, its component and whether it is the first of that."""
     units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     linked = (units @ units.T >= min_cosine) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)

@@ -52,7 +52,8 @@ def rows():
     counts = {"hot": 6000, "Zed": 40, "": 900, None: 700, "\U0001f529": 300, "Ａ": 5, "é": 1500}
     sources = [source for source, count in counts.items() for _ in range(count)]
     texts = ("w\t\x0b w\xa0w\n" * chance.randrange(30) for _ in sources)
-    return [*zip(range(len(sources)), texts, sources), (-1, None, "silent"), (-2, "long " * 20_000, "hot"), (None, "a", "")]
+    odd = [(-1, None, "silent"), (-2, "long " * 20_000, "hot"), (None, "a", "")]
+    return [*zip(range(len(sources)), texts, sources), *odd]
 
 
 def test_the_job_meets_the_targets_without_python(spark, sample_lake_dir):
@@ -77,7 +78,8 @@ def test_the_mix_repeats_rows_as_planned_however_they_are_laid_out(table, rows,
     mixed = mix_documents(documents.repartition(5))
 
     assert mixed.columns == documents.columns
-    assert_rows(mixed.select("doc_id", "copies"), *((row.doc_id, "extra") for row in planned for _ in range(row.copies)))
+    repeated = ((row.doc_id, "extra") for row in planned for _ in range(row.copies))
+    assert_rows(mixed.select("doc_id", "copies"), *repeated)
 
 
 @pytest.mark.parametrize("wordless", [[], [(1, None, None), (2, " ", "a")]])

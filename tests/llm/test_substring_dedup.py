@@ -30,7 +30,7 @@ def assert_matches_brute_force(table, rows, min_words, **settings):
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text("ab", max_size=12), max_size=5), st.text("abc", max_size=20), st.integers(0, 5))
 def test_matching_statistics_count_only_earlier_documents(references, probe, before):
-    stored = build_automaton((doc_id, " ".join(text).encode()) for doc_id, text in reversed(list(enumerate(references))))
+    stored = build_automaton([(doc_id, " ".join(text).encode()) for doc_id, text in enumerate(references)][::-1])
     expected = [
         max(size for size in range(end + 1) if probe[end - size : end] in "|".join(references[:before]))
         for end in range(1, len(probe) + 1)
@@ -39,7 +39,8 @@ def test_matching_statistics_count_only_earlier_documents(references, probe, bef
 
 
 def test_the_job_matches_its_sql(spark, sample_lake_dir):
-    assert assert_matches_sql(jobs.repeated_passages(spark, sample_lake_dir), sample_lake_dir, sql.REPEATED_PASSAGES_SQL)
+    digests = jobs.repeated_passages(spark, sample_lake_dir)
+    assert assert_matches_sql(digests, sample_lake_dir, sql.REPEATED_PASSAGES_SQL)
 
 
 def test_tangled_repeats_over_many_shards_and_bundles(table, monkeypatch):

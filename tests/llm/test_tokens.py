@@ -81,7 +81,8 @@ def test_the_job_reads_back_what_the_tokenizer_gives(spark, sample_lake_dir):
 
 
 def test_odd_rows_form_one_stream_over_many_files(spark, table, prose, configure, tmp_path):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     rows = [(-5, None), (0, ""), (1, "twice"), (1, "twice"), (2, " ".join(prose(60_000)))]
     rows += [(doc_id, " ".join(prose(9))) for doc_id in range(3, 60)]
     documents = table([(None, "left out"), *reversed(rows)])

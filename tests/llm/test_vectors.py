@@ -39,7 +39,7 @@ class TestNearestNeighbours:
 
         assert len(found) == len(expected)
         assert len({(row.query_id, row.vec_id) for row in found} & expected) > 0.95 * len(expected)
-        assert [row.score for row in found] == pytest.approx([vectors[row[0]] @ vectors[row[2]] for row in found], 1e-12)
+        assert all(row.score == pytest.approx(vectors[row.query_id] @ vectors[row.vec_id], 1e-12) for row in found)
         assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score))
 
     def test_recall_holds_over_shards_for_vectors_of_unequal_length(self, table):
@@ -63,7 +63,8 @@ class TestNearestNeighbours:
         assert index.verified < 0.15 * 200 * 8000
 
     def test_odd_rows(self, table):
-        usable = [(1, [1.0, 0.0]), (3, [2.0, 5.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0]), (4, [-3.0, 0.0]), (4, [-4.0, 0.0])]
+        usable = [(1, [1.0, 0.0]), (3, [2.0, 5.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0])]
+        usable += [(4, [-3.0, 0.0]), (4, [-4.0, 0.0])]
         others = [(5, [1.0, 1.0, 1.0]), (None, [9.0, 9.0]), *enumerate(UNUSABLE, 10)]
         embeddings = table(usable + others, EMBEDDINGS)
         found = nearest_neighbours(embeddings.where("vec_id NOT BETWEEN 2 AND 4"), embeddings)

@@ -76,7 +76,7 @@ def test_the_files_are_plain_warc_and_small_copies_stay_responses(archive, table
     assert {record["WARC-Date"] for record in records} == {"2024-01-02T00:00:00Z"}
 
 
-def test_a_lookup_spans_blocks_and_files_but_reads_only_what_it_needs(spark, archive, table, frame, configure, tmp_path):
+def test_a_lookup_spans_blocks_and_files_but_reads_only_its_own(spark, archive, table, frame, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     hosts = ["hot.example/", "shop.example/{}", "m.shop.example/{}", "shopping.example/{}"]
     archive.write(table([(n, "http://" + hosts[n % 4].format(n), str(n)) for n in range(800)], PAGES), block_captures=7)
