@@ -6,8 +6,9 @@ deleted. Looking up a share finds the sets that do not differ there; adding the
 by one. By the pigeonhole principle any H + 1 such look-ups find every partner, so each set takes the cheapest.
 Candidates are then verified on their actual words.
 
-The result is the groups that links form. A candidate pair that is already connected is therefore never formed,
-which keeps a huge group of near copies from costing the square of its size.
+Two things keep a huge group of near copies from costing the square of its size. The result is the groups that links
+form, so a pair that is already connected is never formed. And an index list that is too long to pair up is split
+further, by the rarest shingles of its sets, which leaves out the many that are alike but not alike enough.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemill.frames import stack
 from lakemill.llm.arrays import offsets_of, ranges, row_numbers, runs, scramble, window_hashes
 from lakemill.llm.components import connected_components
 from lakemill.llm.parcels import (
@@ -42,8 +44,9 @@ from lakemill.workspace import scratch_scope, ship_library
 
 RECORDS_PER_BUCKET = 400_000
 
-# An index list may form this many candidate pairs per entry in the first round, and that many times more in each next.
-PAIRS_PER_ENTRY = 16
+# An index list with more entries than this is split. A part may then form this many candidate pairs per entry in
+# the first round, and that many times more in each further one.
+LONGEST_LIST = 48
 
 _SHINGLE = np.dtype(KEYED_FIELDS)
 
@@ -130,8 +133,10 @@ class _Similarity:
         """A part of the universe twice as large as the part of a set that a partner may lack."""
         return (hashes >> 48) * 50 < (101 - self.percent) << 16
 
-    def sizes_fit(self, size: str, other_size: str) -> Column:
-        return F.least(size, other_size).cast("long") * 100 >= F.greatest(size, other_size).cast("long") * self.percent
+    def suffices(self, common: str, size: str, other_size: str) -> Column:
+        """Whether two sets of these sizes would be similar if they had `common` shingles in common."""
+        total = F.col(size).cast("long") + F.col(other_size)
+        return F.col(common).cast("long") * (100 + self.percent) >= total * self.percent
 
     def lookups_needed(self, size: np.ndarray) -> np.ndarray:
         """One more than the number of shingles in which a set can differ from a partner that is no larger."""
@@ -155,7 +160,8 @@ def _with_originals(texts: DataFrame, rule: _Similarity) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows, hashes = rule.hashed_sets(batch["text"])
-            size, screened = (np.bincount(part, minlength=len(batch)) for part in (rows, rows[rule.is_screened(hashes)]))
+            size = np.bincount(rows, minlength=len(batch))
+            screened = np.bincount(rows[rule.is_screened(hashes)], minlength=len(batch))
             columns = {"doc_id": batch["doc_id"], "digest": batch["digest"], "size": size, "screened": screened}
             yield pa.record_batch(columns)
 
@@ -244,7 +250,7 @@ def _index(sets: DataFrame, shingles: int, rule: _Similarity) -> DataFrame:
 
 
 def _allocate(index: DataFrame) -> DataFrame:
-    """The index lists that each set must read, with the most typical set of each list as its `leader`.
+    """The index lists that each set must read, with their `length` and their most typical set as `leader`.
 
     A segment offers two look-ups, and the second counts only together with the first. A look-up costs the
     lengths of its lists, and a set skips the dearest ones that it can spare.
@@ -267,7 +273,7 @@ def _allocate(index: DataFrame) -> DataFrame:
         .withColumn("cost", cost)
         .withColumn("place", F.dense_rank().over(dearest_first))
         .where("place > spare AND others > 0")
-        .select(*_LIST, "doc_id", "size", "leader")
+        .select(*_LIST, "doc_id", "size", "length", "leader")
     )
 
 
@@ -281,9 +287,7 @@ def _components(sets: DataFrame, index: DataFrame, rule: _Similarity) -> DataFra
     readers = store(_allocate(index))
     likeliest = readers.where("doc_id != leader").groupBy("doc_id", "leader").count()
     links = _verified(likeliest.groupBy("doc_id").agg(F.max_by("leader", "count").alias("partner")), sets, rule)
-    components, allowance = connected_components(links), PAIRS_PER_ENTRY
-    sides = readers.drop("leader").withColumn("reads", F.lit(True))
-    sides = sides.unionByName(index.select(*_LIST, "doc_id", "size", F.lit(False).alias("reads")))
+    components, sides, allowance = connected_components(links), _sides(readers, index, sets, rule), LONGEST_LIST
     while True:
         labelled = sides.join(components.toDF("doc_id", "component"), "doc_id", "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
@@ -297,7 +301,52 @@ def _components(sets: DataFrame, index: DataFrame, rule: _Similarity) -> DataFra
             components = connected_components(components.union(links)) if found["links"] else components
         if not measured["postponed"]:
             return components
-        sides, allowance = open_sides.where("share < 1").drop("component", "share"), allowance * PAIRS_PER_ENTRY
+        sides, allowance = open_sides.where("share < 1").drop("component", "share"), allowance * LONGEST_LIST
+
+
+def _sides(readers: DataFrame, index: DataFrame, sets: DataFrame, rule: _Similarity) -> DataFrame:
+    """The readers (`reads`) and entries of all lists. A pair found there has at most `overlap` shingles in common.
+
+    A reader of a long list goes, with every set that it could find, to `_split_by_rare_shingles`.
+    """
+    readers = store(readers.withColumn("crowded", F.max("length").over(Window.partitionBy("doc_id")) > LONGEST_LIST))
+    entries = lookup(index, readers.select(*_LIST, "crowded").distinct(), _LIST, "inner")
+    columns = [*_LIST, "doc_id", "size", "size AS overlap", "crowded"]
+    sides, measured = store_and_measure(
+        readers.selectExpr(*columns, "true AS reads").union(entries.selectExpr(*columns, "false AS reads")),
+        crowded=F.count_if("crowded"),
+    )
+    parts = [sides.where("NOT crowded").drop("crowded")]
+    if measured["crowded"]:
+        crowd = sides.where("crowded").groupBy("doc_id").agg(F.bool_or("reads").alias("may_read"))
+        parts.append(store(_split_by_rare_shingles(sets.join(crowd, "doc_id"), rule)))
+    return stack(parts)
+
+
+def _split_by_rare_shingles(sets: DataFrame, rule: _Similarity) -> DataFrame:
+    """Lists of single shingles in which every similar pair of `sets` meets.
+
+    Two sets have nothing in common before their rarest common shingle, so what is left of either from there
+    on must suffice for a link. A set with too many oddities of its own thus never reaches the crowd's shingles.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows, hashes = rule.hashed_sets(batch["text"])
+            owners = batch.select(["doc_id", "size", "may_read"]).take(rows)
+            yield owners.append_column("signature", pa.array(hashes.view(np.int64)))
+
+    shingles = store(sets.mapInArrow(list_shingles, "doc_id long, size long, may_read boolean, signature long"))
+    rarer = F.row_number().over(Window.partitionBy("doc_id").orderBy("count", "signature")) - 1
+    as_reader = F.col("may_read") & rule.suffices("overlap", "size", "overlap")
+    return (
+        lookup(shingles, shingles.groupBy("signature").count(), "signature", "inner")
+        .withColumn("overlap", F.col("size") - rarer)
+        .where("count > 1")
+        .select("*", F.lit(False).alias("deleted"), F.explode(F.lit([True, False])).alias("reads"))
+        .where(F.when(F.col("reads"), as_reader).otherwise(rule.suffices("overlap", "size", "size")))
+        .drop("count", "may_read")
+    )
 
 
 def _open_lists(sides: DataFrame, allowance: int) -> DataFrame:
@@ -312,16 +361,16 @@ def _open_lists(sides: DataFrame, allowance: int) -> DataFrame:
 
 
 def _candidates(sides: DataFrame, rule: _Similarity) -> DataFrame:
-    """Pair readers with the other components of their lists, and only then with the offered entries of those."""
+    """Pair readers with the other components and fitting sizes in their lists, and only then with those entries."""
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
     offered = sides.where(~F.col("reads") & (lot < F.col("share"))).selectExpr(
-        *_LIST, "component AS other", "doc_id AS partner", "size AS partner_size"
+        *_LIST, "component AS other", "size AS other_size", "doc_id AS partner", "overlap AS other_overlap"
     )
-    others = offered.select(*_LIST, "other").distinct()
-    meetings = lookup(sides.where("reads"), others, _LIST, "inner", where=F.expr("component != other"))
-    fits = F.expr("partner_size < size OR partner_size = size AND partner < doc_id")
-    pairs = lookup(meetings, offered, [*_LIST, "other"], "inner", where=fits & rule.sizes_fit("size", "partner_size"))
-    return pairs.select("doc_id", "partner").distinct()
+    kind = [*_LIST, "other", "other_size"]
+    promising = F.expr("component != other AND other_size <= size") & rule.suffices("overlap", "size", "other_size")
+    meetings = lookup(sides.where("reads"), offered.select(*kind).distinct(), _LIST, "inner", where=promising)
+    fits = F.expr("other_size < size OR partner < doc_id") & rule.suffices("other_overlap", "size", "other_size")
+    return lookup(meetings, offered, kind, "inner", where=fits).select("doc_id", "partner").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, rule: _Similarity) -> DataFrame:
