@@ -90,7 +90,7 @@ def suspect_passages(documents: DataFrame, unit: Unit, window: int) -> DataFrame
 
     sent = in_fixed_order(texts).mapInArrow(send_anchors, PARCELS)
     returned = sent.groupBy("bucket").applyInArrow(return_shared, PARCELS)
-    suspects = texts.join(store(merge_spans(returned)), _DOCUMENT)
+    suspects = texts.join(store(merge_spans(returned)).hint("merge"), _DOCUMENT)
     return suspects.mapInArrow(partial(_cut_out, unit, window), "doc_id long, variant int, start int, text binary")
 
 

@@ -48,8 +48,11 @@ def _merge(parcels: pa.Table) -> pa.Table:
 
 
 def with_removed_spans(documents: DataFrame, merged: DataFrame) -> DataFrame:
-    """Add or replace `removed_spans`: the document's spans in a result of `merge_spans`, or an empty list."""
-    found, entry = merged.select(F.struct("*").alias("removed_spans")), F.col("removed_spans")
+    """Add or replace `removed_spans`: the document's spans in a result of `merge_spans`, or an empty list.
+
+    Spans grow with the corpus, and take many times their stored size in memory, so they are never broadcast.
+    """
+    found, entry = merged.select(F.struct("*").alias("removed_spans")).hint("merge"), F.col("removed_spans")
     same_text = (F.col("doc_id") == entry["doc_id"]) & (variant_of(utf8("text")) == entry["variant"])
     joined = documents.drop("removed_spans").join(found, same_text, "left")
     return joined.withColumn("removed_spans", F.coalesce(entry["spans"], F.array().cast(_SPANS_TYPE)))

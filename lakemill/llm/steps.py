@@ -15,6 +15,8 @@ _STEP_SETTINGS = {
     # Once a step is stored nothing reads its shuffle files again, and they are as large as the corpus.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A row may be a whole document or automaton, so the batches sent to Python are limited by their bytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 _lock = Lock()
@@ -34,6 +36,11 @@ def store_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFra
     return stored, {name: value or 0 for name, value in measured.items()}
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition rows that are few bytes but much work, so that adaptive execution does not merge them by size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def parts_needed(total: float, per_part: int) -> int:
     """Into how many parts, at least one, `total` must be divided for their mean size not to exceed `per_part`."""
     return max(1, int(-(-total // per_part)))

@@ -22,7 +22,7 @@ from lakemill.llm.arrays import ranges, runs, window_hashes
 from lakemill.llm.parcels import PARCELS, as_table, pack_by_hash, records_of, unpack
 from lakemill.llm.screening import suspect_passages
 from lakemill.llm.spans import between_spans, merge_spans, pack_spans, texts_with_spans, with_removed_spans
-from lakemill.llm.steps import parts_needed, store, store_and_measure
+from lakemill.llm.steps import parts_needed, spread, store, store_and_measure
 from lakemill.llm.suffix_automaton import AUTOMATON_TYPE, SuffixAutomaton, build_automaton
 from lakemill.llm.text import Words, slices, utf8
 from lakemill.operators.joins import lookup
@@ -81,10 +81,11 @@ def _repeated_spans(documents: DataFrame, min_words: int, shard_bytes: int) -> D
     shards = F.lit(parts_needed(referenced["bytes"], shard_bytes))
     automata = store(
         references.select(F.pmod(F.xxhash64("passage"), shards).alias("shard"), "doc_id", "text")
+        .transform(spread, "shard")
         .groupBy("shard")
         .applyInArrow(_build_shard, f"shard long, bytes long, automaton {AUTOMATON_TYPE}")
     )
-    visits = passages.join(routes, "passage").select(
+    visits = passages.join(routes.hint("merge"), "passage").select(
         F.pmod(F.xxhash64("reference"), shards).alias("shard"),
         "doc_id",
         "variant",
