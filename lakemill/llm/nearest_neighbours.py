@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemill.llm.collision_index import CollisionIndex, Collisions
-from lakemill.llm.steps import parts_needed
+from lakemill.llm.steps import parts_needed, spread
 from lakemill.llm.vectors import is_usable, matrix_of
 from lakemill.workspace import ship_library
 
@@ -77,7 +77,7 @@ def _search_shards(queries: DataFrame, vectors: DataFrame, search: _ShardSearch,
         own, other = F.pmod(F.xxhash64("vec_id"), F.lit(own_parts)), F.col("other")
         cell = own * shards + other if is_query else other * shards + own
         copies = rows.distinct().withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
-        return copies.select(cell.alias("cell"), F.size("embedding").alias("length"), F.lit(is_query).alias("asks"), *rows)
+        return copies.withColumns({"cell": cell, "length": F.size("embedding"), "asks": F.lit(is_query)}).drop("other")
 
     def search_cell(rows: pa.Table) -> pa.Table:
         block, shard = (rows.filter(side).sort_by("vec_id") for side in (pc.field("asks"), ~pc.field("asks")))
@@ -86,9 +86,7 @@ def _search_shards(queries: DataFrame, vectors: DataFrame, search: _ShardSearch,
         sides = (part for side in (shard, block) for part in (side["vec_id"].to_numpy(), matrix_of(side["embedding"])))
         return pa.table([np.concatenate(parts) for parts in zip(*search(*sides))], schema=_FOUND)
 
-    # A cell is small but much work, so adaptive execution must not merge these partitions by their size.
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = dealt(queries, True).union(dealt(vectors, False)).repartition(tasks, "cell")
+    cells = spread(dealt(queries, True).union(dealt(vectors, False)), "cell")
     found = cells.groupBy("cell", "length").applyInArrow(search_cell, "query_id long, vec_id long, score double")
     best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -14,7 +14,7 @@ from lakemill.files import Folder
 from lakemill.llm.capture_index import CAPTURE_COLUMNS, LAST_CHARACTER, find_captures, host_key, url_key, write_index
 from lakemill.llm.rows import map_rows
 from lakemill.llm.shared_files import create_file, empty_folder, open_file
-from lakemill.llm.steps import store
+from lakemill.llm.steps import spread, store
 from lakemill.llm.text import utf8
 from lakemill.llm.warc_format import info_record, page_record, parse_record
 from lakemill.operators.joins import lookup
@@ -108,10 +108,8 @@ class WebArchive:
                         yield url, *parse_record(file.read_at(length, offset))
 
         places = find_captures(key_ranges, f"{self._path}/index").select("file", "offset", "length", "url")
-        # A place is tiny beside its record, so adaptive execution must not merge these partitions by their size.
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        spread = places.repartition(tasks, "file", F.floor(F.col("offset") / _STRETCH_BYTES))
-        return map_rows(spread.sortWithinPartitions("file", "offset"), read_records, _RECORD_COLUMNS)
+        by_stretch = spread(places, "file", F.floor(F.col("offset") / _STRETCH_BYTES))
+        return map_rows(by_stretch.sortWithinPartitions("file", "offset"), read_records, _RECORD_COLUMNS)
 
 
 def _key(url: Column) -> Column:
