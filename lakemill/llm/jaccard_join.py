@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakemill.frames import stack
 from lakemill.llm.arrays import offsets_of, ranges, row_numbers, runs, scramble, window_hashes
@@ -28,13 +29,12 @@ from lakemill.llm.components import connected_components
 from lakemill.llm.parcels import (
     KEYED_FIELDS,
     PARCELS,
-    as_table,
+    as_rows,
     in_fixed_order,
-    pack_by_hash,
     pack_keys,
     records_of,
-    unpack,
-    unpack_shared,
+    sift,
+    split_shared,
 )
 from lakemill.llm.steps import parts_needed, store, store_and_measure
 from lakemill.llm.text import Words, identified_texts, slices
@@ -52,19 +52,9 @@ _SHINGLE = np.dtype(KEYED_FIELDS)
 
 # `spare` is how many of its look-ups a set may skip; it is negative in a band where the set is only to be found.
 # `oddness` grows with the share of its shingles that no other document has.
-_ENTRY_COLUMNS = "signature long, deleted boolean, segment int, doc_id long, size int, spare int, oddness byte"
-_ENTRY = np.dtype(
-    [
-        ("signature", "i8"),
-        ("deleted", "?"),
-        ("segment", "i4"),
-        ("doc_id", "i8"),
-        ("size", "i4"),
-        ("spare", "i4"),
-        ("oddness", "i1"),
-        ("repeated", "?"),
-    ]
-)
+_ENTRY_FIELDS = [("signature", "i8"), ("deleted", "?"), ("segment", "i4"), ("size", "i4"), ("spare", "i4")]
+_ENTRY = np.dtype([*KEYED_FIELDS, *_ENTRY_FIELDS, ("oddness", "i1")])
+_ENTRY_COLUMNS = "doc_id long, signature long, deleted boolean, segment int, size int, spare int, oddness byte"
 _LIST = ["signature", "deleted"]
 
 
@@ -184,11 +174,8 @@ def _linkable(texts: DataFrame, members: DataFrame, screened_shingles: int, rule
             shingles = records_of(_SHINGLE, doc_id=batch["doc_id"].to_numpy()[rows[screened]])
             yield pack_keys(shingles, hashes[screened], buckets)
 
-    def shared_shingles(parcels: pa.Table) -> pa.Table:
-        return as_table(unpack_shared(parcels, _SHINGLE), "doc_id")
-
     sent = in_fixed_order(texts).mapInArrow(send_shingles, PARCELS)
-    shared = sent.groupBy("bucket").applyInArrow(shared_shingles, "doc_id long")
+    shared = sift(sent, _SHINGLE, split_shared, lambda shingles: as_rows(shingles, "doc_id"), "doc_id long")
     unique = F.greatest(F.col("screened") - F.zeroifnull("count"), F.lit(0))
     hopeful = (
         members.where("doc_id = original AND size > 0")
@@ -232,21 +219,13 @@ def _index(sets: DataFrame, shingles: int, rule: _Similarity) -> DataFrame:
     def send_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             for entries in _entries(batch, rule):
-                entries = entries.take(np.argsort(entries["signature"]))
-                starts, sizes = runs(entries["signature"])
-                settled = np.repeat(sizes > 1, sizes)
-                entries["repeated"] = settled
-                settled[starts] = False
-                yield pack_by_hash(entries, entries["signature"].astype(np.uint64), settled, buckets)
-
-    def findable_entries(parcels: pa.Table) -> pa.Table:
-        entries = unpack(parcels, _ENTRY)
-        entries = entries.take(np.argsort(entries["signature"]))
-        starts, sizes = runs(entries["signature"])
-        meets = np.repeat((sizes > 1) & ~np.logical_and.reduceat(entries["deleted"], starts), sizes)
-        return as_table(entries.compress(meets | entries["repeated"]), *_ENTRY.names[:-1])
-
-    return sets.mapInArrow(send_entries, PARCELS).groupBy("bucket").applyInArrow(findable_entries, _ENTRY_COLUMNS)
+                yield pack_keys(entries, entries["signature"].astype(np.uint64), buckets)
+
+    def split_findable(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return split_shared(entries, passive=entries["deleted"])
+
+    sent, names = sets.mapInArrow(send_entries, PARCELS), StructType.fromDDL(_ENTRY_COLUMNS).names
+    return sift(sent, _ENTRY, split_findable, lambda entries: as_rows(entries, *names), _ENTRY_COLUMNS)
 
 
 def _allocate(index: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ of buckets follows the size of the input, so that a bucket always fits in memory
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,8 +18,14 @@ from lakemill.llm.text import Texts, binary_array
 
 PARCELS = "bucket long, parcel binary"
 
-# The fields that `pack_keys` and `unpack_shared` need in a record.
-KEYED_FIELDS = [("key", "u4"), ("shared", "?"), ("doc_id", "i8")]
+# The fields that `pack_keys` and `split_shared` need in a record, and the values of its `state`.
+KEYED_FIELDS = [("key", "u4"), ("state", "u1"), ("doc_id", "i8")]
+_UNDECIDED, _SHARED, _REPORTED = range(3)
+
+# A bucket that a very common key has swollen beyond this is worked off in portions.
+PORTION_BYTES = 32 << 20
+
+_MOST_PASSIVE_RECORDS = 64
 
 
 def records_of(layout: np.dtype, /, **fields: np.ndarray | int) -> np.ndarray:
@@ -28,9 +36,9 @@ def records_of(layout: np.dtype, /, **fields: np.ndarray | int) -> np.ndarray:
     return records
 
 
-def as_table(records: np.ndarray, *names: str) -> pa.Table:
+def as_rows(records: np.ndarray, *names: str) -> pa.RecordBatch:
     """Some fields of the records as ordinary rows."""
-    return pa.table({name: np.ascontiguousarray(records[name]) for name in names})
+    return pa.record_batch({name: np.ascontiguousarray(records[name]) for name in names})
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
@@ -47,6 +55,40 @@ def unpack(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
     return np.concatenate([Texts.of(chunk).symbols for chunk in parcels["parcel"].chunks]).view(layout)
 
 
+def sift(
+    parcels: DataFrame,
+    layout: np.dtype,
+    split: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+    convert: Callable[[np.ndarray], pa.RecordBatch],
+    columns: str,
+) -> DataFrame:
+    """Stream each bucket through `split`, which returns the records to report and those to hold on to.
+
+    The latter, a few per key, are offered again with the next portion, so memory does not depend on how common
+    a key is. `convert` turns reported records into rows of the given `columns`.
+    """
+
+    def sift_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty(0, layout)
+        for portion in _portions(batches):
+            reported, held = split(np.concatenate([held.view(np.uint8), *portion]).view(layout))
+            yield convert(reported)
+
+    # With the parcels in order, a task that is run again forms the same portions.
+    ordered = parcels.repartition("bucket").sortWithinPartitions("bucket", "parcel")
+    return ordered.groupBy("bucket").applyInArrow(sift_bucket, columns)
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    portion: list[np.ndarray] = []
+    for batch in batches:
+        if sum(map(len, portion)) >= PORTION_BYTES:
+            yield portion
+            portion = []
+        portion.append(Texts.of(batch["parcel"]).symbols)
+    yield portion
+
+
 def in_fixed_order(texts: DataFrame) -> DataFrame:
     """Order each partition of `doc_id` and `text`, so that a task which is run again forms the same batches."""
     return texts.sortWithinPartitions("doc_id", "text")
@@ -63,19 +105,29 @@ def pack_by_hash(records: np.ndarray, hashes: np.ndarray, settled: np.ndarray, b
 
 
 def pack_keys(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Pack records with `KEYED_FIELDS`, for `unpack_shared` to tell whose hash occurs in several documents."""
+    """Pack records with `KEYED_FIELDS`, for `split_shared` to tell whose hash occurs in several documents."""
     order = np.argsort(hashes)
     records, hashes = records.take(order), hashes[order]
     starts, sizes = runs(hashes)
     settled = varies_in_run(records["doc_id"], starts, sizes)
-    records["key"], records["shared"] = hashes, settled
+    records["key"], records["state"] = hashes, np.where(settled, _SHARED, _UNDECIDED)
     settled[starts] = False
     return pack_by_hash(records, hashes, settled, buckets)
 
 
-def unpack_shared(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
-    """Every record of a bucket whose hash another document has too, and by chance a very few others."""
-    records = unpack(parcels, layout)
+def split_shared(records: np.ndarray, passive: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For `sift`: report, once, every record whose hash another document has too, and by chance a very few others.
+
+    Records that are `passive` matter only if they meet one that is not, so a few of them alone are not reported.
+    """
     order = np.argsort(records["key"])
-    shared = records["shared"][order] | varies_in_run(records["doc_id"][order], *runs(records["key"][order]))
-    return records.take(order[shared])
+    records = records.take(order)
+    state, (starts, sizes) = records["state"], runs(records["key"])
+    shared = varies_in_run(records["doc_id"], starts, sizes)
+    if passive is not None:
+        shared &= np.repeat(~np.logical_and.reduceat(passive[order], starts) | (sizes > _MOST_PASSIVE_RECORDS), sizes)
+    shared |= np.repeat(np.maximum.reduceat(state, starts) != _UNDECIDED, sizes)
+
+    reported, stays = records.compress(shared & (state != _REPORTED)), ~shared
+    state[shared], stays[starts] = _REPORTED, True
+    return reported, records.compress(stays)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.llm.arrays import ranges, runs, scramble, window_hashes, window_minima
-from lakemill.llm.parcels import KEYED_FIELDS, PARCELS, in_fixed_order, pack_keys, records_of, unpack_shared
+from lakemill.llm.parcels import KEYED_FIELDS, PARCELS, in_fixed_order, pack_keys, records_of, sift, split_shared
 from lakemill.llm.spans import merge_spans, pack_spans, texts_with_spans, variant_of
 from lakemill.llm.steps import parts_needed, store
 from lakemill.llm.text import Texts, Words, identified_texts, slices
@@ -83,13 +83,12 @@ def suspect_passages(documents: DataFrame, unit: Unit, window: int) -> DataFrame
             owners = {name: batch[name].to_numpy()[row] for name in _DOCUMENT}
             yield pack_keys(records_of(_ANCHOR, start=start, size=end - start, **owners), found.anchor_hash, buckets)
 
-    def return_shared(parcels: pa.Table) -> pa.Table:
-        shared = unpack_shared(parcels, _ANCHOR)
+    def return_spans(shared: np.ndarray) -> pa.RecordBatch:
         starts = {name: shared[name] for name in [*_DOCUMENT, "start"]}
-        return pa.table(pack_spans(buckets, **starts, end=shared["start"] + shared["size"]))
+        return pack_spans(buckets, **starts, end=shared["start"] + shared["size"])
 
     sent = in_fixed_order(texts).mapInArrow(send_anchors, PARCELS)
-    returned = sent.groupBy("bucket").applyInArrow(return_shared, PARCELS)
+    returned = sift(sent, _ANCHOR, split_shared, return_spans, PARCELS)
     suspects = texts.join(store(merge_spans(returned)).hint("merge"), _DOCUMENT)
     return suspects.mapInArrow(partial(_cut_out, unit, window), "doc_id long, variant int, start int, text binary")
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemill.llm.arrays import ranges, runs, window_hashes
-from lakemill.llm.parcels import PARCELS, as_table, pack_by_hash, records_of, unpack
+from lakemill.llm.parcels import PARCELS, as_rows, pack_by_hash, records_of, sift
 from lakemill.llm.screening import suspect_passages
 from lakemill.llm.spans import between_spans, merge_spans, pack_spans, texts_with_spans, with_removed_spans
 from lakemill.llm.steps import parts_needed, spread, store, store_and_measure
@@ -117,17 +117,17 @@ def _routes(passages: DataFrame, min_words: int, buckets: int) -> DataFrame:
             windows = _refer(records_of(_WINDOW, hash=hashes, begin=begin, end=end, reference=_NO_REFERENCE, **owners))
             yield pack_by_hash(windows, windows["hash"], windows["reference"] != _NO_REFERENCE, buckets)
 
-    def referred_windows(parcels: pa.Table) -> pa.Table:
-        windows = _refer(unpack(parcels, _WINDOW))
-        return as_table(windows.compress(windows["reference"] != _NO_REFERENCE), "passage", "reference", "begin", "end")
+    def split_referred(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        windows = _refer(windows)
+        referred = windows["reference"] != _NO_REFERENCE
+        return windows.compress(referred), windows.compress(~referred)
 
-    return (
-        passages.mapInArrow(send_windows, PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(referred_windows, "passage long, reference long, begin int, end int")
-        .groupBy("passage", "reference")
-        .agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
-    )
+    def as_routes(windows: np.ndarray) -> pa.RecordBatch:
+        return as_rows(windows, "passage", "reference", "begin", "end")
+
+    sent = passages.mapInArrow(send_windows, PARCELS)
+    routes = sift(sent, _WINDOW, split_referred, as_routes, "passage long, reference long, begin int, end int")
+    return routes.groupBy("passage", "reference").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
 
 
 def _refer(windows: np.ndarray) -> np.ndarray:

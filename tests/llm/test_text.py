@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakemill.llm.parcels import KEYED_FIELDS, pack_keys, records_of, unpack_shared
+from lakemill.llm.parcels import KEYED_FIELDS, pack_keys, records_of, split_shared, unpack
 from lakemill.llm.screening import anchored_runs
 from lakemill.llm.steps import store
 from lakemill.llm.text import Texts, Words, slices
@@ -54,12 +54,27 @@ def test_a_hash_that_every_document_has_is_spread_over_all_buckets():
     layout = np.dtype(KEYED_FIELDS)
     hashes = np.append(np.zeros(8000, np.uint64), np.uint64(1))
     parcels = pa.table(pack_keys(records_of(layout, doc_id=np.arange(8001)), hashes, buckets=8))
-    shared = [unpack_shared(parcels.slice(row, 1), layout)["doc_id"] for row in range(len(parcels))]
+    shared = [split_shared(unpack(parcels.slice(row, 1), layout))[0]["doc_id"] for row in range(len(parcels))]
 
     assert max(map(len, shared)) < 1200
     assert sorted(np.concatenate(shared)) == list(range(8000))
 
 
+@repeatable
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 3)), min_size=1, max_size=40), st.integers(1, 10))
+def test_a_bucket_worked_off_in_portions_reports_each_shared_record_once(pairs, portion):
+    keys, doc_ids = np.array(pairs).T
+    records = records_of(np.dtype(KEYED_FIELDS), key=keys, doc_id=doc_ids)
+    found, held = [], records[:0]
+    for start in range(0, len(pairs), portion):
+        reported, held = split_shared(np.concatenate([held, records[start : start + portion]]))
+        found += reported[["key", "doc_id"]].tolist()
+
+    expected = [(key, doc_id) for key, doc_id in pairs if len(set(doc_ids[keys == key])) > 1]
+    assert sorted(found) == sorted(expected)
+    assert len(held) == len(pairs) - len(expected) + len(dict(expected))
+
+
 def test_storing_a_step_leaves_the_settings_of_the_session_alone(spark):
     names = ["spark.sql.classic.shuffleDependency.fileCleanup.enabled", "spark.sql.parquet.compression.codec"]
     before = list(map(spark.conf.get, names))
