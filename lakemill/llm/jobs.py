@@ -70,10 +70,9 @@ def repeated_bytes(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Archive all pages in the shared folder, and describe each record as fetched back through the URL index."""
-    pages, folder = read_table(spark, corpus_dir, "pages"), new_work_folder(spark, "web-archive")
-    archive = WebArchive(spark, folder.path)
+    pages = read_table(spark, corpus_dir, "pages")
+    archive = WebArchive(spark, new_work_folder(spark, "web-archive").path)
     archive.write(pages)
-    folder.remove_on_exit()
     return archive.lookup(pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
@@ -91,16 +90,14 @@ def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame) -> DataFrame:
-    """Tokenize and pack documents: the result of `pack_sequences`, with a checksum of each piece's ids."""
-    pieces = pack_sequences(tokenize(documents, PACKED_END_ID)).withColumn("ids_crc32", F.crc32("ids"))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy", "ids")
+    """Tokenize documents and place their pieces in sequences, as `pack_sequences` describes."""
+    return pack_sequences(tokenize(documents, PACKED_END_ID))
 
 
 def stored_tokens(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Write all documents as token files in the shared folder, and describe each document as read back."""
     folder = new_work_folder(spark, "tokens")
     write_token_files(read_table(spark, corpus_dir, "documents"), folder.path, STORED_END_ID)
-    folder.remove_on_exit()
     return read_token_files(spark, folder.path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakemill.llm.arrays import offsets_of, ranges, row_numbers
 from lakemill.llm.differencing import fill_windows_cutting
-from lakemill.llm.steps import parts_needed, store, store_and_measure
+from lakemill.llm.steps import parts_needed, spread, store, store_and_measure
 from lakemill.llm.tokenization import ID_TYPE
 from lakemill.operators.joins import lookup
 from lakemill.operators.sequences import in_order
@@ -21,15 +21,17 @@ from lakemill.workspace import scratch_scope, ship_library
 
 PIECES_PER_GROUP = 512
 
+_PIECE_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy", "ids"]
+
 
 def pack_sequences(tokenized: DataFrame, capacity: int = 1024, max_room: float = 0.02) -> DataFrame:
     """Place every token of `tokenized`, a result of `tokenize`, in exactly one sequence of at most `capacity`.
 
-    A document is cut where it fills a sequence, and once more only if its remainder would leave a share above
+    A document is cut where it fills a sequence, and further only where its remainder would leave a share above
     `max_room` of a sequence empty. `max_room=1` rules such cuts out, at the price of more padding.
 
-    Returns one row per piece: `doc_id`, `copy`, `start` (the document's tokens before it), `length`, `ids`,
-    `doc_tokens`, `sequence_id` (from 0, without gaps) and `offset` (in the sequence, from 0, without gaps).
+    Returns one row per piece: `doc_id`, `copy`, `start` (the document's tokens before it), `length`, `ids` with their
+    `ids_crc32`, `doc_tokens`, and the `sequence_id` and the `offset` there, which both run from 0 without gaps.
     Every row is packed, also without an id; `copy` numbers the rows that share one. Other columns are ignored.
     """
     if capacity < 1:
@@ -49,34 +51,26 @@ def pack_sequences(tokenized: DataFrame, capacity: int = 1024, max_room: float =
         rows=F.count("*"),
         whole=F.sum(F.expr(f"doc_tokens div {capacity}")),
     )
+    groups, whole = parts_needed(measured["rows"], PIECES_PER_GROUP), measured["whole"]
     with scratch_scope() as outside:
         numbered = outside.run(store, _numbered(documents.drop("body", "tail"), capacity))
-        groups = parts_needed(measured["rows"], PIECES_PER_GROUP)
         placed = outside.run(store, _place_tails(numbered, groups, capacity, max_room))
 
-    step, size = F.col("step"), ID_TYPE.itemsize
-    long = documents.where(F.col("doc_tokens") >= capacity).select("row", "body")
+    def with_ids(pieces: DataFrame, part: str, start: str) -> DataFrame:
+        ids = F.expr(f"substring({part}, int({start} * {ID_TYPE.itemsize} + 1), int(length * {ID_TYPE.itemsize}))")
+        return pieces.withColumn("ids", ids).withColumn("ids_crc32", F.crc32("ids"))
+
+    # Whole pieces are cut before the join, so a caller that keeps only their checksums never shuffles their ids.
+    starts = F.expr(f"explode(sequence(0L, doc_tokens - {capacity}, {capacity})) AS start")
+    long = documents.where(F.col("doc_tokens") >= capacity).select("row", "body", starts)
     whole_pieces = (
-        long.join(numbered, "row")
-        .withColumn("step", F.explode(F.expr(f"sequence(0L, doc_tokens div {capacity} - 1)")))
-        .withColumns(
-            {
-                "start": step * capacity,
-                "length": F.lit(capacity).cast("long"),
-                "ids": F.expr(f"substring(body, int(step * {capacity * size} + 1), {capacity * size})"),
-                "sequence_id": F.col("first_sequence") + step,
-                "offset": F.lit(0).cast("long"),
-            }
-        )
+        with_ids(long.withColumn("length", F.lit(capacity).cast("long")), "body", "start")
+        .join(numbered.hint("merge"), "row")
+        .withColumns({"sequence_id": F.expr(f"first_sequence + start div {capacity}"), "offset": F.expr("0L")})
     )
-    shared_pieces = (
-        documents.select("row", "tail")
-        .join(placed, "row")
-        .withColumn("ids", F.expr(f"substring(tail, int(start % {capacity} * {size} + 1), int(length * {size}))"))
-        .withColumn("sequence_id", F.col("window") + measured["whole"])
-    )
-    columns = ["doc_id", "copy", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-    return whole_pieces.select(*columns).union(shared_pieces.select(*columns))
+    tails = documents.select("row", "tail").join(placed.hint("merge"), "row")
+    shared_pieces = with_ids(tails, "tail", f"start % {capacity}").withColumn("sequence_id", F.col("window") + whole)
+    return whole_pieces.select(*_PIECE_COLUMNS).union(shared_pieces.select(*_PIECE_COLUMNS))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -103,12 +97,9 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
 
 def _numbered(documents: DataFrame, capacity: int) -> DataFrame:
     """Add each row's `copy` number, and the `first_sequence` of those that it fills alone."""
-    return (
-        in_order(documents, [], ["doc_id", "checksum", "row"])
-        .with_sum_before("first_sequence", F.expr(f"doc_tokens div {capacity}"))
-        .rows.transform(lambda rows: in_order(rows, ["doc_id"], ["checksum", "row"]).with_sum_before("copy", F.lit(1)).rows)
-        .drop("checksum")
-    )
+    copies = in_order(documents, ["doc_id"], ["checksum", "row"]).with_sum_before("copy", F.lit(1)).rows
+    ordered = in_order(copies.drop("checksum"), [], ["doc_id", "copy"])
+    return ordered.with_sum_before("first_sequence", F.expr(f"doc_tokens div {capacity}")).rows
 
 
 def _place_tails(documents: DataFrame, groups: int, capacity: int, max_room: float) -> DataFrame:
@@ -132,8 +123,8 @@ def _place_tails(documents: DataFrame, groups: int, capacity: int, max_room: flo
     tails = documents.where(F.col("doc_tokens") % capacity > 0).select(
         F.pmod(F.xxhash64("doc_id", "copy"), F.lit(groups)).alias("group"), "row", "doc_id", "copy", "doc_tokens"
     )
-    columns = [*tails.columns, "start", "length", "window", "offset"]
-    placed = store(tails.groupBy("group").applyInArrow(place_group, ", ".join(f"`{name}` long" for name in columns)))
+    schema = ", ".join(f"`{name}` long" for name in [*tails.columns, "start", "length", "window", "offset"])
+    placed = store(spread(tails, "group").groupBy("group").applyInArrow(place_group, schema))
     sizes = placed.groupBy("group").agg((F.max("window") + 1).alias("windows"))
     firsts = in_order(sizes, [], ["group"]).with_sum_before("first_window", F.col("windows")).rows
     numbered = lookup(placed, firsts, "group", "inner").withColumn("window", F.col("first_window") + F.col("window"))
