@@ -50,7 +50,7 @@ class CatalogTable(Table):
             markers = batch.select(*keys).distinct().withColumn("_deletes", F.lit(True))
             matches = self._same_key(keys) & F.col("incoming._deletes")
             writer = stack([batch, markers]).alias("incoming").mergeInto(self._name, matches)
-            writer.whenMatched().delete().whenNotMatched().insert(_incoming(batch)).merge()
+            writer.whenMatched().delete().whenNotMatched(F.isnull("_deletes")).insert(_incoming(batch)).merge()
 
         return self._load(rows, self._overwrite if self.is_empty() else merge_into)
 

@@ -14,6 +14,7 @@ from lakemill.sinks import parquet
 from lakemill.sinks.catalog import CatalogWarehouse
 from lakemill.sinks.database import DatabaseWarehouse
 from lakemill.sinks.parquet import ConcurrentWriteError, ParquetWarehouse
+from tests.support.catalog import register_memory_catalog
 from tests.support.compare import assert_rows
 from tests.support.lakes import at
 
@@ -26,8 +27,15 @@ def doomed(rows):
     return rows.withColumn("amount", F.raise_error("disk full").cast("int"))
 
 
-@pytest.fixture(params=["parquet", "database"])
-def any_warehouse(request):
+@pytest.fixture(scope="session")
+def namespace(spark, tmp_path_factory):
+    return register_memory_catalog(spark, tmp_path_factory.mktemp("build"))
+
+
+@pytest.fixture(params=["parquet", "database", "catalog"])
+def any_warehouse(spark, request):
+    if request.param == "catalog":
+        return CatalogWarehouse(spark, f"{request.getfixturevalue('namespace')}_{uuid.uuid4().hex}")
     if request.param == "database":
         return DatabaseWarehouse(request.getfixturevalue("database"))
     return request.getfixturevalue("warehouse")
@@ -173,7 +181,7 @@ class TestParquetTable:
 
 
 class TestCatalogTable:
-    """Spark's own catalog has no row-level updates, so a merge can only be followed up to its refusal."""
+    """Spark's own catalog, which has no row-level updates."""
 
     @pytest.fixture
     def table(self, spark):
