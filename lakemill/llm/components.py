@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemill.llm.steps import store, store_and_measure
+from lakemill.llm.steps import parts_needed, store, store_and_measure
 from lakemill.operators.joins import lookup
 from lakemill.workspace import scratch_scope, ship_library
 
 # How many links a task contracts at a time.
-CONTRACTED_LINKS = 1_000_000
+CONTRACTED_LINKS = 200_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,7 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ship_library(links.sparkSession)
     with scratch_scope() as outside:
         while True:
-            links = store(links.toDF("high", "low").mapInArrow(_contract, "high long, low long"))
+            links, size = store_and_measure(links.toDF("high", "low"), links=F.count("*"))
+            portions = links.coalesce(parts_needed(size["links"], CONTRACTED_LINKS))
+            links = store(portions.mapInArrow(_contract, "high long, low long"))
             ends = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
             extremes = ends.groupBy("node").agg(F.min("neighbour").alias("least"), F.max("neighbour").alias("most"))
             nodes, measured = store_and_measure(extremes, inner=F.expr("count_if(least < node AND least != most)"))

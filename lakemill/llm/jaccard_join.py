@@ -7,8 +7,8 @@ by one. By the pigeonhole principle any H + 1 such look-ups find every partner,
 Candidates are then verified on their actual words.
 
 Two things keep a huge group of near copies from costing the square of its size. The result is the groups that links
-form, so a pair that is already connected is never formed. And an index list that is too long to pair up is split
-further, by the rarest shingles of its sets, which leaves out the many that are alike but not alike enough.
+form, so a pair that is already connected is never formed. And where even the cheapest look-ups are dear, their
+lists are split further by rare shingles, which leaves out the many sets that are alike but not alike enough.
 """
 
 from __future__ import annotations
@@ -44,9 +44,8 @@ from lakemill.workspace import scratch_scope, ship_library
 
 RECORDS_PER_BUCKET = 400_000
 
-# An index list with more entries than this is split. A part may then form this many candidate pairs per entry in
-# the first round, and that many times more in each further one.
-LONGEST_LIST = 48
+# A list may form this many candidate pairs per entry in the first round, and that many times more in each further one.
+PAIRS_PER_ENTRY = 48
 
 _SHINGLE = np.dtype(KEYED_FIELDS)
 
@@ -229,10 +228,11 @@ def _index(sets: DataFrame, shingles: int, rule: _Similarity) -> DataFrame:
 
 
 def _allocate(index: DataFrame) -> DataFrame:
-    """The index lists that each set must read, with their `length` and their most typical set as `leader`.
+    """The index lists that each set must read, with the most typical set of each list as its `leader`.
 
     A segment offers two look-ups, and the second counts only together with the first. A look-up costs the
-    lengths of its lists, and a set skips the dearest ones that it can spare.
+    lengths of its lists, and a set skips the dearest ones that it can spare. It is `crowded` if the rest still
+    have more entries than it has shingles, which is what splitting them costs.
     """
     most_typical = F.expr("min_by(doc_id, shiftleft(bigint(oddness), 32) + hash(doc_id)) AS leader")
     lists = index.groupBy(*_LIST).agg(F.count("*").alias("length"), most_typical)
@@ -246,13 +246,14 @@ def _allocate(index: DataFrame) -> DataFrame:
     segment = Window.partitionBy("doc_id", "segment")
     first, second = (F.sum(F.when(F.col("level") == level, F.col("others"))).over(segment) for level in (1, 2))
     cost = F.when(F.col("level") == 1, first).otherwise(F.greatest(first, second))
+    is_crowded = F.sum("others").over(Window.partitionBy("doc_id")) > F.col("size")
     dearest_first = Window.partitionBy("doc_id").orderBy(F.desc("cost"), F.desc("level"), "segment")
     return (
         priced.repartition("doc_id")
         .withColumn("cost", cost)
         .withColumn("place", F.dense_rank().over(dearest_first))
         .where("place > spare AND others > 0")
-        .select(*_LIST, "doc_id", "size", "length", "leader")
+        .select(*_LIST, "doc_id", "size", "leader", is_crowded.alias("crowded"))
     )
 
 
@@ -266,7 +267,7 @@ def _components(sets: DataFrame, index: DataFrame, rule: _Similarity) -> DataFra
     readers = store(_allocate(index))
     likeliest = readers.where("doc_id != leader").groupBy("doc_id", "leader").count()
     links = _verified(likeliest.groupBy("doc_id").agg(F.max_by("leader", "count").alias("partner")), sets, rule)
-    components, sides, allowance = connected_components(links), _sides(readers, index, sets, rule), LONGEST_LIST
+    components, sides, allowance = connected_components(links), _sides(readers, index, sets, rule), PAIRS_PER_ENTRY
     while True:
         labelled = sides.join(components.toDF("doc_id", "component"), "doc_id", "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
@@ -280,15 +281,14 @@ def _components(sets: DataFrame, index: DataFrame, rule: _Similarity) -> DataFra
             components = connected_components(components.union(links)) if found["links"] else components
         if not measured["postponed"]:
             return components
-        sides, allowance = open_sides.where("share < 1").drop("component", "share"), allowance * LONGEST_LIST
+        sides, allowance = open_sides.where("share < 1").drop("component", "share"), allowance * PAIRS_PER_ENTRY
 
 
 def _sides(readers: DataFrame, index: DataFrame, sets: DataFrame, rule: _Similarity) -> DataFrame:
     """The readers (`reads`) and entries of all lists. A pair found there has at most `overlap` shingles in common.
 
-    A reader of a long list goes, with every set that it could find, to `_split_by_rare_shingles`.
+    A crowded reader goes, with every set that it could find, to `_split_by_rare_shingles`.
     """
-    readers = store(readers.withColumn("crowded", F.max("length").over(Window.partitionBy("doc_id")) > LONGEST_LIST))
     entries = lookup(index, readers.select(*_LIST, "crowded").distinct(), _LIST, "inner")
     columns = [*_LIST, "doc_id", "size", "size AS overlap", "crowded"]
     sides, measured = store_and_measure(

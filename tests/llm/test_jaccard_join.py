@@ -28,9 +28,9 @@ def test_the_job_matches_its_sql(spark, sample_lake_dir):
     assert assert_matches_sql(groups, sample_lake_dir, sql.DUPLICATE_DOCUMENTS_SQL)
 
 
-@pytest.mark.parametrize(("width", "percent", "longest_list"), [(5, 75, 48), (1, 75, 3), (2, 40, 8)])
-def test_no_link_is_lost_among_families_of_all_sizes(table, prose, monkeypatch, width, percent, longest_list):
-    monkeypatch.setattr(jaccard_join, "LONGEST_LIST", longest_list)
+@pytest.mark.parametrize(("width", "percent", "pairs_per_entry"), [(5, 75, 48), (1, 75, 3), (2, 40, 8)])
+def test_no_link_is_lost_among_families_of_all_sizes(table, prose, monkeypatch, width, percent, pairs_per_entry):
+    monkeypatch.setattr(jaccard_join, "PAIRS_PER_ENTRY", pairs_per_entry)
     monkeypatch.setattr(jaccard_join, "RECORDS_PER_BUCKET", 5000)
     chance, vocabulary = random.Random(4), prose(60)
     originals = [chance.choices(vocabulary, k=size) for size in (*range(1, 40, 2), 68, 132, 260)]
