@@ -19,6 +19,9 @@ from lakemill.llm.vectors import random_directions
 _QUERIES_AT_ONCE = 32
 _VERIFIED_AT_ONCE = 1024
 
+# The squares of a vector's projections on an orthogonal basis have a fixed sum, which steadies its count.
+_VARIANCE_SAVED_BY_FULL_BASES = 0.65
+
 
 @dataclass(frozen=True)
 class Collisions:
@@ -31,14 +34,16 @@ class Collisions:
 
     projections: int = 128
     half_width: float = 1.5
-    margin: float = 1.0
+    margin: float = 1.7
     growth: float = 1.25
     seed: int = 0
 
-    @property
-    def threshold(self) -> int:
+    def threshold(self, dimensions: int) -> int:
+        """How many collisions make a vector worth verifying."""
         chance = math.erf(self.half_width / math.sqrt(2))
-        return math.floor(self.projections * chance - self.margin * math.sqrt(self.projections * chance * (1 - chance)))
+        steadiness = _VARIANCE_SAVED_BY_FULL_BASES * min(self.projections / dimensions, 1)
+        variance = self.projections * chance * (1 - chance) * (1 - steadiness)
+        return math.floor(self.projections * chance - self.margin * math.sqrt(variance))
 
 
 class CollisionIndex:
@@ -55,6 +60,7 @@ class CollisionIndex:
         self._longest = lengths.max()
         lifted = np.column_stack([vectors / self._longest, np.sqrt(1 - (lengths / self._longest) ** 2)])
         self._directions = random_directions(settings.projections, lifted.shape[1], settings.seed)
+        self._threshold = settings.threshold(lifted.shape[1])
         projected = self._directions @ lifted.T
         order = np.argsort(projected, axis=1)
         self._sorted = np.take_along_axis(projected, order, axis=1)
@@ -88,7 +94,7 @@ class CollisionIndex:
         radius, kth_best, distance = np.full((3, len(ids)), start)
         active = np.arange(len(ids))
         while len(active):
-            frequent = self._collisions(centres[:, active], radius[active]) >= self._settings.threshold
+            frequent = self._collisions(centres[:, active], radius[active]) >= self._threshold
             found = np.flatnonzero(frequent & unseen[active])
             self.verified += len(found)
             for first in range(0, len(found), _VERIFIED_AT_ONCE):

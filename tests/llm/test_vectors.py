@@ -53,14 +53,15 @@ class TestNearestNeighbours:
         assert recall > 0.95
         assert measure_recall(found, queries, embeddings, k=10) == pytest.approx(recall)
 
-    def test_only_a_small_share_of_a_shard_is_verified(self):
-        vectors = np.random.default_rng(2).normal(size=(8000, 64))
+    @pytest.mark.parametrize(("dimensions", "verified_share"), [(64, 0.15), (512, 1)])
+    def test_recall_holds_even_where_little_can_be_left_unverified(self, dimensions, verified_share):
+        vectors = np.random.default_rng(2).normal(size=(8000, dimensions))
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
         index = CollisionIndex(np.arange(8000), vectors, Collisions())
         found = {pair for own, other, _ in index.search(np.arange(200), vectors[:200], 20) for pair in zip(own, other)}
 
         assert len(found & true_neighbours(vectors, range(200), 20)) > 0.95 * 200 * 20
-        assert index.verified < 0.15 * 200 * 8000
+        assert index.verified < verified_share * 200 * 8000
 
     def test_odd_rows(self, table):
         usable = [(1, [1.0, 0.0]), (3, [2.0, 5.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0])]
