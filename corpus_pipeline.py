@@ -38,7 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     All other rows, those with a null or empty text included, stay exactly as they are.
     """
-    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("others")))
+    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others")))
     columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
