@@ -179,7 +179,7 @@ def _load(several_stages: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             machines, order = centres[row["cwoc"]], row["pdno"]
             if order is None:
                 machine = machines.setdefault(row["machine_id"], Machine(row["machine_id"], row["week_hours"]))
-                machine.gaps.append((row["start"], row["end"]))
+                machine.gaps.append(row["start"], row["end"])
                 continue
             machine_id, start, end = book_earliest(machines.values(), moved_on.get(order, row["release"]), row["run"])
             slots.append({**row, "machine_id": machine_id, "start": start, "end": end, "moved_on": end + row["move"]})

@@ -7,10 +7,13 @@ works, so an operation that pauses between shifts is a single stretch of it.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from operator import itemgetter
 
+import numpy as np
+
 HOUR = 3600
 HOURS_PER_WEEK = 168
 
@@ -18,16 +21,63 @@ HOURS_PER_WEEK = 168
 NEVER = 1 << 62
 
 
-@dataclass
-class Machine:
-    """A machine with the distinct hours of the week in which it works, and its free stretches of working time.
+class Gaps:
+    """Free stretches of working time, in order.
 
-    Both are in ascending order.
+    They are kept in blocks that know their longest gap, so a search skips the countless slivers of a busy machine.
     """
 
+    _BLOCK_SIZE = 32
+
+    def __init__(self) -> None:
+        self._blocks: list[list[tuple[int, int]]] = [[]]
+        self._longest = np.zeros(1, np.int64)
+
+    def __iter__(self) -> Iterator[tuple[int, int]]:
+        return chain.from_iterable(self._blocks)
+
+    def append(self, start: int, end: int) -> None:
+        """Add a gap after all others."""
+        self._replace_block(len(self._blocks) - 1, [*self._blocks[-1], (start, end)])
+
+    def first_fit(self, earliest: int, run: int) -> int:
+        """The first time, from `earliest` on, at which `run` seconds are free."""
+        block = self._first_block_reaching(earliest + run)
+        while True:
+            for start, end in self._blocks[block]:
+                if end - run >= start and end - run >= earliest:
+                    return max(start, earliest)
+            block += 1 + int(np.argmax(self._longest[block + 1 :] >= run))
+
+    def occupy(self, begin: int, run: int) -> None:
+        """Take `run` free seconds from `begin` on."""
+        block = self._first_block_reaching(begin + run)
+        gaps = self._blocks[block]
+        at = bisect_left(gaps, begin + run, key=itemgetter(1))
+        remainders = [(start, end) for start, end in ((gaps[at][0], begin), (begin + run, gaps[at][1])) if start < end]
+        self._replace_block(block, gaps[:at] + remainders + gaps[at + 1 :])
+
+    def _first_block_reaching(self, time: int) -> int:
+        return bisect_left(self._blocks, time, key=lambda gaps: gaps[-1][1])
+
+    def _replace_block(self, block: int, gaps: list[tuple[int, int]]) -> None:
+        size = self._BLOCK_SIZE * (1 if len(gaps) == 2 * self._BLOCK_SIZE else 2)
+        parts = [gaps[first : first + size] for first in range(0, len(gaps), size)]
+        longest = np.array([max(end - start for start, end in part) for part in parts], np.int64)
+        self._blocks[block : block + 1] = parts
+        if len(parts) == 1:
+            self._longest[block] = longest[0]
+        else:
+            self._longest = np.concatenate([self._longest[:block], longest, self._longest[block + 1 :]])
+
+
+@dataclass
+class Machine:
+    """A machine with the distinct hours of the week in which it works, in ascending order, and its `gaps`."""
+
     machine_id: int
     week_hours: list[int]
-    gaps: list[tuple[int, int]] = field(default_factory=list)
+    gaps: Gaps = field(default_factory=Gaps)
 
     def worked_before(self, time: int) -> int:
         """The working time that has passed at a clock time."""
@@ -41,23 +91,14 @@ class Machine:
         weeks, hours = divmod(worked // HOUR, len(self.week_hours))
         return (weeks * HOURS_PER_WEEK + self.week_hours[hours]) * HOUR + worked % HOUR
 
-    def first_fit(self, release: int, run: int) -> tuple[int, int]:
-        """The first gap with room for `run` seconds from the clock time `release` on, and where in it they begin."""
-        earliest = self.worked_before(release)
-        gap = bisect_left(self.gaps, earliest + run, key=itemgetter(1))
-        while self.gaps[gap][1] - self.gaps[gap][0] < run:
-            gap += 1
-        return gap, max(earliest, self.gaps[gap][0])
-
 
 def book_earliest(machines: Iterable[Machine], release: int, run: int) -> tuple[int, int, int]:
     """Book the slot that starts first, or among those ends first; return its machine's id, its start and its end."""
     offers = []
     for machine in machines:
-        gap, begin = machine.first_fit(release, run)
+        begin = machine.gaps.first_fit(machine.worked_before(release), run)
         times = machine.clock_time(begin), machine.clock_time(begin + run - 1) + 1
-        offers.append((*times, machine.machine_id, machine.gaps, gap, begin))
-    start, end, machine_id, gaps, gap, begin = min(offers)
-    remainders = (gaps[gap][0], begin), (begin + run, gaps[gap][1])
-    gaps[gap : gap + 1] = [(first, stop) for first, stop in remainders if first < stop]
+        offers.append((*times, machine.machine_id, machine.gaps, begin))
+    start, end, machine_id, gaps, begin = min(offers)
+    gaps.occupy(begin, run)
     return machine_id, start, end

@@ -9,6 +9,7 @@ from datetime import date, datetime, time, timedelta
 
 from lakemill.business import REPORT_DATE
 from lakemill.reports.capacity import LONGEST_PLAUSIBLE_HOURS, finite_capacity_schedule
+from lakemill.reports.machines import NEVER, Gaps
 from lakemill.sources.sql import first_per, over_lake
 from tests.support.compare import assert_rows, bag, run_sql
 from tests.support.lakes import at, records
@@ -74,6 +75,17 @@ def assert_feasible_and_tight(slots, lake_dir):
         moved_on[slot.pdno] = slot.end_at + timedelta(seconds=move)
 
 
+def test_gaps_give_the_first_free_stretch_however_many_there_are():
+    chance, gaps, busy = random.Random(2), Gaps(), bytearray(30_000)
+    gaps.append(0, NEVER)
+    for _ in range(4000):
+        earliest, run = chance.randrange(10_000), chance.choice([1, 1, 2, 9])
+        begin = gaps.first_fit(earliest, run)
+        assert begin == busy.index(bytes(run), earliest)
+        gaps.occupy(begin, run)
+        busy[begin : begin + run] = b"x" * run
+
+
 def test_every_slot_is_feasible_and_none_could_start_earlier(spark, lake_dir):
     assert_feasible_and_tight(finite_capacity_schedule(spark, lake_dir, least_parallel_orders=4).collect(), lake_dir)
 
