@@ -35,6 +35,7 @@ SAMPLES_PER_RANGE = 32
 # The sample covers no more suffixes than this. On a corpus that would need more, each range has several buckets.
 MOST_SAMPLED_SUFFIXES = 4_000_000
 
+_SUFFIXES_SPLIT_AT_ONCE = 1 << 18
 _SIGN_BIT = np.uint64(1 << 63)
 
 
@@ -135,11 +136,12 @@ class _RunFormat:
         """The same suffixes in several arrays, those with one of `anchors` each in a run of its own."""
         chosen = np.isin(self.anchors(runs), anchors)
         yield runs.compress(~chosen)
-        runs = runs.compress(chosen)
-        for place in range(self.reach + 1 if len(runs) else 0):
-            present = runs.compress((runs["first"] <= place) & (place <= runs["last"]))
-            origins = {name: present[name] for name in ("document", "variant", "start")}
-            yield self._records(self.contexts(present), place, place, **origins)
+        crowded, step = runs.compress(chosen), _SUFFIXES_SPLIT_AT_ONCE // (self.reach + 1)
+        for some in (crowded[start : start + step] for start in range(0, len(crowded), step)):
+            counts = some["last"].astype(np.int64) - some["first"] + 1
+            places, single = arrays.ranges(some["first"], counts), some.repeat(counts)
+            origins = {name: single[name] for name in ("document", "variant", "start")}
+            yield self._records(self.contexts(single), places, places, **origins)
 
     def _records(
         self, contexts: np.ndarray, first: np.ndarray | int, last: np.ndarray | int, **origins: np.ndarray
@@ -190,7 +192,8 @@ def _plan(passages: DataFrame, form: _RunFormat, suffixes: int, bucket_runs: int
             drawn += runs.compress(lots % one_in == 0).tobytes()
         yield pa.record_batch({"runs": [bytes(drawn)]})
 
-    sample = np.frombuffer(b"".join(row.runs for row in passages.mapInArrow(draw, "runs binary").collect()), form.layout)
+    drawn = passages.mapInArrow(draw, "runs binary").collect()
+    sample = np.frombuffer(b"".join(row.runs for row in drawn), form.layout)
     anchors, counts = np.unique(form.anchors(sample), return_counts=True)
     crowded = anchors[counts >= SAMPLES_PER_RANGE]
     sample = np.concatenate(list(form.with_anchors_split(sample, crowded)), dtype=form.layout)
