@@ -23,6 +23,7 @@ from lakemill.llm.components import spanning_stars
 from lakemill.llm.steps import parts_needed, store, store_and_measure
 from lakemill.llm.vectors import random_directions, unit_rows
 from lakemill.operators.joins import lookup
+from lakemill.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -69,17 +70,18 @@ def descend(nodes: DataFrame, min_cosine: float, settings: Descent) -> tuple[Dat
     )
     audited = store(_true_link_counts(nodes, min_cosine, settings))
     is_link = F.col("cosine") >= min_cosine
-    lists, connections, found = no_rows(spark, _NEIGHBOURS), no_rows(spark, "vec_id long, neighbour long"), {}
+    lists, found = no_rows(spark, _NEIGHBOURS), {"entries": 0, "links": 0}
+    connections = lists.drop("cosine")
     for number in range(settings.most_rounds):
-        partitions = settings.partitions * (1 if number else 2)
-        members = _members(nodes, lists, partitions, settings.seed * settings.most_rounds + number, is_link, settings)
-        rows = size["nodes"] * (partitions + 1) + 2 * found.get("entries", 0)
-        offers = store(_compare(members, parts_needed(rows * size["dimensions"], NUMBERS_PER_BUCKET), min_cosine))
-        connections = connections.union(offers.where("cosine IS NULL").drop("cosine"))
-
-        links_before = found.get("links", 0)
-        improved = _best(lists.union(offers.where("cosine IS NOT NULL")), is_link, settings)
-        lists, found = store_and_measure(improved, entries=F.count("*"), links=F.count_if(is_link))
+        partitions, seed = settings.partitions * (1 if number else 2), settings.seed * settings.most_rounds + number
+        rows, links_before = size["nodes"] * (partitions + 1) + 2 * found["entries"], found["links"]
+        with scratch_scope() as outside:
+            members = _members(nodes, lists, partitions, seed, is_link, settings)
+            offers = store(_compare(members, parts_needed(rows * size["dimensions"], NUMBERS_PER_BUCKET), min_cosine))
+            seen = connections.union(offers.where("cosine IS NULL").drop("cosine")).distinct()
+            improved = _best(lists.union(offers.where("cosine IS NOT NULL")), is_link, settings)
+            connections = outside.run(store, seen)
+            lists, found = outside.run(store_and_measure, improved, entries=F.count("*"), links=F.count_if(is_link))
         links = _both_ways(lists.where(is_link)).distinct()
         if number and links_before >= settings.target_recall * found["links"]:
             recall = _audit(links, audited, settings)
@@ -177,8 +179,8 @@ def _true_link_counts(nodes: DataFrame, min_cosine: float, settings: Descent) ->
             for scope, (ids, vectors) in _by_scope(block):
                 if scope in sample.value:
                     sampled_ids, sampled = sample.value[scope]
-                    linked = (sampled @ vectors.T >= min_cosine) & (sampled_ids[:, None] != ids)
-                    yield pa.record_batch({"vec_id": sampled_ids, "links": linked.sum(axis=1)}).filter(linked.any(axis=1))
+                    links = ((sampled @ vectors.T >= min_cosine) & (sampled_ids[:, None] != ids)).sum(axis=1)
+                    yield pa.record_batch({"vec_id": sampled_ids, "links": links}).filter(links > 0)
 
     counts = nodes.mapInArrow(count_links, "vec_id long, links long")
     return counts.groupBy("vec_id").agg(F.sum("links").alias("true_links"))
