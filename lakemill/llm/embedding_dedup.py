@@ -1,7 +1,8 @@
 """Grouping near-duplicate embeddings, from the links that `neighbour_descent` finds.
 
-Neighbour lists have a largest size, or a big group of copies would fill them with all its pairs. Where one is
-still saturated at that size, the links of its whole component are counted exactly, without ever being listed.
+Identical vectors take part as one that stands for all its copies, which would otherwise crowd out other neighbours.
+Lists have a largest size, or a big group of near copies would fill them with all its pairs. Where one is still
+saturated at that size, the links of its whole component are counted exactly, without ever being listed.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from lakemill.workspace import scratch_scope, ship_library
 # How many vectors of a crowded component are compared with as many others in one go.
 TILE_VECTORS = 1024
 
+_VALUE = ["scope", "embedding"]
+
 
 def embedding_groups(
     embeddings: DataFrame, min_cosine: float = 0.93, within: str | None = None, settings: Descent = Descent()
@@ -47,33 +50,44 @@ def embedding_groups(
     rows = embeddings.select(F.col("vec_id").cast("long"), scope.alias("scope"), "embedding").dropna(subset="vec_id")
     with scratch_scope() as outside:
         vectors = store(latest_per_key(rows, ["vec_id"]))
-        links, connections = descend(vectors.where("scope IS NOT NULL"), min_cosine, settings)
-        components = connected_components(connections).toDF("vec_id", "component")
-        linked = store(components.join(links.groupBy("vec_id").agg(F.count("*").alias("listed")), "vec_id", "left"))
-
-        crowded = linked.where(F.col("listed") >= settings.most_neighbours).select("component").distinct()
-        crowd = lookup(linked, crowded, "component", "left_semi").join(vectors, "vec_id")
-        counted = _count_links(store(crowd.select("component", "vec_id", "embedding")), min_cosine)
-
-        component = F.coalesce("component", "vec_id")
-        groups = vectors.join(linked, "vec_id", "left").join(counted, "vec_id", "left").select(
+        alike = vectors.where("scope IS NOT NULL").groupBy(*_VALUE)
+        distinct = store(alike.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
+        repeated = distinct.where("copies > 1").withColumnRenamed("vec_id", "original")
+        members = lookup(vectors, repeated, _VALUE).withColumn("original", F.coalesce("original", "vec_id"))
+        linked = _link_distinct(distinct, min_cosine, settings).withColumnRenamed("vec_id", "original")
+
+        component = F.coalesce("component", "original")
+        groups = lookup(members, linked, "original").select(
             "vec_id",
-            F.coalesce("counted", "listed", F.lit(0)).alias("n_links"),
+            F.expr("zeroifnull(links) + zeroifnull(copies - 1) AS n_links"),
             component.alias("component_id"),
             (component == F.col("vec_id")).alias("kept"),
         )
         return outside.run(store, groups)
 
 
+def _link_distinct(distinct: DataFrame, min_cosine: float, settings: Descent) -> DataFrame:
+    """For each vector that is linked with a different one: its `component`, and its `links` to all their `copies`."""
+    links, connections = descend(distinct.drop("copies"), min_cosine, settings)
+    weighted = lookup(links, distinct.selectExpr("vec_id AS neighbour", "copies"), "neighbour", "inner")
+    lists = weighted.groupBy("vec_id").agg(F.count("*").alias("entries"), F.sum("copies").alias("listed"))
+    linked = store(connected_components(connections).toDF("vec_id", "component").join(lists, "vec_id", "left"))
+
+    crowded = linked.where(F.col("entries") >= settings.most_neighbours).select("component").distinct()
+    crowd = lookup(linked, crowded, "component", "left_semi").join(distinct, "vec_id")
+    counted = _count_links(store(crowd.select("component", "vec_id", "embedding", "copies")), min_cosine)
+    return linked.join(counted, "vec_id", "left").selectExpr("vec_id", "component", "ifnull(counted, listed) AS links")
+
+
 def _count_links(members: DataFrame, min_cosine: float) -> DataFrame:
-    """The exact number of links, as `counted`, that each vector has within its `component`.
+    """The exact number of links, as `counted`, that each vector has to the `copies` of others in its `component`.
 
     Vectors within half the linking angle of their component's centre form its core. They are all linked with
     each other, by the triangle inequality. Only the others are compared with every member, tile by tile.
     """
     members = store(_with_core_flags(members, min_cosine))
     sizes = members.groupBy("component").agg(
-        F.count_if("in_core").alias("core"),
+        F.expr("sum(if(in_core, copies, 0)) AS core"),
         F.ceil(F.count_if(~F.col("in_core")) / TILE_VECTORS).alias("rows"),
         F.ceil(F.count("*") / TILE_VECTORS).alias("columns"),
     )
@@ -89,13 +103,14 @@ def _count_links(members: DataFrame, min_cosine: float) -> DataFrame:
         linked = row_ids[:, None] != column_ids
         if linked.size:
             linked &= unit_rows(rows["embedding"]) @ unit_rows(columns["embedding"]).T >= min_cosine
-        counts = np.append(linked.sum(axis=1), linked.sum(axis=0) * columns["in_core"].to_numpy())
+        of_rows, of_columns = linked @ columns["copies"].to_numpy(), rows["copies"].to_numpy() @ linked
+        counts = np.append(of_rows, of_columns * columns["in_core"].to_numpy())
         return pa.table({"vec_id": np.append(row_ids, column_ids), "links": counts})
 
     fringe, with_fringe = sized.where("NOT in_core"), sized.where("rows > 0")
     tiles = dealt(fringe, "rows", "columns").union(dealt(with_fringe, "columns", "rows"))
     compared = tiles.groupBy("component", "rows", "columns").applyInArrow(count_tile, "vec_id long, links long")
-    certain = sized.where("in_core").selectExpr("vec_id", "core - 1 AS links")
+    certain = sized.where("in_core").selectExpr("vec_id", "core - copies AS links")
     return compared.union(certain).groupBy("vec_id").agg(F.sum("links").alias("counted"))
 
 

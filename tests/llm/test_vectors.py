@@ -107,6 +107,21 @@ class TestEmbeddingGroups:
         labels = np.zeros(len(vectors), int)
         assert bag(self.groups(table, vectors, labels)) == bag(cosine_groups(vectors, labels))
 
+    def test_many_copies_hide_no_link_between_the_vectors_around_them(self, table):
+        copied, *asides = np.eye(41)
+        near, far = ([math.cos(angle) * copied + math.sin(angle) * aside for aside in asides] for angle in (0.1, 0.47))
+        vectors = np.vstack([near, far, np.tile(copied, (20_000, 1))]).astype(np.float32)
+        groups = self.groups(table, vectors, np.zeros(len(vectors), int))
+        assert_rows(groups.groupBy("component_id", "n_links").count(), (0, 20_040, 40), (0, 1, 40), (0, 20_039, 20_000))
+
+    def test_every_copy_counts_as_a_link_in_small_and_in_crowded_groups(self, table):
+        random = np.random.default_rng(5)
+        parts = [random.choice([-1, 1], 32) + random.normal(0, 0.25, (size, 32)) for size in (120, 5, 2, 1)]
+        distinct = np.vstack(parts).astype(np.float32)
+        vectors = random.permutation(np.repeat(distinct, random.integers(1, 9, len(distinct)), axis=0))
+        labels = random.integers(2, size=len(vectors))
+        assert bag(self.groups(table, vectors, labels)) == bag(cosine_groups(vectors, labels))
+
     def test_a_search_that_runs_out_of_rounds_says_so(self, table, caplog):
         with caplog.at_level(logging.WARNING):
             self.groups(table, np.eye(2), np.zeros(2, int), most_rounds=1)
