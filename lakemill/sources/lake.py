@@ -79,7 +79,7 @@ class Lake:
 class StreamingLake(Lake):
     """Reads the same sources as streams of the files that arrive in each table's folder.
 
-    Columns are checked whenever a stream is started.
+    Columns are checked whenever a stream is planned.
     """
 
     files_per_batch: int = 1000

@@ -62,12 +62,16 @@ class StreamJob(ABC):
 
 
 class TableStream(StreamJob):
-    """Keeps the table `name`, in any kind of warehouse, current from a streaming aggregation."""
+    """Keeps the table `name`, in any kind of warehouse, current from a streaming aggregation.
+
+    It stops before it writes if a source's newest file lacks a column that it needs, also while it is polling.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str, folder: str | None):
         super().__init__(warehouse, name, folder)
         self.schema = schema
         self.table = warehouse.table(name)
+        self._polled_lake: StreamingLake | None = None
 
     @abstractmethod
     def changes(self, lake: Lake) -> DataFrame:
@@ -81,6 +85,10 @@ class TableStream(StreamJob):
         work was already stored must not take effect twice.
         """
 
+    def start(self, lake: StreamingLake, interval: str | None = None) -> list[StreamingQuery]:
+        self._polled_lake = lake if interval else None
+        return super().start(lake, interval)
+
     def writers(self, lake: StreamingLake) -> dict[str, DataStreamWriter]:
         return {self.name: self.changes(lake).writeStream.outputMode("update").foreachBatch(self._handle)}
 
@@ -88,6 +96,9 @@ class TableStream(StreamJob):
         return self.table.read_or_empty(self.schema)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        if self._polled_lake:
+            # The running plan would read a column lost since the start as null. Planning anew fails instead.
+            self.changes(self._polled_lake)
         # Batch numbers start again under a new checkpoint, so the name includes the query's lasting id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():

@@ -126,6 +126,24 @@ def test_a_column_that_the_files_have_lost_stops_the_stream_before_it_writes(war
     assert_rows(job.result().select("pdno", "osta"), ("A", 10))
 
 
+def test_a_column_that_is_lost_while_the_stream_polls_stops_it_too(warehouse, deliver, tmp_path):
+    job = ReplicaStream(warehouse, PRODUCTION_ORDERS)
+    lake = deliver(tisfc001=records("pdno osta timestamp", ("A", 10, "2024-01-01")))
+    narrower = write_lake(tmp_path / "narrower", {"tisfc001": records("pdno timestamp", ("A", "2024-02-01"))})
+    drop_column(narrower, "production_orders", "osta")
+
+    (query,) = job.start(lake, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        (file,) = Path(narrower, "production_orders.parquet").iterdir()
+        os.link(file, Path(lake.path, "production_orders.parquet", "narrower.parquet"))
+        with pytest.raises(StreamingQueryException, match="osta"):
+            query.awaitTermination(30)
+    finally:
+        query.stop()
+    assert_rows(job.result().select("pdno", "osta"), ("A", 10))
+
+
 def test_a_late_version_never_replaces_a_newer_one(warehouse, deliver):
     line = {"pono": None, "ddta": "2024-01-01"}
     job = sales_line_replica(warehouse)
