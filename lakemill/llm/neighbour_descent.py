@@ -43,7 +43,8 @@ class Descent:
 
     Lists start at `neighbours` and double up to `most_neighbours`. Each round adds `partitions` random partitions
     of the space, the first twice as many. The search ends once a round adds hardly any link and an audit of
-    `audited` vectors shows `target_recall`, or else, with a warning, after `most_rounds`.
+    `audited` vectors shows `target_recall`, or else, with a warning, after `most_rounds`. A crowd of near copies
+    fills its lists at once, so both tests must also hold for the vectors whose lists are not full of links.
     """
 
     neighbours: int = 6
@@ -70,6 +71,8 @@ def descend(nodes: DataFrame, min_cosine: float, settings: Descent) -> tuple[Dat
     )
     audited = store(_true_link_counts(nodes, min_cosine, settings))
     is_link = F.col("cosine") >= min_cosine
+    is_uncrowded = is_link & ~F.col("full")
+    measures = {"entries": F.count("*"), "links": F.count_if(is_link), "uncrowded": F.count_if(is_uncrowded)}
     lists, found = no_rows(spark, _NEIGHBOURS), {"entries": 0, "links": 0}
     connections = lists.drop("cosine")
     for number in range(settings.most_rounds):
@@ -81,9 +84,9 @@ def descend(nodes: DataFrame, min_cosine: float, settings: Descent) -> tuple[Dat
             seen = connections.union(offers.where("cosine IS NULL").drop("cosine")).distinct()
             improved = _best(lists.union(offers.where("cosine IS NOT NULL")), is_link, settings)
             connections = outside.run(store, seen)
-            lists, found = outside.run(store_and_measure, improved, entries=F.count("*"), links=F.count_if(is_link))
-        links = _both_ways(lists.where(is_link)).distinct()
-        if number and links_before >= settings.target_recall * found["links"]:
+            lists, found = outside.run(store_and_measure, improved, **measures)
+        lists, links = lists.drop("full"), _both_ways(lists.where(is_link)).distinct()
+        if number and found["links"] - links_before <= (1 - settings.target_recall) * found["uncrowded"]:
             recall = _audit(links, audited, settings)
             logger.info("Round %d: %d list entries are links, audited recall %.4f.", number + 1, found["links"], recall)
             if recall >= settings.target_recall:
@@ -103,13 +106,14 @@ def _capacity(links: Column, settings: Descent) -> Column:
 
 
 def _best(offers: DataFrame, is_link: Column, settings: Descent) -> DataFrame:
-    """Each vector's new list."""
+    """Each vector's new list, and whether it is `full` of links at its largest size."""
     own = Window.partitionBy("vec_id")
     rank = F.row_number().over(own.orderBy(F.desc("cosine"), F.xxhash64("vec_id", "neighbour")))
     distinct = offers.groupBy("vec_id", "neighbour").agg(F.max("cosine").alias("cosine"))
     ranked = distinct.withColumn("rank", rank).where(F.col("rank") <= settings.most_neighbours)
-    sized = ranked.withColumn("capacity", _capacity(F.count_if(is_link).over(own), settings))
-    return sized.where("rank <= capacity").select(*offers.columns)
+    counted, links = ranked.withColumn("links", F.count_if(is_link).over(own)), F.col("links")
+    kept = counted.where(F.col("rank") <= _capacity(links, settings))
+    return kept.select(*offers.columns, (links == settings.most_neighbours).alias("full"))
 
 
 def _members(
@@ -194,7 +198,11 @@ def _by_scope(nodes: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, tuple[np.
 
 
 def _audit(links: DataFrame, audited: DataFrame, settings: Descent) -> float:
-    """The mean share of their links that the audited vectors have, as far as lists can hold them."""
+    """The mean share of their links that the audited vectors have, as far as lists can hold them.
+
+    Vectors with enough links to fill a list are judged apart from the others, and the lower mean counts.
+    """
     counted = audited.join(links.groupBy("vec_id").count(), "vec_id", "left")
     share = F.least(F.zeroifnull("count") / F.least("true_links", F.lit(settings.most_neighbours)), F.lit(1.0))
-    return counted.agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+    means = counted.groupBy(F.col("true_links") >= settings.most_neighbours).agg(F.avg(share).alias("recall"))
+    return min((row.recall for row in means.collect()), default=1.0)

@@ -122,6 +122,16 @@ class TestEmbeddingGroups:
         labels = random.integers(2, size=len(vectors))
         assert bag(self.groups(table, vectors, labels)) == bag(cosine_groups(vectors, labels))
 
+    def test_a_crowd_of_near_copies_does_not_end_the_search_for_pairs_early(self, table):
+        random = np.random.default_rng(6)
+        originals, crowd = random.normal(size=(200, 128)), 1 + random.normal(0, 0.01, (4000, 128))
+        vectors = np.vstack([originals, originals + random.normal(0, 0.33, originals.shape), crowd]).astype(np.float32)
+        labels = np.zeros(len(vectors), int)
+        found = self.groups(table, vectors, labels, partitions=1, neighbours=2, most_neighbours=4).where("vec_id < 400")
+
+        expected = sum(links for _, links, _, _ in cosine_groups(vectors[:400], labels[:400]))
+        assert sum(row.n_links for row in found.collect()) >= 0.97 * expected > 300
+
     def test_a_search_that_runs_out_of_rounds_says_so(self, table, caplog):
         with caplog.at_level(logging.WARNING):
             self.groups(table, np.eye(2), np.zeros(2, int), most_rounds=1)
