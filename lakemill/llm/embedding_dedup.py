@@ -1,8 +1,9 @@
 """Grouping near-duplicate embeddings, from the links that `neighbour_descent` finds.
 
 Identical vectors take part as one that stands for all its copies, which would otherwise crowd out other neighbours.
-Lists have a largest size, or a big group of near copies would fill them with all its pairs. Where one is still
-saturated at that size, the links of its whole component are counted exactly, without ever being listed.
+Lists have a largest size, or a big group of near copies would fill them with all its pairs. Vectors whose lists are
+still saturated at that size form crowds with all that they are linked to, and the links within a crowd are counted
+exactly, without ever being listed. A component that merely runs on in a long chain is no crowd, however large.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemill.concurrency import map_concurrently
 from lakemill.llm.components import connected_components
 from lakemill.llm.neighbour_descent import Descent, descend
 from lakemill.llm.steps import store
@@ -23,7 +25,7 @@ from lakemill.operators.joins import lookup
 from lakemill.operators.latest import latest_per_key
 from lakemill.workspace import scratch_scope, ship_library
 
-# How many vectors of a crowded component are compared with as many others in one go.
+# How many vectors of a crowd are compared with as many others in one go.
 TILE_VECTORS = 1024
 
 _VALUE = ["scope", "embedding"]
@@ -69,29 +71,31 @@ def embedding_groups(
 def _link_distinct(distinct: DataFrame, min_cosine: float, settings: Descent) -> DataFrame:
     """For each vector that is linked with a different one: its `component`, and its `links` to all their `copies`."""
     links, connections = descend(distinct.drop("copies"), min_cosine, settings)
-    weighted = lookup(links, distinct.selectExpr("vec_id AS neighbour", "copies"), "neighbour", "inner")
-    lists = weighted.groupBy("vec_id").agg(F.count("*").alias("entries"), F.sum("copies").alias("listed"))
-    linked = store(connected_components(connections).toDF("vec_id", "component").join(lists, "vec_id", "left"))
+    links = store(lookup(links, distinct.selectExpr("vec_id AS neighbour", "copies"), "neighbour", "inner"))
+    saturated = links.groupBy("vec_id").count().where(F.col("count") >= settings.most_neighbours).select("vec_id")
+    crowding = lookup(connections.union(links.drop("copies")), saturated, "vec_id", "left_semi")
+    components, crowds = map_concurrently(distinct.sparkSession, connected_components, [connections, crowding])
+    components, crowds = components.toDF("vec_id", "component"), crowds.toDF("vec_id", "crowd")
 
-    crowded = linked.where(F.col("entries") >= settings.most_neighbours).select("component").distinct()
-    crowd = lookup(linked, crowded, "component", "left_semi").join(distinct, "vec_id")
-    counted = _count_links(store(crowd.select("component", "vec_id", "embedding", "copies")), min_cosine)
-    return linked.join(counted, "vec_id", "left").selectExpr("vec_id", "component", "ifnull(counted, listed) AS links")
+    counted = _count_links(store(crowds.join(distinct.drop("scope"), "vec_id")), min_cosine)
+    ends = lookup(lookup(links, crowds, "vec_id"), crowds.toDF("neighbour", "other_crowd"), "neighbour")
+    listed = ends.where("(crowd = other_crowd) IS NOT TRUE").selectExpr("vec_id", "copies AS links")
+    return components.join(counted.union(listed).groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
 
 
 def _count_links(members: DataFrame, min_cosine: float) -> DataFrame:
-    """The exact number of links, as `counted`, that each vector has to the `copies` of others in its `component`.
+    """Numbers of `links` that add up, per vector, to exactly those it has to the `copies` of others in its `crowd`.
 
-    Vectors within half the linking angle of their component's centre form its core. They are all linked with
+    Vectors within half the linking angle of their crowd's centre form its core. They are all linked with
     each other, by the triangle inequality. Only the others are compared with every member, tile by tile.
     """
     members = store(_with_core_flags(members, min_cosine))
-    sizes = members.groupBy("component").agg(
+    sizes = members.groupBy("crowd").agg(
         F.expr("sum(if(in_core, copies, 0)) AS core"),
         F.ceil(F.count_if(~F.col("in_core")) / TILE_VECTORS).alias("rows"),
         F.ceil(F.count("*") / TILE_VECTORS).alias("columns"),
     )
-    sized = store(lookup(members, sizes, "component", "inner"))
+    sized = store(lookup(members, sizes, "crowd", "inner"))
 
     def dealt(vectors: DataFrame, own: str, every: str) -> DataFrame:
         once = vectors.withColumns({own: F.pmod(F.xxhash64("vec_id"), own), "is_row": F.lit(own == "rows")})
@@ -109,19 +113,19 @@ def _count_links(members: DataFrame, min_cosine: float) -> DataFrame:
 
     fringe, with_fringe = sized.where("NOT in_core"), sized.where("rows > 0")
     tiles = dealt(fringe, "rows", "columns").union(dealt(with_fringe, "columns", "rows"))
-    compared = tiles.groupBy("component", "rows", "columns").applyInArrow(count_tile, "vec_id long, links long")
+    compared = tiles.groupBy("crowd", "rows", "columns").applyInArrow(count_tile, "vec_id long, links long")
     certain = sized.where("in_core").selectExpr("vec_id", "core - copies AS links")
-    return compared.union(certain).groupBy("vec_id").agg(F.sum("links").alias("counted"))
+    return compared.union(certain)
 
 
 def _with_core_flags(members: DataFrame, min_cosine: float) -> DataFrame:
-    axes = members.select("component", F.posexplode("embedding").alias("axis", "value"))
-    sums = axes.groupBy("component", "axis").agg(F.sum("value").alias("value"))
-    centres = sums.groupBy("component").agg(F.expr("sort_array(collect_list(struct(axis, value))).value AS centre"))
+    axes = members.select("crowd", F.posexplode("embedding").alias("axis", "value"))
+    sums = axes.groupBy("crowd", "axis").agg(F.sum("value").alias("value"))
+    centres = sums.groupBy("crowd").agg(F.expr("sort_array(collect_list(struct(axis, value))).value AS centre"))
     lengths = F.sqrt(_dot("embedding", "embedding")) * F.sqrt(_dot("centre", "centre"))
     cosine = F.nanvl(F.try_divide(_dot("embedding", "centre"), lengths), F.lit(0.0))
     in_core = F.zeroifnull(cosine) > math.sqrt((1 + min_cosine) / 2) + 1e-9
-    return lookup(members, centres, "component", "inner").withColumn("in_core", in_core).drop("centre")
+    return lookup(members, centres, "crowd", "inner").withColumn("in_core", in_core).drop("centre")
 
 
 def _dot(left: str, right: str) -> Column:

@@ -59,8 +59,9 @@ class Descent:
 def descend(nodes: DataFrame, min_cosine: float, settings: Descent) -> tuple[DataFrame, DataFrame]:
     """Search `nodes`, which have a unique `vec_id`, an `embedding` and a `scope` within which they are compared.
 
-    Returns the links in the final lists, once in each direction, and pairs that connect all vectors which any
-    round saw linked. Only a vector with `most_neighbours` links can have had to drop some from its list.
+    Returns the links in the final lists, once in each direction, and connections: wherever a round saw some
+    vectors linked, each of them has the smallest as its `neighbour`. Only a vector with `most_neighbours` links can
+    have had to drop some from its list.
     """
     spark = nodes.sparkSession
     bits = F.least(F.ceil(F.log2(F.greatest(F.count("*") / HYPERPLANE_CELL_SIZE, F.lit(1)))), F.lit(_MOST_HYPERPLANES))

@@ -132,6 +132,24 @@ class TestEmbeddingGroups:
         expected = sum(links for _, links, _, _ in cosine_groups(vectors[:400], labels[:400]))
         assert sum(row.n_links for row in found.collect()) >= 0.97 * expected > 300
 
+    def test_a_long_chain_between_two_crowds_is_not_compared_pair_by_pair(self, table, monkeypatch):
+        random = np.random.default_rng(7)
+        chain = [np.eye(64)[0]]
+        for aside in random.normal(size=(299, 64)):
+            aside -= (aside @ chain[-1]) * chain[-1]
+            chain.append(math.cos(0.22) * chain[-1] + math.sin(0.22) * aside / np.linalg.norm(aside))
+        crowds = [end + random.normal(0, 0.002, (60, 64)) for end in (chain[0], chain[-1])]
+        vectors = np.vstack([chain, *crowds]).astype(np.float32)
+        labels, sizes, count_links = np.zeros(len(vectors), int), [], embedding_dedup._count_links
+
+        def watched(members, min_cosine):
+            sizes.extend(size for _, size in members.groupBy("crowd").count().collect())
+            return count_links(members, min_cosine)
+
+        monkeypatch.setattr(embedding_dedup, "_count_links", watched)
+        assert bag(self.groups(table, vectors, labels)) == bag(cosine_groups(vectors, labels))
+        assert 120 < sum(sizes) < 160
+
     def test_a_search_that_runs_out_of_rounds_says_so(self, table, caplog):
         with caplog.at_level(logging.WARNING):
             self.groups(table, np.eye(2), np.zeros(2, int), most_rounds=1)
