@@ -3,7 +3,8 @@
 Every vector keeps a list of its best neighbours so far. A neighbour's neighbour is likely to be one too, so each
 round gathers the neighbourhood of every vector in a cell, compares the cell's members, and updates their lists.
 Cells cut by random hyperplanes start the search, and fresh ones join in each round so that it cannot get stuck.
-A list that holds nothing but links is saturated and doubles in size. Brute force on a sample audits the recall.
+A list that holds nothing but links is saturated and doubles in size, and is full once it can grow no more. The
+neighbourhoods of full lists alone are not gathered again. Brute force on a sample audits the recall.
 """
 
 from __future__ import annotations
@@ -74,8 +75,8 @@ def descend(nodes: DataFrame, min_cosine: float, settings: Descent) -> tuple[Dat
     is_link = F.col("cosine") >= min_cosine
     is_uncrowded = is_link & ~F.col("full")
     measures = {"entries": F.count("*"), "links": F.count_if(is_link), "uncrowded": F.count_if(is_uncrowded)}
-    lists, found = no_rows(spark, _NEIGHBOURS), {"entries": 0, "links": 0}
-    connections = lists.drop("cosine")
+    lists, found = no_rows(spark, f"{_NEIGHBOURS}, full boolean"), {"entries": 0, "links": 0}
+    connections = lists.select("vec_id", "neighbour")
     for number in range(settings.most_rounds):
         partitions, seed = settings.partitions * (1 if number else 2), settings.seed * settings.most_rounds + number
         rows, links_before = size["nodes"] * (partitions + 1) + 2 * found["entries"], found["links"]
@@ -83,10 +84,10 @@ def descend(nodes: DataFrame, min_cosine: float, settings: Descent) -> tuple[Dat
             members = _members(nodes, lists, partitions, seed, is_link, settings)
             offers = store(_compare(members, parts_needed(rows * size["dimensions"], NUMBERS_PER_BUCKET), min_cosine))
             seen = connections.union(offers.where("cosine IS NULL").drop("cosine")).distinct()
-            improved = _best(lists.union(offers.where("cosine IS NOT NULL")), is_link, settings)
+            improved = _best(lists.drop("full").union(offers.where("cosine IS NOT NULL")), is_link, settings)
             connections = outside.run(store, seen)
             lists, found = outside.run(store_and_measure, improved, **measures)
-        lists, links = lists.drop("full"), _both_ways(lists.where(is_link)).distinct()
+        links = _both_ways(lists.where(is_link)).distinct()
         if number and found["links"] - links_before <= (1 - settings.target_recall) * found["uncrowded"]:
             recall = _audit(links, audited, settings)
             logger.info("Round %d: %d list entries are links, audited recall %.4f.", number + 1, found["links"], recall)
@@ -133,14 +134,17 @@ def _members(
 
     coded = nodes.select("*", F.posexplode(F.arrow_udf(sides, "array<long>")("embedding")).alias("partition", "code"))
     cut = coded.selectExpr("xxhash64(scope, partition, code % shiftleft(1L, int(hyperplanes))) AS cell", "vec_id")
-    gathered = lists.selectExpr("stack(3, vec_id, vec_id, vec_id, neighbour, neighbour, vec_id) AS (cell, vec_id)")
-    places = store(cut.union(gathered.distinct()))
-    parts = places.groupBy("cell").agg(F.ceil(F.count("*") / LARGEST_CELL_SIZE).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("cell", "vec_id", F.lit(seed)), F.coalesce("parts", F.lit(1)))
-    places = lookup(places, parts, "cell").select(F.xxhash64("cell", part).alias("cell"), "vec_id")
+    around = "stack(3, vec_id, vec_id, vec_id, neighbour, neighbour, vec_id) AS (cell, vec_id)"
+    gathered = lists.selectExpr(around, "full").groupBy("cell", "vec_id").agg(F.bool_and("full").alias("full"))
+    places = store(cut.withColumn("full", F.lit(False)).union(gathered))
+    needed = F.when(F.bool_and("full"), 0).otherwise(F.ceil(F.count("*") / LARGEST_CELL_SIZE))
+    parts = places.groupBy("cell").agg(needed.alias("parts")).where("parts != 1")
+    places = lookup(places, parts, "cell").fillna({"parts": 1}).where("parts > 0")
+    part = F.pmod(F.xxhash64("cell", "vec_id", F.lit(seed)), "parts")
+    places = places.select(F.xxhash64("cell", part).alias("cell"), "vec_id")
 
     capacity = _capacity(F.count_if(is_link), settings)
-    floor = F.when(F.count_if(is_link) == settings.most_neighbours, 2.0).when(F.count("*") == capacity, F.min("cosine"))
+    floor = F.when(F.bool_and("full"), 2.0).when(F.count("*") == capacity, F.min("cosine"))
     demands = lists.groupBy("vec_id").agg(capacity.alias("capacity"), floor.alias("floor"))
     described = nodes.select("vec_id", "embedding").join(demands, "vec_id", "left")
     return lookup(places, described.fillna({"capacity": settings.neighbours, "floor": -2.0}), "vec_id", "inner")
