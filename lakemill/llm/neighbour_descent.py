@@ -35,7 +35,12 @@ LARGEST_CELL_SIZE = 192
 NUMBERS_PER_BUCKET = 1 << 20
 _MOST_HYPERPLANES = 40
 
-_NEIGHBOURS = "vec_id long, neighbour long, cosine double"
+# A pair's `margin` is its cosine less the threshold, in so many steps per unit. It is negative unless the pair is
+# a link. That suffices to rank neighbours, and compresses far better than the cosine.
+_MARGIN_STEPS = 1 << 15
+_BEYOND_ANY_MARGIN = 3 * _MARGIN_STEPS
+
+_NEIGHBOURS = "vec_id long, neighbour long, margin int"
 
 
 @dataclass(frozen=True)
@@ -72,22 +77,21 @@ def descend(nodes: DataFrame, min_cosine: float, settings: Descent) -> tuple[Dat
         dimensions=F.max(F.size("embedding")),
     )
     audited = store(_true_link_counts(nodes, min_cosine, settings))
-    is_link = F.col("cosine") >= min_cosine
-    is_uncrowded = is_link & ~F.col("full")
-    measures = {"entries": F.count("*"), "links": F.count_if(is_link), "uncrowded": F.count_if(is_uncrowded)}
+    is_uncrowded = _is_link() & ~F.col("full")
+    measures = {"entries": F.count("*"), "links": F.count_if(_is_link()), "uncrowded": F.count_if(is_uncrowded)}
     lists, found = no_rows(spark, f"{_NEIGHBOURS}, full boolean"), {"entries": 0, "links": 0}
     connections = lists.select("vec_id", "neighbour")
     for number in range(settings.most_rounds):
         partitions, seed = settings.partitions * (1 if number else 2), settings.seed * settings.most_rounds + number
         rows, links_before = size["nodes"] * (partitions + 1) + 2 * found["entries"], found["links"]
         with scratch_scope() as outside:
-            members = _members(nodes, lists, partitions, seed, is_link, settings)
+            members = _members(nodes, lists, partitions, seed, settings)
             offers = store(_compare(members, parts_needed(rows * size["dimensions"], NUMBERS_PER_BUCKET), min_cosine))
-            seen = connections.union(offers.where("cosine IS NULL").drop("cosine")).distinct()
-            improved = _best(lists.drop("full").union(offers.where("cosine IS NOT NULL")), is_link, settings)
+            seen = connections.union(offers.where("margin IS NULL").drop("margin")).distinct()
+            improved = _best(lists.drop("full").union(offers.where("margin IS NOT NULL")), settings)
             connections = outside.run(store, seen)
             lists, found = outside.run(store_and_measure, improved, **measures)
-        links = _both_ways(lists.where(is_link)).distinct()
+        links = _both_ways(lists.where(_is_link())).distinct()
         if number and found["links"] - links_before <= (1 - settings.target_recall) * found["uncrowded"]:
             recall = _audit(links, audited, settings)
             logger.info("Round %d: %d list entries are links, audited recall %.4f.", number + 1, found["links"], recall)
@@ -101,26 +105,30 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, vec_id, neighbour, neighbour, vec_id) AS (vec_id, neighbour)")
 
 
+def _is_link() -> Column:
+    return F.col("margin") >= 0
+
+
 def _capacity(links: Column, settings: Descent) -> Column:
     """The size of a list with so many links: doubled for as long as they would fill it."""
     doublings = F.floor(F.log2(F.greatest(2 * F.floor(links / settings.neighbours), F.lit(1)) + 0.5))
     return F.least(F.pow(2.0, doublings) * settings.neighbours, F.lit(settings.most_neighbours)).cast("int")
 
 
-def _best(offers: DataFrame, is_link: Column, settings: Descent) -> DataFrame:
-    """Each vector's new list, and whether it is `full` of links at its largest size."""
+def _best(offers: DataFrame, settings: Descent) -> DataFrame:
+    """Each vector's new list, and whether it is `full` of links at its largest size.
+
+    Repeated offers share a rank, so one shuffle suffices, before which every task keeps only its own best.
+    """
     own = Window.partitionBy("vec_id")
-    rank = F.row_number().over(own.orderBy(F.desc("cosine"), F.xxhash64("vec_id", "neighbour")))
-    distinct = offers.groupBy("vec_id", "neighbour").agg(F.max("cosine").alias("cosine"))
-    ranked = distinct.withColumn("rank", rank).where(F.col("rank") <= settings.most_neighbours)
-    counted, links = ranked.withColumn("links", F.count_if(is_link).over(own)), F.col("links")
+    rank = F.dense_rank().over(own.orderBy(F.desc("margin"), F.expr("vec_id ^ neighbour")))
+    ranked = offers.withColumn("rank", rank).where(F.col("rank") <= settings.most_neighbours).distinct()
+    counted, links = ranked.withColumn("links", F.count_if(_is_link()).over(own)), F.col("links")
     kept = counted.where(F.col("rank") <= _capacity(links, settings))
     return kept.select(*offers.columns, (links == settings.most_neighbours).alias("full"))
 
 
-def _members(
-    nodes: DataFrame, lists: DataFrame, partitions: int, seed: int, is_link: Column, settings: Descent
-) -> DataFrame:
+def _members(nodes: DataFrame, lists: DataFrame, partitions: int, seed: int, settings: Descent) -> DataFrame:
     """One row per `cell` and member, with its list's `capacity` and the `floor` that an offer to it must exceed."""
 
     def sides(embeddings: pa.Array) -> pa.Array:
@@ -143,15 +151,16 @@ def _members(
     part = F.pmod(F.xxhash64("cell", "vec_id", F.lit(seed)), "parts")
     places = places.select(F.xxhash64("cell", part).alias("cell"), "vec_id")
 
-    capacity = _capacity(F.count_if(is_link), settings)
-    floor = F.when(F.bool_and("full"), 2.0).when(F.count("*") == capacity, F.min("cosine"))
+    capacity = _capacity(F.count_if(_is_link()), settings)
+    floor = F.when(F.bool_and("full"), _BEYOND_ANY_MARGIN).when(F.count("*") == capacity, F.min("margin"))
     demands = lists.groupBy("vec_id").agg(capacity.alias("capacity"), floor.alias("floor"))
     described = nodes.select("vec_id", "embedding").join(demands, "vec_id", "left")
-    return lookup(places, described.fillna({"capacity": settings.neighbours, "floor": -2.0}), "vec_id", "inner")
+    unfilled = {"capacity": settings.neighbours, "floor": -_BEYOND_ANY_MARGIN}
+    return lookup(places, described.fillna(unfilled), "vec_id", "inner")
 
 
 def _compare(members: DataFrame, buckets: int, min_cosine: float) -> DataFrame:
-    """Offer every member the best others of its cell. Rows without a cosine connect what was seen to be linked."""
+    """Offer every member the best others of its cell. Rows without a margin connect what was seen to be linked."""
 
     def compare_cells(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("cell", "ascending"), ("vec_id", "ascending")])
@@ -167,11 +176,12 @@ def _compare(members: DataFrame, buckets: int, min_cosine: float) -> DataFrame:
             offers.append((*stars, np.full(len(stars[0]), np.nan)))
 
             best = np.argsort(-cosines, axis=1)[:, : capacity[own].max()]
-            scores = np.take_along_axis(cosines, best, axis=1)
-            row, rank = np.nonzero((scores > floor[own, None]) & (np.arange(best.shape[1]) < capacity[own, None]))
-            offers.append((ids[own[row]], ids[first[row] + best[row, rank]], scores[row, rank]))
-        columns = [pa.array(np.concatenate(parts), from_pandas=True) for parts in zip(*offers)]
-        return pa.table(columns, names=["vec_id", "neighbour", "cosine"])
+            excess = np.take_along_axis(cosines, best, axis=1) - min_cosine
+            margins = np.rint(excess * _MARGIN_STEPS) - (excess < 0)
+            row, rank = np.nonzero((margins > floor[own, None]) & (np.arange(best.shape[1]) < capacity[own, None]))
+            offers.append((ids[own[row]], ids[first[row] + best[row, rank]], margins[row, rank]))
+        *pairs, margins = (pa.array(np.concatenate(parts), from_pandas=True) for parts in zip(*offers))
+        return pa.table([*pairs, margins.cast(pa.int32())], names=["vec_id", "neighbour", "margin"])
 
     bucketed = members.withColumns({"bucket": F.pmod("cell", F.lit(buckets)), "length": F.size("embedding")})
     return bucketed.groupBy("bucket", "length").applyInArrow(compare_cells, _NEIGHBOURS)
