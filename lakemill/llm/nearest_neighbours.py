@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,17 +13,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemill.llm.arrays import ranges, runs
 from lakemill.llm.collision_index import CollisionIndex, Collisions
-from lakemill.llm.steps import parts_needed, spread
+from lakemill.llm.steps import parts_needed, shuffle_partitions, spread
 from lakemill.llm.vectors import is_usable, matrix_of
 from lakemill.workspace import ship_library
 
 SHARD_VECTORS = 8192
 
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# A task takes several shards, and as many blocks of queries, only while each side stays within this many numbers.
+TILE_NUMBERS = 1 << 23
 
-# From the ids and vectors of a shard and those of some queries to columns of `_FOUND`.
-_ShardSearch = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, ...]]]
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def nearest_neighbours(
@@ -39,55 +43,94 @@ def nearest_neighbours(
     Rows without an id, and vectors that are null, zero or have a null or non-finite component, take no part.
     Only vectors of equal length are compared. A pair of ids that occurs repeatedly counts once, with its best score.
     """
-
-    def search(ids: np.ndarray, shard: np.ndarray, *block: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        return CollisionIndex(ids, shard, settings).search(*block, k)
-
-    return _search_shards(queries, vectors, search, k, shard_vectors)
+    return _search_shards(queries, vectors, partial(CollisionIndex, settings=settings), k, shard_vectors)
 
 
 def measure_recall(found: DataFrame, queries: DataFrame, vectors: DataFrame, k: int = 20) -> float:
     """The share of the true `k` nearest of `queries`, by brute force, that is in a result of `nearest_neighbours`."""
+    hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
+    compared = _search_shards(queries, vectors, _FullScan, k, SHARD_VECTORS).join(hits, ["query_id", "vec_id"], "left")
+    return compared.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
+
+
+class _FullScan(NamedTuple):
+    """Answers like a `CollisionIndex`, but from all inner products."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
 
-    def search(ids: np.ndarray, shard: np.ndarray, *block: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        for query_id, query in zip(*block):
-            others = np.flatnonzero(ids != query_id)
-            scores = np.einsum("ij,j->i", shard, query)
+    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+        for query_id, query in zip(ids, queries):
+            others = np.flatnonzero(self.ids != query_id)
+            scores = np.einsum("ij,j->i", self.vectors, query)
             best = others[np.argsort(-scores[others], kind="stable")[:k]]
-            yield np.full(len(best), query_id), ids[best], scores[best]
+            yield np.full(len(best), query_id), self.ids[best], scores[best]
 
-    hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
-    compared = _search_shards(queries, vectors, search, k, SHARD_VECTORS).join(hits, ["query_id", "vec_id"], "left")
-    return compared.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
+def _search_shards(
+    queries: DataFrame, vectors: DataFrame, index_of: Callable[..., CollisionIndex | _FullScan], k: int, size: int
+) -> DataFrame:
+    """Let every block of queries meet every shard of vectors, each of about `size` rows, and merge the answers.
 
-def _search_shards(queries: DataFrame, vectors: DataFrame, search: _ShardSearch, k: int, size: int) -> DataFrame:
-    """Let every block of queries meet every shard of vectors, each of about `size` rows, and merge the answers."""
+    Where there are more such meetings than tasks, a task takes a square tile of them. That divides the shuffled
+    vectors and answers, and the indexes built, by the tile's side, and does not affect the result.
+    """
     if k < 1:
         raise ValueError("k must be positive.")
-    ship_library(vectors.sparkSession)
+    spark = vectors.sparkSession
+    ship_library(spark)
     queries, vectors = (
         rows.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & is_usable())
         for rows in (queries, vectors)
     )
-    blocks, shards = (parts_needed(rows.count(), size) for rows in (queries, vectors))
+    n_vectors, dimensions = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("embedding")))).first()
+    blocks, shards = parts_needed(queries.count(), size), parts_needed(n_vectors, size)
+    widest = TILE_NUMBERS // (size * (dimensions + k))
+    side = max(1, min(math.isqrt(blocks * shards // shuffle_partitions(spark)), widest))
+    tiles_down, tiles_across = parts_needed(blocks, side), parts_needed(shards, side)
 
     def dealt(rows: DataFrame, is_query: bool) -> DataFrame:
-        own_parts, other_parts = (blocks, shards) if is_query else (shards, blocks)
-        own, other = F.pmod(F.xxhash64("vec_id"), F.lit(own_parts)), F.col("other")
-        cell = own * shards + other if is_query else other * shards + own
-        copies = rows.distinct().withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
-        return copies.withColumns({"cell": cell, "length": F.size("embedding"), "asks": F.lit(is_query)}).drop("other")
-
-    def search_cell(rows: pa.Table) -> pa.Table:
-        block, shard = (rows.filter(side).sort_by("vec_id") for side in (pc.field("asks"), ~pc.field("asks")))
-        if not len(block) or not len(shard):
+        parts, copies = (blocks, tiles_across) if is_query else (shards, tiles_down)
+        part, copy = F.col("part"), F.col("copy")
+        tile = part % tiles_down * tiles_across + copy if is_query else copy * tiles_across + part % tiles_across
+        return (
+            rows.distinct()
+            .withColumn("part", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)))
+            .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+            .withColumns({"tile": tile, "length": F.size("embedding"), "asks": F.lit(is_query)})
+            .drop("copy")
+        )
+
+    def search_tile(rows: pa.Table) -> pa.Table:
+        own_blocks = list(_parts(rows.filter(pc.field("asks"))))
+        if not own_blocks:
             return _FOUND.empty_table()
-        sides = (part for side in (shard, block) for part in (side["vec_id"].to_numpy(), matrix_of(side["embedding"])))
-        return pa.table([np.concatenate(parts) for parts in zip(*search(*sides))], schema=_FOUND)
-
-    cells = spread(dealt(queries, True).union(dealt(vectors, False)), "cell")
-    found = cells.groupBy("cell", "length").applyInArrow(search_cell, "query_id long, vec_id long, score double")
+        nearest = [_FOUND.empty_table()] * len(own_blocks)
+        for shard in _parts(rows.filter(~pc.field("asks"))):
+            index = index_of(*shard)
+            for number, block in enumerate(own_blocks):
+                answers = pa.table([np.concatenate(parts) for parts in zip(*index.search(*block, k))], schema=_FOUND)
+                nearest[number] = _keep_nearest(pa.concat_tables([nearest[number], answers]), k)
+        return pa.concat_tables(nearest)
+
+    tiles = spread(dealt(queries, True).union(dealt(vectors, False)), "tile")
+    found = tiles.groupBy("tile", "length").applyInArrow(search_tile, "query_id long, vec_id long, score double")
     best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _parts(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and vectors of each block or shard, in order of id."""
+    rows = rows.sort_by([("part", "ascending"), ("vec_id", "ascending")])
+    for start, size in zip(*runs(rows["part"].to_numpy())):
+        own = rows.slice(start, size)
+        yield own["vec_id"].to_numpy(), matrix_of(own["embedding"])
+
+
+def _keep_nearest(found: pa.Table, k: int) -> pa.Table:
+    """Each query's `k` best ids, each with its best score."""
+    pairs = found.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
+    pairs = pairs.select(["query_id", "vec_id", "score_max"]).rename_columns(_FOUND.names)
+    ranked = pairs.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+    return ranked.filter(ranges(0, runs(ranked["query_id"].to_numpy())[1]) < k)

@@ -36,9 +36,14 @@ def store_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFra
     return stored, {name: value or 0 for name, value in measured.items()}
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Among how many tasks the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition rows that are few bytes but much work, so that adaptive execution does not merge them by size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def parts_needed(total: float, per_part: int) -> int:

@@ -71,6 +71,15 @@ class TestNearestNeighbours:
         found = nearest_neighbours(embeddings.where("vec_id NOT BETWEEN 2 AND 4"), embeddings)
         assert_rows(found, (1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -3.0))
 
+    def test_tiles_of_several_shards_and_blocks_give_the_same_answers(self, table, monkeypatch):
+        embeddings = table(list(enumerate(np.random.default_rng(8).normal(size=(700, 16)).tolist())), EMBEDDINGS)
+        queries = embeddings.where("vec_id % 2 = 0")
+        tiled = bag(nearest_neighbours(queries, embeddings, k=5, shard_vectors=50))
+        monkeypatch.setattr("lakemill.llm.nearest_neighbours.TILE_NUMBERS", 1)
+
+        assert len(tiled) == 350 * 5
+        assert tiled == bag(nearest_neighbours(queries, embeddings, k=5, shard_vectors=50))
+
     def test_ties_among_many_copies_go_to_the_smallest_ids(self, table):
         embeddings = table([(number, [0.3, 0.1, 0.7]) for number in range(900)], EMBEDDINGS)
         found = nearest_neighbours(embeddings.where("vec_id = 2"), embeddings, k=4, shard_vectors=200)
