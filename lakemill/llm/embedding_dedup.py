@@ -3,12 +3,16 @@
 Identical vectors take part as one that stands for all its copies, which would otherwise crowd out other neighbours.
 Lists have a largest size, or a big group of near copies would fill them with all its pairs. Vectors whose lists are
 still saturated at that size form crowds with all that they are linked to, and the links within a crowd are counted
-exactly, without ever being listed. A component that merely runs on in a long chain is no crowd, however large.
+exactly, without ever being listed. So are the links that leave a crowd, by comparing it with every vector within its
+reach. Lists thus supply only the links with neither end in a crowd. A component that merely runs on in a long chain
+is no crowd, however large.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +20,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemill.concurrency import map_concurrently
-from lakemill.llm.components import connected_components
-from lakemill.llm.neighbour_descent import Descent, descend
+from lakemill.concurrency import run_concurrently
+from lakemill.frames import stack
+from lakemill.llm.components import connected_components, spanning_stars
+from lakemill.llm.neighbour_descent import Descent, descend, mean_recall, true_link_counts
 from lakemill.llm.steps import store
 from lakemill.llm.vectors import is_usable, unit_rows
 from lakemill.operators.joins import lookup
 from lakemill.operators.latest import latest_per_key
 from lakemill.workspace import scratch_scope, ship_library
 
+logger = logging.getLogger(__name__)
+
 # How many vectors of a crowd are compared with as many others in one go.
 TILE_VECTORS = 1024
 
+# More, in radians, than rounding can move an angle that is taken from a cosine.
+_ANGLE_ERROR = 1e-6
+
 _VALUE = ["scope", "embedding"]
 
 
@@ -38,7 +48,7 @@ def embedding_groups(
 
     With `within`, only rows that agree in that column, and are not null there, are compared. Returns one row per
     `vec_id`: `n_links`, `component_id` (the smallest id of its group) and `kept` (whether that is its own).
-    No link is false; the audit in `settings` watches how many are missed.
+    No link is false, and none with an end in a crowd is missed; the audit in `settings` watches how many others are.
 
     An `embedding` that is null, zero or has a null or non-finite component links with nothing, and only vectors of
     equal length are compared. Rows without an id are left out. Of rows that share one, a fixed one counts, if
@@ -70,17 +80,58 @@ def embedding_groups(
 
 def _link_distinct(distinct: DataFrame, min_cosine: float, settings: Descent) -> DataFrame:
     """For each vector that is linked with a different one: its `component`, and its `links` to all their `copies`."""
-    links, connections = descend(distinct.drop("copies"), min_cosine, settings)
+    audited = store(true_link_counts(distinct, min_cosine, settings))
+    links, connections = descend(distinct.drop("copies"), audited, min_cosine, settings)
     links = store(lookup(links, distinct.selectExpr("vec_id AS neighbour", "copies"), "neighbour", "inner"))
     saturated = links.groupBy("vec_id").count().where(F.col("count") >= settings.most_neighbours).select("vec_id")
     crowding = lookup(connections.union(links.drop("copies")), saturated, "vec_id", "left_semi")
-    components, crowds = map_concurrently(distinct.sparkSession, connected_components, [connections, crowding])
-    components, crowds = components.toDF("vec_id", "component"), crowds.toDF("vec_id", "crowd")
+    crowds = connected_components(crowding).toDF("vec_id", "crowd")
+
+    members, extents = _measure_crowds(store(crowds.join(distinct, "vec_id")))
+    outward = store(_outward_links(distinct.join(crowds, "vec_id", "left"), members, extents, min_cosine))
+
+    def components() -> DataFrame:
+        bridges = outward.where("neighbour IS NOT NULL").select("vec_id", "neighbour")
+        return connected_components(connections.union(bridges)).toDF("vec_id", "component")
+
+    def totals() -> DataFrame:
+        listed = lookup(links, crowds, "vec_id", "left_anti")
+        listed = lookup(listed, crowds.toDF("neighbour", "crowd"), "neighbour", "left_anti").select("vec_id", "copies")
+        counted = _count_links(members, min_cosine).union(outward.where("links > 0").select("vec_id", "links"))
+        summed = store(counted.union(listed).groupBy("vec_id").agg(F.sum("links").alias("links")))
+        _audit_totals(summed, audited, settings)
+        return summed
+
+    grouped, summed = run_concurrently(distinct.sparkSession, components, totals)
+    return grouped.join(summed, "vec_id", "left")
+
 
-    counted = _count_links(store(crowds.join(distinct.drop("scope"), "vec_id")), min_cosine)
-    ends = lookup(lookup(links, crowds, "vec_id"), crowds.toDF("neighbour", "other_crowd"), "neighbour")
-    listed = ends.where("(crowd = other_crowd) IS NOT TRUE").selectExpr("vec_id", "copies AS links")
-    return components.join(counted.union(listed).groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
+def _audit_totals(totals: DataFrame, audited: DataFrame, settings: Descent) -> None:
+    """Report what share of all their links, however many, the audited vectors have in the end."""
+    recall = mean_recall(audited.join(totals, "vec_id", "left"), F.expr("zeroifnull(links) / true_copies"), settings)
+    level = logging.INFO if recall >= settings.target_recall else logging.WARNING
+    logger.log(level, "The final link counts have an audited recall of %.4f.", recall)
+
+
+def _measure_crowds(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members with their `angle` from their crowd's centre, and each crowd's `centre`, `radius` and `size`."""
+
+    def angles(embeddings: pa.Array, centres: pa.Array) -> pa.Array:
+        cosines, lengths = np.zeros(len(embeddings)), embeddings.value_lengths().to_numpy()
+        for own in (lengths == length for length in np.unique(lengths)):
+            cosines[own] = np.vecdot(unit_rows(embeddings.filter(own)), unit_rows(centres.filter(own)))
+        return pa.array(np.arccos(cosines.clip(-1, 1)))
+
+    axes = members.select("crowd", F.posexplode("embedding").alias("axis", "value"))
+    sums = axes.groupBy("crowd", "axis").agg(F.sum("value").alias("value"))
+    centres = sums.groupBy("crowd").agg(F.expr("sort_array(collect_list(struct(axis, value))).value AS centre"))
+    # The triangle inequality holds about any direction, so any will do where the members cancel out or overflow.
+    centre = F.when(is_usable("centre"), F.col("centre")).otherwise(F.array_repeat(F.lit(1.0), F.size("centre")))
+    centres = store(centres.withColumn("centre", centre))
+    angle = F.arrow_udf(angles, "double")("embedding", "centre")
+    members = store(lookup(members, centres, "crowd", "inner").withColumn("angle", angle).drop("centre"))
+    extents = members.groupBy("scope", "crowd").agg(F.max("angle").alias("radius"), F.count("*").alias("size"))
+    return members, extents.join(centres, "crowd")
 
 
 def _count_links(members: DataFrame, min_cosine: float) -> DataFrame:
@@ -89,45 +140,83 @@ def _count_links(members: DataFrame, min_cosine: float) -> DataFrame:
     Vectors within half the linking angle of their crowd's centre form its core. They are all linked with
     each other, by the triangle inequality. Only the others are compared with every member, tile by tile.
     """
-    members = store(_with_core_flags(members, min_cosine))
-    sizes = members.groupBy("crowd").agg(
-        F.expr("sum(if(in_core, copies, 0)) AS core"),
-        F.ceil(F.count_if(~F.col("in_core")) / TILE_VECTORS).alias("rows"),
-        F.ceil(F.count("*") / TILE_VECTORS).alias("columns"),
-    )
-    sized = store(lookup(members, sizes, "crowd", "inner"))
-
-    def dealt(vectors: DataFrame, own: str, every: str) -> DataFrame:
-        once = vectors.withColumns({own: F.pmod(F.xxhash64("vec_id"), own), "is_row": F.lit(own == "rows")})
-        return once.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
-
-    def count_tile(tile: pa.Table) -> pa.Table:
-        rows, columns = tile.filter(pc.field("is_row")), tile.filter(~pc.field("is_row"))
+
+    def count_tile(rows: pa.Table, columns: pa.Table) -> pa.Table:
         row_ids, column_ids = rows["vec_id"].to_numpy(), columns["vec_id"].to_numpy()
-        linked = row_ids[:, None] != column_ids
-        if linked.size:
-            linked &= unit_rows(rows["embedding"]) @ unit_rows(columns["embedding"]).T >= min_cosine
+        linked = (_cosines(rows["embedding"], columns["embedding"]) >= min_cosine) & (row_ids[:, None] != column_ids)
         of_rows, of_columns = linked @ columns["copies"].to_numpy(), rows["copies"].to_numpy() @ linked
         counts = np.append(of_rows, of_columns * columns["in_core"].to_numpy())
         return pa.table({"vec_id": np.append(row_ids, column_ids), "links": counts})
 
-    fringe, with_fringe = sized.where("NOT in_core"), sized.where("rows > 0")
-    tiles = dealt(fringe, "rows", "columns").union(dealt(with_fringe, "columns", "rows"))
-    compared = tiles.groupBy("crowd", "rows", "columns").applyInArrow(count_tile, "vec_id long, links long")
-    certain = sized.where("in_core").selectExpr("vec_id", "core - copies AS links")
-    return compared.union(certain)
+    in_core = F.col("angle") < math.acos(min_cosine) / 2 - _ANGLE_ERROR
+    members = members.select("crowd", "vec_id", "embedding", "copies", in_core.alias("in_core"))
+    compared = _in_tiles(members.where("NOT in_core"), members, ["crowd"], count_tile, "vec_id long, links long")
+    core = members.where("in_core")
+    sized = lookup(core, core.groupBy("crowd").agg(F.sum("copies").alias("core")), "crowd", "inner")
+    return compared.union(sized.selectExpr("vec_id", "core - copies AS links"))
 
 
-def _with_core_flags(members: DataFrame, min_cosine: float) -> DataFrame:
-    axes = members.select("crowd", F.posexplode("embedding").alias("axis", "value"))
-    sums = axes.groupBy("crowd", "axis").agg(F.sum("value").alias("value"))
-    centres = sums.groupBy("crowd").agg(F.expr("sort_array(collect_list(struct(axis, value))).value AS centre"))
-    lengths = F.sqrt(_dot("embedding", "embedding")) * F.sqrt(_dot("centre", "centre"))
-    cosine = F.nanvl(F.try_divide(_dot("embedding", "centre"), lengths), F.lit(0.0))
-    in_core = F.zeroifnull(cosine) > math.sqrt((1 + min_cosine) / 2) + 1e-9
-    return lookup(members, centres, "crowd", "inner").withColumn("in_core", in_core).drop("centre")
+def _outward_links(vectors: DataFrame, members: DataFrame, extents: DataFrame, min_cosine: float) -> DataFrame:
+    """Every link between the `members` of a crowd and `vectors` outside it, counted at both ends.
+
+    A row has either a number of `links`, to be added up per vector, or a `neighbour` that such links connect it with.
+    Only a vector within a crowd's radius plus the linking angle of its centre can have one, and is compared. Small
+    crowds share a `block` of about one tile, so that a vector within reach of many is not sent to each on its own.
+    """
+
+    def screen_tile(rows: pa.Table, centres: pa.Table) -> pa.Table:
+        reach = centres["radius"].to_numpy() + math.acos(min_cosine) + _ANGLE_ERROR
+        near = _cosines(rows["embedding"], centres["centre"]) >= np.where(reach < math.pi, np.cos(reach), -np.inf)
+        row, centre = np.nonzero(near & _is_outward(rows, centres))
+        blocks, block_of = np.unique(centres["block"].to_numpy(), return_inverse=True)
+        visits = np.zeros((len(rows), len(blocks)), bool)
+        visits[row, block_of[centre]] = True
+        row, block = np.nonzero(visits)
+        return pa.table({"vec_id": rows["vec_id"].to_numpy()[row], "block": blocks[block]})
+
+    def link_tile(rows: pa.Table, columns: pa.Table) -> pa.Table:
+        row_ids, column_ids = rows["vec_id"].to_numpy(), columns["vec_id"].to_numpy()
+        linked = (_cosines(rows["embedding"], columns["embedding"]) >= min_cosine) & _is_outward(rows, columns)
+        counts = np.append(linked @ columns["copies"].to_numpy(), rows["copies"].to_numpy() @ linked)
+        counted = pa.table({"vec_id": np.append(row_ids, column_ids), "links": counts}).filter(counts > 0)
+        row, column = np.nonzero(linked)
+        stars = pa.table(list(spanning_stars(row_ids[row], column_ids[column])), names=["vec_id", "neighbour"])
+        return pa.concat_tables([counted, stars], promote_options="default")
+
+    is_small = F.col("size") < TILE_VECTORS
+    shared = extents.where(is_small).groupBy("scope").agg(F.ceil(F.sum("size") / TILE_VECTORS).alias("blocks"))
+    block = F.when(is_small, F.pmod(F.xxhash64("crowd"), "blocks")).otherwise(F.col("crowd"))
+    extents = store(lookup(extents, shared, "scope").select("scope", "crowd", "centre", "radius", block.alias("block")))
+    # Under one id the centres of a block stay in one tile, so no vector visits a block twice.
+    centres = extents.withColumn("vec_id", F.col("block"))
+    visits = store(_in_tiles(vectors.drop("copies"), centres, ["scope"], screen_tile, "vec_id long, block long"))
+    visitors = lookup(visits, vectors, "vec_id", "inner")
+    hosts = lookup(members.drop("angle"), extents.select("crowd", "block"), "crowd", "inner")
+    return _in_tiles(visitors, hosts, ["scope", "block"], link_tile, "vec_id long, links long, neighbour long")
+
+
+def _is_outward(rows: pa.Table, columns: pa.Table) -> np.ndarray:
+    """Whether a row is in no crowd or in a later one than a column, so that two crowds meet one way round only."""
+    return rows["crowd"].fill_null(np.iinfo(np.int64).max).to_numpy()[:, None] > columns["crowd"].to_numpy()
+
+
+def _in_tiles(
+    rows: DataFrame, columns: DataFrame, keys: list[str], compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """What `compare` gives for tiles, dealt by `vec_id`, in which each row meets each column with its `keys` once."""
+
+    def compare_tile(tile: pa.Table) -> pa.Table:
+        return compare(tile.filter(pc.field("is_row")), tile.filter(~pc.field("is_row")))
+
+    both = stack([rows.withColumn("is_row", F.lit(True)), columns.withColumn("is_row", F.lit(False))])
+    sides = {"rows": F.col("is_row"), "columns": ~F.col("is_row")}
+    sizes = (F.ceil(F.count_if(own) / TILE_VECTORS).alias(side) for side, own in sides.items())
+    dealt = lookup(both, both.groupBy(*keys).agg(*sizes).where("rows > 0 AND columns > 0"), keys, "inner")
+    for side, own in sides.items():
+        once, everywhere = F.array(F.pmod(F.xxhash64("vec_id"), side)), F.sequence(F.lit(0), F.col(side) - 1)
+        dealt = dealt.withColumn(side, F.explode(F.when(own, once).otherwise(everywhere)))
+    return dealt.groupBy(*keys, *sides).applyInArrow(compare_tile, schema)
 
 
-def _dot(left: str, right: str) -> Column:
-    products = F.zip_with(left, right, lambda one, other: one.cast("double") * other)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def _cosines(rows: pa.ChunkedArray, columns: pa.ChunkedArray) -> np.ndarray:
+    return unit_rows(rows) @ unit_rows(columns).T if len(rows) and len(columns) else np.zeros((len(rows), len(columns)))

@@ -62,12 +62,12 @@ class Descent:
     seed: int = 0
 
 
-def descend(nodes: DataFrame, min_cosine: float, settings: Descent) -> tuple[DataFrame, DataFrame]:
+def descend(nodes: DataFrame, audited: DataFrame, min_cosine: float, settings: Descent) -> tuple[DataFrame, DataFrame]:
     """Search `nodes`, which have a unique `vec_id`, an `embedding` and a `scope` within which they are compared.
 
     Returns the links in the final lists, once in each direction, and connections: wherever a round saw some
     vectors linked, each of them has the smallest as its `neighbour`. Only a vector with `most_neighbours` links can
-    have had to drop some from its list.
+    have had to drop some from its list. `audited` holds the `true_link_counts` by which the recall is judged.
     """
     spark = nodes.sparkSession
     bits = F.least(F.ceil(F.log2(F.greatest(F.count("*") / HYPERPLANE_CELL_SIZE, F.lit(1)))), F.lit(_MOST_HYPERPLANES))
@@ -76,7 +76,6 @@ def descend(nodes: DataFrame, min_cosine: float, settings: Descent) -> tuple[Dat
         nodes=F.count("*"),
         dimensions=F.max(F.size("embedding")),
     )
-    audited = store(_true_link_counts(nodes, min_cosine, settings))
     is_uncrowded = _is_link() & ~F.col("full")
     measures = {"entries": F.count("*"), "links": F.count_if(_is_link()), "uncrowded": F.count_if(is_uncrowded)}
     lists, found = no_rows(spark, f"{_NEIGHBOURS}, full boolean"), {"entries": 0, "links": 0}
@@ -187,37 +186,46 @@ def _compare(members: DataFrame, buckets: int, min_cosine: float) -> DataFrame:
     return bucketed.groupBy("bucket", "length").applyInArrow(compare_cells, _NEIGHBOURS)
 
 
-def _true_link_counts(nodes: DataFrame, min_cosine: float, settings: Descent) -> DataFrame:
-    """How many links each vector of a bounded sample really has, if any, by comparing it with all vectors."""
-    nodes = nodes.select("vec_id", "scope", "embedding")
+def true_link_counts(nodes: DataFrame, min_cosine: float, settings: Descent) -> DataFrame:
+    """How many `true_links` each vector of a bounded sample has, if any, by comparing it with all vectors.
+
+    `true_copies` is the sum of the `copies` that those links lead to.
+    """
+    nodes = nodes.select("vec_id", "scope", "embedding", "copies")
     drawn = nodes.orderBy(F.xxhash64("vec_id", F.lit(settings.seed))).limit(settings.audited).toArrow()
     sample = nodes.sparkSession.sparkContext.broadcast(dict(_by_scope(drawn)))
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (part for batch in batches for part in pa.table(batch).to_batches(max_chunksize=2048)):
-            for scope, (ids, vectors) in _by_scope(block):
+            for scope, (ids, vectors, copies) in _by_scope(block):
                 if scope in sample.value:
-                    sampled_ids, sampled = sample.value[scope]
-                    links = ((sampled @ vectors.T >= min_cosine) & (sampled_ids[:, None] != ids)).sum(axis=1)
-                    yield pa.record_batch({"vec_id": sampled_ids, "links": links}).filter(links > 0)
+                    sampled_ids, sampled, _ = sample.value[scope]
+                    linked = (sampled @ vectors.T >= min_cosine) & (sampled_ids[:, None] != ids)
+                    counts = {"vec_id": sampled_ids, "links": linked.sum(axis=1), "copies": linked @ copies}
+                    yield pa.record_batch(counts).filter(counts["links"] > 0)
 
-    counts = nodes.mapInArrow(count_links, "vec_id long, links long")
-    return counts.groupBy("vec_id").agg(F.sum("links").alias("true_links"))
+    counts = nodes.mapInArrow(count_links, "vec_id long, links long, copies long")
+    return counts.groupBy("vec_id").agg(F.sum("links").alias("true_links"), F.sum("copies").alias("true_copies"))
 
 
-def _by_scope(nodes: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+def _by_scope(nodes: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
     nodes = nodes.sort_by("scope")
     for start, size in zip(*runs(nodes["scope"].to_numpy())):
         own = nodes.slice(start, size)
-        yield own["scope"][0].as_py(), (own["vec_id"].to_numpy(), unit_rows(own["embedding"]))
+        yield own["scope"][0].as_py(), (own["vec_id"].to_numpy(), unit_rows(own["embedding"]), own["copies"].to_numpy())
 
 
 def _audit(links: DataFrame, audited: DataFrame, settings: Descent) -> float:
-    """The mean share of their links that the audited vectors have, as far as lists can hold them.
+    """The recall of the lists. A vector that has enough links to fill one is left to an exact count, and lacks none."""
+    counted = audited.join(links.groupBy("vec_id").count(), "vec_id", "left")
+    share = F.when(F.col("count") >= settings.most_neighbours, 1.0).otherwise(F.expr("zeroifnull(count) / true_links"))
+    return mean_recall(counted, share, settings)
+
+
+def mean_recall(audited: DataFrame, share: Column, settings: Descent) -> float:
+    """The mean `share` of their links that the audited vectors have.
 
     Vectors with enough links to fill a list are judged apart from the others, and the lower mean counts.
     """
-    counted = audited.join(links.groupBy("vec_id").count(), "vec_id", "left")
-    share = F.least(F.zeroifnull("count") / F.least("true_links", F.lit(settings.most_neighbours)), F.lit(1.0))
-    means = counted.groupBy(F.col("true_links") >= settings.most_neighbours).agg(F.avg(share).alias("recall"))
+    means = audited.groupBy(F.col("true_links") >= settings.most_neighbours).agg(F.avg(share).alias("recall"))
     return min((row.recall for row in means.collect()), default=1.0)

@@ -159,6 +159,37 @@ class TestEmbeddingGroups:
         assert bag(self.groups(table, vectors, labels)) == bag(cosine_groups(vectors, labels))
         assert 120 < sum(sizes) < 160
 
+    def test_a_single_link_joins_two_large_crowds(self, table):
+        angles = np.repeat([0.003, 0, 0.381, 0.378], [1, 1999, 1999, 1])
+        noise = np.random.default_rng(9).normal(0, 0.0005, (len(angles), 62))
+        vectors = np.column_stack([np.cos(angles), np.sin(angles), noise]).astype(np.float32)
+        groups = self.groups(table, vectors, np.zeros(len(vectors), int), partitions=1)
+
+        assert_rows(groups.groupBy("component_id", "n_links").count(), (0, 1999, 3998), (0, 2000, 2))
+        assert_rows(groups.where("n_links = 2000").select("vec_id", "kept"), (0, True), (3999, False))
+
+    def test_links_that_leave_crowds_count_once_for_every_copy_within_a_label(self, table, monkeypatch):
+        monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 100)
+        random = np.random.default_rng(10)
+        sizes = [700, 1, 500, 40, 30, 300, 45, 1]
+        angles = [0.475 * place + np.r_[-0.05, np.zeros(size), 0.05] for place, size in enumerate(sizes)]
+        angles = np.concatenate(angles)
+        distinct = np.column_stack([np.cos(angles), np.sin(angles), random.normal(0, 0.001, (len(angles), 14))])
+        vectors = random.permutation(np.repeat(distinct, random.integers(2, 4, len(distinct)), axis=0))
+        vectors, labels = vectors.astype(np.float32), (random.random(len(vectors)) < 0.2).astype(int)
+        assert bag(self.groups(table, vectors, labels)) == bag(cosine_groups(vectors, labels))
+
+    def test_a_crowd_whose_members_cancel_out_is_counted_exactly(self, table):
+        half = np.column_stack([wave(np.arange(150) * math.pi / 150) for wave in (np.cos, np.sin)])
+        vectors, labels = np.rint(np.vstack([half, -half]) * 1000), np.zeros(300, int)
+        assert bag(self.groups(table, vectors, labels)) == bag(cosine_groups(vectors, labels))
+
+    def test_the_audit_notices_links_missing_beyond_the_size_of_a_list(self, table, monkeypatch, caplog):
+        monkeypatch.setattr(embedding_dedup, "_count_links", lambda crowd, _: crowd.selectExpr("vec_id", "50 AS links"))
+        with caplog.at_level(logging.WARNING):
+            self.groups(table, 1 + np.random.default_rng(11).normal(0, 0.01, (101, 16)), np.zeros(101, int))
+        assert "recall of 0.5000" in caplog.text
+
     def test_a_search_that_runs_out_of_rounds_says_so(self, table, caplog):
         with caplog.at_level(logging.WARNING):
             self.groups(table, np.eye(2), np.zeros(2, int), most_rounds=1)
