@@ -85,7 +85,8 @@ def descend(nodes: DataFrame, audited: DataFrame, min_cosine: float, settings: D
         rows, links_before = size["nodes"] * (partitions + 1) + 2 * found["entries"], found["links"]
         with scratch_scope() as outside:
             members = _members(nodes, lists, partitions, seed, settings)
-            offers = store(_compare(members, parts_needed(rows * size["dimensions"], NUMBERS_PER_BUCKET), min_cosine))
+            buckets = parts_needed(rows * size["dimensions"], NUMBERS_PER_BUCKET)
+            offers = store(_compare(members, buckets, min_cosine, settings))
             seen = connections.union(offers.where("margin IS NULL").drop("margin")).distinct()
             improved = _best(lists.drop("full").union(offers.where("margin IS NOT NULL")), settings)
             connections = outside.run(store, seen)
@@ -158,8 +159,11 @@ def _members(nodes: DataFrame, lists: DataFrame, partitions: int, seed: int, set
     return lookup(places, described.fillna(unfilled), "vec_id", "inner")
 
 
-def _compare(members: DataFrame, buckets: int, min_cosine: float) -> DataFrame:
-    """Offer every member the best others of its cell. Rows without a margin connect what was seen to be linked."""
+def _compare(members: DataFrame, buckets: int, min_cosine: float, settings: Descent) -> DataFrame:
+    """Offer every member the best others of its cell. Rows without a margin connect what was seen to be linked.
+
+    Links are offered up to the largest size of a list, whatever its present one, so only a full list loses any.
+    """
 
     def compare_cells(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("cell", "ascending"), ("vec_id", "ascending")])
@@ -174,10 +178,11 @@ def _compare(members: DataFrame, buckets: int, min_cosine: float) -> DataFrame:
             stars = spanning_stars(ids[own[row]], ids[first[row] + other])
             offers.append((*stars, np.full(len(stars[0]), np.nan)))
 
-            best = np.argsort(-cosines, axis=1)[:, : capacity[own].max()]
+            best = np.argsort(-cosines, axis=1)[:, : settings.most_neighbours]
             excess = np.take_along_axis(cosines, best, axis=1) - min_cosine
             margins = np.rint(excess * _MARGIN_STEPS) - (excess < 0)
-            row, rank = np.nonzero((margins > floor[own, None]) & (np.arange(best.shape[1]) < capacity[own, None]))
+            has_room = (margins >= 0) | (np.arange(best.shape[1]) < capacity[own, None])
+            row, rank = np.nonzero((margins > floor[own, None]) & has_room)
             offers.append((ids[own[row]], ids[first[row] + best[row, rank]], margins[row, rank]))
         *pairs, margins = (pa.array(np.concatenate(parts), from_pandas=True) for parts in zip(*offers))
         return pa.table([*pairs, margins.cast(pa.int32())], names=["vec_id", "neighbour", "margin"])

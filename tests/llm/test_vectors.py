@@ -141,6 +141,13 @@ class TestEmbeddingGroups:
         expected = sum(links for _, links, _, _ in cosine_groups(vectors[:400], labels[:400]))
         assert sum(row.n_links for row in found.collect()) >= 0.97 * expected > 300
 
+    def test_tight_groups_among_many_smaller_ones_keep_all_their_links(self, table):
+        random = np.random.default_rng(12)
+        originals = np.repeat(random.normal(size=(1402, 48)), [24] * 2 + [6] * 1400, axis=0)
+        vectors = (originals + random.normal(0, 0.001, originals.shape)).astype(np.float32)
+        groups = self.groups(table, vectors, np.zeros(len(vectors), int))
+        assert_rows(groups.groupBy("n_links").count(), (23, 48), (5, 8400))
+
     def test_a_long_chain_between_two_crowds_is_not_compared_pair_by_pair(self, table, monkeypatch):
         random = np.random.default_rng(7)
         chain = [np.eye(64)[0]]
