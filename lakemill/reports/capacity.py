@@ -26,6 +26,7 @@ from lakemill.concurrency import run_concurrently
 from lakemill.frames import stack
 from lakemill.functions.amounts import total, widen
 from lakemill.functions.times import EPOCH, time_literal
+from lakemill.operators.graph import find_loops, reverse
 from lakemill.operators.joins import lookup
 from lakemill.operators.latest import current_versions
 from lakemill.operators.sequences import as_of_join, in_order
@@ -68,7 +69,8 @@ def finite_capacity_schedule(
     run or move time exceeds a year.
 
     Once fewer than `least_parallel_orders` routings go on, their remaining stages are loaded in a single pass
-    rather than with a job each. That changes no start time.
+    rather than with a job each, side by side for the groups of work centres that those routings connect. That
+    changes no start time.
     """
     ship_library(spark)
     lake, monday = Lake(spark, lake_dir), datetime.combine(now.date() - timedelta(days=now.weekday()), time())
@@ -158,7 +160,8 @@ def _load_stages(operations: DataFrame, machines: DataFrame, least_parallel_orde
             queue = queue.join(slots[-1].select("pdno", "moved_on"), "pdno")
             queue = queue.withColumn("release", F.col("moved_on")).drop("moved_on")
         if is_last:
-            work = stack([lookup(gaps, queue.select("cwoc").distinct(), "cwoc", "left_semi"), queue]).repartition(1)
+            groups = _centre_groups(operations.where(F.col("stage") >= stage))
+            work = lookup(stack([gaps, queue]), groups, "cwoc", "inner").repartition("group")
         else:
             work = stack([gaps, queue]).repartition("cwoc")
         # Gaps have no stage, and so come first.
@@ -169,6 +172,17 @@ def _load_stages(operations: DataFrame, machines: DataFrame, least_parallel_orde
     return stack(slots)
 
 
+def _centre_groups(operations: DataFrame) -> DataFrame:
+    """The `group` of each work centre in use. Groups share no order, so they cannot affect each other."""
+    visits = operations.select("pdno", "cwoc").distinct()
+    tied = visits.join(visits.groupBy("pdno").agg(F.min("cwoc").alias("parent")), "pdno")
+    links = materialize(tied.selectExpr("parent", "cwoc AS child").distinct())
+    # With every link running both ways, all connected centres lie on one loop.
+    loops = find_loops(stack([links, reverse(links)]))
+    centres = links.selectExpr("child AS node").distinct()
+    return centres.join(loops, "node", "left").selectExpr("node AS cwoc", "coalesce(loop, node) AS group")
+
+
 def _load(several_stages: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read gaps and then operations; give the operations' slots and then the gaps that remain."""
     centres: dict[str, dict[int, Machine]] = defaultdict(dict)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime, time, timedelta
 
 from lakemill.business import REPORT_DATE
+from lakemill.reports import capacity
 from lakemill.reports.capacity import LONGEST_PLAUSIBLE_HOURS, finite_capacity_schedule
 from lakemill.reports.machines import NEVER, Gaps
 from lakemill.sources.sql import first_per, over_lake
@@ -109,6 +110,29 @@ def test_how_stages_are_divided_into_jobs_changes_no_time(spark, make_lake):
     assert_feasible_and_tight(by_stage, lake.path)
 
 
+def test_few_orders_are_loaded_side_by_side_unless_centres_connect_them(spark, make_lake, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    routings = {shop + way: [shop + cwoc for cwoc in way] for shop in "123456" for way in ("ab", "bc", "dc", "ee")}
+    steps = [(pdno, opno, cwoc) for pdno, routing in routings.items() for opno, cwoc in enumerate(routing)]
+    lake = make_lake(
+        tisfc001=records("pdno", *zip(routings), osta=10),
+        tisfc010=records("pdno opno cwoc", *steps, opst=1, rutm=2, mvtm=1),
+        machine_shifts=machines(*((cwoc, ALWAYS) for cwoc in sorted({cwoc for _, _, cwoc in steps}))),
+    )
+    tasks, materialize = Counter(), capacity.materialize
+
+    def watched(rows):
+        if "moved_on" not in rows.columns:
+            return materialize(rows)
+        stored = materialize(rows.selectExpr("*", "spark_partition_id() AS task"))
+        tasks.update(slot.task for slot in stored.where("pdno IS NOT NULL").collect())
+        return stored.drop("task")
+
+    monkeypatch.setattr(capacity, "materialize", watched)
+    assert_feasible_and_tight(finite_capacity_schedule(spark, lake.path).collect(), lake.path)
+    assert max(tasks.values()) <= len(steps) / 2
+
+
 def test_independent_operations_all_start_at_once(spark, make_lake):
     names = [str(number) for number in range(10_000)]
     lake = make_lake(
