@@ -28,7 +28,8 @@ class Network:
     temperature: float = 1.0
 
     def logits(self, features: np.ndarray) -> np.ndarray:
-        return self._layers(features)[-1]
+        """Each row's logit, from a product of its own: in one product of all rows, rounding depends on position."""
+        return self._layers(features[:, None])[-1].ravel()
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """The calibrated probability of label 1 for each row."""

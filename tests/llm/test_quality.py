@@ -56,6 +56,15 @@ def test_the_network_learns_what_no_line_can_separate():
     assert np.mean((network.probabilities(features[2000:]) > 0.5) == labels[2000:]) > 0.95
 
 
+def test_a_probability_does_not_depend_on_the_rows_beside_it():
+    features = np.random.default_rng(3).normal(size=(203, 96)).astype(np.float32)
+    network = train_network(features, (features[:, 0] > 0).astype(int))
+    together = network.probabilities(features).tolist()
+    for batches in (2, 29, len(features)):
+        apart = np.concatenate([network.probabilities(batch) for batch in np.array_split(features, batches)])
+        assert apart.tolist() == together
+
+
 def test_the_temperature_undoes_overconfidence():
     random = np.random.default_rng(2)
     logits = random.normal(0, 2, 20_000)
